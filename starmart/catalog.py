@@ -4,8 +4,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from starmart.analytics import (
+    careers,
+    grounds,
+    matchups,
+    progress,
+    results,
+    scorecards,
+    sketches,
+    team_play,
+)
+from starmart.maintenance import balls, bookmarks, matches, monthly_batting, players
 from starmart.plans import jobs, upload_jobs
+from starmart.quality import name_variants, profile, reconciliation, rules, validation
+from starmart.ratings import player_networks, team_strength
 from starmart.sources import handoff, uploads
+from starmart.streaming import monitoring, publishing, scores, upload_trigger
 
 Job = Callable[..., DataFrame]
 
@@ -31,6 +45,75 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         uploads.upload_csv_audit,
         handoff.delivery_csv_handoff,
     ),
+    "Data quality": (
+        rules.dq_key_rules,
+        profile.dq_column_profile,
+        validation.delivery_quarantine,
+        validation.incomplete_overs,
+        reconciliation.lookup_miss_report,
+        reconciliation.result_reconciliation,
+        reconciliation.points_reconciliation,
+        name_variants.player_name_variants,
+    ),
+    "Keeping tables current": (
+        bookmarks.bookmarked_delivery_load,
+        balls.delivery_corrections_upsert,
+        balls.late_match_rekey,
+        matches.match_dim_upsert,
+        players.players_dim_stable_ids,
+        players.player_stats_merge,
+        players.player_team_history,
+        monthly_batting.monthly_batting_backfill,
+    ),
+    "Streams": (
+        scores.incremental_player_stats,
+        scores.stream_live_scoreboard,
+        upload_trigger.stream_upload_trigger,
+        publishing.stream_delivery_dedup,
+        publishing.stream_wicket_result_join,
+        monitoring.stream_venue_activity,
+        monitoring.stream_feed_sessions,
+    ),
+    "Innings": (
+        scorecards.innings_totals,
+        scorecards.batting_scorecard,
+        scorecards.bowling_spells,
+        scorecards.partnerships,
+        scorecards.hat_tricks,
+        progress.over_progression,
+        progress.chase_state,
+        progress.remaining_runs_table,
+    ),
+    "Players": (
+        careers.player_careers,
+        careers.season_leaderboards,
+        careers.player_recent_form,
+        careers.run_milestones,
+        careers.award_performance,
+        matchups.batter_bowler_matchups,
+        matchups.runs_against_par,
+    ),
+    "Teams, results and grounds": (
+        team_play.team_phase_profile,
+        team_play.dismissal_breakdown,
+        team_play.team_best_eleven,
+        team_play.bowling_attack_sets,
+        results.season_standings,
+        results.team_head_to_head,
+        results.team_win_streaks,
+        results.toss_impact,
+        results.officials_workload,
+        grounds.venue_par_scores,
+        grounds.geography_rollup,
+        sketches.approx_distinct_matchups,
+        sketches.approx_arrival_delay_quantiles,
+    ),
+    "Ratings and networks": (
+        team_strength.team_elo_ratings,
+        team_strength.team_adjusted_ratings,
+        player_networks.player_duel_rank,
+        player_networks.partnership_components,
+    ),
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for topic in JOBS_BY_TOPIC.values() for job in topic}

@@ -27,3 +27,9 @@ def spanned_by(rows: DataFrame, column: str) -> Column:
     ).first()
     span = value.between(F.lit(low).cast(data_type), F.lit(high).cast(data_type))
     return span | value.isNull() if nulls else span
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose value is among those of the one column of ``keys``; only their span is read."""
+    (column,) = keys.columns
+    return lookup(rows.where(spanned_by(keys, column)), keys.distinct(), column, "left_semi")

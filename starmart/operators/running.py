@@ -1,13 +1,13 @@
-"""Running sums and row numbers over groups of any size.
+"""Running sums, row numbers and trailing windows over groups of any size.
 
 A window puts its whole group into one task. Here a group is cut into consecutive blocks: windows
 run within blocks, and each block learns what came before it from the much shorter table of block
 totals. The results are exactly those of the plain window.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.storage.scratch import materialize
@@ -22,11 +22,22 @@ def id_blocks(id_column: str) -> list[Column]:
     return [F.shiftright(id_column, 40), F.shiftright(id_column, 16)]
 
 
+def in_range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``_block``, for any unique order, and ``_slot``, which counts up within the block.
+
+    The blocks are the partitions of a range shuffle. Their bounds come from a sample, so the
+    sorted rows are stored: a retried task cannot move them afterwards.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"_block": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
+    return materialize(ordered.withColumns(places))
+
+
 def running_sums(
     rows: DataFrame,
     keys: Sequence[str],
     blocks: Sequence[Column],
-    order: Sequence[Column | str],
+    order: Sequence[str],
     sums: Mapping[str, Column],
 ) -> DataFrame:
     """Add, under each name of ``sums``, that value's total through the row within its group.
@@ -34,7 +45,7 @@ def running_sums(
     Rows are ordered by ``blocks``, from the outermost to the innermost, and within the innermost
     by ``order``. Keys, blocks and summed values must not be null.
     """
-    block_names = [f"_block{level}" for level in range(len(blocks))]
+    block_names = [f"_level{level}" for level in range(len(blocks))]
     rows = rows.withColumns({**dict(zip(block_names, blocks, strict=True)), **sums})
     so_far = (
         Window.partitionBy(*keys, *block_names)
@@ -57,11 +68,9 @@ def _add_earlier_blocks(
         return partial
     *outer, inner = blocks
     totals = values.groupBy(*keys, *blocks).agg(*[F.sum(name).alias(name) for name in names])
-    earlier = (
-        Window.partitionBy(*keys, *outer).orderBy(inner).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    siblings = Window.partitionBy(*keys, *outer).orderBy(inner)
     within_parent = totals.withColumns(
-        {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in names}
+        {name: F.sum(name).over(siblings) - F.col(name) for name in names}
     )
     offsets = _add_earlier_blocks(within_parent, totals, keys, outer, names).select(
         *keys, *blocks, F.struct(*names).alias("_offset")
@@ -76,17 +85,9 @@ def _add_earlier_blocks(
 def number_rows(
     rows: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Number the rows of each group, or of the whole table, from 1 in any unique ``order``.
-
-    The blocks are the partitions of a range shuffle. Their bounds come from a sample, so the
-    sorted rows are stored before they are counted: a retried task cannot move them.
-    """
+    """Number the rows of each group, or of the whole table, from 1 in any unique ``order``."""
     grouped = rows.withColumn("_group", F.struct(*keys) if keys else F.lit(0))
-    placed = materialize(
-        grouped.repartitionByRange(*keys, *order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumns({"_block": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
-    )
+    placed = in_range_blocks(grouped, [*keys, *order])
     blocks = placed.groupBy("_group", "_block").agg(
         F.count("*").alias("_rows"), F.max("_slot").alias("_last_slot")
     )
@@ -95,3 +96,25 @@ def number_rows(
     return placed.join(shifts, ["_group", "_block"]).select(
         *rows.columns, (F.col("_slot") + F.col("_shift")).alias(name)
     )
+
+
+def with_trailing(
+    numbered: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    reach: int,
+    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    block_rows: int = 50_000,
+) -> DataFrame:
+    """Add ``columns`` that look back at most ``reach`` rows in the ordered window they are given.
+
+    ``position`` comes from ``number_rows``. The last rows of each block are lent to the next one,
+    so that its first rows see them too.
+    """
+    if reach > block_rows:
+        raise ValueError("a window cannot reach further back than one block")
+    own_block = F.expr(f"{position} div {block_rows}")
+    reached_block = F.expr(f"({position} + {reach}) div {block_rows}")
+    lent = numbered.withColumn("_block", F.explode(F.sequence(own_block, reached_block)))
+    window = Window.partitionBy(*keys, "_block").orderBy(position)
+    return lent.withColumns(columns(window)).where(F.col("_block") == own_block).drop("_block")

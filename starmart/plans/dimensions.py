@@ -151,11 +151,18 @@ def delivery_table(
     return conform(keyed, {**scope, **star_tables.DELIVERIES})
 
 
+def first_team(uses: DataFrame, *groups: str) -> DataFrame:
+    """One row per group, with the first of its non-null teams in code point order."""
+    # Spark finds the least text by sorting, so the many repeats are hashed away first. Under a
+    # plain min the optimizer would drop that step as redundant; under min_by it stays.
+    distinct = uses.select(*groups, "team").distinct()
+    return distinct.groupBy(*groups).agg(F.min_by("team", "team").alias("team"))
+
+
 def player_teams(deliveries: DataFrame, scope: Schema = UNSCOPED) -> DataFrame:
-    """Each name on any ball once, with the first of its teams in code point order."""
+    """Each name on any ball once, with its ``first_team``."""
     uses = deliveries.select(*scope, players_of_ball()).where(F.col("player_name").isNotNull())
-    # The minimum of a text is aggregated by sorting, so the many repeats are hashed away first.
-    return uses.distinct().groupBy(*scope, "player_name").agg(F.min_by("team", "team").alias("team"))
+    return first_team(uses, *scope, "player_name")
 
 
 def player_table(deliveries: DataFrame, scope: Schema = UNSCOPED) -> DataFrame:

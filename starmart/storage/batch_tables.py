@@ -48,17 +48,26 @@ class AppendTable:
         if not self.has(batch):
             self._write(batch, rows)
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The rows of the table, or those whose ``cluster_by`` value meets a condition."""
-        return self._scan(self._commits(), where).drop("commit")
+    def read(self, as_of: str | None = None) -> DataFrame:
+        """The table as it is, or as it was just after the batch ``as_of``."""
+        commits = self._commits()
+        if as_of is not None:
+            commits = commits[: [commit.batch for commit in commits].index(as_of) + 1]
+        return self._rows(commits, F.lit(True))
 
     def read_around(self, others: DataFrame) -> DataFrame:
         """The rows whose ``cluster_by`` value lies in the span of those of ``others``.
 
-        Ids and times in one batch lie close together, so Parquet's statistics let a merge skip
-        most of a long history.
+        The ids of one batch lie close together, so Parquet's statistics let a merge skip most of
+        a long history.
         """
-        return self.read(spanned_by(others, self.cluster_by) if self._commits() else None)
+        return self._rows(self._commits(), self._span(others))
+
+    def _span(self, others: DataFrame) -> Column:
+        return spanned_by(others, self.cluster_by) if self._commits() else F.lit(False)
+
+    def _rows(self, commits: Sequence[_Commit], where: Column) -> DataFrame:
+        return self._scan(commits, where).drop("commit")
 
     def _commits(self) -> list[_Commit]:
         names = files.names_in(self.spark, f"{self.path}/_commits")
@@ -71,21 +80,20 @@ class AppendTable:
         ordered.write.mode("overwrite").parquet(f"{self.path}/commit={number}")
         files.write_note(self.spark, f"{self.path}/_commits/{number:010d}-{quote(batch, safe='')}")
 
-    def _scan(self, commits: Sequence[_Commit], where: Column | None) -> DataFrame:
+    def _scan(self, commits: Sequence[_Commit], where: Column) -> DataFrame:
         schema = {**self.schema, "commit": "int"}
         if not commits:
             return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
         folders = [f"{self.path}/commit={commit.number}" for commit in commits]
-        rows = self.spark.read.schema(ddl(schema)).option("basePath", self.path).parquet(*folders)
-        return rows if where is None else rows.where(where)
+        return reader.parquet(*folders).where(where)
 
 
 class KeyedTable(AppendTable):
-    """A table in which a batch replaces all earlier rows of the keys that it holds.
+    """A table in which a batch replaces all earlier rows of the keys that it holds, null keys too.
 
     An upsert writes only the changed rows, and readers leave out what later batches replaced.
-    After ``snapshot_every`` batches the current rows are written out whole, which bounds that
-    work; folders before the newest snapshot are not read again. Null is a key like any other.
+    After ``snapshot_every`` batches the current rows are written out whole, which bounds that work.
     """
 
     def __init__(
@@ -101,25 +109,35 @@ class KeyedTable(AppendTable):
         self.snapshot_every = snapshot_every
 
     def commit(self, batch: str, rows: DataFrame) -> None:
-        super().commit(batch, rows)
-        if len(self._since_snapshot()) > self.snapshot_every:
+        if not self.has(batch) and len(_since_snapshot(self._commits())) > self.snapshot_every:
             self._write(_SNAPSHOT, self.read())
+        super().commit(batch, rows)
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        commits = self._since_snapshot()
+    def read_keys(self, others: DataFrame) -> DataFrame:
+        """The current rows whose key equals that of a row of ``others``."""
+        return self._with_keys_of(others, self.read_around(others))
+
+    def read_versions(self, others: DataFrame) -> DataFrame:
+        """Like ``read_keys``, with replaced rows too: at least those that the last batch replaced."""
+        versions = self._scan(_since_snapshot(self._commits()), self._span(others))
+        return self._with_keys_of(others, versions)
+
+    def _with_keys_of(self, others: DataFrame, rows: DataFrame) -> DataFrame:
+        keys = others.select(*self.key).distinct()
+        return rows.join(keys, self.key, "left_semi").select(*self.schema)
+
+    def _rows(self, commits: Sequence[_Commit], where: Column) -> DataFrame:
+        commits = _since_snapshot(commits)
         newest = self._scan(commits[-1:], where).drop("commit")
         if len(commits) <= 1:
             return newest
         key = F.struct(*self.key).alias("_key")
-        replacements = (
-            self._scan(commits[1:], where).groupBy(key).agg(F.max("commit").alias("_replaced_in"))
-        )
+        later = self._scan(commits[1:], where).groupBy(key).agg(F.max("commit").alias("_last"))
         older = self._scan(commits[:-1], where).select("*", key)
-        still_current = F.coalesce(F.col("commit") >= F.col("_replaced_in"), F.lit(True))
-        kept = lookup(older, replacements, "_key").where(still_current)
-        return kept.select(*self.schema).unionByName(newest)
+        kept = lookup(older, later, "_key").where("_last IS NULL OR _last = commit")
+        return kept.select(*self.schema).union(newest)
 
-    def _since_snapshot(self) -> list[_Commit]:
-        commits = self._commits()
-        start = max((i for i, commit in enumerate(commits) if commit.batch == _SNAPSHOT), default=0)
-        return commits[start:]
+
+def _since_snapshot(commits: Sequence[_Commit]) -> Sequence[_Commit]:
+    start = max((i for i, commit in enumerate(commits) if commit.batch == _SNAPSHOT), default=0)
+    return commits[start:]
