@@ -16,7 +16,7 @@ from starmart.functions.cricket import (
 from starmart.functions.parsing import iso_date
 from starmart.functions.text import is_filled
 from starmart.operators.joins import lookup
-from starmart.operators.running import id_blocks, number_rows, running_sums, with_trailing
+from starmart.operators.running import id_blocks, number_rows, running_sums, with_sliding
 from starmart.plans.facts import credit_players, tally
 from starmart.sources import feed
 from starmart.storage.scratch import materialize
@@ -115,7 +115,7 @@ def player_recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("runs").alias("runs"))
         .select("striker", "match_day", or_zero(F.sum("runs").over(last_month)).alias("recent"))
     )
-    trailing = with_trailing(numbered, ["striker"], "position", 5, form)
+    trailing = with_sliding(numbered, ["striker"], "position", 5, form)
     return trailing.join(daily, ["striker", "match_day"]).select(
         "striker",
         "match_id",

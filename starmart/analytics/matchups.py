@@ -25,7 +25,7 @@ def batter_bowler_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     Beside it stands the batter's strike rate against all other bowlers, which shows whom a bowler
     really holds back.
     """
-    rows = feed.deliveries(spark, data_dir).where(is_filled("striker") & is_filled("bowler"))
+    rows = feed.deliveries(spark, data_dir).where(is_filled("striker", "bowler"))
     dismissed = is_bowler_wicket() & (F.col("player_dismissed") == F.col("striker"))
     pairs = rows.groupBy("striker", "bowler").agg(
         F.count("*").alias("balls"),

@@ -161,8 +161,7 @@ def toss_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         matches.withColumn("toss_decision", F.lower("toss_decision"))
-        .where(is_filled("season") & is_filled("venue"))
-        .where(is_filled("toss_winner") & is_filled("winner"))
+        .where(is_filled("season", "venue", "toss_winner", "winner"))
         .where(F.col("toss_decision").isin("bat", "field"))
         .cube("season", "venue", "toss_decision")
         .agg(

@@ -95,7 +95,7 @@ def team_best_eleven(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     squad = ["season", "team"]
     credited = credit_players(feed.deliveries(spark, data_dir)).where(
-        is_filled("season") & is_filled("team") & is_filled("player_name")
+        is_filled("season", "team", "player_name")
     )
     claims = tally(credited, *squad, "player_name").selectExpr(
         *squad,
@@ -131,7 +131,7 @@ def bowling_attack_sets(
     """Find the groups of bowlers that a team has used together in several matches, with its wins."""
     used = (
         feed.deliveries(spark, data_dir)
-        .where(F.col("match_id").isNotNull() & is_filled("bowling_team") & is_filled("bowler"))
+        .where(F.col("match_id").isNotNull() & is_filled("bowling_team", "bowler"))
         .select(F.col("match_id").alias("match_number"), "bowling_team", "bowler")
         .distinct()
     )

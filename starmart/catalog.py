@@ -1,5 +1,6 @@
 """The jobs of the warehouse by name. Each takes ``(spark, data_dir)`` and returns a DataFrame."""
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -15,8 +16,9 @@ from starmart.analytics import (
     team_play,
 )
 from starmart.maintenance import balls, bookmarks, matches, monthly_batting, players
+from starmart.models import batting_styles, bowling_plan, in_play, pre_match
 from starmart.plans import jobs, upload_jobs
-from starmart.quality import name_variants, profile, reconciliation, rules, validation
+from starmart.quality import identity, name_variants, profile, reconciliation, rules, validation
 from starmart.ratings import player_networks, team_strength
 from starmart.sources import handoff, uploads
 from starmart.streaming import monitoring, publishing, scores, upload_trigger
@@ -54,6 +56,7 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         reconciliation.result_reconciliation,
         reconciliation.points_reconciliation,
         name_variants.player_name_variants,
+        identity.player_identity_resolution,
     ),
     "Keeping tables current": (
         bookmarks.bookmarked_delivery_load,
@@ -114,6 +117,20 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         player_networks.player_duel_rank,
         player_networks.partnership_components,
     ),
+    "Forecasts and advice": (
+        in_play.chase_win_probability,
+        in_play.first_innings_forecast,
+        pre_match.match_winner_forecast,
+        pre_match.matchup_runs_forecast,
+        batting_styles.similar_batters,
+        batting_styles.batting_style_clusters,
+        bowling_plan.bowling_plan_advice,
+    ),
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for topic in JOBS_BY_TOPIC.values() for job in topic}
+
+
+def summary_of(job: Job) -> str:
+    """What a job does, in one line."""
+    return inspect.getdoc(job).splitlines()[0]

@@ -14,6 +14,9 @@ WICKETS_PER_INNINGS = 10
 FIRST_MIDDLE_OVER = 10
 FIRST_DEATH_OVER = 40
 
+# Roughly what the loss of a wicket takes off the total of a fifty-over innings.
+RUNS_PER_WICKET = 10
+
 # The kinds of dismissal that are credited to the bowler.
 BOWLER_DISMISSALS = ("bowled", "caught", "lbw", "stumped", "caught and bowled", "hit wicket")
 
@@ -46,6 +49,11 @@ def total_runs() -> Column:
     return or_zero("runs_off_bat") + or_zero("extras")
 
 
+def net_runs(wicket: Column) -> Column:
+    """What a ball is worth to the batting side: the striker's runs, less the cost of a wicket."""
+    return bat_runs() - RUNS_PER_WICKET * one_if(wicket)
+
+
 def has_possible_runs() -> Column:
     """Whether the striker's runs are a number that one ball can yield."""
     return F.col("runs_off_bat").between(0, 6)

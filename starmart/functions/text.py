@@ -1,5 +1,8 @@
 """Cleaning and comparing the text that scorers type."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,10 +14,9 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def is_filled(text: Column | str) -> Column:
-    """True if the text is neither null nor empty; never null itself."""
-    text = as_column(text)
-    return text.isNotNull() & (text != "")
+def is_filled(*texts: Column | str) -> Column:
+    """True if none of the texts is null or empty; never null itself."""
+    return reduce(and_, [text.isNotNull() & (text != "") for text in map(as_column, texts)])
 
 
 def blank_to_na(text: Column | str) -> Column:

@@ -119,7 +119,7 @@ def player_team_history(
     days = (
         feed.deliveries(spark, data_dir)
         .select("start_date", players_of_ball())
-        .where(is_filled("player_name") & is_filled("team"))
+        .where(is_filled("player_name", "team"))
         .transform(lambda uses: dimensions.first_team(uses, "player_name", "start_date"))
         .withColumn("day", iso_date("start_date"))
         .where(F.col("day").isNotNull())

@@ -1,4 +1,4 @@
-"""Running sums, row numbers and trailing windows over groups of any size.
+"""Running sums, row numbers and sliding windows over groups of any size.
 
 A window puts its whole group into one task. Here a group is cut into consecutive blocks: windows
 run within blocks, and each block learns what came before it from the much shorter table of block
@@ -98,23 +98,22 @@ def number_rows(
     )
 
 
-def with_trailing(
+def with_sliding(
     numbered: DataFrame,
     keys: Sequence[str],
     position: str,
     reach: int,
     columns: Callable[[WindowSpec], Mapping[str, Column]],
-    block_rows: int = 50_000,
+    block_rows: int = 10_000,
 ) -> DataFrame:
-    """Add ``columns`` that look back at most ``reach`` rows in the ordered window they are given.
+    """Add ``columns`` that look at most ``reach`` rows back or ahead in the window they are given.
 
-    ``position`` comes from ``number_rows``. The last rows of each block are lent to the next one,
-    so that its first rows see them too.
+    ``position`` comes from ``number_rows``. The rows at either end of a block are lent to the
+    adjoining block, so that the rows there see them too.
     """
-    if reach > block_rows:
-        raise ValueError("a window cannot reach further back than one block")
-    own_block = F.expr(f"{position} div {block_rows}")
-    reached_block = F.expr(f"({position} + {reach}) div {block_rows}")
-    lent = numbered.withColumn("_block", F.explode(F.sequence(own_block, reached_block)))
+    first_block, own_block, last_block = (
+        F.expr(f"({position} + {shift}) div {block_rows}") for shift in (-reach, 0, reach)
+    )
+    lent = numbered.withColumn("_block", F.explode(F.sequence(first_block, last_block)))
     window = Window.partitionBy(*keys, "_block").orderBy(position)
     return lent.withColumns(columns(window)).where(F.col("_block") == own_block).drop("_block")

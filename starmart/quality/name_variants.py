@@ -20,7 +20,7 @@ def player_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     spellings = materialize(
         feed.deliveries(spark, data_dir)
         .select(players_of_ball())
-        .where(is_filled("player_name") & is_filled("team"))
+        .where(is_filled("player_name", "team"))
         .groupBy("team", "player_name")
         .agg(F.count("*").alias("uses"))
         .select("team", plain_name("player_name").alias("form"), F.struct("player_name", "uses"))

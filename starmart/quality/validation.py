@@ -22,14 +22,13 @@ def _requirements() -> dict[str, Column]:
     """What a valid row meets, under the reason that is given if it does not."""
     dismissed = F.col("player_dismissed")
     was_batting = is_filled(dismissed) & dismissed.isin(F.col("striker"), F.col("non_striker"))
-    has_teams = is_filled("batting_team") & is_filled("bowling_team")
-    has_players = is_filled("striker") & is_filled("non_striker") & is_filled("bowler")
+    names = ("batting_team", "bowling_team", "striker", "non_striker", "bowler")
     itemised = or_zero("wides") + or_zero("noballs") + or_zero("byes") + or_zero("legbyes")
     return {
         "unknown_match": F.col("has_match_line"),
         "bad_date": iso_date("start_date").isNotNull(),
         "bad_position": F.col("innings").between(1, 4) & in_allotted_overs(),
-        "missing_name": has_teams & has_players,
+        "missing_name": is_filled(*names),
         "bad_runs": has_possible_runs(),
         "bad_extras": F.col("extras") == itemised,
         "bad_dismissal": ~is_filled("wicket_type") | was_batting,

@@ -22,7 +22,7 @@ def player_duel_rank(
     striker, bowler, wicket = F.col("striker"), F.col("bowler"), is_bowler_wicket()
     duels = materialize(
         feed.current_balls(spark, data_dir, "striker", "bowler", "runs_off_bat", "wicket_type")
-        .where(is_filled(striker) & is_filled(bowler) & (striker != bowler))
+        .where(is_filled(striker, bowler) & (striker != bowler))
         .where(wicket | (F.col("runs_off_bat") == 6))
         .groupBy(
             F.when(wicket, striker).otherwise(bowler).alias("source"),
@@ -47,7 +47,7 @@ def partnership_components(spark: SparkSession, data_dir: str) -> DataFrame:
     partners = materialize(
         simple_edges(
             feed.deliveries(spark, data_dir)
-            .where(is_filled("striker") & is_filled("non_striker"))
+            .where(is_filled("striker", "non_striker"))
             .selectExpr("striker AS source", "non_striker AS target")
         )
     )

@@ -78,7 +78,8 @@ class AppendTable:
         number = max((commit.number + 1 for commit in self._commits()), default=0)
         ordered = conform(rows, self.schema).sortWithinPartitions(self.cluster_by)
         ordered.write.mode("overwrite").parquet(f"{self.path}/commit={number}")
-        files.write_note(self.spark, f"{self.path}/_commits/{number:010d}-{quote(batch, safe='')}")
+        marker = f"{self.path}/_commits/{number:010d}-{quote(batch, safe='')}"
+        files.write_json(self.spark, marker, {"batch": batch})
 
     def _scan(self, commits: Sequence[_Commit], where: Column) -> DataFrame:
         schema = {**self.schema, "commit": "int"}

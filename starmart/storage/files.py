@@ -1,5 +1,9 @@
 """Small operations on paths, on whichever file system the session can reach."""
 
+import json
+from contextlib import closing
+from typing import Any
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -32,23 +36,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def write_note(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a short text file, such as the marker of a finished write."""
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a short JSON file, such as the marker of a finished write."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    with closing(file_system.create(location)) as stream:
+        stream.write(json.dumps(value, indent=2).encode())
 
 
-def read_note(spark: SparkSession, path: str) -> str | None:
-    """The text of a file made by ``write_note``; None if there is none."""
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value that ``write_json`` stored. A file whose write never ended counts as missing."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return None
-    stream = file_system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+    if not file_system.exists(location) or file_system.getFileStatus(location).getLen() == 0:
+        raise FileNotFoundError(path)
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())

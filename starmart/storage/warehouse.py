@@ -1,6 +1,5 @@
 """A folder of named tables, each stamped once it is completely written."""
 
-import json
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -57,13 +56,15 @@ class Warehouse:
             counted.write.mode("overwrite").parquet(self._folder(table))
         row_count = observation.get["row_count"]
         stamp = Stamp(run_id, self.file_format, row_count, rows.schema.jsonValue())
-        files.write_note(self.spark, self._stamp_file(table), json.dumps(asdict(stamp)))
+        files.write_json(self.spark, self._stamp_file(table), asdict(stamp))
         return stamp
 
     def stamp(self, table: str) -> Stamp | None:
         """The stamp of a table; None unless the table is completely written."""
-        text = files.read_note(self.spark, self._stamp_file(table))
-        return Stamp(**json.loads(text)) if text else None
+        try:
+            return Stamp(**files.read_json(self.spark, self._stamp_file(table)))
+        except FileNotFoundError:
+            return None
 
     def written_by(self, table: str) -> str | None:
         """The id of the run that wrote a table; None unless the table is completely written."""
