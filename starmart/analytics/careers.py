@@ -12,6 +12,7 @@ from starmart.functions.cricket import (
     or_zero,
     per_hundred,
     per_over,
+    sums_of,
 )
 from starmart.functions.parsing import iso_date
 from starmart.functions.text import is_filled
@@ -137,36 +138,47 @@ def run_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     balls = feed.current_balls(
         spark, data_dir, "start_date", "striker", "batting_team", "runs_off_bat"
     )
-    holders = [
-        F.struct(F.lit(kind).alias("holder_kind"), F.col(name).alias("holder"), F.lit(step))
-        for kind, (name, step) in _MILESTONES.items()
-    ]
+    holders = ", ".join(f"'{kind}', {name}, {step}" for kind, (name, step) in _MILESTONES.items())
+    outer_block, inner_block = id_blocks("delivery_id")
     credited = (
-        balls.select(
-            "*",
-            iso_date("start_date").alias("reached_on"),
-            F.when(has_possible_runs(), F.col("runs_off_bat")).otherwise(0).alias("runs"),
-        )
-        .select(
-            "delivery_id",
-            "reached_on",
-            "runs",
-            F.inline(F.array(*holders)).alias("holder_kind", "holder", "step"),
+        balls.withColumns(
+            {
+                "reached_on": iso_date("start_date"),
+                "runs": F.when(has_possible_runs(), F.col("runs_off_bat")).otherwise(0),
+                "block": inner_block,
+            }
         )
-        .where(F.col("reached_on").isNotNull() & is_filled("holder"))
+        .selectExpr("*", f"stack({len(_MILESTONES)}, {holders}) AS (holder_kind, holder, step)")
+        .where(is_filled("holder"))
+    )
+
+    # Careers are added up by day and block of ids; only blocks that pass a milestone are opened.
+    holder = ["holder_kind", "holder", "step"]
+    block = [*holder, "reached_on", "block"]
+    blocks = credited.groupBy(*block).agg(
+        F.min("delivery_id").alias("delivery_id"), F.count("*").alias("balls"), *sums_of("runs")
     )
-    totals = running_sums(
-        credited,
-        ["holder_kind", "holder"],
-        [F.col("reached_on"), *id_blocks("delivery_id")],
-        ["delivery_id"],
-        {"total": F.col("runs"), "balls_taken": F.lit(1)},
+    careers = running_sums(
+        materialize(blocks).where("reached_on IS NOT NULL"),
+        holder,
+        [F.col("reached_on"), outer_block],
+        ["block"],
+        {"all_runs": F.col("runs"), "all_balls": F.col("balls")},
+    )
+    passing = careers.where("all_runs % step < runs").selectExpr(
+        *block, "all_runs - runs AS runs_before", "all_balls - balls AS balls_before"
+    )
+    in_block = Window.partitionBy(*block).orderBy("delivery_id")
+    totals = credited.join(materialize(passing), block).withColumns(
+        {
+            "total": F.col("runs_before") + F.sum("runs").over(in_block),
+            "balls_taken": F.col("balls_before") + F.row_number().over(in_block),
+        }
     )
-    beyond = F.col("total") % F.col("step")
-    return totals.where(beyond < F.col("runs")).select(
+    return totals.where("total % step < runs").selectExpr(
         "holder_kind",
         "holder",
-        (F.col("total") - beyond).alias("milestone"),
+        "total - total % step AS milestone",
         "delivery_id",
         "reached_on",
         "balls_taken",

@@ -1,4 +1,8 @@
-"""The scorebook of each innings, from the current version of every ball."""
+"""The scorebook of each innings, from the current version of every ball.
+
+Spark can aggregate text only by sorting. So names are first part of the grouping, which hashes the
+balls into a few rows per innings, and a name is chosen among those rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,16 +17,18 @@ from starmart.functions.cricket import (
     is_bowler_wicket,
     is_legal,
     is_wicket,
-    one_if,
     or_zero,
     over_number,
     per_over,
     sum_if,
+    sums_of,
     total_runs,
 )
 from starmart.functions.text import is_filled
+from starmart.operators.id_sets import with_count_before
 from starmart.operators.running import id_blocks, running_sums
 from starmart.sources import feed
+from starmart.storage.scratch import materialize
 
 INNINGS = ["match_id", "innings"]
 
@@ -41,11 +47,10 @@ def innings_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     totals = (
         feed.innings_balls(spark, data_dir, "batting_team", *SCORE_COLUMNS)
+        .groupBy(*INNINGS, "batting_team")
+        .agg(*[count.alias(name) for name, count in counts.items()])
         .groupBy(*INNINGS)
-        .agg(
-            F.min("batting_team").alias("batting_team"),
-            *[count.alias(name) for name, count in counts.items()],
-        )
+        .agg(F.min("batting_team").alias("batting_team"), *sums_of(*counts))
     )
     whole_overs = F.expr(f"legal_balls div {BALLS_PER_OVER}")
     return totals.withColumns(
@@ -69,21 +74,28 @@ def batting_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     mentions = balls.select("*", F.posexplode(F.array(*ends)).alias("named_as", "batter"))
     facing, waiting, dismissed = (F.col("named_as") == index for index in range(len(ends)))
     delivery_id, runs = F.col("delivery_id"), F.col("runs_off_bat")
-    out_at = F.when(dismissed & is_filled("wicket_type"), delivery_id)
-    batters = (
+    is_out = dismissed & is_filled("wicket_type")
+    dismissal = [F.when(is_out, F.col(name)).alias(name) for name in ("wicket_type", "bowler")]
+    batters = materialize(
         mentions.where(is_filled("batter"))
-        .groupBy(*INNINGS, "batter")
+        .groupBy(*INNINGS, "batter", *dismissal)
         .agg(
             F.min(F.when(facing | waiting, delivery_id)).alias("came_in"),
             F.min(F.when(facing, delivery_id)).alias("first_faced"),
+            F.min(F.when(is_out, delivery_id)).alias("out_at"),
             sum_if(facing, runs).alias("runs"),
             F.count_if(facing & (or_zero("wides") <= 0)).alias("balls"),
             F.count_if(facing & (runs == 4)).alias("fours"),
             F.count_if(facing & (runs == 6)).alias("sixes"),
-            F.min_by(F.struct("wicket_type", "bowler"), out_at).alias("out"),
         )
-        .where(F.col("came_in").isNotNull())
-        .withColumn("at_far_end", ~F.col("came_in").eqNullSafe(F.col("first_faced")))
+        .groupBy(*INNINGS, "batter")
+        .agg(
+            F.min("came_in").alias("came_in"),
+            F.expr("min(first_faced) IS DISTINCT FROM min(came_in) AS at_far_end"),
+            F.expr("min_by(struct(wicket_type, bowler), out_at) AS out"),
+            *sums_of("runs", "balls", "fours", "sixes"),
+        )
+        .where("came_in IS NOT NULL")
     )
     ordered = running_sums(
         batters, INNINGS, id_blocks("came_in"), ["came_in", "at_far_end"], {"position": F.lit(1)}
@@ -147,22 +159,26 @@ def partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "striker", "non_striker", "runs_off_bat", "extras", "wicket_type"
     )
     batter_left = is_filled("wicket_type")
-    progress = running_sums(
-        balls,
-        INNINGS,
-        id_blocks("delivery_id"),
-        ["delivery_id"],
-        {"departures": one_if(batter_left), "score": total_runs()},
+    stands = materialize(
+        with_count_before(balls, INNINGS, "delivery_id", batter_left, "departures")
+        .groupBy(*INNINGS, "departures", "striker", "non_striker", "wicket_type")
+        .agg(
+            F.min("delivery_id").alias("first_id"),
+            F.count("*").alias("balls"),
+            F.sum(total_runs()).alias("runs"),
+        )
+        .groupBy(*INNINGS, F.expr("int(departures + 1) AS stand_no"))
+        .agg(
+            F.min_by("striker", "first_id").alias("batter_a"),
+            F.min_by("non_striker", "first_id").alias("batter_b"),
+            *sums_of("balls", "runs"),
+            F.expr("nullif(max(wicket_type), '') AS ended_by"),
+        )
     )
-    stand_no = (F.col("departures") - one_if(batter_left) + 1).cast("int")
-    return progress.groupBy(*INNINGS, stand_no.alias("stand_no")).agg(
-        F.min_by("striker", "delivery_id").alias("batter_a"),
-        F.min_by("non_striker", "delivery_id").alias("batter_b"),
-        F.count("*").alias("balls"),
-        F.sum(total_runs()).alias("runs"),
-        F.max_by("score", "delivery_id").alias("score_at_end"),
-        F.max(F.when(batter_left, F.col("wicket_type"))).alias("ended_by"),
+    scored = running_sums(
+        stands, INNINGS, [F.shiftright("stand_no", 16)], ["stand_no"], {"score": F.col("runs")}
     )
+    return scored.selectExpr(*stands.drop("ended_by").columns, "score AS score_at_end", "ended_by")
 
 
 def hat_tricks(spark: SparkSession, data_dir: str, min_wickets: int = 3) -> DataFrame:
@@ -173,12 +189,8 @@ def hat_tricks(spark: SparkSession, data_dir: str, min_wickets: int = 3) -> Data
     balls = feed.innings_balls(spark, data_dir, "bowler", "wicket_type", "player_dismissed")
     bowler = [*INNINGS, "bowler"]
     # Wickets belong to one run if the bowler had bowled equally many other balls before each.
-    counted = running_sums(
-        balls.where(F.col("bowler").isNotNull()),
-        bowler,
-        id_blocks("delivery_id"),
-        ["delivery_id"],
-        {"other_balls": one_if(~is_bowler_wicket())},
+    counted = with_count_before(
+        balls.where("bowler IS NOT NULL"), bowler, "delivery_id", ~is_bowler_wicket(), "other_balls"
     )
     victim = F.struct("delivery_id", F.coalesce("player_dismissed", F.lit("")).alias("name"))
     return (

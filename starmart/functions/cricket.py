@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions.text import as_column, is_filled
+from starmart.functions.text import as_column
 
 BALLS_PER_OVER = 6
 OVERS_PER_INNINGS = 50
@@ -34,6 +34,11 @@ def sum_if(condition: Column, number: Column | str) -> Column:
     return or_zero(F.sum(F.when(condition, as_column(number))))
 
 
+def sums_of(*columns: str) -> list[Column]:
+    """Aggregates: the sum of each column, under its own name."""
+    return [F.expr(f"sum({name}) AS {name}") for name in columns]
+
+
 def one_if(condition: Column) -> Column:
     """1 where the condition holds, else 0."""
     return F.when(condition, 1).otherwise(0)
@@ -41,12 +46,12 @@ def one_if(condition: Column) -> Column:
 
 def bat_runs() -> Column:
     """The runs that a ball adds to the striker's score."""
-    return or_zero("runs_off_bat")
+    return F.expr("coalesce(runs_off_bat, 0)")
 
 
 def total_runs() -> Column:
     """The runs that a ball adds to the team's score."""
-    return or_zero("runs_off_bat") + or_zero("extras")
+    return F.expr("coalesce(runs_off_bat, 0) + coalesce(extras, 0)")
 
 
 def net_runs(wicket: Column) -> Column:
@@ -56,51 +61,49 @@ def net_runs(wicket: Column) -> Column:
 
 def has_possible_runs() -> Column:
     """Whether the striker's runs are a number that one ball can yield."""
-    return F.col("runs_off_bat").between(0, 6)
+    return F.expr("runs_off_bat >= 0 AND runs_off_bat <= 6")
 
 
 def is_boundary() -> Column:
     """Whether the striker hit a four or a six."""
-    return F.col("runs_off_bat").isin(4, 6)
+    return F.expr("runs_off_bat IN (4, 6)")
 
 
 def is_legal() -> Column:
     """Whether the ball counts towards the over; wides and no-balls are bowled again."""
-    return (or_zero("wides") <= 0) & (or_zero("noballs") <= 0)
+    return F.expr("coalesce(wides, 0) <= 0 AND coalesce(noballs, 0) <= 0")
 
 
 def is_wicket() -> Column:
     """Whether the batting side lost a wicket; a batter who retires hurt is not out."""
-    return is_filled("wicket_type") & (F.col("wicket_type") != "retired hurt")
+    return F.expr("coalesce(wicket_type, '') NOT IN ('', 'retired hurt')")
 
 
 def is_bowler_wicket(kinds: Sequence[str] = BOWLER_DISMISSALS) -> Column:
     """Whether the bowler is credited with a wicket; never null."""
-    return F.coalesce(F.col("wicket_type").isin(*kinds), F.lit(False))
+    return F.expr("coalesce(wicket_type, '')").isin(*kinds)
 
 
 def in_main_innings() -> Column:
     """Whether the ball belongs to one of the two innings proper, not to a tie-breaker."""
-    return F.col("innings").isin(1, 2)
+    return F.expr("innings IN (1, 2)")
 
 
 def in_allotted_overs() -> Column:
     """Whether the ball is booked in one of the fifty overs."""
-    return (F.col("ball") >= 0) & (F.col("ball") < OVERS_PER_INNINGS)
+    return F.expr(f"ball >= 0 AND ball < {OVERS_PER_INNINGS}")
 
 
 def over_number() -> Column:
     """The over of a ball, from 0."""
-    return F.col("ball").try_cast("int")
+    return F.expr("try_cast(ball AS int)")
 
 
-def phase_of(ball: Column | str = "ball") -> Column:
-    """``powerplay``, ``middle`` or ``death``, for a ball or an over number."""
-    ball = as_column(ball)
-    return (
-        F.when(ball < FIRST_MIDDLE_OVER, "powerplay")
-        .when(ball < FIRST_DEATH_OVER, "middle")
-        .otherwise("death")
+def phase_of(ball: str = "ball") -> Column:
+    """``powerplay``, ``middle`` or ``death``, for a column of balls or of over numbers."""
+    return F.expr(
+        f"""CASE WHEN {ball} < {FIRST_MIDDLE_OVER} THEN 'powerplay'
+                 WHEN {ball} < {FIRST_DEATH_OVER} THEN 'middle' ELSE 'death' END"""
     )
 
 
@@ -116,28 +119,22 @@ def per_hundred(runs: Column | str, balls: Column | str) -> Column:
 
 def players_of_ball() -> Column:
     """Generator: (player_name, team) of the striker, the non-striker and the bowler."""
-    sides = {"striker": "batting_team", "non_striker": "batting_team", "bowler": "bowling_team"}
-    players = [
-        F.struct(F.col(name).alias("player_name"), F.col(team).alias("team"))
-        for name, team in sides.items()
-    ]
-    return F.inline(F.array(*players))
+    return F.expr(
+        """stack(3, striker, batting_team, non_striker, batting_team, bowler, bowling_team)
+           AS (player_name, team)"""
+    )
 
 
 def sides_of_match() -> Column:
     """Generator: (team, opponent), once from the point of view of each side."""
-    sides = [
-        F.struct(F.col(team).alias("team"), F.col(opponent).alias("opponent"))
-        for team, opponent in (("team1", "team2"), ("team2", "team1"))
-    ]
-    return F.inline(F.array(*sides))
+    return F.expr("stack(2, team1, team2, team2, team1) AS (team, opponent)")
 
 
 def has_two_sides() -> Column:
     """Whether a match line names two different teams."""
-    return F.col("team1") != F.col("team2")
+    return F.expr("team1 != team2")
 
 
 def is_decided() -> Column:
     """Whether the recorded winner is one of the two sides; never null."""
-    return F.coalesce(F.col("winner").isin(F.col("team1"), F.col("team2")), F.lit(False))
+    return F.expr("coalesce(winner IN (team1, team2), false)")

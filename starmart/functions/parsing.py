@@ -1,4 +1,4 @@
-"""Strict conversions of text. Whatever is not exactly of the stated form becomes null.
+"""Strict conversions of text columns. Whatever is not exactly of the stated form becomes null.
 
 Spark's own casts are more forgiving (they trim, and accept ``1e3`` or ``2023-1-5``), which would
 let a scorer's slip pass as a value.
@@ -7,8 +7,6 @@ let a scorer's slip pass as a value.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions.text import as_column
-
 _WHOLE_NUMBER = r"-?[0-9]+"
 _DECIMAL_NUMBER = r"-?[0-9]+(\.[0-9]+)?"
 _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -19,48 +17,45 @@ _SHORT_DATE = r"([0-9]{2})/([0-9]{2})/([0-9]{2})"
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
-def has_form(text: Column | str, pattern: str) -> Column:
+def has_form(text: str, pattern: str) -> Column:
     """Whether the whole text matches the pattern; a trailing line break does not pass."""
-    return as_column(text).rlike(rf"\A{pattern}\z")
+    return F.expr(rf"`{text}` RLIKE r'\A{pattern}\z'")
+
+
+def _cast_if_of_form(text: str, pattern: str, data_type: str) -> Column:
+    return F.when(has_form(text, pattern), F.expr(f"try_cast(`{text}` AS {data_type})"))
 
 
-def iso_date(text: Column | str) -> Column:
+def iso_date(text: str) -> Column:
     """The date of a valid ``yyyy-MM-dd``."""
-    return F.when(has_form(text, _ISO_DATE), as_column(text).try_cast("date"))
+    return _cast_if_of_form(text, _ISO_DATE, "date")
 
 
-def short_date(text: Column | str) -> Column:
+def short_date(text: str) -> Column:
     """The date of a valid ``dd/MM/yy``, in the years 2000 to 2099."""
     as_iso = F.regexp_replace(text, _SHORT_DATE, "20$3-$2-$1")
     return F.when(has_form(text, _SHORT_DATE), as_iso.try_cast("date"))
 
 
-def parse_as(text: Column, data_type: str) -> Column:
-    """The text as a value of the given SQL type; null if it is malformed or out of range."""
+def parse_as(text: str, data_type: str) -> Column:
+    """The text as a date or number of the given SQL type; null if malformed or out of range."""
     match data_type:
-        case "string":
-            return text
         case "date":
             return iso_date(text)
         case "int" | "bigint":
-            return F.when(has_form(text, _WHOLE_NUMBER), text.try_cast(data_type))
+            return _cast_if_of_form(text, _WHOLE_NUMBER, data_type)
         case "float" | "double":
-            number = text.try_cast(data_type)
-            is_finite = F.abs(number) < float("inf")
-            return F.when(has_form(text, _DECIMAL_NUMBER) & is_finite, number)
+            number = f"try_cast(`{text}` AS {data_type})"
+            finite = F.expr(f"IF(abs({number}) < double('infinity'), {number}, NULL)")
+            return F.when(has_form(text, _DECIMAL_NUMBER), finite)
     raise ValueError(f"cannot parse text as {data_type}")
 
 
-def csv_fields(line: Column | str) -> Column:
+def csv_fields(line: str) -> Column:
     """The unquoted fields of one CSV line, or null if its quoting is broken."""
-    line = as_column(line)
-
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
-
-    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
-    well_formed = has_form(line, f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        well_formed, F.transform(as_written, unquoted)
-    )
+    unquoted = f"""transform(
+        regexp_extract_all(`{line}` || ',', r'({_CSV_FIELD}),'),
+        field -> IF(field LIKE '"%', replace(substr(field, 2, len(field) - 2), '""', '"'), field))"""
+    has_no_quote = F.expr(f"""`{line}` NOT LIKE '%"%'""")
+    is_well_quoted = has_form(line, f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+")
+    return F.when(has_no_quote, F.split(line, ",")).when(is_well_quoted, F.expr(unquoted))

@@ -1,8 +1,5 @@
 """Cleaning and comparing the text that scorers type."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,15 +11,14 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def is_filled(*texts: Column | str) -> Column:
-    """True if none of the texts is null or empty; never null itself."""
-    return reduce(and_, [text.isNotNull() & (text != "") for text in map(as_column, texts)])
+def is_filled(*texts: str) -> Column:
+    """True if none of the text columns is null or empty; never null itself."""
+    return F.expr(" AND ".join(f"{text} IS NOT NULL AND {text} != ''" for text in texts))
 
 
-def blank_to_na(text: Column | str) -> Column:
+def blank_to_na(text: str) -> Column:
     """Empty text becomes ``N/A``; null and white space stay as they are."""
-    text = as_column(text)
-    return F.when(text == "", NOT_AVAILABLE).otherwise(text)
+    return F.expr(f"IF({text} = '', '{NOT_AVAILABLE}', {text})")
 
 
 def folded(text: Column | str) -> Column:

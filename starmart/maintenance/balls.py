@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import DEFAULT_SEASON, UNKNOWN_MATCH_PREFIX
+from starmart.operators.id_sets import IdSet
 from starmart.plans import dimensions, star_tables
 from starmart.sources import feed
 from starmart.sources.loads import split_at, yearly_loads
 from starmart.sources.schemas import RAW_DELIVERIES, Schema
-from starmart.storage.batch_tables import KeyedTable
+from starmart.storage.batch_tables import NEW_KEY, KeyedTable
 from starmart.storage.scratch import materialize, output_folder
 
 KEYED_BALLS: Schema = {"match_number": "bigint", **star_tables.DELIVERIES}
@@ -41,13 +42,16 @@ def merge_balls(table: KeyedTable, batch: str, rows: DataFrame) -> None:
     if table.has(batch):
         return
     incoming = rows.withColumn("first_received_at", F.col("received_at")).select(*table.schema)
-    versions = incoming.unionByName(table.read_keys(incoming))
+    contested = IdSet.repeated(incoming, "delivery_id", table.read_versions_around(incoming))
+    repeats, fresh = contested.split(incoming.withColumn(NEW_KEY, F.lit(True)))
+    versions = repeats.unionByName(table.read_ids(contested).withColumn(NEW_KEY, F.lit(False)))
     content = [name for name in table.schema if name not in ("delivery_id", "first_received_at")]
     merged = versions.groupBy("delivery_id").agg(
         F.max_by(F.struct(*content), "received_at").alias("latest"),
         F.min("first_received_at").alias("first_received_at"),
+        F.bool_and(NEW_KEY).alias(NEW_KEY),
     )
-    table.commit(batch, merged.select("delivery_id", "latest.*", "first_received_at"))
+    table.commit(batch, fresh.unionByName(merged.select("*", "latest.*").drop("latest")))
 
 
 def delivery_corrections_upsert(

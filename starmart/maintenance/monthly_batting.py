@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.cricket import bat_runs
 from starmart.functions.parsing import iso_date
-from starmart.operators.joins import rows_with_keys
-from starmart.operators.versions import latest_per_key
+from starmart.operators.id_sets import IdSet
+from starmart.operators.versions import latest_per_id
 from starmart.sources import feed
 from starmart.sources.loads import split_at
 from starmart.storage.scratch import materialize, output_folder, overwrite
@@ -26,7 +26,7 @@ def monthly_totals(versions: DataFrame) -> DataFrame:
     """Balls and runs per month and striker, by the last version of each ball."""
     columns = ["play_month", "striker", "runs_off_bat"]
     return (
-        latest_per_key(versions, ["delivery_id"], "received_at", columns)
+        latest_per_id(versions, "delivery_id", "received_at", columns)
         .where(F.col("striker").isNotNull())
         .groupBy("striker", "play_month")
         .agg(F.count("*").alias("balls"), F.sum(bat_runs()).alias("runs"))
@@ -36,7 +36,7 @@ def monthly_totals(versions: DataFrame) -> DataFrame:
 
 def touched_months(history: DataFrame, arrivals: DataFrame) -> list[str]:
     """The months in which any version of a newly arrived ball lies; the calendar bounds the list."""
-    versions = rows_with_keys(history, arrivals.select("delivery_id"))
+    versions = IdSet.of(arrivals, "delivery_id").select(history)
     return sorted(month for (month,) in versions.select("play_month").distinct().collect())
 
 
@@ -45,7 +45,7 @@ def rebuild_months(history: DataFrame, months: Sequence[str], path: str) -> None
     if not months:
         return
     in_months = F.col("play_month").isin(*months)
-    versions = rows_with_keys(history, history.where(in_months).select("delivery_id"))
+    versions = IdSet.of(history.where(in_months), "delivery_id").select(history)
     totals = monthly_totals(versions).where(in_months)
 
     written = Observation()

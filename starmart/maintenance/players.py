@@ -11,7 +11,7 @@ from starmart.plans import dimensions, facts, star_tables
 from starmart.sources import feed
 from starmart.sources.loads import split_at, yearly_loads
 from starmart.sources.schemas import Schema
-from starmart.storage.batch_tables import AppendTable, KeyedTable
+from starmart.storage.batch_tables import NEW_KEY, AppendTable, KeyedTable
 from starmart.storage.scratch import output_folder, store
 
 STABLE_PLAYERS: Schema = {**star_tables.PLAYERS, "load_year": "int"}
@@ -70,6 +70,7 @@ def merge_player_figures(table: KeyedTable, batch: str, deliveries: DataFrame) -
             **{name: F.col(name) + or_zero(f"stored.{name}") for name in counts},
             "first_batch": F.coalesce("stored.first_batch", F.lit(batch)),
             "last_batch": F.lit(batch),
+            NEW_KEY: F.col("stored").isNull(),
         }
     )
     table.commit(batch, facts.with_role_and_rates(added))

@@ -1,13 +1,19 @@
 """Graph algorithms over a table of edges from ``source`` to ``target``.
 
-Each iteration is a join and an aggregation, and its result is stored: plans stay short, a lost
-executor costs one iteration at most, and a node with very many edges is an ordinary hot join key.
+Each iteration is a join and an aggregation, and results are stored along the way: plans stay
+short, a lost executor costs little, and a node with very many edges is an ordinary hot join key.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.storage.scratch import materialize, materialize_counting, materialize_measuring
+from starmart.operators.joins import lookup
+from starmart.storage.scratch import materialize, materialize_counting
+
+_ITERATIONS_PER_PLAN = 5
+
+# The name, in SQL, of the extra node in PageRank.
+_EVEN_PART = "''"
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -59,32 +65,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Add to each ``node`` its ``score`` after a fixed number of iterations; scores sum to 1.
+def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """The ``score`` of each ``node`` after a fixed number of iterations; scores sum to 1.
 
     A node hands its score on in proportion to the ``weight`` of its edges. What does not travel
     along an edge, being damped or held by a node without edges, is spread evenly over all nodes.
+    Nodes are named by non-empty text.
+
+    A score is kept as what arrived along edges plus the even part, and the even part is the value
+    of one extra node. An iteration is then a single product with a fixed matrix and needs no total
+    in between, so several share one plan, and one shuffle or broadcast of the matrix.
     """
-    nodes, node_count = materialize_counting(nodes)
+    nodes, node_count = materialize_counting(
+        edges.selectExpr("stack(2, source, weight, target, NULL) AS (source, weight)")
+        .groupBy("source")
+        .agg(F.sum("weight").alias("total"))
+    )
     if node_count == 0:
-        return nodes.withColumn("score", F.lit(0.0))
-    totals = materialize(edges.groupBy("source").agg(F.sum("weight").alias("total")))
-    shares = materialize(
-        edges.join(totals, "source").select(
-            "source", "target", (F.col("weight") / F.col("total") * damping).alias("share")
-        )
+        return nodes.selectExpr("source AS node", "0D AS score")
+    along_edges = edges.join(nodes, "source").selectExpr(
+        "source", "target", f"{damping}D * weight / total AS share"
     )
+    spread = f"IF(total IS NULL, 1, 1 - {damping}D) / {node_count}"
+    from_nodes = along_edges.union(nodes.selectExpr("source", _EVEN_PART, spread))
+    from_even_part = from_nodes.groupBy(F.expr(_EVEN_PART), "target").sum("share")
+    matrix = materialize(from_nodes.union(from_even_part))
 
-    along_edges = F.coalesce("received", F.lit(0.0))
-    received = nodes.select("node", F.lit(0.0).alias("received"))
-    even_part = 1 / node_count
-    for _ in range(iterations):
-        sent = shares.join(received.toDF("source", "received"), "source", "left")
-        arrived = sent.groupBy("target").agg(F.sum((along_edges + even_part) * F.col("share")))
-        received, measured = materialize_measuring(
-            arrived.toDF("node", "received"), total=F.sum("received")
-        )
-        even_part = (1 - (measured["total"] or 0.0)) / node_count
-    return nodes.join(received, "node", "left").select(
-        *nodes.columns, (along_edges + even_part).alias("score")
+    values = nodes.limit(1).selectExpr(f"{_EVEN_PART} AS source", f"1D / {node_count} AS value")
+    for done in range(1, iterations + 1):
+        handed_on = lookup(matrix, values, "source", "inner").groupBy("target")
+        values = handed_on.agg(F.expr("sum(share * value)")).toDF("source", "value")
+        if done % _ITERATIONS_PER_PLAN == 0 or done == iterations:
+            values = materialize(values)
+    even_part = values.where(f"source = {_EVEN_PART}").first()["value"]
+    return nodes.join(values, "source", "left").selectExpr(
+        "source AS node", f"coalesce(value, 0) + {even_part}D AS score"
     )

@@ -1,10 +1,13 @@
 """Joins of a long table with a much shorter one whose size is not known in advance."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_ALL_PARTITIONS = 1_000_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -13,23 +16,28 @@ def lookup(
 
     Nothing is broadcast by force: Spark does so when it finds the table under its size limit.
     Beyond that, adaptive execution splits an oversized partition of ``rows`` over many tasks, but
-    only if both sides come straight from a shuffle. A table that was just grouped by the join key
-    does not, so it is rebalanced first.
+    only if both sides come straight from a shuffle, and a table that was just grouped by the join
+    key would be joined in place. A coalesce that merges nothing makes Spark forget that grouping.
     """
-    return rows.join(table.hint("rebalance"), [on] if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    return rows.join(table.coalesce(_ALL_PARTITIONS), keys, how)
+
+
+class Span(NamedTuple):
+    """The range of values that a column has in some rows; the ends are None if it has none."""
 
+    column: str
+    data_type: str
+    low: int | str | None
+    high: int | str | None
 
-def spanned_by(rows: DataFrame, column: str) -> Column:
-    """A range condition on ``column`` that all the rows meet, for pushing into another scan."""
-    value, data_type = F.col(column), rows.schema[column].dataType
-    low, high, nulls = rows.agg(
-        F.min(value).cast("string"), F.max(value).cast("string"), F.count_if(value.isNull())
-    ).first()
-    span = value.between(F.lit(low).cast(data_type), F.lit(high).cast(data_type))
-    return span | value.isNull() if nulls else span
+    def condition(self) -> Column:
+        """A filter on the range, which Parquet answers from the statistics of its files."""
+        low, high = (F.lit(end).cast(self.data_type) for end in (self.low, self.high))
+        return F.col(self.column).between(low, high)
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose value is among those of the one column of ``keys``; only their span is read."""
-    (column,) = keys.columns
-    return lookup(rows.where(spanned_by(keys, column)), keys.distinct(), column, "left_semi")
+def span_of(rows: DataFrame, column: str) -> Span:
+    """The span of the non-null values of a column."""
+    low, high = rows.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
+    return Span(column, dict(rows.dtypes)[column], low, high)

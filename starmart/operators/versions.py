@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.id_sets import IdSet
+
 
 def latest_per_key(
     rows: DataFrame, key: Sequence[str], version: str, columns: Sequence[str]
@@ -13,5 +15,17 @@ def latest_per_key(
 
     This is an aggregation, so each task reduces its own copies of a key before the shuffle.
     """
-    latest = F.max_by(F.struct(*columns), version).alias("latest")
-    return rows.groupBy(*key).agg(latest).select(*key, "latest.*")
+    latest = F.expr(f"max_by(struct({', '.join(columns)}), {version}) AS latest")
+    return rows.groupBy(*key).agg(latest).selectExpr(*key, "latest.*")
+
+
+def latest_per_id(
+    rows: DataFrame, id_column: str, version: str, columns: Sequence[str]
+) -> DataFrame:
+    """Like ``latest_per_key``, for a non-null id that is seldom repeated.
+
+    Only the rows of repeated ids are sorted and aggregated; all others pass as they are.
+    """
+    needed = rows.selectExpr(id_column, version, *columns)
+    repeated, single = IdSet.repeated(rows, id_column).split(needed)
+    return single.drop(version).union(latest_per_key(repeated, [id_column], version, columns))

@@ -23,12 +23,10 @@ from starmart.sources.schemas import Schema, conform
 
 def credit_players(balls: DataFrame) -> DataFrame:
     """Each ball twice, with ``player_name`` and ``team``: the striker ``at_bat``, the bowler not."""
-    at_bat = F.col("at_bat")
-    return balls.withColumn("at_bat", F.explode(F.lit([True, False]))).withColumns(
-        {
-            "player_name": F.when(at_bat, F.col("striker")).otherwise(F.col("bowler")),
-            "team": F.when(at_bat, F.col("batting_team")).otherwise(F.col("bowling_team")),
-        }
+    return balls.selectExpr("*", "explode(array(true, false)) AS at_bat").selectExpr(
+        "*",
+        "IF(at_bat, striker, bowler) AS player_name",
+        "IF(at_bat, batting_team, bowling_team) AS team",
     )
 
 
@@ -39,16 +37,19 @@ def tally(
 
     Every row is a ball, wides and no-balls too. Extras are kept apart from ``runs_given``.
     """
-    at_bat, bowling, runs = F.col("at_bat"), ~F.col("at_bat"), F.col("runs_off_bat")
-    return credited.groupBy(*groups).agg(
-        sum_if(at_bat, runs).alias("runs_scored"),
-        F.count_if(at_bat).alias("balls_faced"),
-        F.count_if(at_bat & (runs == 4)).alias("fours"),
-        F.count_if(at_bat & (runs == 6)).alias("sixes"),
-        F.count_if(bowling).alias("balls_bowled"),
-        sum_if(bowling, "extras").alias("extras"),
-        sum_if(bowling, runs).alias("runs_given"),
-        F.count_if(bowling & is_bowler_wicket(dismissals)).alias("wickets"),
+    return (
+        credited.withColumn("takes_wicket", is_bowler_wicket(dismissals))
+        .groupBy(*groups)
+        .agg(
+            F.expr("sum(IF(at_bat, coalesce(runs_off_bat, 0), 0)) AS runs_scored"),
+            F.expr("count_if(at_bat) AS balls_faced"),
+            F.expr("count_if(at_bat AND runs_off_bat = 4) AS fours"),
+            F.expr("count_if(at_bat AND runs_off_bat = 6) AS sixes"),
+            F.expr("count_if(NOT at_bat) AS balls_bowled"),
+            F.expr("sum(IF(at_bat, 0, coalesce(extras, 0))) AS extras"),
+            F.expr("sum(IF(at_bat, 0, coalesce(runs_off_bat, 0))) AS runs_given"),
+            F.expr("count_if(NOT at_bat AND takes_wicket) AS wickets"),
+        )
     )
 
 

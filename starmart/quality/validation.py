@@ -20,8 +20,7 @@ from starmart.storage.quarantine import store_with_quarantine
 
 def _requirements() -> dict[str, Column]:
     """What a valid row meets, under the reason that is given if it does not."""
-    dismissed = F.col("player_dismissed")
-    was_batting = is_filled(dismissed) & dismissed.isin(F.col("striker"), F.col("non_striker"))
+    was_batting = F.expr("nullif(player_dismissed, '') IN (striker, non_striker)")
     names = ("batting_team", "bowling_team", "striker", "non_striker", "bowler")
     itemised = or_zero("wides") + or_zero("noballs") + or_zero("byes") + or_zero("legbyes")
     return {

@@ -22,7 +22,7 @@ def player_duel_rank(
     striker, bowler, wicket = F.col("striker"), F.col("bowler"), is_bowler_wicket()
     duels = materialize(
         feed.current_balls(spark, data_dir, "striker", "bowler", "runs_off_bat", "wicket_type")
-        .where(is_filled(striker, bowler) & (striker != bowler))
+        .where(is_filled("striker", "bowler") & (striker != bowler))
         .where(wicket | (F.col("runs_off_bat") == 6))
         .groupBy(
             F.when(wicket, striker).otherwise(bowler).alias("source"),
@@ -35,7 +35,8 @@ def player_duel_rank(
         .groupBy("node")
         .agg(F.sum("won").alias("duels_won"), F.sum("lost").alias("duels_lost"))
     )
-    return page_rank(players, duels, iterations, damping).withColumnRenamed("node", "player_name")
+    scores = page_rank(duels, iterations, damping)
+    return players.join(scores, "node").withColumnRenamed("node", "player_name")
 
 
 def partnership_components(spark: SparkSession, data_dir: str) -> DataFrame:

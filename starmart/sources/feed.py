@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.cricket import has_two_sides, is_decided
-from starmart.operators.versions import latest_per_key
+from starmart.operators.versions import latest_per_id, latest_per_key
 from starmart.sources.schemas import RAW_TABLES, ddl
 from starmart.storage import files
 
@@ -55,7 +55,7 @@ def upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_balls(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Each ball once, as last received: ``delivery_id`` and the given columns."""
-    return latest_per_key(deliveries(spark, data_dir), ["delivery_id"], "received_at", columns)
+    return latest_per_id(deliveries(spark, data_dir), "delivery_id", "received_at", columns)
 
 
 def innings_balls(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -101,25 +101,25 @@ STADIUM_ATTRIBUTES = ("venue", "city", "state", "country")
 REQUIRED_PATHS = (*(layout.path for layout in CSV_LAYOUTS), STADIUMS_PATH)
 
 
-def header_names(first_line: Column) -> Column:
-    """The lower-cased names of a header line; null if the line is empty or broken."""
-    return F.when(first_line != "", csv_fields(F.lower(first_line)))
+def with_header_names(files: DataFrame) -> DataFrame:
+    """Replace ``first_line`` by its lower-cased ``names``; null if the line is empty or broken."""
+    lowered = files.withColumn("first_line", F.expr("lower(nullif(first_line, ''))"))
+    return lowered.withColumn("names", csv_fields("first_line")).drop("first_line")
 
 
-def header_shape(names: Column, layout: CsvLayout) -> Column:
-    """What a line needs of its header: the ``width``, and each column's index or -1 in it."""
-    indexes = F.transform(F.lit(layout.headers), lambda name: F.array_position(names, name) - 1)
-    return F.struct(F.array_size(names).alias("width"), indexes.cast("array<int>").alias("indexes"))
+def header_shape(layout: CsvLayout) -> Column:
+    """What a line needs of its header's ``names``: their ``width``, and each column's index or -1."""
+    indexes = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in layout.headers)
+    return F.expr(f"struct(array_size(names) AS width, array({indexes}) AS indexes)")
 
 
-def rejection(fields: Column, header_width: Column) -> Column:
-    """Why a line with these fields cannot be read under its header; null if it can."""
-    width = F.array_size(fields)
-    return (
-        F.when(header_width.isNull(), "broken_header")
-        .when(width.isNull(), "broken_quotes")
-        .when(width < header_width, "too_few_fields")
-        .when(width > header_width, "too_many_fields")
+def rejection(header_width: str) -> Column:
+    """Why a line's ``fields`` cannot be read under its header; null if they can."""
+    return F.expr(
+        f"""CASE WHEN {header_width} IS NULL THEN 'broken_header'
+                 WHEN fields IS NULL THEN 'broken_quotes'
+                 WHEN size(fields) < {header_width} THEN 'too_few_fields'
+                 WHEN size(fields) > {header_width} THEN 'too_many_fields' END"""
     )
 
 
@@ -130,10 +130,8 @@ def parse_csv_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     nulls in the layout's columns. Other input columns are passed on.
     """
     passed_on = [name for name in lines.columns if name not in ("line", "header")]
-    judged = lines.withColumn("fields", csv_fields("line")).withColumn(
-        "rejection", rejection(F.col("fields"), F.col("header.width"))
-    )
-    texts = judged.selectExpr(
+    split = lines.withColumn("fields", csv_fields("line"))
+    texts = split.withColumn("rejection", rejection("header.width")).selectExpr(
         *passed_on,
         "rejection",
         "IF(rejection IS NULL, NULL, line) AS rejected_line",
@@ -143,7 +141,7 @@ def parse_csv_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
         ],
     )
     return texts.withColumns(
-        {name: parse_as(F.col(name), data_type) for name, data_type in layout.schema.items()}
+        {name: parse_as(name, kind) for name, kind in layout.schema.items() if kind != "string"}
     )
 
 

@@ -16,11 +16,11 @@ from starmart.sources.file_formats import (
     REQUIRED_PATHS,
     STADIUMS_PATH,
     CsvLayout,
-    header_names,
     header_shape,
     parse_csv_lines,
     parse_stadium_lists,
     stadium_entries,
+    with_header_names,
 )
 from starmart.sources.schemas import RAW_STADIUMS, Schema, empty_table
 from starmart.sources.uploads import load_uploaded_csv, load_uploaded_stadiums
@@ -132,8 +132,8 @@ def _load_csv_file(
     through the file, which is all that choosing the last line of a key needs.
     """
     text = spark.read.text(f"{data_dir}/{layout.path}")
-    shape = header_shape(header_names(F.col("value")), layout).alias("header")
-    width, indexes = text.select(shape).select("header.*").first() or (None, None)
+    first = with_header_names(text.toDF("first_line")).select(header_shape(layout)).first()
+    width, indexes = first[0] if first else (None, None)
     header = F.struct(
         F.lit(width).cast("int").alias("width"), F.lit(indexes).cast("array<int>").alias("indexes")
     )

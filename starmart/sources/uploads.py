@@ -18,16 +18,15 @@ from starmart.sources.file_formats import (
     REQUIRED_PATHS,
     STADIUMS_PATH,
     CsvLayout,
-    header_names,
     header_shape,
     parse_csv_lines,
     parse_stadium_lists,
     rejection,
     stadium_entries,
+    with_header_names,
 )
 from starmart.storage.quarantine import store_with_quarantine
 
-_LINE_END = r"\r?\n"
 _LINES_PER_CHUNK = 1_000
 
 
@@ -38,37 +37,37 @@ def newest_files(files: DataFrame, path: str) -> DataFrame:
     return of_path.join(newest.select("file_id"), "file_id", "left_semi")
 
 
-def _header_of(text: str) -> Column:
-    return header_names(F.split(text, _LINE_END, 2)[0])
+def _with_lines(files: DataFrame) -> DataFrame:
+    """Add the ``lines`` of each file, which end in LF or CRLF, and the ``names`` of its header."""
+    texts = files.withColumn("file_text", F.expr(r"replace(file_text, '\r\n', '\n')"))
+    split = texts.selectExpr(
+        "*", r"split(file_text, '\n') AS lines", r"substring_index(file_text, '\n', 1) AS first_line"
+    )
+    return with_header_names(split)
 
 
 def _body_lines(files: DataFrame, *passed_on: str) -> DataFrame:
-    """The non-empty lines after the header, with ``line_no``.
+    """The non-empty ``lines`` after the header, one per row, with ``line_no``.
 
-    Files are dealt out in chunks of lines, so a very long one is parsed by many tasks.
+    Files are dealt out in chunks of lines, so a very long one is parsed by many tasks. Parsing is
+    heavy for the bytes it reads, so the number of tasks is fixed rather than left to shrink.
     """
-    lines = F.col("lines")
-    starts = F.sequence(F.lit(1), F.size(lines), F.lit(_LINES_PER_CHUNK))
-    chunks = F.transform(starts, lambda start: F.slice(lines, start, _LINES_PER_CHUNK))
-    line_no = F.col("chunk_no") * _LINES_PER_CHUNK + F.col("index") + 1
+    tasks, size = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), _LINES_PER_CHUNK
+    chunks = f"transform(sequence(1, size(lines), {size}), start -> slice(lines, start, {size}))"
     return (
-        files.select(*passed_on, F.split("file_text", _LINE_END).alias("lines"))
-        .select(*passed_on, F.posexplode(chunks).alias("chunk_no", "chunk"))
-        .hint("rebalance")
-        .select(*passed_on, "chunk_no", F.posexplode_outer("chunk").alias("index", "line"))
-        .select(*passed_on, line_no.alias("line_no"), "line")
-        .where((F.col("line_no") > 1) & (F.col("line") != ""))
+        files.selectExpr("*", f"posexplode_outer({chunks}) AS (chunk_no, chunk)")
+        .repartition(tasks, "file_id", "chunk_no")
+        .selectExpr(*passed_on, "chunk_no", "posexplode(chunk) AS (index, line)")
+        .selectExpr(*passed_on, f"chunk_no * {size} + index + 1 AS line_no", "line")
+        .where("line_no > 1 AND line != ''")
     )
 
 
 def parse_uploaded_csv(files: DataFrame, layout: CsvLayout) -> DataFrame:
     """Every line of each upload's newest file of a layout, typed or with its ``rejection``."""
-    headed = (
-        newest_files(files, layout.path)
-        .withColumn("names", _header_of("file_text"))
-        .withColumn("header", header_shape(F.col("names"), layout))
-    )
-    return parse_csv_lines(_body_lines(headed, "upload_id", "header"), layout)
+    newest = _with_lines(newest_files(files, layout.path))
+    lines = _body_lines(newest.withColumn("header", header_shape(layout)), "upload_id", "header")
+    return parse_csv_lines(lines, layout)
 
 
 def load_uploaded_csv(files: DataFrame, layout: CsvLayout, output_dir: str | None) -> DataFrame:
@@ -157,16 +156,13 @@ def upload_csv_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     paths = [layout.path for layout in CSV_LAYOUTS]
     files = feed.upload_files(spark, data_dir).where(F.col("file_path").isin(*paths))
-    headed = files.withColumn("names", _header_of("file_text"))
+    headed = _with_lines(files)
 
     lines = _body_lines(headed.withColumn("width", F.array_size("names")), "file_id", "width")
     outcomes = (
         lines.withColumn("fields", csv_fields("line"))
         .groupBy("file_id")
-        .agg(
-            F.count("*").alias("lines"),
-            F.count(rejection(F.col("fields"), F.col("width"))).alias("rejected_lines"),
-        )
+        .agg(F.count("*").alias("lines"), F.count(rejection("width")).alias("rejected_lines"))
     )
     newest = files.groupBy("upload_id", "file_path").agg(F.max("file_id").alias("newest_id"))
 

@@ -18,10 +18,15 @@ from urllib.parse import quote, unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup, spanned_by
+from starmart.operators.id_sets import IdSet
+from starmart.operators.joins import lookup, span_of
 from starmart.sources.schemas import Schema, conform, ddl, empty_table
 from starmart.storage import files
 
+# A writer may set this column on rows whose key a keyed table does not hold yet, which spares
+# its readers from looking for rows that they replace.
+NEW_KEY = "_new_key"
+
 _SNAPSHOT = "_snapshot"
 
 
@@ -38,6 +43,7 @@ class AppendTable:
         self.path = path
         self.schema = schema
         self.cluster_by = cluster_by
+        self._file_schema = schema
 
     def has(self, batch: str) -> bool:
         """Whether the batch of this name is part of the table."""
@@ -61,13 +67,17 @@ class AppendTable:
         The ids of one batch lie close together, so Parquet's statistics let a merge skip most of
         a long history.
         """
-        return self._rows(self._commits(), self._span(others))
+        return self._rows(self._commits(), self._around(others))
+
+    def read_ids(self, ids: IdSet) -> DataFrame:
+        """The rows whose ``cluster_by`` value is in the set."""
+        return ids.select(self._rows(self._commits(), ids.span.condition()))
 
-    def _span(self, others: DataFrame) -> Column:
-        return spanned_by(others, self.cluster_by) if self._commits() else F.lit(False)
+    def _around(self, others: DataFrame) -> Column:
+        return span_of(others, self.cluster_by).condition() if self._commits() else F.lit(False)
 
     def _rows(self, commits: Sequence[_Commit], where: Column) -> DataFrame:
-        return self._scan(commits, where).drop("commit")
+        return self._scan(commits, where).drop("commit", NEW_KEY)
 
     def _commits(self) -> list[_Commit]:
         names = files.names_in(self.spark, f"{self.path}/_commits")
@@ -76,13 +86,13 @@ class AppendTable:
 
     def _write(self, batch: str, rows: DataFrame) -> None:
         number = max((commit.number + 1 for commit in self._commits()), default=0)
-        ordered = conform(rows, self.schema).sortWithinPartitions(self.cluster_by)
+        ordered = conform(rows, self._file_schema).sortWithinPartitions(self.cluster_by)
         ordered.write.mode("overwrite").parquet(f"{self.path}/commit={number}")
         marker = f"{self.path}/_commits/{number:010d}-{quote(batch, safe='')}"
         files.write_json(self.spark, marker, {"batch": batch})
 
     def _scan(self, commits: Sequence[_Commit], where: Column) -> DataFrame:
-        schema = {**self.schema, "commit": "int"}
+        schema = {**self._file_schema, "commit": "int"}
         if not commits:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
@@ -108,34 +118,33 @@ class KeyedTable(AppendTable):
         super().__init__(spark, path, schema, cluster_by=key[0])
         self.key = list(key)
         self.snapshot_every = snapshot_every
+        self._file_schema = {**schema, NEW_KEY: "boolean"}
 
     def commit(self, batch: str, rows: DataFrame) -> None:
         if not self.has(batch) and len(_since_snapshot(self._commits())) > self.snapshot_every:
-            self._write(_SNAPSHOT, self.read())
-        super().commit(batch, rows)
+            self._write(_SNAPSHOT, self.read().withColumn(NEW_KEY, F.lit(True)))
+        marked = rows if NEW_KEY in rows.columns else rows.withColumn(NEW_KEY, F.lit(False))
+        super().commit(batch, marked)
 
     def read_keys(self, others: DataFrame) -> DataFrame:
         """The current rows whose key equals that of a row of ``others``."""
-        return self._with_keys_of(others, self.read_around(others))
-
-    def read_versions(self, others: DataFrame) -> DataFrame:
-        """Like ``read_keys``, with replaced rows too: at least those that the last batch replaced."""
-        versions = self._scan(_since_snapshot(self._commits()), self._span(others))
-        return self._with_keys_of(others, versions)
-
-    def _with_keys_of(self, others: DataFrame, rows: DataFrame) -> DataFrame:
         keys = others.select(*self.key).distinct()
-        return rows.join(keys, self.key, "left_semi").select(*self.schema)
+        return self.read_around(others).join(keys, self.key, "left_semi").select(*self.schema)
+
+    def read_versions_around(self, others: DataFrame) -> DataFrame:
+        """Like ``read_around``, with replaced rows too: at least those the last batch replaced."""
+        return super()._rows(_since_snapshot(self._commits()), self._around(others))
 
     def _rows(self, commits: Sequence[_Commit], where: Column) -> DataFrame:
         commits = _since_snapshot(commits)
-        newest = self._scan(commits[-1:], where).drop("commit")
+        newest = super()._rows(commits[-1:], where)
         if len(commits) <= 1:
             return newest
         key = F.struct(*self.key).alias("_key")
-        later = self._scan(commits[1:], where).groupBy(key).agg(F.max("commit").alias("_last"))
+        replacing = self._scan(commits[1:], where).where(f"NOT {NEW_KEY}")
+        replaced = replacing.groupBy(key).agg(F.expr("max(commit) AS _last"))
         older = self._scan(commits[:-1], where).select("*", key)
-        kept = lookup(older, later, "_key").where("_last IS NULL OR _last = commit")
+        kept = lookup(older, replaced, "_key").where("_last IS NULL OR _last = commit")
         return kept.select(*self.schema).union(newest)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.cricket import is_wicket
 from starmart.functions.text import is_filled
+from starmart.operators.id_sets import IdSet
 from starmart.sources.schemas import RAW_DELIVERIES, Schema
 from starmart.storage.batch_tables import AppendTable
 from starmart.storage.scratch import output_folder
@@ -39,16 +40,19 @@ def stream_delivery_dedup(
     """Append each content of a ball to ``distinct_deliveries`` once: corrections pass, copies not.
 
     A copy may come any time later. Streaming state would have to hold a second copy of the whole
-    table for that, so a batch is checked against the table itself, within the batch's span of ids.
+    table for that, so a batch is checked against the table itself: first by id, and in full only
+    where an id is repeated.
     """
     path = f"{output_folder(spark, output_dir)}/distinct_deliveries"
     table = AppendTable(spark, path, DISTINCT_DELIVERIES, cluster_by="delivery_id")
+
+    def unseen(rows: DataFrame, batch: str) -> DataFrame:
+        contested = IdSet.repeated(rows, "delivery_id", table.read_around(rows))
+        repeats, fresh = contested.split(rows)
+        return fresh.union(repeats.subtract(table.read_ids(contested)))
+
     stream = arriving(spark, data_dir, "raw_deliveries", files_per_batch)
-    drain_into(
-        table,
-        stream.select(*DISTINCT_DELIVERIES),
-        lambda rows, batch: rows.subtract(table.read_around(rows)),
-    )
+    drain_into(table, stream.select(*DISTINCT_DELIVERIES), unseen)
     return table.read()
 
 

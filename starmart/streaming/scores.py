@@ -64,6 +64,24 @@ def incremental_player_stats(
     return table.read().drop("match_number", "kept_apart")
 
 
+def _scores(balls: DataFrame) -> DataFrame:
+    """The scoreboard of the given current balls."""
+    duels = balls.groupBy(*_INNINGS, "striker", "bowler").agg(
+        F.sum(total_runs()).alias("runs"),
+        F.count_if(is_wicket()).alias("wickets"),
+        F.count_if(is_legal()).alias("legal_balls"),
+        F.min("delivery_id").alias("first_id"),
+        F.max("delivery_id").alias("last_id"),
+    )
+    return duels.groupBy(*_INNINGS).agg(
+        *[F.sum(name).alias(name) for name in ("runs", "wickets", "legal_balls")],
+        F.min("first_id").alias("first_delivery_id"),
+        F.max("last_id").alias("last_delivery_id"),
+        F.max_by("striker", "last_id").alias("striker"),
+        F.max_by("bowler", "last_id").alias("bowler"),
+    )
+
+
 def _rescore(board: KeyedTable, balls: KeyedTable, arrivals: DataFrame, batch: str) -> DataFrame:
     """Merge a batch into the current balls, and score afresh the innings that it touches.
 
@@ -71,27 +89,16 @@ def _rescore(board: KeyedTable, balls: KeyedTable, arrivals: DataFrame, batch: s
     whether an earlier attempt already merged the batch. An innings that has lost all its balls
     gets a row of nulls.
     """
-    earlier = balls.read_versions(arrivals).select(*_INNINGS)
-    touched = materialize(arrivals.select(*_INNINGS).union(earlier).dropna().distinct())
+    ids = arrivals.select("delivery_id")
+    earlier = balls.read_versions_around(ids).join(ids.distinct(), "delivery_id", "left_semi")
+    booked = arrivals.select(*_INNINGS).union(earlier.select(*_INNINGS))
+    touched = materialize(booked.dropna().distinct())
     merge_balls(balls, batch, arrivals)
 
     # The balls of these innings lie between their ends on the board, or have just arrived.
     ends = board.read_keys(touched).selectExpr("stack(2, first_delivery_id, last_delivery_id)")
-    nearby = balls.read_around(arrivals.select("delivery_id").union(ends))
-    scores = (
-        nearby.join(touched, _INNINGS, "left_semi")
-        .groupBy(*_INNINGS)
-        .agg(
-            F.sum(total_runs()).alias("runs"),
-            F.count_if(is_wicket()).alias("wickets"),
-            F.count_if(is_legal()).alias("legal_balls"),
-            F.min("delivery_id").alias("first_delivery_id"),
-            F.max("delivery_id").alias("last_delivery_id"),
-            F.max_by("striker", "delivery_id").alias("striker"),
-            F.max_by("bowler", "delivery_id").alias("bowler"),
-        )
-    )
-    return touched.join(scores, _INNINGS, "left")
+    nearby = balls.read_around(ids.union(ends))
+    return touched.join(_scores(nearby), _INNINGS, "left")
 
 
 def stream_live_scoreboard(
