@@ -19,6 +19,7 @@ from starmart.functions.text import is_filled
 from starmart.operators.joins import lookup
 from starmart.operators.running import id_blocks, number_rows, running_sums, with_sliding
 from starmart.plans.facts import credit_players, tally
+from starmart.quality.identity import player_identity_resolution
 from starmart.sources import feed
 from starmart.storage.scratch import materialize
 
@@ -26,16 +27,11 @@ from starmart.storage.scratch import materialize
 _MILESTONES = {"player": ("striker", 250), "team": ("batting_team", 1000)}
 
 
-def player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up each player's career, with fifties, hundreds, high score and best bowling.
-
-    ``best_bowling`` reads ``4/31``: the most wickets in a match, for the fewest runs.
-    """
-    key = ["match_id", "player_name"]
-    matches = tally(credit_players(feed.deliveries(spark, data_dir)).dropna(subset=key), *key)
+def _careers(matches: DataFrame, *player: str) -> DataFrame:
+    """Roll up a ``tally`` per match and player."""
     score = F.when(F.col("balls_faced") > 0, F.col("runs_scored"))
     figures = F.when(F.col("balls_bowled") > 0, F.struct("wickets", -F.col("runs_given")))
-    return matches.groupBy("player_name").agg(
+    return matches.groupBy(*player).agg(
         F.count("*").alias("match_count"),
         F.sum("runs_scored").alias("runs"),
         F.sum("balls_faced").alias("balls_faced"),
@@ -49,6 +45,36 @@ def player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up each player's career, with fifties, hundreds, high score and best bowling.
+
+    ``best_bowling`` reads ``4/31``: the most wickets in a match, for the fewest runs.
+    """
+    key = ["match_id", "player_name"]
+    credited = credit_players(feed.deliveries(spark, data_dir)).dropna(subset=key)
+    return _careers(tally(credited, *key), "player_name")
+
+
+def resolved_player_careers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Sum up the career of each real player, with misspellings merged and namesakes apart.
+
+    The figures are those of ``player_careers``, by the ids of ``player_identity_resolution``. A
+    ball that does not name the player's team cannot be credited to anyone.
+    """
+    key = ["match_id", "team", "player_name"]
+    tallies = tally(credit_players(feed.deliveries(spark, data_dir)).dropna(subset=key), *key)
+    identities = player_identity_resolution(spark, data_dir, output_dir)
+    player = ["player_id", "canonical_name"]
+    matches = (
+        tallies.join(identities, ["team", "player_name"])
+        .groupBy("match_id", *player)
+        .agg(*sums_of(*tallies.drop(*key).columns))
+    )
+    return _careers(matches, *player)
+
+
 def season_leaderboards(
     spark: SparkSession, data_dir: str, places: int = 10, min_balls: int = 120
 ) -> DataFrame:
@@ -110,7 +136,8 @@ def player_recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
         }
 
     # With one row per day, the calendar bounds this window.
-    last_month = Window.partitionBy("striker").orderBy(F.unix_date("match_day")).rangeBetween(-30, -1)
+    by_day = Window.partitionBy("striker").orderBy(F.unix_date("match_day"))
+    last_month = by_day.rangeBetween(-30, -1)
     daily = (
         numbered.groupBy("striker", "match_day")
         .agg(F.sum("runs").alias("runs"))

@@ -9,6 +9,7 @@ from starmart.functions.cricket import (
     is_wicket,
     per_over,
     phase_of,
+    sums_of,
     total_runs,
 )
 from starmart.functions.text import folded, is_filled
@@ -55,7 +56,7 @@ def team_phase_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         meetings.selectExpr(sides, "phase", *counts)
         .where(F.col("team").isNotNull())
         .groupBy("team", "side", "phase")
-        .agg(*[F.sum(name).alias(name) for name in counts], run_rate.alias("run_rate"))
+        .agg(*sums_of(*counts), run_rate.alias("run_rate"))
     )
     three_phases = meetings.groupBy("phase").agg(run_rate.alias("overall_rate"))
     return teams.join(F.broadcast(three_phases), "phase").select(*teams.columns, "overall_rate")
@@ -84,7 +85,7 @@ def dismissal_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     taken = F.col("dismissals") - F.col("run_out")
     merit = F.when(F.col("bowler").isNotNull() & (taken > 0), F.struct(-taken, "bowler"))
     return by_bowler.groupBy("season", "batting_team").agg(
-        *[F.sum(name).alias(name) for name in counts], F.min_by("bowler", merit).alias("top_bowler")
+        *sums_of(*counts), F.min_by("bowler", merit).alias("top_bowler")
     )
 
 
@@ -128,7 +129,7 @@ def team_best_eleven(spark: SparkSession, data_dir: str) -> DataFrame:
 def bowling_attack_sets(
     spark: SparkSession, data_dir: str, min_matches: int = 3, max_bowlers: int = 4
 ) -> DataFrame:
-    """Find the groups of bowlers that a team has used together in several matches, with its wins."""
+    """Find the groups of bowlers that a team often uses together, and its wins with them."""
     used = (
         feed.deliveries(spark, data_dir)
         .where(F.col("match_id").isNotNull() & is_filled("bowling_team", "bowler"))

@@ -18,7 +18,15 @@ from starmart.analytics import (
 from starmart.maintenance import balls, bookmarks, matches, monthly_batting, players
 from starmart.models import batting_styles, bowling_plan, in_play, pre_match
 from starmart.plans import jobs, upload_jobs
-from starmart.quality import identity, name_variants, profile, reconciliation, rules, validation
+from starmart.quality import (
+    corrections,
+    identity,
+    name_variants,
+    profile,
+    reconciliation,
+    rules,
+    validation,
+)
 from starmart.ratings import player_networks, team_strength
 from starmart.sources import handoff, uploads
 from starmart.streaming import monitoring, publishing, scores, upload_trigger
@@ -45,13 +53,17 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         uploads.scan_points_csv,
         uploads.scan_stadiums_json,
         uploads.upload_csv_audit,
+        uploads.upload_rejected_lines,
         handoff.delivery_csv_handoff,
     ),
     "Data quality": (
         rules.dq_key_rules,
+        rules.star_integrity_checks,
         profile.dq_column_profile,
         validation.delivery_quarantine,
         validation.incomplete_overs,
+        corrections.feed_corrections,
+        sketches.approx_arrival_delay_quantiles,
         reconciliation.lookup_miss_report,
         reconciliation.result_reconciliation,
         reconciliation.points_reconciliation,
@@ -89,6 +101,7 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
     ),
     "Players": (
         careers.player_careers,
+        careers.resolved_player_careers,
         careers.season_leaderboards,
         careers.player_recent_form,
         careers.run_milestones,
@@ -109,7 +122,6 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         grounds.venue_par_scores,
         grounds.geography_rollup,
         sketches.approx_distinct_matchups,
-        sketches.approx_arrival_delay_quantiles,
     ),
     "Ratings and networks": (
         team_strength.team_elo_ratings,
@@ -119,6 +131,7 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
     ),
     "Forecasts and advice": (
         in_play.chase_win_probability,
+        in_play.chase_forecast_calibration,
         in_play.first_innings_forecast,
         pre_match.match_winner_forecast,
         pre_match.matchup_runs_forecast,

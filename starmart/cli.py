@@ -7,10 +7,12 @@ import sys
 from collections.abc import Sequence
 from typing import get_args
 
+from pyspark.sql import DataFrame
+
 from starmart.catalog import JOBS, Job, summary_of
 from starmart.plans.refresh import JobFailedError, MissingInputError
 from starmart.session import build_session
-from starmart.storage.scratch import overwrite
+from starmart.storage.scratch import discarding_intermediates
 
 EXIT_FAILED = 1
 EXIT_INPUT_MISSING = 3
@@ -43,28 +45,34 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.add_argument("data_dir", help="the folder that holds the inputs")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
-        command.add_argument("--result-dir", help="write the job's result here as Parquet")
+        command.add_argument("--result-dir", help="a new folder for the result, as Parquet")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
         _add_job_options(command, job)
     return parser
 
 
+def _present(result: DataFrame, result_dir: str | None, show: int) -> None:
+    if result_dir:
+        result.write.parquet(result_dir)
+        result = result.sparkSession.read.parquet(result_dir)
+    if show:
+        result.show(show, truncate=False)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
     options = vars(build_parser().parse_args(arguments))
     name, master, result_dir, show = map(options.pop, ("job", "master", "result_dir", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", stream=sys.stderr)
     logging.getLogger("starmart").setLevel(logging.INFO)
+    spark = build_session(master)
     try:
-        result = JOBS[name](build_session(master), **options)
+        with discarding_intermediates(spark):
+            _present(JOBS[name](spark, **options), result_dir, show)
     except MissingInputError as error:
         log.error("nothing was started; %s", error)
         return EXIT_INPUT_MISSING
     except JobFailedError as error:
         log.exception("%s", error)
         return EXIT_FAILED
-    if result_dir:
-        result = overwrite(result, result_dir)
-    if show:
-        result.show(show, truncate=False)
     return 0

@@ -53,9 +53,9 @@ def parse_as(text: str, data_type: str) -> Column:
 
 def csv_fields(line: str) -> Column:
     """The unquoted fields of one CSV line, or null if its quoting is broken."""
-    unquoted = f"""transform(
-        regexp_extract_all(`{line}` || ',', r'({_CSV_FIELD}),'),
-        field -> IF(field LIKE '"%', replace(substr(field, 2, len(field) - 2), '""', '"'), field))"""
+    as_written = f"regexp_extract_all(`{line}` || ',', r'({_CSV_FIELD}),')"
+    inner_text = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    unquoted = f"""transform({as_written}, field -> IF(field LIKE '"%', {inner_text}, field))"""
     has_no_quote = F.expr(f"""`{line}` NOT LIKE '%"%'""")
     is_well_quoted = has_form(line, f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+")
     return F.when(has_no_quote, F.split(line, ",")).when(is_well_quoted, F.expr(unquoted))

@@ -31,7 +31,8 @@ _CORRECTED_COLUMNS = (
 def current_ball_table(spark: SparkSession, path: str, *columns: str) -> KeyedTable:
     """A table of one row per ball, with the given columns of the feed and its arrival times."""
     schema = {name: RAW_DELIVERIES[name] for name in ("delivery_id", *columns, "received_at")}
-    return KeyedTable(spark, path, {**schema, "first_received_at": "timestamp_ntz"}, ["delivery_id"])
+    schema["first_received_at"] = schema["received_at"]
+    return KeyedTable(spark, path, schema, ["delivery_id"])
 
 
 def merge_balls(table: KeyedTable, batch: str, rows: DataFrame) -> None:
@@ -88,10 +89,11 @@ def late_match_rekey(
     season: str = DEFAULT_SEASON,
     cutoff: str = "2023-01-01",
 ) -> DataFrame:
-    """Store the balls known at ``cutoff`` as ``keyed_balls``, then repair their keys by later lines.
+    """Store the balls known at a cutoff, then repair their match keys by the later match lines.
 
-    Gives each match's key before and after. It is ``resolved`` if it got its first line, ``rekeyed``
-    if an amendment changed the key, an ``orphan`` if it still has no line, and otherwise ``kept``.
+    The table is ``keyed_balls``; the result has each match's key before and after. A match is
+    ``resolved`` if it got its first line, ``rekeyed`` if an amendment changed its key, an
+    ``orphan`` if it still has no line, and otherwise ``kept``.
     """
     path = f"{output_folder(spark, output_dir)}/keyed_balls"
     table = KeyedTable(spark, path, KEYED_BALLS, ["match_number"])

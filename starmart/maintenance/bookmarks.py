@@ -1,13 +1,17 @@
 """Loading each delivery file of a landing folder exactly once."""
 
+import uuid
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.cricket import bat_runs
 from starmart.functions.parsing import iso_date
+from starmart.operators.concurrency import run_together
 from starmart.sources import feed
+from starmart.sources.loads import yearly_loads
 from starmart.sources.schemas import RAW_DELIVERIES, Schema, ddl
 from starmart.storage import files
 from starmart.storage.batch_tables import AppendTable
@@ -34,14 +38,15 @@ def _land_year_by_year(deliveries: DataFrame, folder: str) -> Iterator[str]:
 
     A year appears by one rename, so it is there whole or not at all, and never twice.
     """
-    spark, staging, landing = deliveries.sparkSession, f"{folder}/staging", f"{folder}/landing"
-    by_year = deliveries.withColumn("year", F.year("received_at"))
-    by_year.write.parquet(staging, "overwrite", "year")
-    for name in files.names_in(spark, staging):
-        if name.startswith("year="):
-            if not files.exists(spark, f"{landing}/{name}"):
-                files.move(spark, f"{staging}/{name}", f"{landing}/{name}")
-            yield landing
+    spark, landing = deliveries.sparkSession, f"{folder}/landing"
+    staging = f"{folder}/staging/{uuid.uuid4().hex}"
+    loads = dict(yearly_loads(deliveries))
+    due = [year for year in loads if not files.exists(spark, f"{landing}/{year}")]
+    run_together(spark, *[partial(loads[year].write.parquet, f"{staging}/{year}") for year in due])
+    for year in loads:
+        if year in due:
+            files.move(spark, f"{staging}/{year}", f"{landing}/{year}")
+        yield landing
 
 
 def bookmarked_delivery_load(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.cricket import bat_runs
+from starmart.functions.cricket import bat_runs, sums_of
 from starmart.functions.parsing import iso_date
 from starmart.operators.id_sets import IdSet
 from starmart.operators.versions import latest_per_id
@@ -35,7 +35,7 @@ def monthly_totals(versions: DataFrame) -> DataFrame:
 
 
 def touched_months(history: DataFrame, arrivals: DataFrame) -> list[str]:
-    """The months in which any version of a newly arrived ball lies; the calendar bounds the list."""
+    """The months in which any version of a newly arrived ball lies; the calendar bounds them."""
     versions = IdSet.of(arrivals, "delivery_id").select(history)
     return sorted(month for (month,) in versions.select("play_month").distinct().collect())
 
@@ -78,7 +78,7 @@ def monthly_batting_backfill(
         spark.read.schema(first_build.schema)
         .parquet(path)
         .groupBy("play_month")
-        .agg(F.count("*").alias("strikers"), *[F.sum(name).alias(name) for name in ("balls", "runs")])
+        .agg(F.count("*").alias("strikers"), *sums_of("balls", "runs"))
     )
     all_months = with_play_month(deliveries.select("start_date").distinct()).select("play_month")
     return (

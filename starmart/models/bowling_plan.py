@@ -73,7 +73,8 @@ def plan_overs(costs: DataFrame) -> DataFrame:
     five bowlers, some overs are left with a null bowler.
     """
     fixture = ["team", "opponent"]
-    cheapest = Window.partitionBy(*fixture).orderBy(F.expr("powerplay + 3 * middle + death"), "bowler")
+    whole_innings = F.expr("powerplay + 3 * middle + death")
+    cheapest = Window.partitionBy(*fixture).orderBy(whole_innings, "bowler")
     option = F.struct("middle", "bowler", F.array(*_PHASES).alias("by_phase"))
     attacks = (
         costs.withColumn("choice", F.row_number().over(cheapest))
@@ -119,7 +120,7 @@ def _current_eleven(cells: DataFrame, team: str, player: str) -> DataFrame:
 
 
 def _likely_batters(cells: DataFrame) -> DataFrame:
-    """Per ``opponent``, its current batters with a ``weight`` for facing the balls of each phase."""
+    """The current batters of each ``opponent``, weighted by the balls they face in a phase."""
     current = _current_eleven(cells, "batting_team", "striker").toDF("batting_team", "striker")
     faced = [F.sum(F.when(F.col("phase") == name, F.col("balls"))).alias(name) for name in _PHASES]
     return (

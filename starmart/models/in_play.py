@@ -111,3 +111,21 @@ def first_innings_forecast(
         "match_id", "halfway_runs", "final_runs", forecast.alias("forecast_runs")
     )
     return store_forecasts(forecasts, folder, "final_runs", "forecast_runs")
+
+
+def chase_forecast_calibration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: str = DEFAULT_SEASON
+) -> DataFrame:
+    """Check whether chases that were given a certain chance were won that often.
+
+    One row per tenth of the scale of ``chase_win_probability``. Where ``share_won`` strays far
+    from ``mean_probability`` over many matches, the model should not be trusted at face value.
+    """
+    forecasts = chase_win_probability(spark, data_dir, output_dir, season)
+    band = F.expr("least(floor(win_probability * 10), 9) / 10 AS probability_from")
+    return forecasts.groupBy(band).agg(
+        F.count("*").alias("balls"),
+        F.count_distinct("match_id").alias("match_count"),
+        F.avg("win_probability").alias("mean_probability"),
+        F.avg(F.col("chase_won").cast("int")).alias("share_won"),
+    )

@@ -25,7 +25,7 @@ class LinearModel:
     logistic: bool = False
 
     def fit(self, training: DataFrame, label: Column, penalty: float) -> None:
-        """Learn the weights under a ridge ``penalty`` and store them; all 0 if there are no rows."""
+        """Learn the weights under a ridge ``penalty`` and store them; all 0 without rows."""
         intercept, weights = 0.0, [0.0] * len(self.features)
         examples = training.select(
             array_to_vector(F.array(*self.features.values())).alias("features"),

@@ -13,6 +13,7 @@ from starmart.functions.cricket import (
     is_wicket,
     net_runs,
     or_zero,
+    sums_of,
 )
 from starmart.functions.keys import DEFAULT_SEASON
 from starmart.functions.text import is_filled
@@ -32,7 +33,7 @@ def _match_surpluses(balls: DataFrame) -> DataFrame:
         balls.where(in_main_innings() & has_possible_runs())
         .groupBy("match_id", "batting_team", "bowling_team")
         .agg(F.count("*").alias("balls"), F.sum(net_runs(is_wicket())).alias("runs")),
-        par=or_zero(F.sum("runs") / F.sum("balls")),
+        F.expr("coalesce(sum(runs) / sum(balls), 0) AS par"),
     )
     return (
         innings.withColumn("above", F.col("runs") - F.col("balls") * measured["par"])
@@ -77,7 +78,7 @@ def match_winner_forecast(
     folder = f"{output_folder(spark, output_dir)}/match_winner_model"
     is_earlier = F.col("season") < season
     surpluses = _match_surpluses(feed.deliveries(spark, data_dir).where(is_earlier))
-    totals = [F.sum(name).alias(name) for name in ("surplus", "balls")]
+    totals = sums_of("surplus", "balls")
     records = overwrite(surpluses.groupBy("team").agg(*totals), f"{folder}/team_records")
     matches = _for_both_teams(feed.decided_matches(spark, data_dir, "season"), records, "record")
     team1_won = (F.col("winner") == F.col("team1")).alias("team1_won")

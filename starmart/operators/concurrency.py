@@ -9,12 +9,14 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_MOST_AT_ONCE = 8
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Start all actions at once, so that short Spark jobs fill the gaps of long ones.
+    """Run the actions at the same time, so that short Spark jobs fill the gaps of long ones.
 
     Results keep the order of the actions. A failure is raised after every action has ended.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -31,7 +31,7 @@ class IdSet:
 
     def __init__(self, words: DataFrame, id_column: str) -> None:
         self._words, ends = materialize_measuring(
-            words, low=F.expr("min(_word) * 64"), high=F.expr("max(_word) * 64 + 63")
+            words, F.expr("min(_word) * 64 AS low"), F.expr("max(_word) * 64 + 63 AS high")
         )
         self.span = Span(id_column, "bigint", ends["low"], ends["high"])
 

@@ -26,22 +26,24 @@ def solve(
     The method is conjugate gradients scaled by the diagonal, in the arrangement of Chronopoulos
     and Gear (1989), which needs a single pass over the links for each iteration.
     """
-    sums = [F.sum(name).alias(name) for name in (*_STATE, "image")]
-    measures = {
-        "norm": F.expr("sum(residual * residual / diagonal)"),
-        "curvature": F.expr("sum(image * residual / diagonal)"),
-        "largest_residual": F.expr("max(abs(residual))"),
-        "smallest_x": F.expr("min(abs(x))"),
-    }
+    sums = [F.expr(f"sum({name}) AS {name}") for name in (*_STATE, "image")]
+    measures = [
+        F.expr("sum(residual * residual / diagonal) AS norm"),
+        F.expr("sum(image * residual / diagonal) AS curvature"),
+        F.expr("max(abs(residual)) AS largest_residual"),
+        F.expr("min(abs(x)) AS smallest_x"),
+    ]
     state = equations.selectExpr("*", "0D AS direction", "0D AS direction_image")
     last_norm, step = float("inf"), 1.0
     for _ in range(max_iterations):
         # The image is the matrix times the scaled residual: the diagonal's part plus the links'.
         scaled = state.selectExpr("node AS source", "residual / diagonal AS scaled")
-        linked = links.join(scaled, "source").selectExpr("target AS node", "weight * scaled AS image")
+        linked = links.join(scaled, "source").selectExpr(
+            "target AS node", "weight * scaled AS image"
+        )
         own = state.selectExpr("node", *_STATE, "residual AS image")
         summed = own.unionByName(linked, allowMissingColumns=True).groupBy("node").agg(*sums)
-        state, measured = materialize_measuring(summed, **measures)
+        state, measured = materialize_measuring(summed, *measures)
 
         norm = measured["norm"]
         if not norm or is_close_enough(measured["largest_residual"], measured["smallest_x"]):

@@ -83,8 +83,7 @@ def points_table(points: DataFrame, season: str, scope: Schema = UNSCOPED) -> Da
 
 def _rankings(points: DataFrame, scope: Schema) -> DataFrame:
     """Every line of the standings as the ranking of a ``team1``."""
-    ranking = F.col("ranking").try_cast("int").alias("ranking")
-    return points.select(*scope, F.col("team").alias("team1"), ranking, "line_no")
+    return points.selectExpr(*scope, "team AS team1", "ranking", "line_no")
 
 
 def with_venue_id(rows: DataFrame, venues: DataFrame, scope: Schema = UNSCOPED) -> DataFrame:

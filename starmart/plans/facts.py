@@ -10,19 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.cricket import (
-    BALLS_PER_OVER,
-    BOWLER_DISMISSALS,
-    is_bowler_wicket,
-    sum_if,
-)
+from starmart.functions.cricket import BALLS_PER_OVER, BOWLER_DISMISSALS, is_bowler_wicket
 from starmart.plans import star_tables
 from starmart.sources.inputs import UNSCOPED
 from starmart.sources.schemas import Schema, conform
 
 
 def credit_players(balls: DataFrame) -> DataFrame:
-    """Each ball twice, with ``player_name`` and ``team``: the striker ``at_bat``, the bowler not."""
+    """Each ball twice, with ``player_name`` and ``team``: its striker ``at_bat``, its bowler."""
     return balls.selectExpr("*", "explode(array(true, false)) AS at_bat").selectExpr(
         "*",
         "IF(at_bat, striker, bowler) AS player_name",

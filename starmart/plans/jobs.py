@@ -8,6 +8,7 @@ Tables that are to feed the fact together must be written under one ``run_id``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.cricket import sums_of
 from starmart.functions.keys import DEFAULT_SEASON, UNKNOWN_VENUE_ID
 from starmart.operators.concurrency import run_together
 from starmart.operators.joins import lookup
@@ -168,7 +169,6 @@ def star_summary(warehouse: Warehouse) -> DataFrame:
     teams = warehouse.read("players").select("player_id", "team")
     grounds = warehouse.read("matches").groupBy("match_id").agg(F.min("venue_id").alias("venue_id"))
     facts = lookup(warehouse.read("player_stats"), grounds, "match_id")
-    summed = ("runs_scored", "balls_faced", "wickets", "balls_bowled")
     return (
         facts.join(teams, "player_id", "left")
         .fillna({"venue_id": UNKNOWN_VENUE_ID})
@@ -176,6 +176,6 @@ def star_summary(warehouse: Warehouse) -> DataFrame:
         .agg(
             F.count("*").alias("appearances"),
             F.count_distinct("player_id").alias("players"),
-            *[F.sum(name).alias(name) for name in summed],
+            *sums_of("runs_scored", "balls_faced", "wickets", "balls_bowled"),
         )
     )

@@ -1,4 +1,4 @@
-SELECT 'S2023-' || coalesce(try_cast(p.ranking AS INT), 0) AS season_id, match_number,
+SELECT 'S2023-' || coalesce(p.ranking, 0) AS season_id, match_number,
     season_id || '-M' || match_number AS match_id, team1, team2, match_date AS "date",
     coalesce(v.venue_id, 'UNK01') AS venue_id, toss_winner, toss_decision, player_of_match,
     umpire1, umpire2, reserve_umpire,

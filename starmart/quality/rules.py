@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.cricket import or_zero
+from starmart.plans.jobs import star_schema_refresh
 from starmart.sources import feed
 from starmart.sources.inputs import INPUT_TABLES
-from starmart.storage.scratch import store
+from starmart.storage.scratch import scratch_folder, store
+from starmart.storage.warehouse import Warehouse
 
 Tables = Mapping[str, DataFrame]
 
@@ -76,6 +78,21 @@ KEY_RULES: tuple[Rule, ...] = (
     ForeignKey("raw_matches", "venue", "raw_stadiums", "venue"),
 )
 
+# What a query that joins the tables of the star takes for granted.
+STAR_RULES: tuple[Rule, ...] = (
+    Unique("venues", "venue_id"),
+    Unique("points_table", "season_id"),
+    Unique("matches", "match_id"),
+    Unique("players", "player_id"),
+    ForeignKey("matches", "venue_id", "venues", "venue_id"),
+    ForeignKey("matches", "season_id", "points_table", "season_id"),
+    ForeignKey("deliveries", "match_id", "matches", "match_id"),
+    ForeignKey("player_stats", "match_id", "matches", "match_id"),
+    ForeignKey("player_stats", "player_id", "players", "player_id"),
+    NotNull("player_stats", "match_id"),
+    NotNull("player_stats", "player_id"),
+)
+
 
 def evaluate(rules: Sequence[Rule], tables: Tables) -> DataFrame:
     """One row per rule. Each reads only the columns it names, and all run in one Spark job."""
@@ -101,3 +118,19 @@ def dq_key_rules(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     tables = {name: feed.read_table(spark, data_dir, name) for name in INPUT_TABLES}
     return store(evaluate(KEY_RULES, tables), output_dir, "rule_outcomes")
+
+
+def star_integrity_checks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Count the rows of the built star that a join would double or lose.
+
+    ``data_dir`` is a stored warehouse; given raw inputs instead, one is first built in a scratch
+    folder. The outcomes are stored as ``star_rule_outcomes``.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.stamp("player_stats") is None:
+        warehouse = Warehouse(spark, scratch_folder(spark))
+        star_schema_refresh(spark, data_dir, warehouse.path, file_format="parquet")
+    tables = {name: warehouse.read(name) for name in {rule.table for rule in STAR_RULES}}
+    return store(evaluate(STAR_RULES, tables), output_dir, "star_rule_outcomes")

@@ -38,8 +38,9 @@ def with_reasons(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Add the ``reasons`` for which a row is invalid; a check that meets a null fails."""
     known = matches.selectExpr("match_number AS match_id").distinct()
     marked = lookup(deliveries, known.withColumn("has_match_line", F.lit(True)), "match_id")
-    verdicts = [F.when(holds, None).otherwise(reason) for reason, holds in _requirements().items()]
-    return marked.select(*deliveries.columns, F.array_compact(F.array(*verdicts)).alias("reasons"))
+    verdicts = [F.when(holds, "").otherwise(reason) for reason, holds in _requirements().items()]
+    reasons = F.array_remove(F.array(*verdicts), "")
+    return marked.select(*deliveries.columns, reasons.alias("reasons"))
 
 
 def delivery_quarantine(
@@ -47,8 +48,8 @@ def delivery_quarantine(
 ) -> DataFrame:
     """Validate every row of the ball feed, and list the invalid ones with all their faults.
 
-    The whole rows are stored as ``checked_deliveries``: the valid ones under ``status=accepted``,
-    ready to load, and the others under ``status=quarantined``, to be mended.
+    The whole rows are stored as ``checked_deliveries``: the valid ones under ``quarantined=false``,
+    ready to load, and the others under ``quarantined=true``, to be mended.
     """
     checked = with_reasons(feed.deliveries(spark, data_dir), feed.matches(spark, data_dir))
     stored = store_with_quarantine(checked, F.size("reasons") > 0, output_dir, "checked_deliveries")
@@ -56,7 +57,7 @@ def delivery_quarantine(
 
 
 def incomplete_overs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the overs that are ``long``, ``short`` or ``absent``, where balls were lost or misbooked.
+    """Find the overs that are long, short or absent, where balls were lost or misbooked.
 
     An over should have six legal balls, except that an innings may end within its last over.
     """
@@ -69,7 +70,8 @@ def incomplete_overs(spark: SparkSession, data_dir: str) -> DataFrame:
     # An innings has at most fifty overs to collect.
     entry = F.struct("over_no", F.struct("balls", "legal_balls"))
     innings = overs.groupBy("match_id", "innings").agg(
-        F.max("over_no").alias("last_over"), F.map_from_entries(F.collect_list(entry)).alias("overs")
+        F.max("over_no").alias("last_over"),
+        F.map_from_entries(F.collect_list(entry)).alias("overs"),
     )
     over = F.col("overs")[F.col("over_no")]
     problem = (

@@ -45,7 +45,7 @@ def team_elo_ratings(spark: SparkSession, data_dir: str, k_factor: float = 64.0)
     matches = feed.decided_matches(spark, data_dir, "match_date").withColumn("rating_month", month)
     meetings, measured = materialize_measuring(
         _meetings(matches.dropna(), "rating_month").sortWithinPartitions("rating_month"),
-        months=F.collect_set(F.col("rating_month").cast("string")),
+        F.expr("collect_set(string(rating_month)) AS months"),
     )
 
     own, other = (F.coalesce(name, F.lit(_STARTING_ELO)) for name in ("rating", "other_rating"))

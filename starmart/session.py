@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A table with few partitions, such as accepted and quarantined, is written without a sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression makes planning much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

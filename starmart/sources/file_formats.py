@@ -96,9 +96,10 @@ POINTS_CSV = CsvLayout(
 )
 
 CSV_LAYOUTS = (DELIVERIES_CSV, MATCHES_CSV, POINTS_CSV)
+CSV_PATHS = tuple(layout.path for layout in CSV_LAYOUTS)
 STADIUMS_PATH = "raw/stadiums.json"
 STADIUM_ATTRIBUTES = ("venue", "city", "state", "country")
-REQUIRED_PATHS = (*(layout.path for layout in CSV_LAYOUTS), STADIUMS_PATH)
+REQUIRED_PATHS = (*CSV_PATHS, STADIUMS_PATH)
 
 
 def with_header_names(files: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ def with_header_names(files: DataFrame) -> DataFrame:
 
 
 def header_shape(layout: CsvLayout) -> Column:
-    """What a line needs of its header's ``names``: their ``width``, and each column's index or -1."""
+    """The ``width`` of a header's ``names``, and the index of each column among them, or -1."""
     indexes = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in layout.headers)
     return F.expr(f"struct(array_size(names) AS width, array({indexes}) AS indexes)")
 
@@ -156,7 +157,8 @@ def parse_stadium_lists(files: DataFrame) -> DataFrame:
     wrapped = F.concat(F.lit("["), "file_text", F.lit(',[{"venue":"'), digest, F.lit('"}]]'))
     entry = ", ".join(f"{name}: string" for name in STADIUM_ATTRIBUTES)
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = files.withColumn("lists", F.from_json(wrapped, f"array<array<struct<{entry}>>>", strict))
+    lists = F.from_json(wrapped, f"array<array<struct<{entry}>>>", strict)
+    parsed = files.withColumn("lists", lists)
     stadiums = F.get("lists", 0)
     is_whole = F.get(F.get("lists", 1), 0)["venue"] == digest
     is_valid = is_whole & F.forall(stadiums, lambda stadium: stadium.isNotNull())

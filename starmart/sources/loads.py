@@ -1,4 +1,4 @@
-"""Cutting a kept feed into the loads it arrived in, to build a maintained table from its history."""
+"""Cutting a kept feed into the loads it arrived in, to build a table from its history."""
 
 from collections.abc import Iterator
 

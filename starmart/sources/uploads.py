@@ -1,10 +1,10 @@
 """Reading the landing area, where each upload is the folder of one tournament.
 
 A file that is sent again replaces the earlier one. No malformed line or file stops a job: it is
-stored with ``status=quarantined`` beside the rows that were read.
+stored with ``quarantined=true`` beside the rows that were read.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.parsing import csv_fields
@@ -12,6 +12,7 @@ from starmart.operators.joins import lookup
 from starmart.sources import feed
 from starmart.sources.file_formats import (
     CSV_LAYOUTS,
+    CSV_PATHS,
     DELIVERIES_CSV,
     MATCHES_CSV,
     POINTS_CSV,
@@ -30,18 +31,20 @@ from starmart.storage.quarantine import store_with_quarantine
 _LINES_PER_CHUNK = 1_000
 
 
-def newest_files(files: DataFrame, path: str) -> DataFrame:
-    """Each upload's last file of this path. The choice is made on ids, without moving any text."""
-    of_path = files.where(F.col("file_path") == path)
-    newest = of_path.groupBy("upload_id").agg(F.max("file_id").alias("file_id"))
-    return of_path.join(newest.select("file_id"), "file_id", "left_semi")
+def newest_files(files: DataFrame, *paths: str) -> DataFrame:
+    """Each upload's last file of each of the paths, chosen without sorting any text."""
+    wanted = files.where(F.col("file_path").isin(*paths))
+    newest = wanted.groupBy("upload_id", "file_path").agg(F.max("file_id").alias("file_id"))
+    return wanted.join(newest.select("file_id"), "file_id", "left_semi")
 
 
 def _with_lines(files: DataFrame) -> DataFrame:
     """Add the ``lines`` of each file, which end in LF or CRLF, and the ``names`` of its header."""
     texts = files.withColumn("file_text", F.expr(r"replace(file_text, '\r\n', '\n')"))
     split = texts.selectExpr(
-        "*", r"split(file_text, '\n') AS lines", r"substring_index(file_text, '\n', 1) AS first_line"
+        "*",
+        r"split(file_text, '\n') AS lines",
+        r"substring_index(file_text, '\n', 1) AS first_line",
     )
     return with_header_names(split)
 
@@ -154,8 +157,7 @@ def upload_csv_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Gives the headers that are missing and those that are not expected, and how many lines the
     scans accept and reject, so a sender can be told what to mend.
     """
-    paths = [layout.path for layout in CSV_LAYOUTS]
-    files = feed.upload_files(spark, data_dir).where(F.col("file_path").isin(*paths))
+    files = feed.upload_files(spark, data_dir).where(F.col("file_path").isin(*CSV_PATHS))
     headed = _with_lines(files)
 
     lines = _body_lines(headed.withColumn("width", F.array_size("names")), "file_id", "width")
@@ -192,3 +194,19 @@ def upload_csv_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             "rejected_lines",
         )
     )
+
+
+def upload_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every line that a load leaves out, with its place and the reason, to be sent back.
+
+    The ``rejection`` is ``broken_header``, ``broken_quotes``, ``too_few_fields`` or
+    ``too_many_fields``. Files that have since been replaced are not looked at.
+    """
+    files = _with_lines(newest_files(feed.upload_files(spark, data_dir), *CSV_PATHS))
+    headed = files.withColumn("width", F.array_size("names"))
+    return (
+        _body_lines(headed, "upload_id", "file_path", "width")
+        .withColumn("fields", csv_fields("line"))
+        .select("upload_id", "file_path", "line_no", rejection("width").alias("rejection"), "line")
+        .where("rejection IS NOT NULL")
+    )

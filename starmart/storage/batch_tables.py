@@ -36,7 +36,7 @@ class _Commit(NamedTuple):
 
 
 class AppendTable:
-    """A table to which each batch adds rows. Files are sorted by ``cluster_by``."""
+    """A table to which each batch adds rows. It is searched by its ``cluster_by`` column."""
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, cluster_by: str) -> None:
         self.spark = spark
@@ -86,8 +86,7 @@ class AppendTable:
 
     def _write(self, batch: str, rows: DataFrame) -> None:
         number = max((commit.number + 1 for commit in self._commits()), default=0)
-        ordered = conform(rows, self._file_schema).sortWithinPartitions(self.cluster_by)
-        ordered.write.mode("overwrite").parquet(f"{self.path}/commit={number}")
+        conform(rows, self._file_schema).write.parquet(f"{self.path}/commit={number}", "overwrite")
         marker = f"{self.path}/_commits/{number:010d}-{quote(batch, safe='')}"
         files.write_json(self.spark, marker, {"batch": batch})
 

@@ -36,6 +36,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a short JSON file, such as the marker of a finished write."""
     file_system, location = _locate(spark, path)

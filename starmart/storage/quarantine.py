@@ -11,7 +11,7 @@ from starmart.storage.scratch import output_folder, overwrite
 log = logging.getLogger(__name__)
 
 
-class Sorted(NamedTuple):
+class CheckedRows(NamedTuple):
     """The two parts of a stored table, which together are its input."""
 
     accepted: DataFrame
@@ -20,16 +20,16 @@ class Sorted(NamedTuple):
 
 def store_with_quarantine(
     rows: DataFrame, is_bad: Column, output_dir: str | None, table: str
-) -> Sorted:
-    """Store the rows, in one pass, under ``status=accepted`` and ``status=quarantined``."""
+) -> CheckedRows:
+    """Store the rows, in one pass, under ``quarantined=false`` and ``quarantined=true``."""
     path = f"{output_folder(rows.sparkSession, output_dir)}/{table}"
-    marked = rows.withColumn("status", F.when(is_bad, "quarantined").otherwise("accepted"))
-    in_quarantine = F.col("status") == "quarantined"
     observation = Observation()
-    counted = marked.observe(observation, F.count_if(in_quarantine).alias("bad_rows"))
-    stored = overwrite(counted, path, "status")
+    marked = rows.withColumn("quarantined", is_bad.eqNullSafe(True))
+    counted = marked.observe(observation, F.expr("count_if(quarantined) AS bad_rows"))
+    stored = overwrite(counted, path, "quarantined")
     if bad_rows := observation.get["bad_rows"]:
-        log.warning("%d rows of %s are in %s/status=quarantined", bad_rows, table, path)
-    return Sorted(
-        stored.where(~in_quarantine).drop("status"), stored.where(in_quarantine).drop("status")
+        log.warning("%d rows are set aside in %s/quarantined=true", bad_rows, path)
+    return CheckedRows(
+        accepted=stored.where("NOT quarantined").drop("quarantined"),
+        quarantined=stored.where("quarantined").drop("quarantined"),
     )

@@ -2,10 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.storage import files
+
+# The folders that materialize has made in this process, oldest first.
+_intermediate_folders: list[str] = []
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -30,15 +37,14 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def overwrite(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the Parquet table at ``path`` by the rows, and return a scan of it."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-        path, partitionBy=list(partition_by) or None
-    )
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def store(rows: DataFrame, output_dir: str | None, table: str, *partition_by: str) -> DataFrame:
+def store(rows: DataFrame, output_dir: str | None, table: str) -> DataFrame:
     """Store the rows as the named table of a job's output folder, and return a scan of it."""
-    return overwrite(rows, f"{output_folder(rows.sparkSession, output_dir)}/{table}", *partition_by)
+    return overwrite(rows, f"{output_folder(rows.sparkSession, output_dir)}/{table}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,17 +53,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that outlives any executor. It also tells Spark the true size
     of the rows, so a later join broadcasts them if, and only if, they are small.
     """
-    return overwrite(rows, scratch_folder(rows.sparkSession))
+    folder = scratch_folder(rows.sparkSession)
+    _intermediate_folders.append(folder)
+    return overwrite(rows, folder)
 
 
-def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Like ``materialize``, and evaluate the named aggregates in the same pass."""
+def materialize_measuring(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, and evaluate named aggregates in the same pass."""
     observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return materialize(rows.observe(observation, *measures)), observation.get
 
 
 def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like ``materialize``, and count the rows in the same pass."""
-    stored, measured = materialize_measuring(rows, row_count=F.count("*"))
+    stored, measured = materialize_measuring(rows, F.expr("count(*) AS row_count"))
     return stored, measured["row_count"]
+
+
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that ``materialize`` made meanwhile, and nothing else.
+
+    Results that were not stored or collected by then can no longer be read.
+    """
+    earlier = len(_intermediate_folders)
+    try:
+        yield
+    finally:
+        while len(_intermediate_folders) > earlier:
+            files.remove(spark, _intermediate_folders.pop())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.cricket import SCORE_COLUMNS, is_legal, is_wicket, total_runs
+from starmart.functions.cricket import SCORE_COLUMNS, is_legal, is_wicket, sums_of, total_runs
 from starmart.functions.keys import DEFAULT_SEASON
 from starmart.maintenance.balls import current_ball_table, merge_balls
 from starmart.plans import dimensions, facts, star_tables
@@ -74,7 +74,7 @@ def _scores(balls: DataFrame) -> DataFrame:
         F.max("delivery_id").alias("last_id"),
     )
     return duels.groupBy(*_INNINGS).agg(
-        *[F.sum(name).alias(name) for name in ("runs", "wickets", "legal_balls")],
+        *sums_of("runs", "wickets", "legal_balls"),
         F.min("first_id").alias("first_delivery_id"),
         F.max("last_id").alias("last_delivery_id"),
         F.max_by("striker", "last_id").alias("striker"),

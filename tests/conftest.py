@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starmart.session import build_session
+from tests.support.faults import settings
 from tests.support.messy import MessyFeed
 from tests.support.tables import write_tables
 
@@ -12,12 +13,12 @@ from tests.support.tables import write_tables
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A local session in a zone with daylight saving, which no result may depend on."""
-    settings = {
+    overrides = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "Australia/Adelaide",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", overrides)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -51,3 +52,16 @@ def messy_dir(messy, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["small_dir", "messy_dir", "empty_dir"])
+def any_dir(request) -> str:
+    """In turn: generated tables, tables full of mistakes, and tables without rows."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep even a few rows spread over all shuffle partitions, as a large input would be."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

@@ -9,8 +9,6 @@ from tests.support.results import assert_meets_definition
 DEFINED = [name for name in JOBS if has_sql_definition(name)]
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "messy_dir", "empty_dir"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_meets_its_definition(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_meets_definition(JOBS[name](spark, data_dir), name, data_dir)
+def test_job_meets_its_definition(spark, name, any_dir):
+    assert_meets_definition(JOBS[name](spark, any_dir), name, any_dir)
