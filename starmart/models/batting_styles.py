@@ -12,7 +12,7 @@ from starmart.functions.text import is_filled
 from starmart.operators.neighbours import nearest_neighbours
 from starmart.sources import feed
 from starmart.sources.schemas import small_table
-from starmart.storage.scratch import materialize_counting, store
+from starmart.storage.scratch import materialize, store
 
 # Each share of a profile, and the runs of the balls that it counts.
 _SHARES = {"dot_share": 0, "single_share": 1, "two_share": 2, "four_share": 4, "six_share": 6}
@@ -46,6 +46,16 @@ def similar_batters(
     return nearest_neighbours(points, count).withColumnRenamed("id", "batter")
 
 
+def _centres(points: DataFrame, count: int) -> list[list[float]]:
+    """The centres that k-means finds, or the distinct points if there are no more than those."""
+    some = points.distinct().take(count + 1)
+    if len(some) <= count:
+        return [list(point) for point in some]
+    vectors = points.select(array_to_vector(F.array(*points.columns)).alias("features"))
+    fitted = KMeans(k=count, seed=0, tol=5e-4, maxIter=100).fit(vectors)
+    return [centre.tolist() for centre in fitted.clusterCenters()]
+
+
 def batting_style_clusters(
     spark: SparkSession,
     data_dir: str,
@@ -59,13 +69,11 @@ def batting_style_clusters(
     nearest. Styles are numbered from the blockers, who play the most dots, to the big hitters.
     """
     deliveries = feed.deliveries(spark, data_dir)
-    profiles, batters = materialize_counting(batting_profiles(deliveries, _STYLE_SHARES, min_balls))
-    if batters == 0:
+    profiles = materialize(batting_profiles(deliveries, _STYLE_SHARES, min_balls))
+    by_dots = sorted(_centres(profiles.select(*_STYLE_SHARES), styles), reverse=True)
+    if not by_dots:
         return profiles.withColumn("style_id", F.lit(0))
 
-    vectors = profiles.select(array_to_vector(F.array(*_STYLE_SHARES)).alias("features"))
-    fitted = KMeans(k=styles, seed=0, tol=5e-4, maxIter=100).fit(vectors)
-    by_dots = sorted((centre.tolist() for centre in fitted.clusterCenters()), reverse=True)
     centres = [
         {"style_id": style_id, **dict(zip(_STYLE_SHARES, centre, strict=True))}
         for style_id, centre in enumerate(by_dots)

@@ -14,6 +14,7 @@ from starmart.functions.cricket import (
     WICKETS_PER_INNINGS,
     is_decided,
     is_wicket,
+    or_zero,
     sum_if,
     total_runs,
 )
@@ -31,15 +32,18 @@ _MOST_RUNS = 1_000
 
 
 def _chase_features() -> dict[str, Column]:
+    """The runs needed against the runs within reach, on the scale on which their spread is even.
+
+    The reach grows with the balls left, at first by 1.25 runs a ball, and levels off at 45 runs
+    for each wicket in hand, in the manner of the Duckworth-Lewis resources.
+    """
     needed, balls_left = F.col("runs_needed"), F.col("balls_left")
-    scored, balls_used = F.col("target_runs") - needed, BALLS_PER_INNINGS - balls_left
-    return {
-        "log_runs_per_ball_left": F.log1p(needed) - F.log1p(balls_left),
-        "log_runs_per_wicket_left": F.log1p(needed) - F.log(F.col("wickets_left") + 0.1),
-        "root_of_runs_needed": F.sqrt(needed),
-        # Ten ordinary overs are mixed in, so that the first few balls do not set the pace.
-        "pace_so_far": (F.least(scored, F.lit(_MOST_RUNS)) + 50) / (balls_used + 60),
-    }
+    ceiling = 45 * F.col("wickets_left")
+    reach = F.sqrt(or_zero(ceiling * (1 - F.exp(F.try_divide(-1.25 * balls_left, ceiling)))))
+    scored = F.least(F.col("target_runs") - needed, F.lit(_MOST_RUNS))
+    # Ten ordinary overs are mixed in, so that the first few balls do not set the pace.
+    pace = (scored + 50) / (BALLS_PER_INNINGS - balls_left + 60)
+    return {"reach": reach, "reach_over_need": reach - F.sqrt(needed), "pace": (pace - 1) * reach}
 
 
 def chase_win_probability(
@@ -59,7 +63,7 @@ def chase_win_probability(
 
     model = LinearModel(spark, folder, _chase_features(), logistic=True)
     training = states.where((F.col("season") < season) & (F.col("target_runs") <= _MOST_RUNS))
-    model.fit(training, F.col("chase_won"), penalty=0.005)
+    model.fit(training, F.col("chase_won"), penalty=0.001)
     forecasts = states.where(F.col("season") == season).select(
         "delivery_id", "match_id", "chase_won", model.prediction().alias("win_probability")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart.operators.joins import lookup
 from starmart.storage.scratch import materialize, materialize_counting
 
+_POINTER_STEPS = 3
 _ITERATIONS_PER_PLAN = 5
 
 # The name, in SQL, of the extra node in PageRank.
@@ -30,23 +31,34 @@ def simple_edges(edges: DataFrame) -> DataFrame:
     )
 
 
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """The ``component`` into which each ``node`` is merged next.
+
+    A node points to the member of its neighbourhood that draws the lowest hash, and follows such
+    pointers for a few steps.
+    """
+    neighbourhoods = both_directions(edges).selectExpr(
+        "source AS node", "explode(array(source, target)) AS member"
+    )
+    lowest = F.expr(f"min_by(member, xxhash64({seed}, member)) AS component")
+    targets = pointers = materialize(neighbourhoods.groupBy("node").agg(lowest))
+    for _ in range(_POINTER_STEPS):
+        followed = targets.join(pointers.toDF("component", "next"), "component", "left")
+        targets = followed.selectExpr("node", "next AS component")
+    return materialize(targets)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected edges with its ``component``, named after one of its nodes.
 
-    Every node merges into the member of its neighbourhood that draws the lowest hash, and the
-    merged graph is treated likewise until it has no edge. The graph shrinks by a constant factor
-    each time, so even a long chain takes a logarithmic number of steps (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", 2020).
+    Nodes are merged into neighbours that are chosen at random, and the merged graph is treated
+    likewise until it has no edge. It shrinks by a constant factor each time, so even a long chain
+    takes a logarithmic number of steps (Bögeholz, Brand and Todor, "In-database connected
+    component analysis", 2020).
     """
     merges = []
     while True:
-        neighbourhoods = both_directions(edges).selectExpr(
-            "source AS node", "explode(array(source, target)) AS member"
-        )
-        draw = F.xxhash64(F.lit(len(merges)), "member")
-        merge = materialize(
-            neighbourhoods.groupBy("node").agg(F.min_by("member", draw).alias("component"))
-        )
+        merge = _merge_targets(edges, seed=len(merges))
         merges.append(merge)
         merged = (
             edges.join(merge.toDF("source", "new_source"), "source")

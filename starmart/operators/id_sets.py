@@ -17,6 +17,9 @@ from starmart.operators.joins import Span
 from starmart.operators.running import id_blocks, running_sums
 from starmart.storage.scratch import materialize, materialize_measuring
 
+# At 16 bytes a word, a broadcast set holds at most 32 MB.
+MOST_WORDS_TO_BROADCAST = 2_000_000
+
 _HELPERS = ("_word", "_bit", "_members")
 
 
@@ -30,10 +33,15 @@ class IdSet:
     """Values of a non-null id column, computed once and then used to select rows."""
 
     def __init__(self, words: DataFrame, id_column: str) -> None:
-        self._words, ends = materialize_measuring(
-            words, F.expr("min(_word) * 64 AS low"), F.expr("max(_word) * 64 + 63 AS high")
+        stored, measured = materialize_measuring(
+            words,
+            F.expr("count(*) AS words"),
+            F.expr("min(_word) * 64 AS low"),
+            F.expr("max(_word) * 64 + 63 AS high"),
         )
-        self.span = Span(id_column, "bigint", ends["low"], ends["high"])
+        self.span = Span(id_column, "bigint", measured["low"], measured["high"])
+        self._is_small = measured["words"] <= MOST_WORDS_TO_BROADCAST
+        self._words = F.broadcast(stored) if self._is_small else stored
 
     @classmethod
     def of(cls, rows: DataFrame, id_column: str) -> Self:
@@ -66,8 +74,11 @@ class IdSet:
         return candidates.join(self._words, "_word").where("_members & _bit != 0").drop(*_HELPERS)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows whose id is in the set, and the others; if a shuffle is needed they share it."""
+        """The rows whose id is in the set, and the others."""
         marked = _with_bit(rows, self.span.column).join(self._words, "_word", "left")
+        if not self._is_small:
+            # Each part, and each use of it, would otherwise shuffle the rows again.
+            marked = materialize(marked)
         is_member = F.expr("coalesce(_members & _bit, 0) != 0")
         return marked.where(is_member).drop(*_HELPERS), marked.where(~is_member).drop(*_HELPERS)
 

@@ -23,7 +23,10 @@ from tests.support.results import rows_of
 # Runs of ids that cross the bounds of words and blocks, and reach both ends of the range.
 STARTS = (-(2**63), -70, 2**16 - 70, 2**40 - 70, 2**63 - 140)
 IDS = [start + n for start in STARTS for n in range(140)]
-IN_ORDER = Window.partitionBy("team").orderBy("id")
+
+
+def in_order():
+    return Window.partitionBy("team").orderBy("id")
 
 
 @pytest.fixture(scope="module")
@@ -36,14 +39,14 @@ def scores(spark):
 
 def test_running_sums_equal_a_plain_window(scores):
     summed = running_sums(scores, ["team"], id_blocks("id"), ["id"], {"total": F.col("runs")})
-    expected = scores.select("id", F.sum("runs").over(IN_ORDER))
+    expected = scores.select("id", F.sum("runs").over(in_order()))
     assert rows_of(summed, "id", "total") == rows_of(expected)
 
 
 def test_count_before_equals_a_plain_window(scores):
     is_high = F.col("runs") > 3
     counted = with_count_before(scores, ["team"], "id", is_high, "earlier")
-    earlier = F.count_if(is_high).over(IN_ORDER.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = F.count_if(is_high).over(in_order().rowsBetween(Window.unboundedPreceding, -1))
     assert rows_of(counted, "id", "earlier") == rows_of(scores.select("id", earlier))
 
 
@@ -60,7 +63,7 @@ def test_sliding_windows_see_across_blocks(scores, block_rows):
 
     numbered = number_rows(scores, ["id"], "n", ["team"])
     slid = with_sliding(numbered, ["team"], "n", 3, around, block_rows)
-    expected = scores.withColumns(around(IN_ORDER))
+    expected = scores.withColumns(around(in_order()))
     assert rows_of(slid, "id", "nearby") == rows_of(expected, "id", "nearby")
 
 

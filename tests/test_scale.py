@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.catalog import JOBS
+from starmart.operators import id_sets
 from starmart.operators.joins import lookup
 from starmart.plans import facts
 from starmart.sources import feed
@@ -11,11 +12,18 @@ from starmart.storage.batch_tables import AppendTable
 from tests.support.faults import settings
 from tests.support.results import assert_meets_definition
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-SKEW_FROM_A_KILOBYTE = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-}
+
+@pytest.fixture
+def all_large(spark, monkeypatch):
+    """Treat every table as too large to broadcast, and a kilobyte as a full partition."""
+    monkeypatch.setattr(id_sets, "MOST_WORDS_TO_BROADCAST", -1)
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, limits):
+        yield
 
 
 @pytest.fixture
@@ -44,16 +52,14 @@ def executed_plan(capsys):
         "bowling_attack_sets",
     ],
 )
-def test_results_hold_on_many_partitions_without_broadcasts(spark, messy_dir, many_partitions, name):
-    with settings(spark, NO_BROADCAST | SKEW_FROM_A_KILOBYTE):
-        assert_meets_definition(JOBS[name](spark, messy_dir), name, messy_dir)
+def test_results_hold_without_broadcasts(spark, messy_dir, many_partitions, all_large, name):
+    assert_meets_definition(JOBS[name](spark, messy_dir), name, messy_dir)
 
 
-def test_a_lookup_on_a_hot_key_is_split_over_tasks(spark, executed_plan):
+def test_a_lookup_on_a_hot_key_is_split_over_tasks(spark, all_large, executed_plan):
     rows = spark.range(0, 60_000, 1, 12).selectExpr("id", "IF(id % 9 > 0, 0, id) AS key")
     table = spark.range(500).groupBy(F.expr("id div 2 AS key")).count()
-    with settings(spark, NO_BROADCAST | SKEW_FROM_A_KILOBYTE):
-        assert "skew=true" in executed_plan(lookup(rows, table, "key"))
+    assert "skew=true" in executed_plan(lookup(rows, table, "key"))
 
 
 def test_the_fact_takes_one_narrow_scan_and_one_shuffle(spark, messy_dir, executed_plan):
@@ -63,10 +69,9 @@ def test_the_fact_takes_one_narrow_scan_and_one_shuffle(spark, messy_dir, execut
     assert "venue" not in plan
 
 
-def test_current_balls_shuffle_their_content_once_at_most(spark, messy_dir, executed_plan):
-    with settings(spark, NO_BROADCAST):
-        plan = executed_plan(feed.current_balls(spark, messy_dir, "striker"))
-    assert sum("FileScan" in line and "striker" in line for line in plan.splitlines()) == 1
+def test_current_balls_share_one_stored_shuffle(spark, messy_dir, all_large, executed_plan):
+    plan = executed_plan(feed.current_balls(spark, messy_dir, "striker"))
+    assert "Join" not in plan and "raw_deliveries" not in plan
 
 
 @pytest.mark.parametrize("name", ["season_leaderboards", "team_best_eleven"])
