@@ -6,14 +6,8 @@ These reports count rows as the player fact does: every row of the feed is a bal
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starmart.functions.cricket import (
-    bat_runs,
-    has_possible_runs,
-    or_zero,
-    per_hundred,
-    per_over,
-    sums_of,
-)
+from starmart.functions.cricket import bat_runs, has_possible_runs, per_hundred, per_over
+from starmart.functions.numbers import or_zero, sums_of
 from starmart.functions.parsing import iso_date
 from starmart.functions.text import is_filled
 from starmart.operators.joins import lookup

@@ -11,12 +11,11 @@ from starmart.functions.cricket import (
     in_main_innings,
     is_legal,
     is_wicket,
-    one_if,
-    or_zero,
     over_number,
     per_over,
     total_runs,
 )
+from starmart.functions.numbers import one_if, or_zero
 from starmart.operators.joins import lookup
 from starmart.operators.running import id_blocks, running_sums
 from starmart.sources import feed

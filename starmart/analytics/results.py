@@ -12,11 +12,11 @@ from starmart.functions.cricket import (
     is_decided,
     is_legal,
     is_wicket,
-    one_if,
     per_over,
     sides_of_match,
     total_runs,
 )
+from starmart.functions.numbers import one_if
 from starmart.functions.parsing import short_date
 from starmart.functions.text import NOT_AVAILABLE, is_filled
 from starmart.operators.running import in_range_blocks, running_sums

@@ -17,13 +17,11 @@ from starmart.functions.cricket import (
     is_bowler_wicket,
     is_legal,
     is_wicket,
-    or_zero,
     over_number,
     per_over,
-    sum_if,
-    sums_of,
     total_runs,
 )
+from starmart.functions.numbers import or_zero, sum_if, sums_of
 from starmart.functions.text import is_filled
 from starmart.operators.id_sets import with_count_before
 from starmart.operators.running import id_blocks, running_sums

@@ -9,9 +9,9 @@ from starmart.functions.cricket import (
     is_wicket,
     per_over,
     phase_of,
-    sums_of,
     total_runs,
 )
+from starmart.functions.numbers import sums_of
 from starmart.functions.text import folded, is_filled
 from starmart.operators.frequent_sets import frequent_sets
 from starmart.operators.joins import lookup

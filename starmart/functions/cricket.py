@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starmart.functions.numbers import one_if
 from starmart.functions.text import as_column
 
 BALLS_PER_OVER = 6
@@ -24,26 +25,6 @@ BOWLER_DISMISSALS = ("bowled", "caught", "lbw", "stumped", "caught and bowled",
 SCORE_COLUMNS = ("runs_off_bat", "extras", "wides", "noballs", "wicket_type")
 
 
-def or_zero(number: Column | str) -> Column:
-    """The number, with null as 0."""
-    return F.coalesce(number, F.lit(0))
-
-
-def sum_if(condition: Column, number: Column | str) -> Column:
-    """Aggregate: the sum over the rows that meet the condition, 0 if there are none."""
-    return or_zero(F.sum(F.when(condition, as_column(number))))
-
-
-def sums_of(*columns: str) -> list[Column]:
-    """Aggregates: the sum of each column, under its own name."""
-    return [F.expr(f"sum({name}) AS {name}") for name in columns]
-
-
-def one_if(condition: Column) -> Column:
-    """1 where the condition holds, else 0."""
-    return F.when(condition, 1).otherwise(0)
-
-
 def bat_runs() -> Column:
     """The runs that a ball adds to the striker's score."""
     return F.expr("coalesce(runs_off_bat, 0)")

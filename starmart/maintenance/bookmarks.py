@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from starmart.functions.cricket import bat_runs
 from starmart.functions.parsing import iso_date
 from starmart.operators.concurrency import run_together
+from starmart.operators.mapping import Schema, ddl
 from starmart.sources import feed
 from starmart.sources.loads import yearly_loads
-from starmart.sources.schemas import RAW_DELIVERIES, Schema, ddl
+from starmart.sources.schemas import RAW_DELIVERIES
 from starmart.storage import files
 from starmart.storage.batch_tables import AppendTable
 from starmart.storage.scratch import output_folder

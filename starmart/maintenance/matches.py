@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import DEFAULT_SEASON
+from starmart.operators.mapping import Schema
 from starmart.operators.versions import latest_per_key
 from starmart.plans import dimensions
 from starmart.plans.jobs import venues_of
 from starmart.sources import feed
 from starmart.sources.loads import split_at
-from starmart.sources.schemas import Schema
 from starmart.storage.batch_tables import KeyedTable
 from starmart.storage.scratch import output_folder
 

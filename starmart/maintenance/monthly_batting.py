@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.cricket import bat_runs, sums_of
+from starmart.functions.cricket import bat_runs
+from starmart.functions.numbers import sums_of
 from starmart.functions.parsing import iso_date
 from starmart.operators.id_sets import IdSet
 from starmart.operators.versions import latest_per_id

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.cricket import or_zero, players_of_ball
+from starmart.functions.cricket import players_of_ball
+from starmart.functions.numbers import or_zero
 from starmart.functions.parsing import iso_date
 from starmart.functions.text import is_filled
+from starmart.operators.mapping import Schema
 from starmart.operators.running import number_rows
 from starmart.plans import dimensions, facts, star_tables
 from starmart.sources import feed
 from starmart.sources.loads import split_at, yearly_loads
-from starmart.sources.schemas import Schema
 from starmart.storage.batch_tables import NEW_KEY, AppendTable, KeyedTable
 from starmart.storage.scratch import output_folder, store
 

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.cricket import or_zero
+from starmart.functions.numbers import or_zero
 from starmart.storage import files
 from starmart.storage.scratch import overwrite
 

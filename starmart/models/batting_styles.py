@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.cricket import has_possible_runs
 from starmart.functions.text import is_filled
+from starmart.operators.mapping import small_table
 from starmart.operators.neighbours import nearest_neighbours
 from starmart.sources import feed
-from starmart.sources.schemas import small_table
 from starmart.storage.scratch import materialize, store
 
 # Each share of a profile, and the runs of the balls that it counts.

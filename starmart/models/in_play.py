@@ -14,11 +14,10 @@ from starmart.functions.cricket import (
     WICKETS_PER_INNINGS,
     is_decided,
     is_wicket,
-    or_zero,
-    sum_if,
     total_runs,
 )
 from starmart.functions.keys import DEFAULT_SEASON
+from starmart.functions.numbers import or_zero, sum_if
 from starmart.models.evaluation import store_forecasts
 from starmart.models.linear import LinearModel
 from starmart.operators.joins import lookup

@@ -7,15 +7,9 @@ the stored model, and keeps the forecasts and their error beside it.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.cricket import (
-    has_possible_runs,
-    in_main_innings,
-    is_wicket,
-    net_runs,
-    or_zero,
-    sums_of,
-)
+from starmart.functions.cricket import has_possible_runs, in_main_innings, is_wicket, net_runs
 from starmart.functions.keys import DEFAULT_SEASON
+from starmart.functions.numbers import or_zero, sums_of
 from starmart.functions.text import is_filled
 from starmart.models.additive import AdditiveModel, Term
 from starmart.models.evaluation import store_forecasts

@@ -53,7 +53,9 @@ def running_sums(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     within_block = rows.withColumns({name: F.sum(name).over(so_far) for name in sums})
-    return _add_earlier_blocks(within_block, rows, keys, block_names, list(sums)).drop(*block_names)
+    # Stated once here, the joins' null filters are the same on all levels, which then share a scan.
+    values = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, *block_names)))
+    return _add_earlier_blocks(within_block, values, keys, block_names, [*sums]).drop(*block_names)
 
 
 def _add_earlier_blocks(

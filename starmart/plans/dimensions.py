@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import keys
-from starmart.functions.cricket import or_zero, players_of_ball
+from starmart.functions.cricket import players_of_ball
+from starmart.functions.numbers import or_zero
 from starmart.functions.text import blank_to_na
 from starmart.operators.joins import lookup
+from starmart.operators.mapping import Schema, conform
 from starmart.operators.running import number_rows
 from starmart.operators.versions import latest_per_key
 from starmart.plans import star_tables
 from starmart.sources.inputs import UNSCOPED
-from starmart.sources.schemas import Schema, conform
 
 _VENUE_DEFAULTS = {
     "venue": "",

@@ -11,9 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.cricket import BALLS_PER_OVER, BOWLER_DISMISSALS, is_bowler_wicket
+from starmart.operators.mapping import Schema, conform
 from starmart.plans import star_tables
 from starmart.sources.inputs import UNSCOPED
-from starmart.sources.schemas import Schema, conform
+
+# What is read of each ball.
+BALL_COLUMNS = (
+    "match_id",
+    "batting_team",
+    "bowling_team",
+    "striker",
+    "bowler",
+    "runs_off_bat",
+    "extras",
+    "wicket_type",
+)
 
 
 def credit_players(balls: DataFrame) -> DataFrame:

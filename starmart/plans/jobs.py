@@ -8,11 +8,11 @@ Tables that are to feed the fact together must be written under one ``run_id``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.cricket import sums_of
 from starmart.functions.keys import DEFAULT_SEASON, UNKNOWN_VENUE_ID
+from starmart.functions.numbers import sums_of
 from starmart.operators.concurrency import run_together
 from starmart.operators.joins import lookup
-from starmart.plans import dimensions, star_tables
+from starmart.plans import dimensions, facts, star_tables
 from starmart.plans.refresh import (
     MissingInputError,
     new_run_id,
@@ -37,6 +37,12 @@ def venues_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.venue_entries(read_stadiums(spark, data_dir), feed.matches(spark, data_dir))
 
 
+def _deliveries_of(spark: SparkSession, data_dir: str, season: str) -> DataFrame:
+    lines, points = feed.matches(spark, data_dir), feed.points(spark, data_dir)
+    keys = dimensions.match_keys(lines, points, season)
+    return dimensions.delivery_table(feed.deliveries(spark, data_dir), keys)
+
+
 def venue_dim(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
@@ -82,10 +88,7 @@ def delivery_detail(
     run_id: str | None = None,
 ) -> DataFrame:
     """Build the ball-by-ball table: every row of the feed, cleaned and under its match key."""
-    lines, points = feed.matches(spark, data_dir), feed.points(spark, data_dir)
-    keys = dimensions.match_keys(lines, points, season)
-    deliveries = dimensions.delivery_table(feed.deliveries(spark, data_dir), keys)
-    return _publish(deliveries, "deliveries", output_dir, run_id)
+    return _publish(_deliveries_of(spark, data_dir, season), "deliveries", output_dir, run_id)
 
 
 def players_dim(
@@ -111,6 +114,18 @@ def dimension_build(
     return warehouse.read("table_checks")
 
 
+def _stage_fact_inputs(spark: SparkSession, data_dir: str, season: str) -> Warehouse:
+    """A scratch warehouse with the players and as much of the deliveries as the fact reads."""
+    staged, run_id = Warehouse(spark, scratch_folder(spark)), new_run_id()
+    deliveries = _deliveries_of(spark, data_dir, season).select(*facts.BALL_COLUMNS)
+    run_together(
+        spark,
+        lambda: staged.write("deliveries", deliveries, run_id),
+        lambda: players_dim(spark, data_dir, staged.path, run_id),
+    )
+    return staged
+
+
 def player_stats(
     spark: SparkSession,
     data_dir: str,
@@ -125,12 +140,7 @@ def player_stats(
     """
     source = Warehouse(spark, data_dir)
     if feed.has_table(spark, data_dir, "raw_deliveries"):
-        source, run_id = Warehouse(spark, scratch_folder(spark)), new_run_id()
-        run_together(
-            spark,
-            lambda: delivery_detail(spark, data_dir, source.path, season, run_id),
-            lambda: players_dim(spark, data_dir, source.path, run_id),
-        )
+        source = _stage_fact_inputs(spark, data_dir, season)
     target = Warehouse(spark, output_folder(spark, output_dir), file_format)
     run_fact_job(source, target)
     return target.read("player_stats")

@@ -13,10 +13,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starmart.operators.concurrency import run_together
+from starmart.operators.mapping import Schema, small_table
 from starmart.plans import dimensions, star_tables
 from starmart.plans.facts import player_stats_table
 from starmart.sources.inputs import UNSCOPED, RawInputs
-from starmart.sources.schemas import Schema, small_table
 from starmart.storage.warehouse import IncompleteTableError, Stamp, Warehouse
 
 log = logging.getLogger(__name__)

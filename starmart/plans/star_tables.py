@@ -1,7 +1,7 @@
 """The columns of the six tables of the star schema."""
 
+from starmart.operators.mapping import Schema
 from starmart.sources.file_formats import POINTS_CSV
-from starmart.sources.schemas import Schema
 
 VENUES: Schema = {
     "venue_id": "string",

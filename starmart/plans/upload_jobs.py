@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.cricket import or_zero
 from starmart.functions.keys import DEFAULT_SEASON
+from starmart.functions.numbers import or_zero
 from starmart.operators.joins import lookup
 from starmart.plans import dimensions
 from starmart.plans.refresh import new_run_id, refresh_star

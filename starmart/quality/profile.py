@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.cricket import sum_if
+from starmart.functions.numbers import sum_if
 from starmart.sources import feed
 from starmart.sources.inputs import INPUT_TABLES
 from starmart.storage.scratch import store

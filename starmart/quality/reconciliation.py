@@ -5,14 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.cricket import (
-    BALLS_PER_OVER,
-    in_main_innings,
-    or_zero,
-    per_over,
-    total_runs,
-)
+from starmart.functions.cricket import BALLS_PER_OVER, in_main_innings, per_over, total_runs
 from starmart.functions.keys import DEFAULT_SEASON
+from starmart.functions.numbers import or_zero
 from starmart.functions.parsing import has_form
 from starmart.functions.text import folded
 from starmart.operators.joins import lookup

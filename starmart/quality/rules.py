@@ -8,7 +8,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.cricket import or_zero
+from starmart.functions.numbers import or_zero
 from starmart.plans.jobs import star_schema_refresh
 from starmart.sources import feed
 from starmart.sources.inputs import INPUT_TABLES

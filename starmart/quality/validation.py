@@ -8,9 +8,9 @@ from starmart.functions.cricket import (
     has_possible_runs,
     in_allotted_overs,
     is_legal,
-    or_zero,
     over_number,
 )
+from starmart.functions.numbers import or_zero
 from starmart.functions.parsing import iso_date
 from starmart.functions.text import is_filled
 from starmart.operators.joins import lookup

@@ -5,11 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.cricket import or_zero, sides_of_match
+from starmart.functions.cricket import sides_of_match
+from starmart.functions.numbers import or_zero
 from starmart.functions.parsing import short_date
 from starmart.operators.linear_system import solve
+from starmart.operators.mapping import Schema, empty_table
 from starmart.sources import feed
-from starmart.sources.schemas import Schema, empty_table
 from starmart.storage.scratch import materialize, materialize_measuring
 
 ELO_RATINGS: Schema = {

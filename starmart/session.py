@@ -1,6 +1,7 @@
 """The Spark session that the command line uses. The jobs themselves run on any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -9,8 +10,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A table with few partitions, such as accepted and quarantined, is written without a sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression makes planning much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -27,3 +26,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those of the settings that the session leaves open."""
+    left_open = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in left_open:
+            spark.conf.unset(name)

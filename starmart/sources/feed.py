@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.cricket import has_two_sides, is_decided
+from starmart.operators.mapping import ddl
 from starmart.operators.versions import latest_per_id, latest_per_key
-from starmart.sources.schemas import RAW_TABLES, ddl
+from starmart.sources.schemas import RAW_TABLES
 from starmart.storage import files
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.parsing import csv_fields, parse_as
-from starmart.sources.schemas import Schema
+from starmart.operators.mapping import Schema
 
 
 @dataclass(frozen=True)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.mapping import Schema, conform, ddl
 from starmart.sources import feed
-from starmart.sources.schemas import Schema, conform, ddl
 from starmart.storage.csv_folder import read_csv_folder, write_csv_folder
 from starmart.storage.scratch import output_folder
 

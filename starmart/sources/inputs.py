@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.concurrency import run_together
+from starmart.operators.mapping import Schema, empty_table
 from starmart.sources import feed
 from starmart.sources.file_formats import (
     CSV_LAYOUTS,
@@ -22,7 +23,7 @@ from starmart.sources.file_formats import (
     stadium_entries,
     with_header_names,
 )
-from starmart.sources.schemas import RAW_STADIUMS, Schema, empty_table
+from starmart.sources.schemas import RAW_STADIUMS
 from starmart.sources.uploads import load_uploaded_csv, load_uploaded_stadiums
 from starmart.storage import files
 from starmart.storage.quarantine import store_with_quarantine

@@ -1,12 +1,8 @@
 """Declared columns of the raw tables. Nothing is inferred from the data."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-
-# Column names with their SQL types, in order.
-Schema = Mapping[str, str]
+from starmart.operators.mapping import Schema
 
 RAW_DELIVERIES: Schema = {
     "delivery_id": "bigint",
@@ -93,34 +89,3 @@ RAW_TABLES: Mapping[str, Schema] = {
     "raw_stadiums": RAW_STADIUMS,
     "upload_files": UPLOAD_FILES,
 }
-
-
-def ddl(schema: Schema) -> str:
-    """The schema in the form that Spark's readers take."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
-
-
-def conform(rows: DataFrame, schema: Schema, sources: Mapping[str, str] | None = None) -> DataFrame:
-    """Select, rename and convert columns in one step.
-
-    ``sources`` names the input column of those that are renamed. Columns outside the schema are
-    dropped, and a value that does not fit its type becomes null.
-    """
-    sources = sources or {}
-    return rows.selectExpr(
-        *[
-            f"try_cast(`{sources.get(name, name)}` AS {data_type}) AS `{name}`"
-            for name, data_type in schema.items()
-        ]
-    )
-
-
-def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
-    """A table without rows, which the optimizer removes from joins and unions."""
-    columns = [f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in schema.items()]
-    return spark.range(0).selectExpr(*columns).where("false")
-
-
-def small_table(spark: SparkSession, rows: Sequence[dict], schema: Schema) -> DataFrame:
-    """A table of a few rows that a job has in hand, such as its own outcome."""
-    return conform(spark.createDataFrame(pa.Table.from_pylist(rows)), schema).coalesce(1)

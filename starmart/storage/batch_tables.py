@@ -11,17 +11,18 @@ Committed files are never changed. A stop in mid-write leaves the earlier table
 batch whose name is already among the markers is not applied again. A table has one writer.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.id_sets import IdSet
 from starmart.operators.joins import lookup, span_of
-from starmart.sources.schemas import Schema, conform, ddl, empty_table
+from starmart.operators.mapping import Schema, conform, ddl, empty_table
 from starmart.storage import files
+from starmart.storage.scratch import overwrite
 
 # A writer may set this column on rows whose key a keyed table does not hold yet, which spares
 # its readers from looking for rows that they replace.
@@ -29,6 +30,9 @@ NEW_KEY = "_new_key"
 
 _SNAPSHOT = "_snapshot"
 
+# Keeps some of the stored rows, judging them by their key alone.
+Selection = Callable[[DataFrame], DataFrame]
+
 
 class _Commit(NamedTuple):
     number: int
@@ -43,7 +47,6 @@ class AppendTable:
         self.path = path
         self.schema = schema
         self.cluster_by = cluster_by
-        self._file_schema = schema
 
     def has(self, batch: str) -> bool:
         """Whether the batch of this name is part of the table."""
@@ -52,14 +55,14 @@ class AppendTable:
     def commit(self, batch: str, rows: DataFrame) -> None:
         """Make the rows part of the table, unless a batch of this name already is."""
         if not self.has(batch):
-            self._write(batch, rows)
+            self._add_commit(batch, rows)
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The table as it is, or as it was just after the batch ``as_of``."""
         commits = self._commits()
         if as_of is not None:
             commits = commits[: [commit.batch for commit in commits].index(as_of) + 1]
-        return self._rows(commits, F.lit(True))
+        return self._rows(commits, lambda rows: rows)
 
     def read_around(self, others: DataFrame) -> DataFrame:
         """The rows whose ``cluster_by`` value lies in the span of those of ``others``.
@@ -71,39 +74,43 @@ class AppendTable:
 
     def read_ids(self, ids: IdSet) -> DataFrame:
         """The rows whose ``cluster_by`` value is in the set."""
-        return ids.select(self._rows(self._commits(), ids.span.condition()))
-
-    def _around(self, others: DataFrame) -> Column:
-        return span_of(others, self.cluster_by).condition() if self._commits() else F.lit(False)
+        return self._rows(self._commits(), ids.select)
 
-    def _rows(self, commits: Sequence[_Commit], where: Column) -> DataFrame:
-        return self._scan(commits, where).drop("commit", NEW_KEY)
+    def _around(self, others: DataFrame) -> Selection:
+        within = span_of(others, self.cluster_by).condition() if self._commits() else F.lit(False)
+        return lambda rows: rows.where(within)
 
     def _commits(self) -> list[_Commit]:
         names = files.names_in(self.spark, f"{self.path}/_commits")
         parts = (name.split("-", 1) for name in names if name[0].isdigit())
         return [_Commit(int(number), unquote(batch)) for number, batch in parts]
 
-    def _write(self, batch: str, rows: DataFrame) -> None:
+    def _add_commit(self, batch: str, rows: DataFrame) -> None:
         number = max((commit.number + 1 for commit in self._commits()), default=0)
-        conform(rows, self._file_schema).write.parquet(f"{self.path}/commit={number}", "overwrite")
+        self._write(_Commit(number, batch), rows)
         marker = f"{self.path}/_commits/{number:010d}-{quote(batch, safe='')}"
         files.write_json(self.spark, marker, {"batch": batch})
 
-    def _scan(self, commits: Sequence[_Commit], where: Column) -> DataFrame:
-        schema = {**self._file_schema, "commit": "int"}
+    def _write(self, commit: _Commit, rows: DataFrame) -> None:
+        overwrite(conform(rows, self.schema), f"{self.path}/commit={commit.number}")
+
+    def _rows(self, commits: Sequence[_Commit], select: Selection) -> DataFrame:
+        return select(self._scan(self.path, self.schema, commits)).select(*self.schema)
+
+    def _scan(self, path: str, columns: Schema, commits: Sequence[_Commit]) -> DataFrame:
+        schema = {**columns, "commit": "int"}
         if not commits:
             return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
-        folders = [f"{self.path}/commit={commit.number}" for commit in commits]
-        return reader.parquet(*folders).where(where)
+        reader = self.spark.read.schema(ddl(schema)).option("basePath", path)
+        return reader.parquet(*[f"{path}/commit={commit.number}" for commit in commits])
 
 
 class KeyedTable(AppendTable):
     """A table in which a batch replaces all earlier rows of the keys that it holds, null keys too.
 
-    An upsert writes only the changed rows, and readers leave out what later batches replaced.
-    After ``snapshot_every`` batches the current rows are written out whole, which bounds that work.
+    An upsert writes only the changed rows, and their keys under ``_replaced``; readers leave out
+    what later batches replaced. After ``snapshot_every`` batches the current rows are written out
+    whole, which bounds that work.
     """
 
     def __init__(
@@ -115,36 +122,43 @@ class KeyedTable(AppendTable):
         snapshot_every: int = 100,
     ) -> None:
         super().__init__(spark, path, schema, cluster_by=key[0])
-        self.key = list(key)
+        self.key = {name: schema[name] for name in key}
         self.snapshot_every = snapshot_every
-        self._file_schema = {**schema, NEW_KEY: "boolean"}
 
     def commit(self, batch: str, rows: DataFrame) -> None:
         if not self.has(batch) and len(_since_snapshot(self._commits())) > self.snapshot_every:
-            self._write(_SNAPSHOT, self.read().withColumn(NEW_KEY, F.lit(True)))
-        marked = rows if NEW_KEY in rows.columns else rows.withColumn(NEW_KEY, F.lit(False))
-        super().commit(batch, marked)
+            self._add_commit(_SNAPSHOT, self.read())
+        super().commit(batch, rows)
 
     def read_keys(self, others: DataFrame) -> DataFrame:
         """The current rows whose key equals that of a row of ``others``."""
-        keys = others.select(*self.key).distinct()
-        return self.read_around(others).join(keys, self.key, "left_semi").select(*self.schema)
+        around, keys = self._around(others), others.select(*self.key).distinct()
+        return self._rows(
+            self._commits(), lambda rows: lookup(around(rows), keys, keys.columns, "left_semi")
+        )
 
     def read_versions_around(self, others: DataFrame) -> DataFrame:
         """Like ``read_around``, with replaced rows too: at least those the last batch replaced."""
         return super()._rows(_since_snapshot(self._commits()), self._around(others))
 
-    def _rows(self, commits: Sequence[_Commit], where: Column) -> DataFrame:
+    def _write(self, commit: _Commit, rows: DataFrame) -> None:
+        marked = rows if NEW_KEY in rows.columns else rows.withColumn(NEW_KEY, F.lit(False))
+        typed = conform(marked, {**self.schema, NEW_KEY: "boolean"})
+        stored = overwrite(typed, f"{self.path}/commit={commit.number}")
+        if commit.number > 0 and commit.batch != _SNAPSHOT:
+            replaced = stored.where(f"NOT {NEW_KEY}").select(*self.key).distinct()
+            overwrite(replaced, f"{self.path}/_replaced/commit={commit.number}")
+
+    def _rows(self, commits: Sequence[_Commit], select: Selection) -> DataFrame:
         commits = _since_snapshot(commits)
-        newest = super()._rows(commits[-1:], where)
         if len(commits) <= 1:
-            return newest
+            return super()._rows(commits, select)
         key = F.struct(*self.key).alias("_key")
-        replacing = self._scan(commits[1:], where).where(f"NOT {NEW_KEY}")
-        replaced = replacing.groupBy(key).agg(F.expr("max(commit) AS _last"))
-        older = self._scan(commits[:-1], where).select("*", key)
-        kept = lookup(older, replaced, "_key").where("_last IS NULL OR _last = commit")
-        return kept.select(*self.schema).union(newest)
+        replaced = select(self._scan(f"{self.path}/_replaced", self.key, commits[1:]))
+        last_replaced = replaced.groupBy(key).agg(F.expr("max(commit) AS _last"))
+        versions = select(self._scan(self.path, self.schema, commits)).select("*", key)
+        current = lookup(versions, last_replaced, "_key").where("_last IS NULL OR _last = commit")
+        return current.select(*self.schema)
 
 
 def _since_snapshot(commits: Sequence[_Commit]) -> Sequence[_Commit]:

@@ -6,10 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from starmart.session import default_settings
 from starmart.storage.scratch import output_folder, overwrite
 
 log = logging.getLogger(__name__)
 
+# With only one open file, a task would have to sort all its rows before writing any.
+_BOTH_PARTS_AT_ONCE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 class CheckedRows(NamedTuple):
     """The two parts of a stored table, which together are its input."""
@@ -26,7 +30,8 @@ def store_with_quarantine(
     observation = Observation()
     marked = rows.withColumn("quarantined", is_bad.eqNullSafe(True))
     counted = marked.observe(observation, F.expr("count_if(quarantined) AS bad_rows"))
-    stored = overwrite(counted, path, "quarantined")
+    with default_settings(rows.sparkSession, _BOTH_PARTS_AT_ONCE):
+        stored = overwrite(counted, path, "quarantined")
     if bad_rows := observation.get["bad_rows"]:
         log.warning("%d rows are set aside in %s/quarantined=true", bad_rows, path)
     return CheckedRows(

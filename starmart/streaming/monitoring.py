@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.cricket import total_runs
-from starmart.sources.schemas import Schema
+from starmart.operators.mapping import Schema
 from starmart.storage.batch_tables import KeyedTable
 from starmart.storage.scratch import output_folder
 from starmart.streaming.runner import DEFAULT_FILES_PER_BATCH, arriving, drain_into

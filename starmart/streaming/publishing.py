@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starmart.functions.cricket import is_wicket
 from starmart.functions.text import is_filled
 from starmart.operators.id_sets import IdSet
-from starmart.sources.schemas import RAW_DELIVERIES, Schema
+from starmart.operators.mapping import Schema
+from starmart.sources.schemas import RAW_DELIVERIES
 from starmart.storage.batch_tables import AppendTable
 from starmart.storage.scratch import output_folder
 from starmart.streaming.runner import DEFAULT_FILES_PER_BATCH, arriving, drain_into
@@ -87,7 +88,7 @@ def stream_wicket_result_join(
         "player_dismissed",
         "bowling_team",
         _period_of(received_at).alias("period"),
-        F.pmod(F.hash("delivery_id", received_at), F.lit(lanes)).alias("lane"),
+        F.pmod(F.hash("_metadata.row_index"), F.lit(lanes)).alias("lane"),
     )
     periods = F.sequence(_period_of(received_at - reach), _period_of(received_at + reach))
     lines = (

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.cricket import SCORE_COLUMNS, is_legal, is_wicket, sums_of, total_runs
+from starmart.functions.cricket import SCORE_COLUMNS, is_legal, is_wicket, total_runs
 from starmart.functions.keys import DEFAULT_SEASON
+from starmart.functions.numbers import sums_of
 from starmart.maintenance.balls import current_ball_table, merge_balls
+from starmart.operators.mapping import Schema
 from starmart.plans import dimensions, facts, star_tables
 from starmart.sources import feed
-from starmart.sources.schemas import Schema
 from starmart.storage.batch_tables import KeyedTable
 from starmart.storage.scratch import materialize, output_folder
 from starmart.streaming.runner import DEFAULT_FILES_PER_BATCH, arriving, drain_into

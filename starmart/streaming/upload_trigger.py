@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
+from starmart.operators.mapping import Schema
 from starmart.sources.file_formats import REQUIRED_PATHS
-from starmart.sources.schemas import Schema
 from starmart.storage.batch_tables import AppendTable
 from starmart.storage.scratch import output_folder
 from starmart.streaming.runner import arriving, drain_into
