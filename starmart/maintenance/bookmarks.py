@@ -1,66 +1,37 @@
-"""Loading each delivery file of a landing folder exactly once."""
-
-import uuid
-from collections.abc import Iterator
-from functools import partial
+"""Loading each file of the ball feed exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.cricket import bat_runs
 from starmart.functions.parsing import iso_date
-from starmart.operators.concurrency import run_together
-from starmart.operators.mapping import Schema, ddl
-from starmart.sources import feed
-from starmart.sources.loads import yearly_loads
+from starmart.operators.mapping import Schema
 from starmart.sources.schemas import RAW_DELIVERIES
-from starmart.storage import files
 from starmart.storage.batch_tables import AppendTable
 from starmart.storage.scratch import output_folder
-from starmart.streaming.runner import drain_into
+from starmart.streaming.runner import DEFAULT_FILES_PER_BATCH, arriving, drain_into
 
 LOADED_DELIVERIES: Schema = {**RAW_DELIVERIES, "start_date": "date", "load_year": "int"}
 
 
-def load_new_files(landing_dir: str, table: AppendTable) -> None:
-    """Append the rows of the files that no earlier run has committed, with their dates typed.
+def bookmarked_delivery_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
+) -> DataFrame:
+    """Append the delivery files that no earlier run has committed to ``loaded_deliveries``.
 
-    The bookmark is the stream's checkpoint, which moves on only after the table has the batch.
+    Dates are typed on the way. The bookmark is the checkpoint of a stream over the files, and
+    moves on only after the table has the batch, so a run can be stopped and repeated at any point.
+    Gives what the table then holds per year of arrival and season.
     """
-    reader = table.spark.readStream.schema(ddl(RAW_DELIVERIES)).option("recursiveFileLookup", True)
-    typed = reader.parquet(landing_dir).withColumns(
+    path = f"{output_folder(spark, output_dir)}/loaded_deliveries"
+    table = AppendTable(spark, path, LOADED_DELIVERIES, cluster_by="delivery_id")
+    typed = arriving(spark, data_dir, "raw_deliveries", files_per_batch).withColumns(
         {"start_date": iso_date("start_date"), "load_year": F.year("received_at")}
     )
     drain_into(table, typed)
-
-
-def _land_year_by_year(deliveries: DataFrame, folder: str) -> Iterator[str]:
-    """Publish the kept feed in a landing folder, which is yielded after each year of arrival.
-
-    A year appears by one rename, so it is there whole or not at all, and never twice.
-    """
-    spark, landing = deliveries.sparkSession, f"{folder}/landing"
-    staging = f"{folder}/staging/{uuid.uuid4().hex}"
-    loads = dict(yearly_loads(deliveries))
-    due = [year for year in loads if not files.exists(spark, f"{landing}/{year}")]
-    run_together(spark, *[partial(loads[year].write.parquet, f"{staging}/{year}") for year in due])
-    for year in loads:
-        if year in due:
-            files.move(spark, f"{staging}/{year}", f"{landing}/{year}")
-        yield landing
-
-
-def bookmarked_delivery_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Load the feed into ``loaded_deliveries``, in one bookmarked run per year of arrival.
-
-    Gives what the table then holds per year and season: rows, dates, matches and runs.
-    """
-    folder = output_folder(spark, output_dir)
-    table = AppendTable(spark, f"{folder}/loaded_deliveries", LOADED_DELIVERIES, "delivery_id")
-    for landing_dir in _land_year_by_year(feed.deliveries(spark, data_dir), folder):
-        load_new_files(landing_dir, table)
     return (
         table.read()
         .groupBy("load_year", "season")

@@ -37,4 +37,4 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
 
 def small_table(spark: SparkSession, rows: Sequence[dict], schema: Schema) -> DataFrame:
     """A table of a few rows that a job has in hand, such as its own outcome."""
-    return conform(spark.createDataFrame(pa.Table.from_pylist(rows)), schema).coalesce(1)
+    return conform(spark.createDataFrame(pa.Table.from_pylist(rows)), schema)

@@ -35,7 +35,7 @@ def venue_fallback(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     ``origin`` says which source an upload's venues came from; the two are never mixed.
     """
-    files = feed.upload_files(spark, data_dir)
+    files = uploads.current_files(spark, data_dir)
     stadiums = uploads.load_uploaded_stadiums(files, output_dir)
     matches = uploads.load_uploaded_csv(files, MATCHES_CSV, output_dir)
     venues = dimensions.venue_entries(stadiums, matches, UPLOAD_SCOPE)
@@ -57,7 +57,7 @@ def warehouse_load_on_arrival(
     """
     files = feed.upload_files(spark, data_dir)
     statuses = materialize(uploads.readiness(files).select("upload_id", "ready"))
-    ready_files = files.join(statuses.where("ready"), "upload_id", "left_semi")
+    ready_files = uploads.newest_files(files, statuses.where("ready"))
     warehouse = Warehouse(spark, output_folder(spark, output_dir), file_format)
     refresh_star(
         lambda: read_uploaded_inputs(ready_files, f"{warehouse.path}/staging"),

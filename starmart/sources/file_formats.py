@@ -114,6 +114,11 @@ def header_shape(layout: CsvLayout) -> Column:
     return F.expr(f"struct(array_size(names) AS width, array({indexes}) AS indexes)")
 
 
+def is_record() -> Column:
+    """Whether a ``line`` is meant as a row: not the header, by its ``line_no``, and not empty."""
+    return F.expr("line_no > 1 AND line != ''")
+
+
 def rejection(header_width: str) -> Column:
     """Why a line's ``fields`` cannot be read under its header; null if they can."""
     return F.expr(
@@ -125,13 +130,13 @@ def rejection(header_width: str) -> Column:
 
 
 def parse_csv_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Turn rows of ``line`` and ``header`` (see ``header_shape``) into the layout's columns.
+    """Turn rows of ``line_no``, ``line`` and a ``header_shape`` into the layout's columns.
 
-    Every line stays. A rejected one has its ``rejection`` and its text in ``rejected_line``, and
+    Every record stays. A rejected one has its ``rejection``, its text in ``rejected_line``, and
     nulls in the layout's columns. Other input columns are passed on.
     """
     passed_on = [name for name in lines.columns if name not in ("line", "header")]
-    split = lines.withColumn("fields", csv_fields("line"))
+    split = lines.where(is_record()).withColumn("fields", csv_fields("line"))
     texts = split.withColumn("rejection", rejection("header.width")).selectExpr(
         *passed_on,
         "rejection",

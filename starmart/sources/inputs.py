@@ -86,7 +86,7 @@ def read_inputs(spark: SparkSession, data_dir: str, staging_dir: str | None = No
 
 
 def read_uploaded_inputs(uploaded: DataFrame, staging_dir: str | None = None) -> RawInputs:
-    """The inputs of all the uploads among the ``uploaded`` files, scoped by ``upload_id``."""
+    """The inputs in the ``newest_files`` of any number of uploads, scoped by ``upload_id``."""
     parsed = run_together(
         uploaded.sparkSession,
         *[partial(load_uploaded_csv, uploaded, layout, staging_dir) for layout in CSV_LAYOUTS],
@@ -143,7 +143,7 @@ def _load_csv_file(
         (F.col("_metadata.file_block_start") + line_in_split).alias("line_no"),
         F.col("value").alias("line"),
         header.alias("header"),
-    ).where((F.col("line_no") > 1) & (F.col("line") != ""))
+    )
     is_bad = F.col("rejection").isNotNull()
     stored = store_with_quarantine(
         parse_csv_lines(lines, layout), is_bad, staging_dir, f"{layout.name}_lines"

@@ -14,6 +14,7 @@ def split_at(rows: DataFrame, moment: str) -> tuple[DataFrame, DataFrame]:
 
 def yearly_loads(rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     """Each calendar year in which rows were received, oldest first, with those rows."""
-    year_received = F.year("received_at")
-    for (year,) in sorted(rows.select(year_received).distinct().collect()):
-        yield year, rows.where(year_received == year)
+    for (year,) in sorted(rows.select(F.year("received_at")).distinct().collect()):
+        _, from_the_year_on = split_at(rows, f"{year:04d}-01-01")
+        of_the_year, _ = split_at(from_the_year_on, f"{year + 1:04d}-01-01")
+        yield year, of_the_year

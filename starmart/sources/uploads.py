@@ -4,10 +4,12 @@ A file that is sent again replaces the earlier one. No malformed line or file st
 stored with ``quarantined=true`` beside the rows that were read.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.numbers import sums_of
 from starmart.functions.parsing import csv_fields
+from starmart.operators.id_sets import IdSet
 from starmart.operators.joins import lookup
 from starmart.sources import feed
 from starmart.sources.file_formats import (
@@ -20,6 +22,7 @@ from starmart.sources.file_formats import (
     STADIUMS_PATH,
     CsvLayout,
     header_shape,
+    is_record,
     parse_csv_lines,
     parse_stadium_lists,
     rejection,
@@ -31,51 +34,58 @@ from starmart.storage.quarantine import store_with_quarantine
 _LINES_PER_CHUNK = 1_000
 
 
-def newest_files(files: DataFrame, *paths: str) -> DataFrame:
-    """Each upload's last file of each of the paths, chosen without sorting any text."""
-    wanted = files.where(F.col("file_path").isin(*paths))
-    newest = wanted.groupBy("upload_id", "file_path").agg(F.max("file_id").alias("file_id"))
-    return wanted.join(newest.select("file_id"), "file_id", "left_semi")
+def newest_files(files: DataFrame, uploads: DataFrame | None = None) -> DataFrame:
+    """The last file of each required path, for every upload or for those listed in ``uploads``.
 
+    The choice is made on ids alone, so the texts meet just one join.
+    """
+    required = files.where(F.col("file_path").isin(*REQUIRED_PATHS))
+    newest = required.groupBy("upload_id", "file_path").agg(F.max("file_id").alias("file_id"))
+    if uploads is not None:
+        newest = newest.join(uploads, "upload_id", "left_semi")
+    return IdSet.of(newest, "file_id").select(files)
 
-def _with_lines(files: DataFrame) -> DataFrame:
-    """Add the ``lines`` of each file, which end in LF or CRLF, and the ``names`` of its header."""
-    texts = files.withColumn("file_text", F.expr(r"replace(file_text, '\r\n', '\n')"))
-    split = texts.selectExpr(
-        "*",
-        r"split(file_text, '\n') AS lines",
-        r"substring_index(file_text, '\n', 1) AS first_line",
-    )
-    return with_header_names(split)
 
+def current_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``newest_files`` of all the uploads in a data folder."""
+    return newest_files(feed.upload_files(spark, data_dir))
 
-def _body_lines(files: DataFrame, *passed_on: str) -> DataFrame:
-    """The non-empty ``lines`` after the header, one per row, with ``line_no``.
+
+def _lines(files: DataFrame, header: Column, *passed_on: str) -> DataFrame:
+    """Every ``line`` of the files, with ``line_no`` and what ``header`` makes of their ``names``.
 
     Files are dealt out in chunks of lines, so a very long one is parsed by many tasks. Parsing is
     heavy for the bytes it reads, so the number of tasks is fixed rather than left to shrink.
     """
     tasks, size = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), _LINES_PER_CHUNK
+    split = files.withColumn("text", F.expr(r"replace(file_text, '\r\n', '\n')")).selectExpr(
+        "*", r"split(text, '\n') AS lines", r"substring_index(text, '\n', 1) AS first_line"
+    )
     chunks = f"transform(sequence(1, size(lines), {size}), start -> slice(lines, start, {size}))"
     return (
-        files.selectExpr("*", f"posexplode_outer({chunks}) AS (chunk_no, chunk)")
+        with_header_names(split)
+        .withColumn("header", header)
+        .selectExpr("*", f"posexplode_outer({chunks}) AS (chunk_no, chunk)")
         .repartition(tasks, "file_id", "chunk_no")
-        .selectExpr(*passed_on, "chunk_no", "posexplode(chunk) AS (index, line)")
-        .selectExpr(*passed_on, f"chunk_no * {size} + index + 1 AS line_no", "line")
-        .where("line_no > 1 AND line != ''")
+        .selectExpr(*passed_on, "header", "chunk_no", "posexplode(chunk) AS (index, line)")
+        .selectExpr(*passed_on, "header", f"chunk_no * {size} + index + 1 AS line_no", "line")
     )
 
 
-def parse_uploaded_csv(files: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Every line of each upload's newest file of a layout, typed or with its ``rejection``."""
-    newest = _with_lines(newest_files(files, layout.path))
-    lines = _body_lines(newest.withColumn("header", header_shape(layout)), "upload_id", "header")
-    return parse_csv_lines(lines, layout)
+def _judged_lines(files: DataFrame) -> DataFrame:
+    """The ``_lines`` of the CSV files among ``files``, each record with its ``rejection``."""
+    csv_files = files.where(F.col("file_path").isin(*CSV_PATHS))
+    return (
+        _lines(csv_files, F.array_size("names"), "file_id", "upload_id", "file_path")
+        .withColumn("fields", csv_fields("line"))
+        .withColumn("rejection", F.when(is_record(), rejection("header")))
+    )
 
 
 def load_uploaded_csv(files: DataFrame, layout: CsvLayout, output_dir: str | None) -> DataFrame:
     """Store the lines as ``<layout>_lines``, rejected ones in quarantine; return the others."""
-    lines = parse_uploaded_csv(files, layout)
+    of_layout = files.where(F.col("file_path") == layout.path)
+    lines = parse_csv_lines(_lines(of_layout, header_shape(layout), "upload_id"), layout)
     is_bad = F.col("rejection").isNotNull()
     stored = store_with_quarantine(lines, is_bad, output_dir, f"{layout.name}_lines")
     return stored.accepted.select("upload_id", "line_no", *layout.schema)
@@ -83,8 +93,8 @@ def load_uploaded_csv(files: DataFrame, layout: CsvLayout, output_dir: str | Non
 
 def load_uploaded_stadiums(files: DataFrame, output_dir: str | None) -> DataFrame:
     """Store the lists as ``stadium_lists``, unreadable files in quarantine; return the entries."""
-    texts = newest_files(files, STADIUMS_PATH).select("upload_id", "file_id", "file_text")
-    lists = parse_stadium_lists(texts)
+    json_files = files.where(F.col("file_path") == STADIUMS_PATH)
+    lists = parse_stadium_lists(json_files.select("upload_id", "file_id", "file_text"))
     stored = store_with_quarantine(lists, F.col("stadiums").isNull(), output_dir, "stadium_lists")
     return stadium_entries(stored.accepted, "upload_id")
 
@@ -97,26 +107,26 @@ def scan_deliveries_csv(
     Columns are found by header name, in any order and case; an absent one is null, and so is a
     value that does not parse. A line is rejected only for broken quotes or a wrong field count.
     """
-    return load_uploaded_csv(feed.upload_files(spark, data_dir), DELIVERIES_CSV, output_dir)
+    return load_uploaded_csv(current_files(spark, data_dir), DELIVERIES_CSV, output_dir)
 
 
 def scan_matches_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Read the uploaded match files into typed rows; ``date`` stays the text that was sent."""
-    return load_uploaded_csv(feed.upload_files(spark, data_dir), MATCHES_CSV, output_dir)
+    return load_uploaded_csv(current_files(spark, data_dir), MATCHES_CSV, output_dir)
 
 
 def scan_points_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the uploaded standings, mapping headers such as ``Net Run Rate`` to typed columns."""
-    return load_uploaded_csv(feed.upload_files(spark, data_dir), POINTS_CSV, output_dir)
+    return load_uploaded_csv(current_files(spark, data_dir), POINTS_CSV, output_dir)
 
 
 def scan_stadiums_json(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Read the uploaded stadium lists in their order; a damaged file gives no entry at all."""
-    return load_uploaded_stadiums(feed.upload_files(spark, data_dir), output_dir)
+    return load_uploaded_stadiums(current_files(spark, data_dir), output_dir)
 
 
 def readiness(files: DataFrame) -> DataFrame:
@@ -157,42 +167,26 @@ def upload_csv_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Gives the headers that are missing and those that are not expected, and how many lines the
     scans accept and reject, so a sender can be told what to mend.
     """
-    files = feed.upload_files(spark, data_dir).where(F.col("file_path").isin(*CSV_PATHS))
-    headed = _with_lines(files)
-
-    lines = _body_lines(headed.withColumn("width", F.array_size("names")), "file_id", "width")
-    outcomes = (
-        lines.withColumn("fields", csv_fields("line"))
-        .groupBy("file_id")
-        .agg(F.count("*").alias("lines"), F.count(rejection("width")).alias("rejected_lines"))
+    files, identity = feed.upload_files(spark, data_dir), ["file_id", "upload_id", "file_path"]
+    counted = (
+        _judged_lines(files)
+        .groupBy(*identity, F.expr("IF(line_no = 1, line, NULL) AS first_line"))
+        .agg(F.count_if(is_record()).alias("records"), F.count("rejection").alias("rejected_lines"))
+        .groupBy(*identity)
+        .agg(F.max("first_line").alias("first_line"), *sums_of("records", "rejected_lines"))
     )
     newest = files.groupBy("upload_id", "file_path").agg(F.max("file_id").alias("newest_id"))
-
     found = F.coalesce("names", F.array())
     expected = F.coalesce(
         *[F.when(F.col("file_path") == csv.path, F.lit(csv.headers)) for csv in CSV_LAYOUTS]
     )
-    headers = headed.select(
-        "file_id",
-        "upload_id",
-        "file_path",
+    return lookup(with_header_names(counted), newest, ["upload_id", "file_path"]).select(
+        *identity,
+        F.expr("file_id < newest_id AS superseded"),
         F.sort_array(F.array_except(expected, found)).alias("missing_columns"),
         F.sort_array(F.array_except(found, expected)).alias("extra_columns"),
-    )
-    return (
-        lookup(headers, newest, ["upload_id", "file_path"])
-        .join(outcomes, "file_id", "left")
-        .fillna(0, ["lines", "rejected_lines"])
-        .select(
-            "file_id",
-            "upload_id",
-            "file_path",
-            (F.col("file_id") < F.col("newest_id")).alias("superseded"),
-            "missing_columns",
-            "extra_columns",
-            (F.col("lines") - F.col("rejected_lines")).alias("accepted_lines"),
-            "rejected_lines",
-        )
+        F.expr("records - rejected_lines AS accepted_lines"),
+        "rejected_lines",
     )
 
 
@@ -202,11 +196,5 @@ def upload_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     The ``rejection`` is ``broken_header``, ``broken_quotes``, ``too_few_fields`` or
     ``too_many_fields``. Files that have since been replaced are not looked at.
     """
-    files = _with_lines(newest_files(feed.upload_files(spark, data_dir), *CSV_PATHS))
-    headed = files.withColumn("width", F.array_size("names"))
-    return (
-        _body_lines(headed, "upload_id", "file_path", "width")
-        .withColumn("fields", csv_fields("line"))
-        .select("upload_id", "file_path", "line_no", rejection("width").alias("rejection"), "line")
-        .where("rejection IS NOT NULL")
-    )
+    rejected = _judged_lines(current_files(spark, data_dir)).where("rejection IS NOT NULL")
+    return rejected.select("upload_id", "file_path", "line_no", "rejection", "line")

@@ -27,15 +27,6 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file or folder a new path that is not taken yet."""
-    file_system, location = _locate(spark, source)
-    _, destination = _locate(spark, target)
-    file_system.mkdirs(destination.getParent())
-    if not file_system.rename(location, destination):
-        raise OSError(f"cannot move {source} to {target}")
-
-
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder that this run made."""
     file_system, location = _locate(spark, path)

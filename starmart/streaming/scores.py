@@ -47,7 +47,8 @@ def incremental_player_stats(
     """Keep ``live_player_stats`` equal to the batch fact as files arrive, with names for ids.
 
     The stream's state holds the tallies by the feed's match number. Match keys, roles and rates
-    are worked out only for the rows that a batch changed.
+    are worked out only for the rows that a batch changed; match lines and standings are taken not
+    to change between runs.
     """
     path = f"{output_folder(spark, output_dir)}/live_player_stats"
     key = ["match_number", "player_name", "kept_apart"]

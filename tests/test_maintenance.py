@@ -5,18 +5,16 @@ from datetime import datetime
 import pytest
 
 from starmart.catalog import JOBS
-from starmart.maintenance import bookmarks, monthly_batting
+from starmart.maintenance import monthly_batting
 from starmart.maintenance.balls import current_ball_table, merge_balls
 from starmart.sources import feed
 from starmart.sources.loads import split_at, yearly_loads
-from starmart.storage.batch_tables import AppendTable
 from starmart.storage.scratch import overwrite
 from tests.support.faults import files_of, stopping_at_commit
 from tests.support.results import assert_meets_definition, assert_same_rows, rows_of, run_sql
 from tests.support.tables import add_file, ball, match_line, write_tables
 
 STORED_TABLES = {
-    "bookmarked_delivery_load": "loaded_deliveries",
     "delivery_corrections_upsert": "current_balls",
     "late_match_rekey": "keyed_balls",
     "match_dim_upsert": "current_matches",
@@ -96,17 +94,17 @@ def test_a_backfill_empties_the_month_a_ball_left_and_spares_the_others(spark, t
 
 
 def test_a_bookmarked_run_reads_no_committed_file_again(spark, tmp_path):
-    landing = tmp_path / "raw_deliveries.parquet"
-    table = AppendTable(spark, f"{tmp_path}/loaded", bookmarks.LOADED_DELIVERIES, "delivery_id")
-    add_file(tmp_path, "raw_deliveries", [ball(1), ball(1)])
-    bookmarks.load_new_files(str(landing), table)
-    (landing / "part-0.parquet").write_text("made up: reading this again would fail")
+    def rows_loaded():
+        summary = JOBS["bookmarked_delivery_load"](spark, str(tmp_path), str(tmp_path / "out"))
+        return rows_of(summary, "row_count")
 
-    bookmarks.load_new_files(str(landing), table)
+    add_file(tmp_path, "raw_deliveries", [ball(1), ball(1)])
+    assert rows_loaded() == [(2,)]
+    committed = tmp_path / "raw_deliveries.parquet" / "part-0.parquet"
+    committed.write_text("made up: reading this again would fail")
+    assert rows_loaded() == [(2,)]
     add_file(tmp_path, "raw_deliveries", [ball(2)])
-    bookmarks.load_new_files(str(landing), table)
-
-    assert rows_of(table.read(), "delivery_id") == [(1,), (1,), (2,)]
+    assert rows_loaded() == [(3,)]
 
 
 def test_valid_and_quarantined_rows_together_are_the_feed(spark, messy_dir, tmp_path):
