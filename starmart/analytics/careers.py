@@ -182,7 +182,7 @@ def run_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     careers = running_sums(
         materialize(blocks).where("reached_on IS NOT NULL"),
         holder,
-        [F.col("reached_on"), outer_block],
+        ["reached_on", outer_block],
         ["block"],
         {"all_runs": F.col("runs"), "all_balls": F.col("balls")},
     )

@@ -14,9 +14,8 @@ from starmart.functions.cricket import (
     per_hundred,
 )
 from starmart.functions.text import is_filled
-from starmart.operators.joins import lookup
+from starmart.operators.joins import BulkLookup, lookup
 from starmart.sources import feed
-from starmart.storage.scratch import materialize
 
 
 def batter_bowler_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +56,11 @@ def runs_against_par(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(has_possible_runs())
         .withColumn("over_no", over_number())
     )
-    pars = materialize(rows.groupBy("venue", "over_no").agg(F.avg("runs_off_bat").alias("par")))
+    pars = rows.groupBy("venue", "over_no").agg(F.avg("runs_off_bat").alias("par"))
     sides = "stack(2, striker, 'batting', bowler, 'bowling') AS (player_name, side)"
     return (
-        rows.join(pars, ["venue", "over_no"])
+        BulkLookup(pars, ["venue", "over_no"])
+        .attach(rows)
         .selectExpr(sides, "runs_off_bat", "par")
         .where(is_filled("player_name"))
         .groupBy("player_name", "side")

@@ -16,7 +16,6 @@ from starmart.functions.cricket import (
     total_runs,
 )
 from starmart.functions.numbers import one_if, or_zero
-from starmart.operators.joins import lookup
 from starmart.operators.running import id_blocks, running_sums
 from starmart.sources import feed
 
@@ -81,31 +80,28 @@ def chase_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The target is one more than the first innings made. What is left never falls below 0.
     """
-    balls = feed.innings_balls(spark, data_dir, *SCORE_COLUMNS)
-    targets = (
-        balls.where(F.col("innings") == 1)
-        .groupBy("match_id")
-        .agg((F.sum(total_runs()) + 1).alias("target_runs"))
-    )
-    chases = running_sums(
-        balls.where(F.col("innings") == 2),
+    balls = feed.innings_balls(spark, data_dir, *SCORE_COLUMNS).where(in_main_innings())
+    chasing = F.col("innings") == 2
+    # Summed through the whole match, the first innings' runs reach every ball of the second.
+    so_far = running_sums(
+        balls,
         ["match_id"],
-        id_blocks("delivery_id"),
+        ["innings", *id_blocks("delivery_id")],
         ["delivery_id"],
-        {"runs": total_runs(), "legal_balls": one_if(is_legal()), "wickets": one_if(is_wicket())},
+        {
+            "first_balls": one_if(~chasing),
+            "first_runs": F.when(chasing, 0).otherwise(total_runs()),
+            "runs": F.when(chasing, total_runs()).otherwise(0),
+            "legal_balls": one_if(chasing & is_legal()),
+            "wickets": one_if(chasing & is_wicket()),
+        },
     )
-    left = {
-        "runs_needed": F.col("target_runs") - F.col("runs"),
-        "balls_left": BALLS_PER_INNINGS - F.col("legal_balls"),
-        "wickets_left": WICKETS_PER_INNINGS - F.col("wickets"),
-    }
-    return (
-        lookup(chases, targets, "match_id", "inner")
-        .select(
-            "delivery_id",
-            "match_id",
-            "target_runs",
-            *[F.greatest(amount, F.lit(0)).alias(name) for name, amount in left.items()],
-        )
-        .withColumn("required_rate", per_over("runs_needed", "balls_left"))
+    states = so_far.where(chasing & (F.col("first_balls") > 0)).selectExpr(
+        "delivery_id",
+        "match_id",
+        "first_runs + 1 AS target_runs",
+        "greatest(first_runs + 1 - runs, 0) AS runs_needed",
+        f"greatest({BALLS_PER_INNINGS} - legal_balls, 0) AS balls_left",
+        f"greatest({WICKETS_PER_INNINGS} - wickets, 0) AS wickets_left",
     )
+    return states.withColumn("required_rate", per_over("runs_needed", "balls_left"))

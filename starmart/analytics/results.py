@@ -130,7 +130,7 @@ def team_win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = running_sums(
         in_range_blocks(results, ["team", *order]),
         ["team"],
-        [F.col("_block")],
+        ["_block"],
         order,
         {"defeats": one_if(~F.col("won"))},
     )

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from starmart.functions.keys import DEFAULT_SEASON, UNKNOWN_MATCH_PREFIX
 from starmart.operators.id_sets import IdSet
+from starmart.operators.joins import BulkLookup
 from starmart.operators.mapping import Schema
 from starmart.plans import dimensions, star_tables
 from starmart.sources import feed
 from starmart.sources.loads import split_at, yearly_loads
 from starmart.sources.schemas import RAW_DELIVERIES
 from starmart.storage.batch_tables import NEW_KEY, KeyedTable
-from starmart.storage.scratch import materialize, output_folder
+from starmart.storage.scratch import output_folder
 
 KEYED_BALLS: Schema = {"match_number": "bigint", **star_tables.DELIVERIES}
 
@@ -75,11 +76,12 @@ def _stored_keys(balls: DataFrame, name: str) -> DataFrame:
     return balls.groupBy("match_number", F.col("match_id").alias(name)).count()
 
 
-def repair_match_keys(table: KeyedTable, batch: str, known_keys: DataFrame) -> None:
+def repair_match_keys(table: KeyedTable, batch: str, known_keys: BulkLookup) -> None:
     """Rewrite the balls of just those matches whose key in ``known_keys`` is not the stored one."""
-    compared = _stored_keys(table.read(), "stored_key").join(known_keys, "match_number")
-    changed = materialize(compared.where("match_key != stored_key").select(*known_keys.columns))
-    balls = table.read_around(changed).join(changed, "match_number")
+    compared = _stored_keys(table.read(), "stored_key").join(known_keys.table, "match_number")
+    stale = compared.where("match_key != stored_key").select("match_number", "match_key")
+    new_keys = BulkLookup(stale, ["match_number"])
+    balls = new_keys.attach(table.read_around(new_keys.table), "inner")
     table.commit(batch, balls.withColumn("match_id", F.col("match_key")))
 
 

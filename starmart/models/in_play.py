@@ -20,7 +20,7 @@ from starmart.functions.keys import DEFAULT_SEASON
 from starmart.functions.numbers import or_zero, sum_if
 from starmart.models.evaluation import store_forecasts
 from starmart.models.linear import LinearModel
-from starmart.operators.joins import lookup
+from starmart.operators.joins import BulkLookup
 from starmart.sources import feed
 from starmart.storage.scratch import materialize, output_folder
 
@@ -58,7 +58,7 @@ def chase_win_probability(
         "match_number AS match_id", "season", "winner <=> team2 AS chase_won"
     )
     states = chase_state(spark, data_dir).drop("required_rate")
-    states = materialize(lookup(states, outcomes, "match_id", "inner"))
+    states = materialize(BulkLookup(outcomes, ["match_id"]).attach(states, "inner"))
 
     model = LinearModel(spark, folder, _chase_features(), logistic=True)
     training = states.where((F.col("season") < season) & (F.col("target_runs") <= _MOST_RUNS))

@@ -88,6 +88,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     of one extra node. An iteration is then a single product with a fixed matrix and needs no total
     in between, so several share one plan, and one shuffle or broadcast of the matrix.
     """
+    if iterations < 1:
+        raise ValueError("iterations must be at least 1")
     nodes, node_count = materialize_counting(
         edges.selectExpr("stack(2, source, weight, target, NULL) AS (source, weight)")
         .groupBy("source")
@@ -103,8 +105,10 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     from_even_part = from_nodes.groupBy(F.expr(_EVEN_PART), "target").sum("share")
     matrix = materialize(from_nodes.union(from_even_part))
 
-    values = nodes.limit(1).selectExpr(f"{_EVEN_PART} AS source", f"1D / {node_count} AS value")
-    for done in range(1, iterations + 1):
+    # At the start every score is all even part, so the first iteration needs no join.
+    start = matrix.where(f"source = {_EVEN_PART}")
+    values = start.selectExpr("target AS source", f"share / {node_count} AS value")
+    for done in range(2, iterations + 1):
         handed_on = lookup(matrix, values, "source", "inner").groupBy("target")
         values = handed_on.agg(F.expr("sum(share * value)")).toDF("source", "value")
         if done % _ITERATIONS_PER_PLAN == 0 or done == iterations:

@@ -13,12 +13,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import Span
+from starmart.operators.joins import BulkLookup, Span
 from starmart.operators.running import id_blocks, running_sums
-from starmart.storage.scratch import materialize, materialize_measuring
-
-# At 16 bytes a word, a broadcast set holds at most 32 MB.
-MOST_WORDS_TO_BROADCAST = 2_000_000
+from starmart.storage.scratch import materialize
 
 _HELPERS = ("_word", "_bit", "_members")
 
@@ -33,15 +30,9 @@ class IdSet:
     """Values of a non-null id column, computed once and then used to select rows."""
 
     def __init__(self, words: DataFrame, id_column: str) -> None:
-        stored, measured = materialize_measuring(
-            words,
-            F.expr("count(*) AS words"),
-            F.expr("min(_word) * 64 AS low"),
-            F.expr("max(_word) * 64 + 63 AS high"),
-        )
-        self.span = Span(id_column, "bigint", measured["low"], measured["high"])
-        self._is_small = measured["words"] <= MOST_WORDS_TO_BROADCAST
-        self._words = F.broadcast(stored) if self._is_small else stored
+        ends = F.expr("struct(min(_word) * 64, max(_word) * 64 + 63) AS ends")
+        self._words = BulkLookup(words, ["_word"], ends)
+        self.span = Span(id_column, "bigint", *self._words.measured["ends"])
 
     @classmethod
     def of(cls, rows: DataFrame, id_column: str) -> Self:
@@ -71,12 +62,12 @@ class IdSet:
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows whose id is in the set; files beyond the set's span are not read."""
         candidates = _with_bit(rows.where(self.span.condition()), self.span.column)
-        return candidates.join(self._words, "_word").where("_members & _bit != 0").drop(*_HELPERS)
+        return self._words.attach(candidates, "inner").where("_members & _bit != 0").drop(*_HELPERS)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose id is in the set, and the others."""
-        marked = _with_bit(rows, self.span.column).join(self._words, "_word", "left")
-        if not self._is_small:
+        marked = self._words.attach(_with_bit(rows, self.span.column))
+        if not self._words.is_small:
             # Each part, and each use of it, would otherwise shuffle the rows again.
             marked = materialize(marked)
         is_member = F.expr("coalesce(_members & _bit, 0) != 0")

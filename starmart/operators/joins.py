@@ -6,13 +6,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.storage.scratch import materialize, materialize_measuring
+
+MOST_BYTES_TO_BROADCAST = 64 * 2**20
+
+# With this many keys set aside, none of the others holds more than one row in as many.
+BUSY_KEYS = 10_000
+
 _ALL_PARTITIONS = 1_000_000
 
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` with an aggregated ``table``, in a way that survives a hot key in ``rows``.
+    """Join ``rows`` with an aggregated ``table``, so that Spark can split a hot key of ``rows``.
 
     Nothing is broadcast by force: Spark does so when it finds the table under its size limit.
     Beyond that, adaptive execution splits an oversized partition of ``rows`` over many tasks, but
@@ -23,6 +30,40 @@ def lookup(
     return rows.join(table.coalesce(_ALL_PARTITIONS), keys, how)
 
 
+class BulkLookup:
+    """A table of one row per key, stored and measured so that it can be joined to the feed itself.
+
+    Spark finds hot keys by compressed size, which a heap of copies of one row hardly adds to. So
+    unaggregated rows are not left to ``lookup``. ``measured`` has the table's ``bytes`` in memory,
+    and the values of any further named aggregates.
+    """
+
+    def __init__(self, table: DataFrame, on: Sequence[str], *measures: Column) -> None:
+        texts = [f"coalesce(octet_length({name}), 0)" for name, t in table.dtypes if t == "string"]
+        row_bytes = " + ".join([str(16 + 8 * len(table.columns)), *texts])
+        size = F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")
+        self.table, self.measured = materialize_measuring(table, size, *measures)
+        self.on = list(on)
+        self.is_small = self.measured["bytes"] <= MOST_BYTES_TO_BROADCAST
+
+    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """The left or inner join of ``rows`` with the table.
+
+        A small table is broadcast. Of a large one only the rows for the busiest keys are: the rows
+        with those keys stay where they are, and the others spread evenly in the shuffle.
+        """
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.on, how)
+        # As a struct, a null key can be matched, and so be set aside like any other.
+        keyed = rows.withColumn("_key", F.struct(*self.on))
+        busiest = keyed.groupBy("_key").count().orderBy(F.desc("count")).limit(BUSY_KEYS)
+        busy = F.broadcast(materialize(busiest))
+        busy_part = self.table.join(busy.select("_key.*"), self.on, "left_semi")
+        staying = keyed.join(busy, "_key", "left_semi").join(F.broadcast(busy_part), self.on, how)
+        moving = keyed.join(busy, "_key", "left_anti").join(self.table.hint("merge"), self.on, how)
+        return staying.union(moving).drop("_key")
+
+
 class Span(NamedTuple):
     """The range of values that a column has in some rows; the ends are None if it has none."""
 

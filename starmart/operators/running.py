@@ -36,7 +36,7 @@ def in_range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 def running_sums(
     rows: DataFrame,
     keys: Sequence[str],
-    blocks: Sequence[Column],
+    blocks: Sequence[Column | str],
     order: Sequence[str],
     sums: Mapping[str, Column],
 ) -> DataFrame:
@@ -45,17 +45,18 @@ def running_sums(
     Rows are ordered by ``blocks``, from the outermost to the innermost, and within the innermost
     by ``order``. Keys, blocks and summed values must not be null.
     """
-    block_names = [f"_level{level}" for level in range(len(blocks))]
-    rows = rows.withColumns({**dict(zip(block_names, blocks, strict=True)), **sums})
+    levels = [block if isinstance(block, str) else f"_level{n}" for n, block in enumerate(blocks)]
+    added = {name: block for name, block in zip(levels, blocks) if isinstance(block, Column)}
+    rows = rows.withColumns({**added, **sums})
     so_far = (
-        Window.partitionBy(*keys, *block_names)
+        Window.partitionBy(*keys, *levels)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     within_block = rows.withColumns({name: F.sum(name).over(so_far) for name in sums})
     # Stated once here, the joins' null filters are the same on all levels, which then share a scan.
-    values = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, *block_names)))
-    return _add_earlier_blocks(within_block, values, keys, block_names, [*sums]).drop(*block_names)
+    values = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, *levels)))
+    return _add_earlier_blocks(within_block, values, keys, levels, list(sums)).drop(*added)
 
 
 def _add_earlier_blocks(

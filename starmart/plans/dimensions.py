@@ -11,7 +11,7 @@ from starmart.functions import keys
 from starmart.functions.cricket import players_of_ball
 from starmart.functions.numbers import or_zero
 from starmart.functions.text import blank_to_na
-from starmart.operators.joins import lookup
+from starmart.operators.joins import BulkLookup, lookup
 from starmart.operators.mapping import Schema, conform
 from starmart.operators.running import number_rows
 from starmart.operators.versions import latest_per_key
@@ -121,17 +121,17 @@ def with_match_key(
 
 def match_keys(
     matches: DataFrame, points: DataFrame, season: str, scope: Schema = UNSCOPED
-) -> DataFrame:
+) -> BulkLookup:
     """The one ``match_key`` of each ``match_number``, by the match's last line."""
     numbered = matches.where(F.col("match_number").isNotNull())
     last_lines = latest_per_key(numbered, [*scope, "match_number"], "line_no", ["team1"])
-    return with_match_key(last_lines, points, season, scope).drop("team1")
+    keyed = with_match_key(last_lines, points, season, scope).drop("team1")
+    return BulkLookup(keyed, [*scope, "match_number"])
 
 
-def rekey(rows: DataFrame, known_keys: DataFrame, scope: Schema = UNSCOPED) -> DataFrame:
+def rekey(rows: DataFrame, known_keys: BulkLookup) -> DataFrame:
     """Turn the feed's ``match_id`` into the warehouse's key, keeping it as ``match_number``."""
-    numbered = rows.withColumnRenamed("match_id", "match_number")
-    found = lookup(numbered, known_keys, [*scope, "match_number"])
+    found = known_keys.attach(rows.withColumnRenamed("match_id", "match_number"))
     key = keys.key_or_unknown("match_key", "match_number")
     return found.withColumn("match_id", key).drop("match_key")
 
@@ -144,10 +144,10 @@ def clean_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def delivery_table(
-    deliveries: DataFrame, known_keys: DataFrame, scope: Schema = UNSCOPED
+    deliveries: DataFrame, known_keys: BulkLookup, scope: Schema = UNSCOPED
 ) -> DataFrame:
     """Every row of the ball feed, cleaned and under its key from ``match_keys``."""
-    keyed = rekey(clean_deliveries(deliveries), known_keys, scope)
+    keyed = rekey(clean_deliveries(deliveries), known_keys)
     return conform(keyed, {**scope, **star_tables.DELIVERIES})
 
 

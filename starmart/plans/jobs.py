@@ -117,12 +117,12 @@ def dimension_build(
 def _stage_fact_inputs(spark: SparkSession, data_dir: str, season: str) -> Warehouse:
     """A scratch warehouse with the players and as much of the deliveries as the fact reads."""
     staged, run_id = Warehouse(spark, scratch_folder(spark)), new_run_id()
-    deliveries = _deliveries_of(spark, data_dir, season).select(*facts.BALL_COLUMNS)
-    run_together(
-        spark,
-        lambda: staged.write("deliveries", deliveries, run_id),
-        lambda: players_dim(spark, data_dir, staged.path, run_id),
-    )
+
+    def stage_deliveries() -> None:
+        deliveries = _deliveries_of(spark, data_dir, season)
+        staged.write("deliveries", deliveries.select(*facts.BALL_COLUMNS), run_id)
+
+    run_together(spark, stage_deliveries, lambda: players_dim(spark, data_dir, staged.path, run_id))
     return staged
 
 

@@ -13,7 +13,7 @@ from starmart.functions.cricket import (
 from starmart.functions.numbers import or_zero
 from starmart.functions.parsing import iso_date
 from starmart.functions.text import is_filled
-from starmart.operators.joins import lookup
+from starmart.operators.joins import BulkLookup
 from starmart.sources import feed
 from starmart.storage.quarantine import store_with_quarantine
 
@@ -36,8 +36,8 @@ def _requirements() -> dict[str, Column]:
 
 def with_reasons(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Add the ``reasons`` for which a row is invalid; a check that meets a null fails."""
-    known = matches.selectExpr("match_number AS match_id").distinct()
-    marked = lookup(deliveries, known.withColumn("has_match_line", F.lit(True)), "match_id")
+    known = matches.selectExpr("match_number AS match_id", "true AS has_match_line").distinct()
+    marked = BulkLookup(known, ["match_id"]).attach(deliveries)
     verdicts = [F.when(holds, "").otherwise(reason) for reason, holds in _requirements().items()]
     reasons = F.array_remove(F.array(*verdicts), "")
     return marked.select(*deliveries.columns, reasons.alias("reasons"))

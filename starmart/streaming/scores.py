@@ -60,7 +60,8 @@ def incremental_player_stats(
     )
 
     def finish(tallies: DataFrame, batch: str) -> DataFrame:
-        return facts.with_role_and_rates(dimensions.rekey(tallies, match_keys))
+        # Reading the batch updates the state, so it is read just once.
+        return facts.with_role_and_rates(dimensions.rekey(materialize(tallies), match_keys))
 
     drain_into(table, facts.match_tallies(balls), finish)
     return table.read().drop("match_number", "kept_apart")

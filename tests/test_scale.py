@@ -4,19 +4,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.catalog import JOBS
-from starmart.operators import id_sets
-from starmart.operators.joins import lookup
+from starmart.operators import joins
+from starmart.operators.joins import BulkLookup, lookup
 from starmart.plans import facts
 from starmart.sources import feed
 from starmart.storage.batch_tables import AppendTable
 from tests.support.faults import settings
-from tests.support.results import assert_meets_definition
+from tests.support.results import assert_meets_definition, rows_of
 
 
 @pytest.fixture
 def all_large(spark, monkeypatch):
     """Treat every table as too large to broadcast, and a kilobyte as a full partition."""
-    monkeypatch.setattr(id_sets, "MOST_WORDS_TO_BROADCAST", -1)
+    monkeypatch.setattr(joins, "MOST_BYTES_TO_BROADCAST", -1)
+    monkeypatch.setattr(joins, "BUSY_KEYS", 3)
     limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -41,7 +42,11 @@ def executed_plan(capsys):
     [
         "star_schema_refresh",
         "venue_fallback",
+        "delivery_quarantine",
         "delivery_corrections_upsert",
+        "late_match_rekey",
+        "stream_delivery_dedup",
+        "runs_against_par",
         "batting_scorecard",
         "partnerships",
         "hat_tricks",
@@ -62,6 +67,16 @@ def test_a_lookup_on_a_hot_key_is_split_over_tasks(spark, all_large, executed_pl
     assert "skew=true" in executed_plan(lookup(rows, table, "key"))
 
 
+def test_copies_and_null_keys_do_not_meet_in_one_task(spark, many_partitions, all_large):
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
+    rows = spark.range(0, 60_000, 1, 8).selectExpr(key)
+    table = spark.range(30_000).selectExpr("id AS key", "-id AS value")
+    joined = BulkLookup(table, ["key"]).attach(rows)
+    assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("value"))
+    assert max(task[1] for task in tasks.collect()) < 6_000
+
+
 def test_the_fact_takes_one_narrow_scan_and_one_shuffle(spark, messy_dir, executed_plan):
     plan = executed_plan(facts.match_tallies(feed.deliveries(spark, messy_dir)))
     assert plan.count("FileScan") == plan.count("Exchange hashpartitioning") == 1
