@@ -86,7 +86,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     A score is kept as what arrived along edges plus the even part, and the even part is the value
     of one extra node. An iteration is then a single product with a fixed matrix and needs no total
-    in between, so several share one plan, and one shuffle or broadcast of the matrix.
+    in between, so several run in one plan and share its shuffles of the matrix.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")

@@ -74,6 +74,13 @@ class IdSet:
         return marked.where(is_member).drop(*_HELPERS), marked.where(~is_member).drop(*_HELPERS)
 
 
+def count_repeats(rows: DataFrame, id_column: str) -> DataFrame:
+    """One number: the non-null ids of the rows less the distinct ones."""
+    words = _with_bit(rows.where(f"{id_column} IS NOT NULL"), id_column).groupBy("_word")
+    surplus = words.agg(F.expr("count(*) - bit_count(bit_or(_bit)) AS surplus"))
+    return surplus.selectExpr("coalesce(sum(surplus), 0) AS repeats")
+
+
 def with_count_before(
     rows: DataFrame, keys: Sequence[str], id_column: str, counted: Column, name: str
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starmart.functions.numbers import sums_of
 from starmart.storage.scratch import materialize
 
 
@@ -46,7 +47,7 @@ def running_sums(
     by ``order``. Keys, blocks and summed values must not be null.
     """
     levels = [block if isinstance(block, str) else f"_level{n}" for n, block in enumerate(blocks)]
-    added = {name: block for name, block in zip(levels, blocks) if isinstance(block, Column)}
+    added = {levels[n]: block for n, block in enumerate(blocks) if isinstance(block, Column)}
     rows = rows.withColumns({**added, **sums})
     so_far = (
         Window.partitionBy(*keys, *levels)
@@ -70,7 +71,7 @@ def _add_earlier_blocks(
     if not blocks:
         return partial
     *outer, inner = blocks
-    totals = values.groupBy(*keys, *blocks).agg(*[F.sum(name).alias(name) for name in names])
+    totals = values.groupBy(*keys, *blocks).agg(*sums_of(*names))
     siblings = Window.partitionBy(*keys, *outer).orderBy(inner)
     within_parent = totals.withColumns(
         {name: F.sum(name).over(siblings) - F.col(name) for name in names}

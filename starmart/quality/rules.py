@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import or_zero
+from starmart.operators.id_sets import count_repeats
 from starmart.plans.jobs import star_schema_refresh
 from starmart.sources import feed
 from starmart.sources.inputs import INPUT_TABLES
@@ -39,7 +40,10 @@ class Unique:
     column: str
 
     def count_violations(self, tables: Tables) -> DataFrame:
-        return tables[self.table].agg(F.count(self.column) - F.count_distinct(self.column))
+        rows = tables[self.table]
+        if dict(rows.dtypes)[self.column] == "bigint":
+            return count_repeats(rows, self.column)
+        return rows.agg(F.count(self.column) - F.count_distinct(self.column))
 
 
 @dataclass(frozen=True)

@@ -25,6 +25,7 @@ class CsvLayout:
         return [self.spelled.get(column, column) for column in self.schema]
 
 
+# The three CSV files of a tournament, with the columns that are read from each.
 DELIVERIES_CSV = CsvLayout(
     "deliveries",
     "raw/deliveries.csv",

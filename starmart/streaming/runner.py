@@ -6,6 +6,7 @@ started on a schedule or whenever a file lands. Its checkpoint lies inside the t
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = Lock()
 
 
 def arriving(
@@ -61,7 +63,7 @@ def drain_into(
         .option("checkpointLocation", f"{table.path}/_checkpoint")
         .trigger(availableNow=True)
     )
-    with _default_settings(table.spark, _STATE_ON_DISK):
+    with _starting, _default_settings(table.spark, _STATE_ON_DISK):
         query = writer.start()
     try:
         query.awaitTermination()

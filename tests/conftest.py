@@ -16,6 +16,8 @@ def spark() -> SparkSession:
     overrides = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.session.timeZone": "Australia/Adelaide",
     }
     session = build_session("local[*]", overrides)

@@ -40,8 +40,12 @@ def assert_meets_definition(result: DataFrame, name: str, data_dir: str) -> None
     """The result has the columns and rows of the SQL definition of this name."""
     columns, expected = run_sql(data_dir, sql_definition(name))
     assert result.columns == columns, f"got {result.columns}, expected {columns}"
-    table = result.toArrow()
-    assert_same_rows(zip(*[column.to_pylist() for column in table.columns], strict=True), expected)
+    actual = zip(*[column.to_pylist() for column in result.toArrow().columns], strict=True)
+    try:
+        assert_same_rows(actual, expected)
+    except AssertionError as difference:
+        difference.add_note(f"{name} on {data_dir}")
+        raise
 
 
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:

@@ -1,14 +1,23 @@
-"""Every job that SQL can state returns exactly what its statement does."""
+"""Every job that SQL can state returns exactly what its statement does.
+
+A job runs on all three sets of tables at once, which also shows that runs can share a session.
+"""
+
+from functools import partial
 
 import pytest
 
 from starmart.catalog import JOBS
 from starmart.definitions import has_sql_definition
+from starmart.operators.concurrency import run_together
 from tests.support.results import assert_meets_definition
 
 DEFINED = [name for name in JOBS if has_sql_definition(name)]
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_meets_its_definition(spark, name, any_dir):
-    assert_meets_definition(JOBS[name](spark, any_dir), name, any_dir)
+def test_job_meets_its_definition(spark, name, small_dir, messy_dir, empty_dir):
+    def check(data_dir):
+        assert_meets_definition(JOBS[name](spark, data_dir), name, data_dir)
+
+    run_together(spark, *[partial(check, folder) for folder in (small_dir, messy_dir, empty_dir)])
