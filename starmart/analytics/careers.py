@@ -6,20 +6,15 @@ These reports count rows as the player fact does: every row of the feed is a bal
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starmart.functions.cricket import bat_runs, has_possible_runs, per_hundred, per_over
-from starmart.functions.numbers import or_zero, sums_of
-from starmart.functions.parsing import iso_date
+from starmart.functions.cricket import per_hundred, per_over
+from starmart.functions.numbers import sums_of
 from starmart.functions.text import is_filled
 from starmart.operators.joins import lookup
-from starmart.operators.running import id_blocks, number_rows, running_sums, with_sliding
 from starmart.plans.facts import credit_players, tally
 from starmart.quality.identity import player_identity_resolution
 from starmart.sources import feed
 from starmart.storage.scratch import materialize
 
-# Who passes milestones: the column that names them, and the runs from one milestone to the next.
-_MILESTONES = {"player": ("striker", 250), "team": ("batting_team", 1000)}
-
 
 def _careers(matches: DataFrame, *player: str) -> DataFrame:
     """Roll up a ``tally`` per match and player."""
@@ -101,111 +96,6 @@ def season_leaderboards(
     )
 
 
-def player_recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each batter's form going into every match: the last five matches and thirty days.
-
-    Nothing of the match itself is counted, so the figures can feed a forecast of it.
-    """
-    innings = materialize(
-        feed.deliveries(spark, data_dir)
-        .where(F.col("match_id").isNotNull())
-        .groupBy("match_id", "striker")
-        .agg(
-            F.sum(bat_runs()).alias("runs"),
-            F.count("*").alias("balls"),
-            F.min(iso_date("start_date")).alias("day"),
-        )
-    )
-    days = innings.groupBy("match_id").agg(F.min("day").alias("match_day")).dropna()
-    dated = lookup(innings.where(F.col("striker").isNotNull()), days, "match_id", "inner")
-    numbered = number_rows(dated.drop("day"), ["match_day", "match_id"], "position", ["striker"])
-
-    def form(matches: WindowSpec) -> dict[str, Column]:
-        last_five = matches.rowsBetween(-5, -1)
-        runs, balls = F.sum("runs").over(last_five), F.sum("balls").over(last_five)
-        return {
-            "last_five_mean": F.avg("runs").over(last_five),
-            "last_five_strike_rate": per_hundred(runs, balls),
-            "days_since_last": F.datediff("match_day", F.lag("match_day").over(matches)),
-        }
-
-    # With one row per day, the calendar bounds this window.
-    by_day = Window.partitionBy("striker").orderBy(F.unix_date("match_day"))
-    last_month = by_day.rangeBetween(-30, -1)
-    daily = (
-        numbered.groupBy("striker", "match_day")
-        .agg(F.sum("runs").alias("runs"))
-        .select("striker", "match_day", or_zero(F.sum("runs").over(last_month)).alias("recent"))
-    )
-    trailing = with_sliding(numbered, ["striker"], "position", 5, form)
-    return trailing.join(daily, ["striker", "match_day"]).select(
-        "striker",
-        "match_id",
-        "match_day",
-        "runs",
-        "last_five_mean",
-        "last_five_strike_rate",
-        "days_since_last",
-        F.col("recent").alias("runs_last_30_days"),
-    )
-
-
-def run_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ball on which each batter passed every 250 career runs, and each team every 1000.
-
-    Each ball counts once, as last received, in order of its day and id. Extras and impossible
-    runs count as nothing, so no ball passes two milestones.
-    """
-    balls = feed.current_balls(
-        spark, data_dir, "start_date", "striker", "batting_team", "runs_off_bat"
-    )
-    holders = ", ".join(f"'{kind}', {name}, {step}" for kind, (name, step) in _MILESTONES.items())
-    outer_block, inner_block = id_blocks("delivery_id")
-    credited = (
-        balls.withColumns(
-            {
-                "reached_on": iso_date("start_date"),
-                "runs": F.when(has_possible_runs(), F.col("runs_off_bat")).otherwise(0),
-                "block": inner_block,
-            }
-        )
-        .selectExpr("*", f"stack({len(_MILESTONES)}, {holders}) AS (holder_kind, holder, step)")
-        .where(is_filled("holder"))
-    )
-
-    # Careers are added up by day and block of ids; only blocks that pass a milestone are opened.
-    holder = ["holder_kind", "holder", "step"]
-    block = [*holder, "reached_on", "block"]
-    blocks = credited.groupBy(*block).agg(
-        F.min("delivery_id").alias("delivery_id"), F.count("*").alias("balls"), *sums_of("runs")
-    )
-    careers = running_sums(
-        materialize(blocks).where("reached_on IS NOT NULL"),
-        holder,
-        ["reached_on", outer_block],
-        ["block"],
-        {"all_runs": F.col("runs"), "all_balls": F.col("balls")},
-    )
-    passing = careers.where("all_runs % step < runs").selectExpr(
-        *block, "all_runs - runs AS runs_before", "all_balls - balls AS balls_before"
-    )
-    in_block = Window.partitionBy(*block).orderBy("delivery_id")
-    totals = credited.join(materialize(passing), block).withColumns(
-        {
-            "total": F.col("runs_before") + F.sum("runs").over(in_block),
-            "balls_taken": F.col("balls_before") + F.row_number().over(in_block),
-        }
-    )
-    return totals.where("total % step < runs").selectExpr(
-        "holder_kind",
-        "holder",
-        "total - total % step AS milestone",
-        "delivery_id",
-        "reached_on",
-        "balls_taken",
-    )
-
-
 def award_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each player of the match beside their runs and wickets, and their place in both.
 

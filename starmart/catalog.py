@@ -14,6 +14,7 @@ from starmart.analytics import (
     scorecards,
     sketches,
     team_play,
+    timelines,
 )
 from starmart.maintenance import balls, bookmarks, matches, monthly_batting, players
 from starmart.models import batting_styles, bowling_plan, in_play, pre_match
@@ -103,8 +104,8 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         careers.player_careers,
         careers.resolved_player_careers,
         careers.season_leaderboards,
-        careers.player_recent_form,
-        careers.run_milestones,
+        timelines.player_recent_form,
+        timelines.run_milestones,
         careers.award_performance,
         matchups.batter_bowler_matchups,
         matchups.runs_against_par,

@@ -17,6 +17,14 @@ from starmart.storage.scratch import discarding_intermediates
 EXIT_FAILED = 1
 EXIT_INPUT_MISSING = 3
 
+_OPTION_HELP = {
+    "output_dir": "where the job keeps its tables; default: a new folder in spark.checkpoint.dir",
+    "run_id": "the id that tables are stamped with; give that of a stopped run to finish it",
+    "file_format": "csv or parquet; default: %(default)s",
+    "cutoff": "rows received before this make the first load; default: %(default)s",
+    "files_per_batch": "the most input files in one micro-batch; default: %(default)s",
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -28,7 +36,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
             f"--{parameter.name.replace('_', '-')}",
             type=value_type,
             default=parameter.default,
-            help="default: %(default)s",
+            help=_OPTION_HELP.get(parameter.name, "default: %(default)s"),
         )
 
 

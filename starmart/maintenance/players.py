@@ -53,6 +53,12 @@ def players_dim_stable_ids(
     return table.read()
 
 
+def player_figure_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table ``player_figures`` of an output folder: one row per match and player."""
+    key = ["match_id", "player_name"]
+    return KeyedTable(spark, f"{folder}/player_figures", PLAYER_FIGURES, key)
+
+
 def merge_player_figures(table: KeyedTable, batch: str, deliveries: DataFrame) -> None:
     """Add a load's balls to the stored figures of the matches and players that it touches.
 
@@ -60,7 +66,7 @@ def merge_player_figures(table: KeyedTable, batch: str, deliveries: DataFrame) -
     """
     if table.has(batch):
         return
-    key = ["match_id", "player_name"]
+    key = list(table.key)
     tallies = facts.tally(facts.credit_players(deliveries).dropna(subset=key), *key)
     counts = [name for name in tallies.columns if name not in key]
     stored = table.read_around(deliveries).select(
@@ -85,8 +91,7 @@ def player_stats_merge(
     The figures end up equal to a full rebuild. ``change`` says whether the merge ``inserted`` a
     row, ``updated`` it or left it ``unchanged``.
     """
-    path = f"{output_folder(spark, output_dir)}/player_figures"
-    table = KeyedTable(spark, path, PLAYER_FIGURES, ["match_id", "player_name"])
+    table = player_figure_table(spark, output_folder(spark, output_dir))
     earlier, later = split_at(feed.deliveries(spark, data_dir), cutoff)
     merge_player_figures(table, "first", earlier)
     merge_player_figures(table, "second", later)

@@ -145,7 +145,8 @@ def advise(deliveries: DataFrame, fixtures: DataFrame, model_folder: str) -> Dat
     model.fit(cells)
 
     bowlers = lookup(fixtures, _current_eleven(cells, "bowling_team", "bowler"), "team", "inner")
-    duels = model.predict(lookup(bowlers, _likely_batters(cells), "opponent", "inner"))
+    batters = materialize(_likely_batters(cells))
+    duels = model.predict(bowlers.join(batters, "opponent"))
     weights = {name: F.when(F.col("phase") == name, F.col("weight")) for name in _PHASES}
     costs = duels.groupBy("team", "opponent", "bowler").agg(
         *[
@@ -153,7 +154,13 @@ def advise(deliveries: DataFrame, fixtures: DataFrame, model_folder: str) -> Dat
             for name, weight in weights.items()
         ]
     )
-    return plan_overs(costs)
+    likeliest = batters.groupBy("opponent", "phase").agg(
+        F.expr("slice(sort_array(collect_list(struct(-weight, striker))), 1, 3).striker AS names")
+    )
+    plans = plan_overs(costs)
+    return lookup(plans, likeliest, ["opponent", "phase"]).selectExpr(
+        *plans.columns, "names AS likely_batters"
+    )
 
 
 def bowling_plan_advice(
@@ -163,7 +170,8 @@ def bowling_plan_advice(
 
     Both sides are taken as they last played. A bowler's over is priced against the batters likely
     to face it, by the record of the bowler overall, in that phase and against each of them.
-    ``expected_net_runs`` is the runs it should yield less the worth of the wickets it should take.
+    ``expected_net_runs`` is the runs it should yield less the worth of the wickets it should take,
+    and ``likely_batters`` are the three who most often bat in that phase.
     """
     meetings = (
         feed.current_matches(spark, data_dir, "season", "team1", "team2")

@@ -21,19 +21,20 @@ from starmart.storage.scratch import materialize, materialize_measuring, output_
 _PRIOR_TEAM_BALLS = 2_000
 
 
-def _match_surpluses(balls: DataFrame) -> DataFrame:
+def _match_surpluses(balls: DataFrame, left_out: DataFrame) -> DataFrame:
     """Per match and team: its balls, and the net runs above par it made less those it allowed."""
     innings, measured = materialize_measuring(
         balls.where(in_main_innings() & has_possible_runs())
-        .groupBy("match_id", "batting_team", "bowling_team")
-        .agg(F.count("*").alias("balls"), F.sum(net_runs(is_wicket())).alias("runs")),
+        .groupBy(F.col("match_id").alias("match_number"), "batting_team", "bowling_team")
+        .agg(F.count("*").alias("balls"), F.sum(net_runs(is_wicket())).alias("runs"))
+        .join(left_out, "match_number", "left_anti"),
         F.expr("coalesce(sum(runs) / sum(balls), 0) AS par"),
     )
     return (
         innings.withColumn("above", F.col("runs") - F.col("balls") * measured["par"])
         .selectExpr("*", "stack(2, batting_team, above, bowling_team, -above) AS (team, surplus)")
-        .groupBy(F.col("match_id").alias("match_number"), "team")
-        .agg(F.sum("surplus").alias("surplus"), F.sum("balls").alias("balls"))
+        .groupBy("match_number", "team")
+        .agg(*sums_of("surplus", "balls"))
     )
 
 
@@ -71,7 +72,9 @@ def match_winner_forecast(
     """
     folder = f"{output_folder(spark, output_dir)}/match_winner_model"
     is_earlier = F.col("season") < season
-    surpluses = _match_surpluses(feed.deliveries(spark, data_dir).where(is_earlier))
+    # A ball may state an earlier season than its match's line does, and must not be learnt from.
+    unseen = feed.current_matches(spark, data_dir, "season").where(~is_earlier)
+    surpluses = _match_surpluses(feed.deliveries(spark, data_dir).where(is_earlier), unseen)
     totals = sums_of("surplus", "balls")
     records = overwrite(surpluses.groupBy("team").agg(*totals), f"{folder}/team_records")
     matches = _for_both_teams(feed.decided_matches(spark, data_dir, "season"), records, "record")

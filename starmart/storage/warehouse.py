@@ -34,8 +34,8 @@ class Stamp:
 class Warehouse:
     """The tables under ``path``. New ones are written in ``file_format``; any can be read.
 
-    The stamp lies inside the table's folder, so an overwrite takes it away before any new file
-    appears. A table with a stamp is therefore whole, whenever its writer was stopped.
+    A stamp is voided before any file of its table is touched, so a table with a stamp is whole,
+    whenever its writer was stopped.
     """
 
     spark: SparkSession
@@ -48,6 +48,8 @@ class Warehouse:
 
     def write(self, table: str, rows: DataFrame, run_id: str) -> Stamp:
         """Overwrite a table, counting its rows on the way."""
+        if self.stamp(table):
+            files.write_json(self.spark, self._stamp_file(table), None)
         observation = Observation()
         counted = rows.observe(observation, F.count("*").alias("row_count"))
         if self.file_format == "csv":
@@ -62,9 +64,10 @@ class Warehouse:
     def stamp(self, table: str) -> Stamp | None:
         """The stamp of a table; None unless the table is completely written."""
         try:
-            return Stamp(**files.read_json(self.spark, self._stamp_file(table)))
+            recorded = files.read_json(self.spark, self._stamp_file(table))
         except FileNotFoundError:
             return None
+        return Stamp(**recorded) if recorded else None
 
     def written_by(self, table: str) -> str | None:
         """The id of the run that wrote a table; None unless the table is completely written."""

@@ -82,8 +82,11 @@ def test_the_plan_follows_phases_matchups_and_transfers(spark, tmp_path):
     lines = [match_line(1), match_line(2, team1="Gulls")]
     data_dir = write_tables(tmp_path, raw_deliveries=balls, raw_matches=lines)
 
-    plans = plans_of(bowling_plan_advice(spark, data_dir))
+    advice = bowling_plan_advice(spark, data_dir)
 
+    likely = rows_of(advice.select("opponent", "likely_batters").distinct())
+    assert likely == [("Gulls", ["Gull"]), ("Otters", ["Otter"])]
+    plans = plans_of(advice)
     assert set(plans["Herons", "Otters"]) == set(bowlers) - {"Left-armer"}
     assert set(plans["Herons", "Gulls"]) == set(bowlers) - {"Spinner"}
     assert all(overs[40:].count("Closer") == 5 for overs in plans.values())

@@ -11,7 +11,7 @@ from starmart.storage import scratch
 from starmart.storage.batch_tables import AppendTable, KeyedTable
 from starmart.storage.csv_folder import read_csv_folder, write_csv_folder
 from starmart.storage.warehouse import IncompleteTableError, Warehouse
-from tests.support.faults import files_of, stopping_at_commit
+from tests.support.faults import Stopped, files_of, stop, stopping_at_commit
 from tests.support.results import assert_same_rows, rows_of
 
 SCHEMA = {"key": "bigint", "value": "string"}
@@ -42,6 +42,15 @@ def test_a_table_whose_overwrite_failed_cannot_be_read(spark, tmp_path):
         warehouse.read("numbers")
 
 
+def test_a_table_is_incomplete_from_the_moment_its_overwrite_begins(spark, tmp_path, monkeypatch):
+    stored = Warehouse(spark, str(tmp_path), "csv")
+    stored.write("numbers", spark.range(3), "first")
+    monkeypatch.setattr("starmart.storage.warehouse.write_csv_folder", stop)
+    with pytest.raises(Stopped):
+        stored.write("numbers", spark.range(4), "second")
+    assert stored.stamp("numbers") is None
+
+
 def session_on(master, checkpoint_dir):
     session = Mock()
     session.conf.get.return_value = checkpoint_dir
