@@ -25,6 +25,7 @@ from starmart.functions.cricket import (
 )
 from starmart.functions.text import is_filled
 from starmart.models.additive import AdditiveModel, Term
+from starmart.operators.concurrency import spread
 from starmart.operators.joins import lookup
 from starmart.sources import feed
 from starmart.storage.scratch import materialize, output_folder
@@ -77,7 +78,8 @@ def plan_overs(costs: DataFrame) -> DataFrame:
     cheapest = Window.partitionBy(*fixture).orderBy(whole_innings, "bowler")
     option = F.struct("middle", "bowler", F.array(*_PHASES).alias("by_phase"))
     attacks = (
-        costs.withColumn("choice", F.row_number().over(cheapest))
+        spread(costs, *fixture)
+        .withColumn("choice", F.row_number().over(cheapest))
         .where(F.col("choice") <= _ATTACK_SIZE)
         .groupBy(*fixture)
         .agg(F.sort_array(F.collect_list(option)).alias("attack"))
@@ -146,7 +148,7 @@ def advise(deliveries: DataFrame, fixtures: DataFrame, model_folder: str) -> Dat
 
     bowlers = lookup(fixtures, _current_eleven(cells, "bowling_team", "bowler"), "team", "inner")
     batters = materialize(_likely_batters(cells))
-    duels = model.predict(bowlers.join(batters, "opponent"))
+    duels = model.predict(spread(bowlers, "team", "opponent").join(batters, "opponent"))
     weights = {name: F.when(F.col("phase") == name, F.col("weight")) for name in _PHASES}
     costs = duels.groupBy("team", "opponent", "bowler").agg(
         *[

@@ -1,11 +1,11 @@
-"""Running independent Spark actions side by side."""
+"""Keeping the cores busy: actions side by side, and rows over all tasks."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -20,3 +20,12 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by the keys into the session's full number of partitions.
+
+    Adaptive execution merges partitions by their bytes, which leaves too few tasks for a step that
+    does much work on each row.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

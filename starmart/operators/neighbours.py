@@ -20,7 +20,7 @@ def _curve_places(points: DataFrame, axes: list[str], curves: int, seed: int) ->
 
     def cell_in_new_grid() -> str:
         rotation, _ = np.linalg.qr(random.normal(size=(size, size)))
-        turned = [" + ".join(f"{w}D * {x}" for w, x in zip(row, axes)) for row in rotation]
+        turned = [" + ".join(f"{row[n]}D * {x}" for n, x in enumerate(axes)) for row in rotation]
         # A turned coordinate lies within -1 and 1; the shift puts it somewhere within 0 and 3.
         cells = [f"bigint(({axis} + {1 + random.random()}D) / 3 * {2**bits})" for axis in turned]
         return f"array({', '.join(cells)})"
@@ -45,7 +45,7 @@ def nearest_neighbours(
     """
     axes = [name for name in points.columns if name != "id"]
     reach = max(reach, count)
-    squares = " + ".join(f"(other.{x} - {x}) * (other.{x} - {x})" for x in axes)
+    squares = " + ".join(f"pow(other.{x} - {x}, 2)" for x in axes)
     measured = F.expr(
         f"""transform(
             filter(nearby, other -> other.id != id),

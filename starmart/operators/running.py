@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import sums_of
+from starmart.operators.concurrency import spread
 from starmart.storage.scratch import materialize
 
 
@@ -108,7 +109,7 @@ def with_sliding(
     position: str,
     reach: int,
     columns: Callable[[WindowSpec], Mapping[str, Column]],
-    block_rows: int = 10_000,
+    block_rows: int = 1_000,
 ) -> DataFrame:
     """Add ``columns`` that look at most ``reach`` rows back or ahead in the window they are given.
 
@@ -120,4 +121,5 @@ def with_sliding(
     )
     lent = numbered.withColumn("_block", F.explode(F.sequence(first_block, last_block)))
     window = Window.partitionBy(*keys, "_block").orderBy(position)
-    return lent.withColumns(columns(window)).where(F.col("_block") == own_block).drop("_block")
+    slid = spread(lent, *keys, "_block").withColumns(columns(window))
+    return slid.where(F.col("_block") == own_block).drop("_block")

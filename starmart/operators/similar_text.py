@@ -20,11 +20,11 @@ def one_edit_apart(texts: DataFrame, keys: Sequence[str], text: str) -> DataFram
         texts.select(*keys, F.col(text).alias("text"))
         .distinct()
         .withColumn("gap", F.explode(F.sequence(F.lit(0), 2 * F.length(value))))
-        .select(*keys, "text", F.xxhash64(before_gap, after_gap).alias("pattern"))
+        .select(*keys, "text", F.xxhash64(*keys, before_gap, after_gap).alias("pattern"))
     )
     # Spark would size the patterns like the far fewer texts, and might broadcast them.
     pairs = patterns.withColumnRenamed("text", "text_a").join(
-        patterns.withColumnRenamed("text", "text_b").hint("merge"), [*keys, "pattern"]
+        patterns.withColumnRenamed("text", "text_b").hint("merge"), ["pattern", *keys]
     )
     # Patterns travel as hashes, so the distance is confirmed.
     confirmed = (F.col("text_a") < F.col("text_b")) & (F.levenshtein("text_a", "text_b") == 1)

@@ -48,10 +48,12 @@ def _slips(appearances: DataFrame, forms: DataFrame) -> DataFrame:
     One of the two must be rare, and they must never be named in the same match.
     """
     long_enough = forms.where(F.length("form") >= _SHORTEST_NAME_WITH_SLIPS)
+    shared_words = long_enough.groupBy("team", "first_word").count().where("count > 1")
+    comparable = lookup(long_enough, shared_words, ["team", "first_word"], "left_semi")
     counts = forms.select("team", "form", "matches")
     fewer, more = F.least("matches_a", "matches_b"), F.greatest("matches_a", "matches_b")
     close = materialize(
-        one_edit_apart(long_enough, ["team", "first_word"], "form")
+        one_edit_apart(comparable, ["team", "first_word"], "form")
         .join(counts.toDF("team", "text_a", "matches_a"), ["team", "text_a"])
         .join(counts.toDF("team", "text_b", "matches_b"), ["team", "text_b"])
         .where((fewer <= _SLIP_MATCHES) | (fewer <= more * _SLIP_SHARE))

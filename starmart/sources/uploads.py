@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import sums_of
 from starmart.functions.parsing import csv_fields
+from starmart.operators.concurrency import spread
 from starmart.operators.id_sets import IdSet
 from starmart.operators.joins import lookup
 from starmart.sources import feed
@@ -54,19 +55,20 @@ def current_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def _lines(files: DataFrame, header: Column, *passed_on: str) -> DataFrame:
     """Every ``line`` of the files, with ``line_no`` and what ``header`` makes of their ``names``.
 
-    Files are dealt out in chunks of lines, so a very long one is parsed by many tasks. Parsing is
-    heavy for the bytes it reads, so the number of tasks is fixed rather than left to shrink.
+    Files are dealt out in chunks of lines, so a very long one is parsed by many tasks.
     """
-    tasks, size = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), _LINES_PER_CHUNK
     split = files.withColumn("text", F.expr(r"replace(file_text, '\r\n', '\n')")).selectExpr(
         "*", r"split(text, '\n') AS lines", r"substring_index(text, '\n', 1) AS first_line"
     )
+    size = _LINES_PER_CHUNK
     chunks = f"transform(sequence(1, size(lines), {size}), start -> slice(lines, start, {size}))"
-    return (
+    chunked = (
         with_header_names(split)
         .withColumn("header", header)
         .selectExpr("*", f"posexplode_outer({chunks}) AS (chunk_no, chunk)")
-        .repartition(tasks, "file_id", "chunk_no")
+    )
+    return (
+        spread(chunked, "file_id", "chunk_no")
         .selectExpr(*passed_on, "header", "chunk_no", "posexplode(chunk) AS (index, line)")
         .selectExpr(*passed_on, "header", f"chunk_no * {size} + index + 1 AS line_no", "line")
     )

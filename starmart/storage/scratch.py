@@ -72,7 +72,7 @@ def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
 
 @contextmanager
 def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the tables that ``materialize`` made meanwhile, and nothing else.
+    """On leaving, remove the tables that ``materialize`` made meanwhile, in any thread.
 
     Results that were not stored or collected by then can no longer be read.
     """
