@@ -18,7 +18,8 @@ def _match_venues(spark: SparkSession, data_dir: str) -> DataFrame:
 def venue_par_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact quartiles of each ground's first-innings totals, and how chases fare there.
 
-    The quartiles are found from a count per distinct total, which stays short on a busy ground.
+    Each ball counts once, as last received. The quartiles are found from a count per distinct
+    total, which stays short on a busy ground.
     """
     innings = F.col("innings")
     totals = (

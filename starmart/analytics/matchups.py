@@ -1,4 +1,4 @@
-"""Batters and bowlers measured against each other and against their conditions."""
+"""Batters and bowlers against each other and their conditions; every row counts as a ball."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

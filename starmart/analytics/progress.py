@@ -1,4 +1,4 @@
-"""How innings unfold, over by over and ball by ball."""
+"""How innings unfold, over by over and ball by ball, from the current version of every ball."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

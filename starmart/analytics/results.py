@@ -45,7 +45,8 @@ def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out every season's group-stage standings from the results and the balls.
 
     A win gives two points and an undecided match one; teams with equal points share a place. The
-    net run rate is runs per over scored less conceded, over the decided matches.
+    net run rate is runs per over scored less conceded, over the decided matches, with each ball
+    counted once, as last received.
     """
     matches = feed.current_matches(
         spark, data_dir, "season", "match_type", "team1", "team2", "winner"

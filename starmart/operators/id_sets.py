@@ -2,9 +2,8 @@
 
 The feed numbers its balls consecutively, so such a set is far shorter than a list of its ids, and
 each task folds its rows into it before the shuffle. A set that is small enough is broadcast, and
-the rows that are tested against it do not move at all. Beyond that they are shuffled by word,
-which keeps neighbouring balls together for the aggregation that follows. Scattered ids lose the
-savings, but give the same results.
+the rows that are tested against it do not move at all; beyond that they are shuffled by word.
+Scattered ids lose the savings, but give the same results.
 """
 
 from collections.abc import Sequence
@@ -32,6 +31,7 @@ class IdSet:
     def __init__(self, words: DataFrame, id_column: str) -> None:
         ends = F.expr("struct(min(_word) * 64, max(_word) * 64 + 63) AS ends")
         self._words = BulkLookup(words, ["_word"], ends)
+        self.is_small = self._words.is_small
         self.span = Span(id_column, "bigint", *self._words.measured["ends"])
 
     @classmethod
@@ -67,7 +67,7 @@ class IdSet:
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose id is in the set, and the others."""
         marked = self._words.attach(_with_bit(rows, self.span.column))
-        if not self._words.is_small:
+        if not self.is_small:
             # Each part, and each use of it, would otherwise shuffle the rows again.
             marked = materialize(marked)
         is_member = F.expr("coalesce(_members & _bit, 0) != 0")

@@ -6,12 +6,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.storage.scratch import materialize, materialize_measuring
+from starmart.storage.scratch import materialize_counting, materialize_measuring
 
-MOST_BYTES_TO_BROADCAST = 64 * 2**20
+# Spark holds its broadcast limit against compressed files; in memory, rows take this much more.
+_GROWTH_IN_MEMORY = 6
 
-# With this many keys set aside, none of the others holds more than one row in as many.
-BUSY_KEYS = 10_000
+# A key is busy from this many rows on. With the most that are set aside, none of the other keys
+# can hold more than a ten-thousandth of a large table.
+ROWS_OF_A_BUSY_KEY = 10_000
+_MOST_BUSY_KEYS = 10_000
 
 _ALL_PARTITIONS = 1_000_000
 
@@ -30,6 +33,29 @@ def lookup(
     return rows.join(table.coalesce(_ALL_PARTITIONS), keys, how)
 
 
+class ByLoad(NamedTuple):
+    """The rows of the busy keys, those of all other keys, and the busy keys themselves."""
+
+    busy: DataFrame
+    others: DataFrame
+    busy_keys: DataFrame
+
+
+def split_busy(rows: DataFrame, on: Sequence[str]) -> ByLoad:
+    """Count the keys, and set aside the rows that would swamp one task in a shuffle by key."""
+    # As a struct, a null key can be matched, and so be set aside like any other.
+    keyed = rows.withColumn("_key", F.struct(*on))
+    counts = keyed.groupBy("_key").count().where(f"count >= {ROWS_OF_A_BUSY_KEY}")
+    keys, found = materialize_counting(counts.orderBy(F.desc("count")).limit(_MOST_BUSY_KEYS))
+    # Stating that there are none lets the optimizer drop both joins and one scan.
+    keys = F.broadcast(keys) if found else keys.where("false")
+    return ByLoad(
+        busy=keyed.join(keys, "_key", "left_semi").drop("_key"),
+        others=keyed.join(keys, "_key", "left_anti").drop("_key"),
+        busy_keys=keys.select("_key.*"),
+    )
+
+
 class BulkLookup:
     """A table of one row per key, stored and measured so that it can be joined to the feed itself.
 
@@ -44,24 +70,22 @@ class BulkLookup:
         size = F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")
         self.table, self.measured = materialize_measuring(table, size, *measures)
         self.on = list(on)
-        self.is_small = self.measured["bytes"] <= MOST_BYTES_TO_BROADCAST
+        limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+        self.is_small = self.measured["bytes"] <= _GROWTH_IN_MEMORY * limit
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """The left or inner join of ``rows`` with the table.
 
-        A small table is broadcast. Of a large one only the rows for the busiest keys are: the rows
-        with those keys stay where they are, and the others spread evenly in the shuffle.
+        A table within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Of a larger one only
+        the part for the busy keys is: their rows stay where they are, and the others spread evenly
+        in the shuffle.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
-        # As a struct, a null key can be matched, and so be set aside like any other.
-        keyed = rows.withColumn("_key", F.struct(*self.on))
-        busiest = keyed.groupBy("_key").count().orderBy(F.desc("count")).limit(BUSY_KEYS)
-        busy = F.broadcast(materialize(busiest))
-        busy_part = self.table.join(busy.select("_key.*"), self.on, "left_semi")
-        staying = keyed.join(busy, "_key", "left_semi").join(F.broadcast(busy_part), self.on, how)
-        moving = keyed.join(busy, "_key", "left_anti").join(self.table.hint("merge"), self.on, how)
-        return staying.union(moving).drop("_key")
+        busy, others, busy_keys = split_busy(rows, self.on)
+        busy_part = F.broadcast(self.table.join(busy_keys, self.on, "left_semi"))
+        shuffled = others.join(self.table.hint("merge"), self.on, how)
+        return busy.join(busy_part, self.on, how).union(shuffled)
 
 
 class Span(NamedTuple):

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.id_sets import IdSet
+from starmart.operators.joins import split_busy
+
+# A run is 1024 consecutive ids.
+_RUN_BITS = 10
 
 
 def latest_per_key(
@@ -24,8 +28,18 @@ def latest_per_id(
 ) -> DataFrame:
     """Like ``latest_per_key``, for a non-null id that is seldom repeated.
 
-    Only the rows of repeated ids are sorted and aggregated; all others pass as they are.
+    If the set of repeated ids can be broadcast, only their rows are shuffled. Otherwise rows are
+    shuffled in runs of neighbouring ids, so that an aggregation that follows still finds related
+    rows together and needs no second full shuffle. A heap of copies is reduced where it lies.
     """
     needed = rows.selectExpr(id_column, version, *columns)
-    repeated, single = IdSet.repeated(rows, id_column).split(needed)
-    return single.drop(version).union(latest_per_key(repeated, [id_column], version, columns))
+    repeated_ids = IdSet.repeated(rows, id_column)
+    if repeated_ids.is_small:
+        contested, single = repeated_ids.split(needed)
+        settled = single.drop(version)
+    else:
+        in_runs = needed.withColumn("_run", F.shiftright(id_column, _RUN_BITS))
+        contested, others, _ = split_busy(in_runs, ["_run"])
+        by_run = others.repartition("_run")
+        settled = latest_per_key(by_run, [id_column, "_run"], version, columns).drop("_run")
+    return settled.union(latest_per_key(contested, [id_column], version, columns))

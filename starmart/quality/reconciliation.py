@@ -72,7 +72,8 @@ def result_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``status`` is ``agrees`` or ``differs`` where both sources name a winner. Otherwise it says
     what is missing: ``no_match_line``, ``no_balls``, ``no_result`` on the line, or ``undecided``
-    when the balls are level or lack an innings. Tie-breakers are not counted.
+    when the balls are level or lack an innings. Each ball counts once, as last received, and
+    tie-breakers not at all.
     """
     balls = feed.innings_balls(spark, data_dir, "batting_team", "runs_off_bat", "extras")
     by_team = (

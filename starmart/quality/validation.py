@@ -1,6 +1,6 @@
 """Checks of single balls and overs of the feed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.cricket import (
@@ -60,34 +60,30 @@ def incomplete_overs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the overs that are long, short or absent, where balls were lost or misbooked.
 
     An over should have six legal balls, except that an innings may end within its last over.
+    Each ball counts once, as last received, so copies never make an over long.
     """
     balls = feed.innings_balls(spark, data_dir, "ball", "wides", "noballs")
     overs = (
         balls.where(in_allotted_overs())
-        .groupBy("match_id", "innings", over_number().alias("over_no"))
+        .groupBy("match_id", "innings", over_number().alias("bowled_over"))
         .agg(F.count("*").alias("balls"), F.count_if(is_legal()).alias("legal_balls"))
     )
-    # An innings has at most fifty overs to collect.
-    entry = F.struct("over_no", F.struct("balls", "legal_balls"))
-    innings = overs.groupBy("match_id", "innings").agg(
-        F.max("over_no").alias("last_over"),
-        F.map_from_entries(F.collect_list(entry)).alias("overs"),
-    )
-    over = F.col("overs")[F.col("over_no")]
-    problem = (
-        F.when(over.isNull(), "absent")
-        .when(over["legal_balls"] > BALLS_PER_OVER, "long")
-        .when((over["legal_balls"] < BALLS_PER_OVER) & F.expr("over_no < last_over"), "short")
-    )
-    return (
-        innings.withColumn("over_no", F.explode(F.sequence(F.lit(0), "last_over")))
-        .select(
-            "match_id",
-            "innings",
-            "over_no",
-            problem.alias("problem"),
-            or_zero(over["balls"]).alias("balls"),
-            or_zero(over["legal_balls"]).alias("legal_balls"),
-        )
-        .where(F.col("problem").isNotNull())
-    )
+    # The window holds at most the fifty overs of an innings. Each stands in for the gap before it.
+    innings = Window.partitionBy("match_id", "innings").orderBy("bowled_over")
+    with_gaps = overs.withColumns(
+        {
+            "previous_over": F.lag("bowled_over", default=-1).over(innings),
+            "next_over": F.lead("bowled_over").over(innings),
+        }
+    ).selectExpr("*", "explode(sequence(previous_over + 1, bowled_over)) AS over_no")
+    return with_gaps.selectExpr(
+        "match_id",
+        "innings",
+        "over_no",
+        f"""CASE WHEN over_no < bowled_over THEN 'absent'
+                 WHEN legal_balls > {BALLS_PER_OVER} THEN 'long'
+                 WHEN legal_balls < {BALLS_PER_OVER} AND next_over IS NOT NULL THEN 'short'
+            END AS problem""",
+        "IF(over_no = bowled_over, balls, 0) AS balls",
+        "IF(over_no = bowled_over, legal_balls, 0) AS legal_balls",
+    ).where("problem IS NOT NULL")

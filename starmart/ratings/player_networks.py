@@ -17,7 +17,7 @@ def player_duel_rank(
     """Rank players by whom they beat: a bowler wins a duel with a wicket, a batter with a six.
 
     The score is the PageRank of the graph that leads from the loser of each duel to its winner,
-    so a win over a highly ranked player is worth more.
+    so a win over a highly ranked player is worth more. Each ball counts once, as last received.
     """
     striker, bowler, wicket = F.col("striker"), F.col("bowler"), is_bowler_wicket()
     duels = materialize(

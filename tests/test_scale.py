@@ -15,9 +15,8 @@ from tests.support.results import assert_meets_definition, rows_of
 
 @pytest.fixture
 def all_large(spark, monkeypatch):
-    """Treat every table as too large to broadcast, and a kilobyte as a full partition."""
-    monkeypatch.setattr(joins, "MOST_BYTES_TO_BROADCAST", -1)
-    monkeypatch.setattr(joins, "BUSY_KEYS", 3)
+    """Treat every table as too large to broadcast, and a few rows as a hot key."""
+    monkeypatch.setattr(joins, "ROWS_OF_A_BUSY_KEY", 50)
     limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -77,6 +76,13 @@ def test_copies_and_null_keys_do_not_meet_in_one_task(spark, many_partitions, al
     assert max(task[1] for task in tasks.collect()) < 6_000
 
 
+@pytest.mark.parametrize(("text_length", "join"), [(1, "BroadcastHash"), (1_000, "SortMerge")])
+def test_a_table_is_broadcast_by_its_size_in_memory(spark, executed_plan, text_length, join):
+    table = spark.range(1_000).selectExpr("id", f"repeat('x', {text_length}) AS text")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert join in executed_plan(BulkLookup(table, ["id"]).attach(spark.range(5_000)))
+
+
 def test_the_fact_takes_one_narrow_scan_and_one_shuffle(spark, messy_dir, executed_plan):
     plan = executed_plan(facts.match_tallies(feed.deliveries(spark, messy_dir)))
     assert plan.count("FileScan") == plan.count("Exchange hashpartitioning") == 1
@@ -84,9 +90,10 @@ def test_the_fact_takes_one_narrow_scan_and_one_shuffle(spark, messy_dir, execut
     assert "venue" not in plan
 
 
-def test_current_balls_share_one_stored_shuffle(spark, messy_dir, all_large, executed_plan):
-    plan = executed_plan(feed.current_balls(spark, messy_dir, "striker"))
-    assert "Join" not in plan and "raw_deliveries" not in plan
+def test_current_balls_take_one_scan_and_one_shuffle(spark, messy_dir, executed_plan):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(feed.current_balls(spark, messy_dir, "striker"))
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
 
 
 @pytest.mark.parametrize("name", ["season_leaderboards", "team_best_eleven"])
