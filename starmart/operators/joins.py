@@ -11,9 +11,10 @@ from starmart.storage.scratch import materialize_counting, materialize_measuring
 # Spark holds its broadcast limit against compressed files; in memory, rows take this much more.
 _GROWTH_IN_MEMORY = 6
 
-# A key is busy from this many rows on. With the most that are set aside, none of the other keys
-# can hold more than a ten-thousandth of a large table.
 ROWS_OF_A_BUSY_KEY = 10_000
+
+# Only the busiest keys are set aside, which bounds their broadcast. Any further key holds less than
+# a ten-thousandth of the rows, and goes through the shuffle like the rest.
 _MOST_BUSY_KEYS = 10_000
 
 _ALL_PARTITIONS = 1_000_000
@@ -76,9 +77,9 @@ class BulkLookup:
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """The left or inner join of ``rows`` with the table.
 
-        A table within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Of a larger one only
-        the part for the busy keys is: their rows stay where they are, and the others spread evenly
-        in the shuffle.
+        A small table, as judged from ``spark.sql.autoBroadcastJoinThreshold``, is broadcast. Of a
+        larger one only the part for the busy keys is: their rows stay where they are, and the
+        others spread evenly in the shuffle.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.on, how)

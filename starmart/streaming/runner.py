@@ -31,7 +31,8 @@ def arriving(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None
 ) -> DataFrame:
     """A raw table as a stream of its files, oldest first, with the declared schema."""
-    reader = spark.readStream.schema(ddl(RAW_TABLES[table]))
+    # By default a file is passed over if it is a week older than the newest one seen.
+    reader = spark.readStream.schema(ddl(RAW_TABLES[table])).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream must be given a folder or a pattern; as a pattern, the table may be a single file.

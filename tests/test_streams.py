@@ -1,5 +1,6 @@
 """Streams end with the same table however the rows arrive and wherever a run is stopped."""
 
+import os
 from datetime import timedelta
 
 import pytest
@@ -55,6 +56,18 @@ def test_stream_survives_stops_on_both_sides_of_a_commit(spark, messy, tmp_path,
     assert files_of(output) == stored
 
 
+def test_a_file_that_was_written_long_before_it_arrived_is_not_passed_over(spark, tmp_path):
+    def balls_passed_on():
+        return JOBS["stream_delivery_dedup"](spark, str(tmp_path), str(tmp_path / "out")).count()
+
+    add_file(tmp_path, "raw_deliveries", [ball(1)])
+    assert balls_passed_on() == 1
+    add_file(tmp_path, "raw_deliveries", [ball(2)])
+    long_ago = NOON.timestamp()
+    os.utime(tmp_path / "raw_deliveries.parquet" / "part-1.parquet", (long_ago, long_ago))
+    assert balls_passed_on() == 2
+
+
 def test_a_correction_takes_a_ball_off_one_scoreboard_and_onto_another(spark, tmp_path):
     later = NOON + timedelta(days=400)
     add_file(tmp_path, "raw_deliveries", [ball(1), ball(2, striker="Birch"), ball(900, innings=2)])
