@@ -42,10 +42,10 @@ RULES = (
     Rule("repeated_passages", "try_divide(n_repeat_words, n_words)", "<= 0.05", "> 0.2"),
     Rule("stutter", "try_divide(n_stutters, n_words)", "<= 0.05", "> 0.2"),
     Rule("vocabulary", "try_divide(ln(n_distinct_words), ln(n_words))", ">= 0.85", "< 0.75"),
-    Rule("non_letters", "try_divide(n_non_letters, word_chars)", "<= 0.1", "> 0.25"),
+    Rule("marks", "try_divide(n_marks, word_chars)", "<= 0.1", "> 0.25"),
     Rule("capitals", "try_divide(n_capitals, word_chars)", "<= 0.1", "> 0.3"),
     Rule("punctuation_runs", "try_divide(n_punctuation_runs, n_words)", "<= 0.02", "> 0.15"),
-    Rule("letterless_words", "try_divide(n_letterless_words, n_words)", "<= 0.05", "> 0.2"),
+    Rule("lone_marks", "try_divide(n_lone_marks, n_words)", "<= 0.05", "> 0.2"),
 )
 
 
@@ -103,10 +103,10 @@ def _measures_of_parts(parts: Column) -> Column:
         "n_lines": F.size(lines),
         "n_distinct_words": F.size(F.array_distinct(words)),
         "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
-        "n_non_letters": in_outline(r"[^\s\p{L}]"),
+        "n_marks": in_outline(r"[^\s\p{L}\p{N}]"),
         "n_capitals": in_outline(r"\p{Lu}"),
         "n_punctuation_runs": in_outline(r"\p{Punct}{2,}"),
-        "n_letterless_words": in_outline(r"(?<!\S)[^\s\p{L}]++(?!\S)"),
+        "n_lone_marks": in_outline(r"(?<!\S)[^\s\p{L}\p{N}]++(?!\S)"),
     }
     return F.struct(*(value.cast("long").alias(name) for name, value in measures.items()))
 
@@ -118,8 +118,9 @@ def text_measures(text: Column) -> Column:
     - ``n_lines`` that have a word, and ``n_dup_lines``, those equal to an earlier one;
     - ``n_repeat_words``: words in a five-word window that occurs twice or more;
     - ``n_stutters``: words equal to the one before;
-    - ``n_symbols`` (``# * $ % & | < >``), ``n_non_letters`` and ``n_capitals``: characters;
-    - ``n_punctuation_runs`` such as ``!!``, and ``n_letterless_words``.
+    - ``n_symbols`` (``# * $ % & | < >``), ``n_capitals``, and ``n_marks``, which are
+      the characters of words other than letters and digits;
+    - ``n_punctuation_runs`` such as ``!!``, and ``n_lone_marks``, the words made of marks only.
     """
     # Each stretch of plain lower-case prose shrinks to one letter, which leaves little to search.
     plain = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
