@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from starmart.storage.scratch import materialize_counting, materialize_measuring
 
@@ -57,6 +58,18 @@ def split_busy(rows: DataFrame, on: Sequence[str]) -> ByLoad:
     )
 
 
+def _bytes_in_memory(value: Column, data_type: DataType) -> Column:
+    """Eight bytes for each field of a value, nested ones too, and the bytes of its texts."""
+    if isinstance(data_type, StructType):
+        fields = (_bytes_in_memory(value[field.name], field.dataType) for field in data_type)
+        return sum(fields, F.lit(16).cast("long"))
+    if isinstance(data_type, ArrayType | MapType):
+        return _bytes_in_memory(F.to_json(value), StringType())
+    if isinstance(data_type, StringType | BinaryType):
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0))
+    return F.lit(8)
+
+
 class BulkLookup:
     """A table of one row per key, stored and measured so that it can be joined to the feed itself.
 
@@ -66,9 +79,8 @@ class BulkLookup:
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str], *measures: Column) -> None:
-        texts = [f"coalesce(octet_length({name}), 0)" for name, t in table.dtypes if t == "string"]
-        row_bytes = " + ".join([str(16 + 8 * len(table.columns)), *texts])
-        size = F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")
+        row_bytes = _bytes_in_memory(F.struct(*table.columns), table.schema)
+        size = F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")
         self.table, self.measured = materialize_measuring(table, size, *measures)
         self.on = list(on)
         limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()

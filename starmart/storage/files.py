@@ -13,6 +13,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)
@@ -27,6 +33,17 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that this run wrote to a folder the suffix of their real format."""
+    file_system, _ = _locate(spark, folder)
+    for name in names_in(spark, folder):
+        if name.endswith(old):
+            _, source = _locate(spark, f"{folder}/{name}")
+            _, target = _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")
+            if not file_system.rename(source, target):
+                raise OSError(f"could not rename {folder}/{name}")
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder that this run made."""
     file_system, location = _locate(spark, path)

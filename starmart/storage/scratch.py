@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.storage import files
 
-# The folders that materialize has made in this process, oldest first.
+# The intermediate folders that this process has made, oldest first.
 _intermediate_folders: list[str] = []
 
 
@@ -30,6 +30,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_shared_root(spark)}/starmart-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
+def intermediate_folder(spark: SparkSession) -> str:
+    """Like ``scratch_folder``, for what is not needed once the job's result has been used."""
+    folder = scratch_folder(spark)
+    _intermediate_folders.append(folder)
+    return folder
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job stores its tables: the folder that the caller chose, else a new one."""
     return output_dir.rstrip("/") if output_dir else scratch_folder(spark)
@@ -53,9 +60,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that outlives any executor. It also tells Spark the true size
     of the rows, so a later join broadcasts them if, and only if, they are small.
     """
-    folder = scratch_folder(rows.sparkSession)
-    _intermediate_folders.append(folder)
-    return overwrite(rows, folder)
+    return overwrite(rows, intermediate_folder(rows.sparkSession))
 
 
 def materialize_measuring(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict]:
@@ -72,7 +77,7 @@ def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
 
 @contextmanager
 def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the tables that ``materialize`` made meanwhile, in any thread.
+    """On leaving, remove the intermediate folders that were made meanwhile, in any thread.
 
     Results that were not stored or collected by then can no longer be read.
     """
