@@ -123,4 +123,5 @@ def map_blocks(
             for block in block_slices(arrays[0], block_bytes):
                 yield analyse(*(array[block] for array in arrays))
 
-    return F.arrow_udf(analyse_blocks, result_type)(text, *others)
+    # Unless told that it may differ, Spark computes the column again for every filter on it.
+    return F.arrow_udf(analyse_blocks, result_type).asNondeterministic()(text, *others)

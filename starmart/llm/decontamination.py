@@ -247,7 +247,6 @@ def decontaminate(
     """
     packed = docs.select("text", F.struct("*").alias("row"))
     found = find_contamination(packed, benchmark, window_words)
+    kept = found.where(F.col("n_hit") <= max_hit_share * F.col("n_words"))
     cleaned = F.col("row").withField("text", F.col("clean_text"))
-    kept = F.when(F.col("n_hit") <= max_hit_share * F.col("n_words"), F.array(cleaned))
-    # A filter would be pushed below the scan, and so make a second one.
-    return found.select(F.inline(kept))
+    return kept.select(cleaned.alias("row")).select("row.*")

@@ -7,10 +7,33 @@ checksums, by which two runs can be compared; call the operator for the outputs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.byte_bpe import encode_texts
+from starmart.llm.chat import format_conversations
 from starmart.llm.decontamination import find_contamination
+from starmart.llm.language_model import score_texts
+from starmart.llm.pii.tagging import find_personal_data
 from starmart.llm.quality import judge_quality
 from starmart.llm.simhash import near_duplicate_groups
+from starmart.llm.token_counts import count_tokens
+from starmart.llm.url_filter import ALLOW, BLOCK, judge_urls
+from starmart.llm.vocabularies import BYTE_BPE_RANKS, SENTENCE_PIECES, read_piece_scores, read_ranks
+from starmart.llm.warc import read_warc_files, write_warc_files
+from starmart.llm.web_archive import archive_pages, index_captures, read_records
 from starmart.sources.feed import table_path
+from starmart.storage.scratch import output_folder
+
+# Host, path and verdict of the rules that crawled pages are held to.
+URL_RULES = (
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
+)
+
+# The language model does not learn from one of this many folds of the documents.
+FOLDS = 7
+HELD_OUT_FOLD = 2
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -59,3 +82,75 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         _checksum(F.col("item_ids")).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def token_counts(spark: SparkSession, data_dir: str, model_file: str = SENTENCE_PIECES) -> DataFrame:
+    """Count each document's tokens under a unigram tokenizer with the pieces of a model file."""
+    return count_tokens(_documents(spark, data_dir), read_piece_scores(model_file)).drop("text")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data of each document, and count what the patterns alone find."""
+    matches = F.filter("spans", lambda span: span["by_pattern"])
+
+    def listed(spans: Column) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+
+    def count_of(kind: str) -> Column:
+        own = F.filter(matches, lambda span: span["kind"] == kind)
+        return F.size(own).cast("long").alias(f"n_{kind}")
+
+    return find_personal_data(_documents(spark, data_dir)).select(
+        "doc_id",
+        *map(count_of, ("email", "ip", "card", "phone")),
+        _checksum(listed(matches)).alias("base_sha256"),
+        F.concat_ws(",", listed(F.col("spans"))).alias("spans"),
+    )
+
+
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render in ChatML each conversation that is not a copy or an earlier snapshot of another."""
+    return format_conversations(read_corpus(spark, data_dir, "conversations"))
+
+
+def page_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the pages in ``archive``, export that to ``warc``, and index what the files hold."""
+    folder = output_folder(spark, output_dir)
+    archive_pages(read_corpus(spark, data_dir, "pages"), f"{folder}/archive")
+    write_warc_files(read_records(spark, f"{folder}/archive"), f"{folder}/warc")
+    return index_captures(read_warc_files(spark, f"{folder}/warc"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model that has learnt from all but one fold."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
+    docs = _documents(spark, data_dir).withColumn("held_out", fold.eqNullSafe(HELD_OUT_FOLD))
+    return score_texts(docs, is_training=~F.col("held_out")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page by the longest rule that fits its URL; allow it if none does."""
+    rows = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    rules = spark.tvf.inline(rows).toDF("host", "path", "verdict")
+    pages = read_corpus(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, rules).drop("url")
+
+
+def encoding_checksums() -> list[Column]:
+    """For rows that were encoded and decoded: their number of tokens and the SHA-256 of both."""
+    return [
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        _checksum(F.col("token_ids")).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    ]
+
+
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, ranks_file: str = BYTE_BPE_RANKS
+) -> DataFrame:
+    """Encode each document with byte-level BPE and decode it again, with checksums of both."""
+    docs, ranks = _documents(spark, data_dir), read_ranks(ranks_file)
+    encoded = encode_texts(docs, ranks, offsets=False, decoded=True)
+    return encoded.select("doc_id", *encoding_checksums())
