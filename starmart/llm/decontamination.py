@@ -125,7 +125,12 @@ def _spans_and_remains(words: _Words, hit: np.ndarray) -> tuple[pa.Array, pa.Arr
         parts = binary_array(data, cuts).cast(pa.large_string())
         remains[text] = "".join(parts[::2].to_pylist())
         own[:] = np.cumsum(pc.utf8_length(parts).to_numpy())[:-1].reshape(-1, 2)
-    spans = struct_array(start=edges[:, 0], end=edges[:, 1], first_word=first, n_words=after - first)
+    spans = struct_array(
+        start=edges[:, 0],
+        end=edges[:, 1],
+        first_word=first - words.offsets[words.text_number(first)],
+        n_words=after - first,
+    )
     return list_array(spans, span_offsets), pa.array(remains, pa.string())
 
 
