@@ -92,8 +92,12 @@ def _phrases(chance: random.Random) -> Iterator[tuple[str, str, int]]:
         if is_announced:
             yield f"to {entity.cue}", entity.full, entity.kind
         for _ in range(chance.randint(0, 4) if entity.mentions else 0):
-            lead = chance.choice(("with ", "for ", "then, ", "so. ", "so.\n"))
+            opening = f"so. {_word(chance).capitalize()} "
+            lead = chance.choice(("with ", "for ", "then, ", "so. ", "so.\n", opening))
             yield lead, chance.choice(entity.mentions), entity.kind if is_announced else NONE
+    # A year or a small figure after a cue, as in "visa 2020", is no personal data.
+    idle_cue = _cue(chance, PHONE_CUES + CARD_CUES, (" ",))
+    yield f"a {idle_cue}", _digits(chance, chance.randint(1, 4)), NONE
 
 
 def _planted(background: str, chance: random.Random) -> Example:

@@ -46,29 +46,34 @@ _LOWER, _WORD, _MIXED, _SHORT_NUMBER, _FOUR_DIGITS, _NUMBER, _LONG_NUMBER = rang
 _NUMBER_LENGTHS = (4, 5, 13)
 _COMPARED_DIGITS = 4
 
-_WORD_CHAIN, _NUMBER_CHAIN, _SAME_WORD, _SAME_CODE, _SAME_ENDING = range(_EDGE_TYPES := 5)
+# A word that opens a sentence has a capital anyway, so the chain edge from it is a type of its own.
+_EDGE_TYPES = 6
+_WORD_CHAIN, _OPENING_CHAIN, _NUMBER_CHAIN, _SAME_WORD, _SAME_CODE, _SAME_ENDING = range(_EDGE_TYPES)
 SKIP_EDGES = [_SAME_WORD, _SAME_CODE, _SAME_ENDING]
 
-# A node has one feature of each template. Form: shape, gap before it, and whether it continues a
-# chain, is a later mention, and also occurs in lower case. Then cue and shape; then the pattern.
-_FORM, _CUE, _PATTERN = _TEMPLATES = ((_SHAPES, _GAPS, 2, 2, 2), (_CUES, _SHAPES), (len(KINDS),))
-_FIRST_FEATURES = np.cumsum([0, *map(np.prod, _TEMPLATES)])
+# A node has one feature of each template: its form, the cue before it, and the pattern it lies in.
+# These are the sizes of their parts; where the first part is zero, the feature has no weight.
+_FORM = (2, _SHAPES, _GAPS, 2, 2)
+_CUE = (_CUES, _SHAPES, 2, 2)
+_PATTERN = (len(KINDS),)
+_FIRST_FEATURES = np.cumsum([0, np.prod(_FORM), np.prod(_CUE)])
 
 
 def weight_limits() -> tuple[RandomField, RandomField, RandomField]:
     """The prior, lowest and highest weights.
 
-    Only a cue or a pattern may speak for personal data. The form of a token may at best be neutral,
-    and edges only favour agreement, so repetition alone never makes a word personal.
+    Only a cue or a pattern may speak for personal data. A token's form speaks against it, and does
+    so at the first mention only. So repetition neither makes a word personal nor drowns a cue.
     """
 
     def field(form: float, evidence: float, edge: float) -> RandomField:
-        weights = np.zeros((len(KINDS), _FIRST_FEATURES[-1]))
-        forms, cues, patterns = np.split(weights[NONE + 1 :], _FIRST_FEATURES[1:-1], axis=1)
-        forms[:], cues[:, _SHAPES:], patterns[:, NONE + 1 :] = form, evidence, evidence
-        return RandomField(weights, np.full(_EDGE_TYPES, edge))
+        forms, cues, patterns = map(np.zeros, (_FORM, _CUE, _PATTERN))
+        forms[1:], cues[1:], patterns[1:] = form, evidence, evidence
+        weights = np.concatenate([forms, cues, patterns], axis=None)
+        is_personal = np.arange(len(KINDS)) != NONE
+        return RandomField(np.outer(is_personal, weights), np.full(_EDGE_TYPES, edge))
 
-    return field(-5.0, 0.0, 2.0), field(-20.0, -20.0, 0.0), field(0.0, 20.0, 12.0)
+    return field(-4.0, 0.0, 2.0), field(-5.0, -30.0, 0.0), field(-1.0, 30.0, 16.0)
 
 
 class _Lexicon:
@@ -129,7 +134,7 @@ def _shapes(lengths: np.ndarray, digits: np.ndarray, is_capital: np.ndarray) ->
 
 def _chains(shapes: np.ndarray, gaps: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """Whether each node goes on from the one before: both words or both numbers, close together."""
-    families = np.minimum(shapes, _SHORT_NUMBER)
+    families = np.where(np.isin(shapes, (_FOUR_DIGITS, _NUMBER)), _SHORT_NUMBER, shapes)
     return (
         (np.diff(tokens, prepend=-2) == 1)
         & np.isin(gaps, (_SPACE, _JOINER, _BRACKET))
@@ -146,14 +151,33 @@ def _first_mentions(keys: np.ndarray, is_telling: np.ndarray) -> np.ndarray:
     return firsts
 
 
-def _edges(shapes: np.ndarray, is_chained: np.ndarray, firsts: np.ndarray) -> list[np.ndarray]:
+def _edges(
+    shapes: np.ndarray, opens_sentence: np.ndarray, is_chained: np.ndarray, firsts: np.ndarray
+) -> list[np.ndarray]:
+    """The ends and the types of the chain edges and the skip edges."""
     chained, later = np.flatnonzero(is_chained), np.flatnonzero(firsts != np.arange(len(firsts)))
-    chain_types = np.where(shapes == _WORD, _WORD_CHAIN, _NUMBER_CHAIN)
+    word_types = np.where(np.roll(opens_sentence, 1), _OPENING_CHAIN, _WORD_CHAIN)
+    chain_types = np.where(shapes == _WORD, word_types, _NUMBER_CHAIN)
     skip_types = np.select([shapes == _WORD, shapes == _MIXED], SKIP_EDGES[:2], _SAME_ENDING)
     ends = np.hstack([[chained - 1, chained], [firsts[later], later]])
     return [ends, np.concatenate([chain_types[chained], skip_types[later]])]
 
 
+class _Tokens(NamedTuple):
+    """Where the tokens of a block lie, and for each one the first token of its text."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    text_starts: np.ndarray
+    hashes: SliceHashes
+
+    def keys(self, chosen: np.ndarray, only_ending: np.ndarray | bool = False) -> np.ndarray:
+        """Hashes that are equal for tokens that are alike and in one text."""
+        starts, ends = self.starts[chosen], self.ends[chosen]
+        compared = self.hashes.of(np.where(only_ending, ends - _COMPARED_DIGITS, starts), ends)
+        return compared + self.text_starts[chosen].view(np.uint64)
+
+
 class MentionFinder:
     """The tables that turn texts into their graph."""
 
@@ -161,48 +185,61 @@ class MentionFinder:
         self._classes, self._lower_case = class_table(), lower_case_table()
         self._cues, self._gaps = _Lexicon(_CUE_WORDS), _Lexicon(_GAP_TEXTS)
 
+    def _context(self, tokens: _Tokens, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The gap before each node, and the cue of one or two tokens that ends there."""
+        first, gap_starts = tokens.text_starts[nodes], tokens.ends[nodes - 1]
+        gaps = self._gaps.find(tokens.hashes.of(gap_starts, tokens.starts[nodes]))
+        gaps[nodes == first] = _BREAK
+        reaches = (tokens.starts[np.maximum(nodes - back, first)] for back in (1, 2))
+        cues = np.maximum(*(self._cues.find(tokens.hashes.of(at, gap_starts)) for at in reaches))
+        ends_sentence = (gaps == _FULL_STOP) & ~np.isin(cues, (_TITLE, _PHONE_CUE))
+        cues[(gaps == _BREAK) | ends_sentence] = _NO_CUE
+        return gaps, cues
+
+    def _graph(
+        self, tokens: _Tokens, is_node: np.ndarray, shapes: np.ndarray, matched: np.ndarray
+    ) -> tuple[Graph, np.ndarray]:
+        """The graph over the chosen tokens, and which of its nodes go on from the one before."""
+        nodes = np.flatnonzero(is_node)
+        gaps, cues = self._context(tokens, nodes)
+        is_chained = _chains(shapes, gaps, nodes)
+
+        keys = tokens.keys(nodes, only_ending=shapes > _SHORT_NUMBER)
+        is_initial = tokens.ends[nodes] - tokens.starts[nodes] == 1
+        firsts = _first_mentions(keys, ~np.isin(shapes, (_LOWER, _SHORT_NUMBER)) & ~is_initial)
+        is_first = firsts == np.arange(len(nodes))
+        plain = np.sort(np.append(tokens.keys(~is_node), np.uint64(0)))
+        is_plain_too = plain[np.searchsorted(plain, keys, "right") - 1] == keys
+
+        features = _FIRST_FEATURES[:, None] + [
+            np.ravel_multi_index((is_first, shapes, gaps, is_chained, is_plain_too), _FORM),
+            np.ravel_multi_index((cues, shapes, np.roll(is_chained, -1), is_plain_too), _CUE),
+            np.ravel_multi_index((matched,), _PATTERN),
+        ]
+        opens_sentence = np.isin(gaps, (_BREAK, _FULL_STOP)) & (cues == _NO_CUE)
+        return Graph(features, *_edges(shapes, opens_sentence, is_chained, firsts)), is_chained
+
     def find(self, block: pa.Array) -> Mentions:
         """The graph of a block. No edge and no feature reaches from one text into another."""
         texts = block.to_pylist()
         matches = [pattern_spans(text) for text in texts]
         points, offsets = code_points(block)
         classes, lowered = self._classes.take(points), self._lower_case.take(points)
-        hashes = SliceHashes(lowered)
 
         starts, ends = runs((classes == LETTER) | (classes == NUMBER), offsets)
-        first_tokens = np.searchsorted(starts, offsets)
-        text_start = np.repeat(first_tokens[:-1], np.diff(first_tokens))
-        in_text = text_start.view(np.uint64)
-        words = hashes.of(starts, ends)
-        digit_tokens = np.searchsorted(starts, np.flatnonzero(classes == NUMBER), "right") - 1
-        digits = np.bincount(digit_tokens, minlength=len(starts))
+        firsts = np.searchsorted(starts, offsets)
+        tokens = _Tokens(starts, ends, np.repeat(firsts[:-1], np.diff(firsts)), SliceHashes(lowered))
+        digit_owners = np.searchsorted(starts, np.flatnonzero(classes == NUMBER), "right") - 1
+        digits = np.bincount(digit_owners, minlength=len(starts))
         is_capital = points[starts] != lowered[starts]
         matched = kinds_by_character(matches, offsets)[starts]
+
         is_node = is_capital | (digits > 0)
-        is_node[is_node] = self._cues.find(words[is_node]) == _NO_CUE
+        is_cue = self._cues.find(tokens.hashes.of(starts[is_node], ends[is_node])) != _NO_CUE
+        is_node[is_node] = ~is_cue
         is_node |= matched != NONE
 
-        tokens = np.flatnonzero(is_node)
-        start, end, before = starts[tokens], ends[tokens], ends[tokens - 1]
-        shapes = _shapes(end - start, digits[tokens], is_capital[tokens])
-        is_first = tokens == text_start[tokens]
-        gaps = np.where(is_first, _BREAK, self._gaps.find(hashes.of(before, start)))
-        reaches = (starts[np.maximum(tokens - back, text_start[tokens])] for back in (1, 2))
-        cues = np.maximum(*(self._cues.find(hashes.of(reach, before)) for reach in reaches))
-        cues[(gaps == _BREAK) | (gaps == _FULL_STOP) & ~np.isin(cues, (_TITLE, _PHONE_CUE))] = _NO_CUE
-
-        endings = hashes.of(np.maximum(end - _COMPARED_DIGITS, start), end)
-        keys = np.where(shapes > _SHORT_NUMBER, endings, words[tokens]) + in_text[tokens]
-        plain = np.sort(np.append(words[~is_node] + in_text[~is_node], np.uint64(0)))
-        is_plain_too = plain[np.searchsorted(plain, keys, "right") - 1] == keys
-        firsts = _first_mentions(keys, ~np.isin(shapes, (_LOWER, _SHORT_NUMBER)) & (end - start > 1))
-        is_chained, is_later = _chains(shapes, gaps, tokens), firsts != np.arange(len(tokens))
-
-        features = [
-            np.ravel_multi_index((shapes, gaps, is_chained, is_later, is_plain_too), _FORM),
-            np.ravel_multi_index((cues, shapes), _CUE),
-            np.ravel_multi_index((matched[tokens],), _PATTERN),
-        ]
-        graph = Graph(features + _FIRST_FEATURES[:-1, None], *_edges(shapes, is_chained, firsts))
-        is_matched = matched[tokens] != NONE
-        return Mentions(graph, texts, offsets, matches, start, end, is_chained, is_matched)
+        starts, ends, matched = starts[is_node], ends[is_node], matched[is_node]
+        shapes = _shapes(ends - starts, digits[is_node], is_capital[is_node])
+        graph, is_chained = self._graph(tokens, is_node, shapes, matched)
+        return Mentions(graph, texts, offsets, matches, starts, ends, is_chained, matched != NONE)

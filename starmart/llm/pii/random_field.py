@@ -12,8 +12,8 @@ import numpy as np
 SWEEPS = 8
 
 _TRAINING_STEPS = 80
-_LEARNING_RATE = 0.4
-_PULL_TO_PRIOR = 0.02
+_LEARNING_RATE = 0.8
+_PULL_TO_PRIOR = 0.002
 
 
 class Graph(NamedTuple):
