@@ -36,8 +36,8 @@ class _Belief:
 
 # The ranges say which class is the good one, also in a corpus that has only one class: a rule
 # seldom condemns a good row, and sees only some kinds of bad rows. No rule becomes a veto.
-_SHARE_OF_GOOD = _Belief(0.8, 0.5, 0.9)
-_ON_GOOD = _Belief(0.99, 0.9, 0.995)
+_SHARE_OF_GOOD = _Belief(0.8, 0.1, 0.9)
+_ON_GOOD = _Belief(0.99, 0.95, 0.995)
 _ON_BAD = _Belief(0.35, 0.2, 0.8)
 
 
