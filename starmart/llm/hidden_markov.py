@@ -55,10 +55,12 @@ class HiddenMarkovModel(NamedTuple):
         )
 
     @classmethod
-    def initial(cls, symbol_counts: np.ndarray, states: int, seed: int) -> "HiddenMarkovModel":
-        """States that tend to last, each with its own random slant on the overall frequencies."""
+    def initial(
+        cls, symbol_counts: np.ndarray, states: int, persistence: float, seed: int
+    ) -> "HiddenMarkovModel":
+        """States with a random slant on the overall frequencies, and these odds of lasting."""
         slant = np.random.default_rng(seed).lognormal(size=(len(symbol_counts), states))
-        transition = 1 + 4 * states * np.eye(states)
+        transition = 1 + persistence * states * np.eye(states)
         emission = symbol_counts[:, None] * slant / slant.sum(axis=1, keepdims=True)
         return cls.from_counts(np.vstack([np.ones(states), transition, emission]))
 

@@ -183,6 +183,7 @@ def score_texts(
     is_training: Column,
     states: int = 8,
     iterations: int = 4,
+    persistence: float = 4.0,
     seed: int = 0,
     max_broadcast_tokens: int = MAX_BROADCAST_TOKENS,
 ) -> DataFrame:
@@ -194,7 +195,9 @@ def score_texts(
 
     Each of the ``iterations`` of Baum-Welch covers all training rows, as two bytes per token. The
     counts of at most ``max_broadcast_tokens`` common tokens are broadcast, so that none of those
-    becomes a hot key; all other tokens find their counts in a join.
+    becomes a hot key; all other tokens find their counts in a join. States that start with some
+    ``persistence`` become languages and topics within a few iterations; with none they become
+    classes of words, which takes more.
 
     A null or empty text is its end token. Every row is counted and returned, repeated ones too, and
     a null ``is_training`` is false. With no training rows, no token is known and ``base_score`` is
@@ -214,7 +217,7 @@ def score_texts(
         .withColumn(row, F.monotonically_increasing_id())
     )
 
-    model = HiddenMarkovModel.initial(vocabulary.count_per_symbol, states, seed)
+    model = HiddenMarkovModel.initial(vocabulary.count_per_symbol, states, persistence, seed)
     for _ in range(iterations):
         model = baum_welch_step(model, encoded.where(trains).select(f"{code}.symbols"))
 
