@@ -51,15 +51,13 @@ def _grids(max_distance: int) -> list[int]:
 
 
 def _finer_grids(max_distance: int) -> Column:
-    """For a group of fingerprints, the bits in which they vary, dealt into ``d + 1`` masks."""
+    """The bits that are set in ``varying``, dealt into ``d + 1`` masks."""
     families = max_distance + 1
-    varying = f"""
-        filter(sequence(0, {BITS - 1}),
-               bit -> getbit(bit_or(fingerprint) ^ bit_and(fingerprint), bit) = 1)"""
+    bits = f"filter(sequence(0, {BITS - 1}), bit -> getbit(varying, bit) = 1)"
     return F.expr(f"""
         transform(sequence(0, {families - 1}), family -> aggregate(
-            filter({varying}, (bit, place) -> place % {families} = family),
-            0L, (mask, bit) -> mask | shiftleft(1L, bit)))""")
+            filter({bits}, (bit, place) -> place % {families} = family),
+            0L, (mask, bit) -> mask | shiftleft(1L, bit))) AS grids""")
 
 
 def _split_crowded_cells(placed: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
@@ -71,11 +69,11 @@ def _split_crowded_cells(placed: DataFrame, max_distance: int, cell_size: int) -
     settled = []
     while True:
         cells = placed.groupBy("cell").agg(
-            F.count("*").alias("points"), _finer_grids(max_distance).alias("grids")
-        )
-        crowded = BulkLookup(
-            cells.where(F.col("points") > cell_size), ["cell"], F.count("*").alias("cells")
+            F.expr("count(*) AS points"),
+            F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying"),
         )
+        grids = cells.where(F.col("points") > cell_size).select("cell", _finer_grids(max_distance))
+        crowded = BulkLookup(grids, ["cell"], F.expr("count(*) AS cells"))
         if not crowded.measured["cells"]:
             return reduce(lambda rows, more: rows.unionByName(more), settled, placed)
         marked = crowded.attach(placed)
