@@ -18,6 +18,7 @@ from starmart.functions.cricket import (
 from starmart.functions.numbers import one_if, or_zero
 from starmart.operators.running import id_blocks, running_sums
 from starmart.sources import feed
+from starmart.storage.scratch import materialize
 
 
 def _over_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,27 +81,28 @@ def chase_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The target is one more than the first innings made. What is left never falls below 0.
     """
+    counts = {"runs": total_runs(), "legal_balls": one_if(is_legal()), "wickets": one_if(is_wicket())}
     balls = feed.innings_balls(spark, data_dir, *SCORE_COLUMNS).where(in_main_innings())
-    chasing = F.col("innings") == 2
-    # Summed through the whole match, the first innings' runs reach every ball of the second.
+    balls = materialize(balls.withColumns(counts).drop(*SCORE_COLUMNS))
+    # A first innings enters as one row before the chase, so its runs reach every ball of it.
+    first_innings = balls.where("innings = 1").groupBy("match_id", "innings")
+    openings = first_innings.agg(
+        F.min("delivery_id").alias("delivery_id"),
+        F.count("*").alias("first_balls"),
+        (F.sum("runs") + 1).alias("target"),
+    )
     so_far = running_sums(
-        balls,
+        balls.where("innings = 2").unionByName(openings, allowMissingColumns=True),
         ["match_id"],
         ["innings", *id_blocks("delivery_id")],
         ["delivery_id"],
-        {
-            "first_balls": one_if(~chasing),
-            "first_runs": F.when(chasing, 0).otherwise(total_runs()),
-            "runs": F.when(chasing, total_runs()).otherwise(0),
-            "legal_balls": one_if(chasing & is_legal()),
-            "wickets": one_if(chasing & is_wicket()),
-        },
+        {name: or_zero(name) for name in (*counts, "first_balls", "target")},
     )
-    states = so_far.where(chasing & (F.col("first_balls") > 0)).selectExpr(
+    states = so_far.where("innings = 2 AND first_balls > 0").selectExpr(
         "delivery_id",
         "match_id",
-        "first_runs + 1 AS target_runs",
-        "greatest(first_runs + 1 - runs, 0) AS runs_needed",
+        "target AS target_runs",
+        "greatest(target - runs, 0) AS runs_needed",
         f"greatest({BALLS_PER_INNINGS} - legal_balls, 0) AS balls_left",
         f"greatest({WICKETS_PER_INNINGS} - wickets, 0) AS wickets_left",
     )

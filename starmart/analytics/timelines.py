@@ -94,8 +94,8 @@ def run_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     runs count as nothing, so no ball passes two milestones. Careers are first added up by the
     day, and only the days on which a milestone falls are followed ball by ball.
     """
-    balls = feed.current_balls(
-        spark, data_dir, "start_date", "striker", "batting_team", "runs_off_bat"
+    balls = materialize(
+        feed.current_balls(spark, data_dir, "start_date", "striker", "batting_team", "runs_off_bat")
     )
     holders = ", ".join(f"'{kind}', {name}, {step}" for kind, (name, step) in _MILESTONES.items())
     outer_block, block = id_blocks("delivery_id")

@@ -1,9 +1,11 @@
 """Stored balls that follow the scorers' corrections and the late lines of their matches."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.keys import DEFAULT_SEASON, UNKNOWN_MATCH_PREFIX
+from starmart.functions.keys import DEFAULT_SEASON, UNKNOWN_MATCH_PREFIX, key_or_unknown
 from starmart.operators.id_sets import IdSet
 from starmart.operators.joins import BulkLookup
 from starmart.operators.mapping import Schema
@@ -16,7 +18,7 @@ from starmart.storage.scratch import output_folder
 
 KEYED_BALLS: Schema = {"match_number": "bigint", **star_tables.DELIVERIES}
 
-_CORRECTED_COLUMNS = (
+_REPORTED = (
     "match_id",
     "innings",
     "ball",
@@ -30,13 +32,6 @@ _CORRECTED_COLUMNS = (
 )
 
 
-def current_ball_table(spark: SparkSession, path: str, *columns: str) -> KeyedTable:
-    """A table of one row per ball, with the given columns of the feed and its arrival times."""
-    schema = {name: RAW_DELIVERIES[name] for name in ("delivery_id", *columns, "received_at")}
-    schema["first_received_at"] = schema["received_at"]
-    return KeyedTable(spark, path, schema, ["delivery_id"])
-
-
 def merge_balls(table: KeyedTable, batch: str, rows: DataFrame) -> None:
     """Upsert rows of the feed into a ``current_ball_table``; the version received last wins.
 
@@ -63,26 +58,31 @@ def delivery_corrections_upsert(
     """Merge the feed, year by year of arrival, into ``current_balls``: one row per ball.
 
     A correction replaces the whole stored row, and ``first_received_at`` remembers when the ball
-    was first heard of.
+    was first heard of. A later run takes only the files that are new. If ``output_dir`` is the data
+    folder itself, the reports read this table instead of resolving the versions again.
     """
-    path = f"{output_folder(spark, output_dir)}/current_balls"
-    table = current_ball_table(spark, path, *_CORRECTED_COLUMNS)
-    for year, rows in yearly_loads(feed.deliveries(spark, data_dir)):
-        merge_balls(table, str(year), rows)
-    return table.read()
+    table = feed.current_ball_table(spark, f"{output_folder(spark, output_dir)}/current_balls")
+    for load, rows in feed.ledger_of(table, data_dir, "raw_deliveries").open_loads():
+        for year, of_year in yearly_loads(rows):
+            merge_balls(table, f"{year}-{load}", of_year)
+    return table.read().select("delivery_id", *_REPORTED, "received_at", "first_received_at")
 
 
 def _stored_keys(balls: DataFrame, name: str) -> DataFrame:
     return balls.groupBy("match_number", F.col("match_id").alias(name)).count()
 
 
-def repair_match_keys(table: KeyedTable, batch: str, known_keys: BulkLookup) -> None:
-    """Rewrite the balls of just those matches whose key in ``known_keys`` is not the stored one."""
+def repair_match_keys(table: KeyedTable, known_keys: BulkLookup) -> None:
+    """Rewrite the balls of just those matches whose key in ``known_keys`` is not the stored one.
+
+    What needs repair is read off the table, so a repair can be repeated at any time.
+    """
     compared = _stored_keys(table.read(), "stored_key").join(known_keys.table, "match_number")
     stale = compared.where("match_key != stored_key").select("match_number", "match_key")
-    new_keys = BulkLookup(stale, ["match_number"])
-    balls = new_keys.attach(table.read_around(new_keys.table), "inner")
-    table.commit(batch, balls.withColumn("match_id", F.col("match_key")))
+    new_keys = BulkLookup(stale.distinct(), ["match_number"], F.expr("count(*) AS matches"))
+    if new_keys.measured["matches"]:
+        balls = new_keys.attach(table.read_around(new_keys.table), "inner")
+        table.commit(f"repair-{uuid.uuid4().hex}", balls.withColumn("match_id", F.col("match_key")))
 
 
 def late_match_rekey(
@@ -96,25 +96,31 @@ def late_match_rekey(
 
     The table is ``keyed_balls``; the result has each match's key before and after. A match is
     ``resolved`` if it got its first line, ``rekeyed`` if an amendment changed its key, an
-    ``orphan`` if it still has no line, and otherwise ``kept``.
+    ``orphan`` if it still has no line, and otherwise ``kept``. A later run adds the balls of new
+    files, and repairs by whatever lines have come since.
     """
     path = f"{output_folder(spark, output_dir)}/keyed_balls"
     table = KeyedTable(spark, path, KEYED_BALLS, ["match_number"])
     lines, points = feed.matches(spark, data_dir), feed.points(spark, data_dir)
-    early_balls, _ = split_at(feed.deliveries(spark, data_dir), cutoff)
     early_lines, _ = split_at(lines, cutoff)
-
     early_keys = dimensions.match_keys(early_lines, points, season)
-    table.commit("first", dimensions.rekey(dimensions.clean_deliveries(early_balls), early_keys))
-    repair_match_keys(table, "repair", dimensions.match_keys(lines, points, season))
-
-    before = _stored_keys(table.read(as_of="first"), "old_key").drop("count")
-    after = _stored_keys(table.read(), "new_key").withColumnRenamed("count", "ball_rows")
+    for load, rows in feed.ledger_of(table, data_dir, "raw_deliveries").open_loads():
+        early_balls, _ = split_at(dimensions.clean_deliveries(rows), cutoff)
+        keyed = dimensions.rekey(early_balls, early_keys)
+        table.commit(f"first-{load}", keyed.withColumn(NEW_KEY, F.lit(True)))
+    repair_match_keys(table, dimensions.match_keys(lines, points, season))
+
+    after = _stored_keys(table.read(), "new_key").where("match_number IS NOT NULL")
+    compared = after.join(early_keys.table, "match_number", "left").select(
+        F.col("match_number").alias("match_id"),
+        key_or_unknown("match_key", "match_number").alias("old_key"),
+        "new_key",
+        F.col("count").alias("ball_rows"),
+    )
     outcome = (
         F.when(F.col("new_key").startswith(UNKNOWN_MATCH_PREFIX), "orphan")
         .when(F.col("old_key").startswith(UNKNOWN_MATCH_PREFIX), "resolved")
         .when(F.col("old_key") != F.col("new_key"), "rekeyed")
         .otherwise("kept")
     )
-    compared = before.join(after, "match_number").withColumnRenamed("match_number", "match_id")
     return compared.withColumn("outcome", outcome)

@@ -1,5 +1,7 @@
 """A match dimension with one row per match."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from starmart.plans import dimensions
 from starmart.plans.jobs import venues_of
 from starmart.sources import feed
 from starmart.sources.loads import split_at
-from starmart.storage.batch_tables import KeyedTable
-from starmart.storage.scratch import output_folder
+from starmart.storage.batch_tables import NEW_KEY, KeyedTable
+from starmart.storage.scratch import materialize, output_folder
 
 _ATTRIBUTES = ("match_id", "venue_id", "team1", "team2", "winner")
 CURRENT_MATCHES: Schema = {
@@ -21,24 +23,22 @@ CURRENT_MATCHES: Schema = {
 }
 
 
-def merge_match_lines(
-    table: KeyedTable,
-    batch: str,
-    lines: DataFrame,
-    points: DataFrame,
-    venues: DataFrame,
-    season: str,
-) -> None:
-    """Upsert the matches for which ``lines`` has a later line of the file than the stored one."""
+def last_lines(lines: DataFrame, points: DataFrame, venues: DataFrame, season: str) -> DataFrame:
+    """The last of the given lines of each numbered match, with its keys."""
     numbered = lines.where(F.col("match_number").isNotNull())
     columns = ["line_no", "venue", "team1", "team2", "winner"]
-    last_lines = latest_per_key(numbered, ["match_number"], "line_no", columns)
-    stored = table.read_around(numbered).selectExpr("match_number", "line_no AS stored_line_no")
-    newer = last_lines.join(stored, "match_number", "left").where(
-        "stored_line_no IS NULL OR line_no > stored_line_no"
-    )
-    keyed = dimensions.with_venue_id(dimensions.with_match_key(newer, points, season), venues)
-    table.commit(batch, keyed.withColumnRenamed("match_key", "match_id"))
+    last = latest_per_key(numbered, ["match_number"], "line_no", columns)
+    keyed = dimensions.with_venue_id(dimensions.with_match_key(last, points, season), venues)
+    return keyed.withColumnRenamed("match_key", "match_id").select(*CURRENT_MATCHES)
+
+
+def merge_matches(table: KeyedTable, batch: str, matches: DataFrame) -> None:
+    """Upsert those of the ``last_lines`` that stand later in the file than the stored line."""
+    incoming = materialize(matches)
+    stored = table.read_around(incoming).selectExpr("match_number", "line_no AS stored_line_no")
+    compared = incoming.join(stored, "match_number", "left")
+    marked = compared.withColumn(NEW_KEY, F.col("stored_line_no").isNull())
+    table.commit(batch, marked.where(f"{NEW_KEY} OR line_no > stored_line_no"))
 
 
 def match_dim_upsert(
@@ -51,17 +51,20 @@ def match_dim_upsert(
     """Store the matches known at ``cutoff`` as ``current_matches``, and merge in the later lines.
 
     ``change`` says whether the merge ``inserted`` a match, ``updated`` one of its attributes or
-    left it ``unchanged``.
+    left it ``unchanged``. A later run takes only the files that are new.
     """
     path = f"{output_folder(spark, output_dir)}/current_matches"
     table = KeyedTable(spark, path, CURRENT_MATCHES, ["match_number"])
     points, venues = feed.points(spark, data_dir), venues_of(spark, data_dir)
-    earlier, later = split_at(feed.matches(spark, data_dir), cutoff)
-    merge_match_lines(table, "first", earlier, points, venues, season)
-    merge_match_lines(table, "second", later, points, venues, season)
+    keyed = partial(last_lines, points=points, venues=venues, season=season)
+    for load, lines in feed.ledger_of(table, data_dir, "raw_matches").open_loads():
+        earlier, later = split_at(lines, cutoff)
+        merge_matches(table, f"first-{load}", keyed(earlier))
+        merge_matches(table, f"second-{load}", keyed(later))
 
     attributes = F.struct(*_ATTRIBUTES)
-    before = table.read(as_of="first").select("match_number", attributes.alias("before"))
+    at_cutoff, _ = split_at(feed.matches(spark, data_dir), cutoff)
+    before = keyed(at_cutoff).select("match_number", attributes.alias("before"))
     change = (
         F.when(F.col("before").isNull(), "inserted")
         .when(F.col("before") == attributes, "unchanged")

@@ -26,9 +26,11 @@ PLAYER_FIGURES: Schema = {
 }
 
 
-def append_new_players(table: AppendTable, load_year: int, deliveries: DataFrame) -> None:
-    """Append the names that a year's load is the first to use, numbered on from the last id."""
-    if table.has(str(load_year)):
+def append_new_players(
+    table: AppendTable, batch: str, load_year: int, deliveries: DataFrame
+) -> None:
+    """Append the names that a batch is the first to use, numbered on from the last id."""
+    if table.has(batch):
         return
     stored = table.read()
     last_id = stored.agg(or_zero(F.max("player_id"))).first()[0]
@@ -36,7 +38,7 @@ def append_new_players(table: AppendTable, load_year: int, deliveries: DataFrame
     numbered = number_rows(new, ["player_name"], "position").withColumns(
         {"player_id": F.col("position") + last_id, "load_year": F.lit(load_year)}
     )
-    table.commit(str(load_year), numbered)
+    table.commit(batch, numbered)
 
 
 def players_dim_stable_ids(
@@ -45,11 +47,13 @@ def players_dim_stable_ids(
     """Grow ``stable_players`` year by year of arrival, so that no player's id ever changes.
 
     ``players_dim`` renumbers everyone after a new name, which breaks facts that are already stored.
+    A later run takes only the files that are new, and numbers their new names on.
     """
     path = f"{output_folder(spark, output_dir)}/stable_players"
     table = AppendTable(spark, path, STABLE_PLAYERS, cluster_by="player_name")
-    for year, rows in yearly_loads(feed.deliveries(spark, data_dir)):
-        append_new_players(table, year, rows)
+    for load, rows in feed.ledger_of(table, data_dir, "raw_deliveries").open_loads():
+        for year, of_year in yearly_loads(rows):
+            append_new_players(table, f"{year}-{load}", year, of_year)
     return table.read()
 
 
@@ -63,6 +67,7 @@ def merge_player_figures(table: KeyedTable, batch: str, deliveries: DataFrame) -
     """Add a load's balls to the stored figures of the matches and players that it touches.
 
     Earlier balls are not read again: counts are added, and role and rates are derived afresh.
+    ``first_batch`` and ``last_batch`` are the least and the greatest name among a row's batches.
     """
     if table.has(batch):
         return
@@ -70,13 +75,13 @@ def merge_player_figures(table: KeyedTable, batch: str, deliveries: DataFrame) -
     tallies = facts.tally(facts.credit_players(deliveries).dropna(subset=key), *key)
     counts = [name for name in tallies.columns if name not in key]
     stored = table.read_around(deliveries).select(
-        *key, F.struct(*counts, "first_batch").alias("stored")
+        *key, F.struct(*counts, "first_batch", "last_batch").alias("stored")
     )
     added = tallies.join(stored, key, "left").withColumns(
         {
             **{name: F.col(name) + or_zero(f"stored.{name}") for name in counts},
-            "first_batch": F.coalesce("stored.first_batch", F.lit(batch)),
-            "last_batch": F.lit(batch),
+            "first_batch": F.least("stored.first_batch", F.lit(batch)),
+            "last_batch": F.greatest("stored.last_batch", F.lit(batch)),
             NEW_KEY: F.col("stored").isNull(),
         }
     )
@@ -89,15 +94,16 @@ def player_stats_merge(
     """Store the figures known at ``cutoff`` as ``player_figures``, and merge in the later balls.
 
     The figures end up equal to a full rebuild. ``change`` says whether the merge ``inserted`` a
-    row, ``updated`` it or left it ``unchanged``.
+    row, ``updated`` it or left it ``unchanged``. A later run takes only the files that are new.
     """
     table = player_figure_table(spark, output_folder(spark, output_dir))
-    earlier, later = split_at(feed.deliveries(spark, data_dir), cutoff)
-    merge_player_figures(table, "first", earlier)
-    merge_player_figures(table, "second", later)
+    for load, rows in feed.ledger_of(table, data_dir, "raw_deliveries").open_loads():
+        earlier, later = split_at(rows, cutoff)
+        merge_player_figures(table, f"first-{load}", earlier)
+        merge_player_figures(table, f"second-{load}", later)
     change = (
-        F.when(F.col("last_batch") == "first", "unchanged")
-        .when(F.col("first_batch") == "second", "inserted")
+        F.when(F.col("last_batch").startswith("first"), "unchanged")
+        .when(F.col("first_batch").startswith("second"), "inserted")
         .otherwise("updated")
     )
     return table.read().select(

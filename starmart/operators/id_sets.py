@@ -7,12 +7,14 @@ Scattered ids lose the savings, but give the same results.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import BulkLookup, Span
+from starmart.operators.id_ranges import within
+from starmart.operators.joins import BulkLookup
 from starmart.operators.running import id_blocks, running_sums
 from starmart.storage.scratch import materialize
 
@@ -29,10 +31,12 @@ class IdSet:
     """Values of a non-null id column, computed once and then used to select rows."""
 
     def __init__(self, words: DataFrame, id_column: str) -> None:
-        ends = F.expr("struct(min(_word) * 64, max(_word) * 64 + 63) AS ends")
-        self._words = BulkLookup(words, ["_word"], ends)
-        self.is_small = self._words.is_small
-        self.span = Span(id_column, "bigint", *self._words.measured["ends"])
+        self._words = BulkLookup(words, ["_word"])
+        self._id_column = id_column
+
+    @cached_property
+    def _is_near(self) -> Column:
+        return within(self._id_column, self._words.table.selectExpr("_word * 64", "_word * 64 + 63"))
 
     @classmethod
     def of(cls, rows: DataFrame, id_column: str) -> Self:
@@ -60,14 +64,14 @@ class IdSet:
         return cls(words.selectExpr("_word", members).where("_members != 0"), id_column)
 
     def select(self, rows: DataFrame) -> DataFrame:
-        """The rows whose id is in the set; files beyond the set's span are not read."""
-        candidates = _with_bit(rows.where(self.span.condition()), self.span.column)
+        """The rows whose id is in the set; files that lie far from all of them are not read."""
+        candidates = _with_bit(rows.where(self._is_near), self._id_column)
         return self._words.attach(candidates, "inner").where("_members & _bit != 0").drop(*_HELPERS)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose id is in the set, and the others."""
-        marked = self._words.attach(_with_bit(rows, self.span.column))
-        if not self.is_small:
+        marked = self._words.attach(_with_bit(rows, self._id_column))
+        if not self._words.is_small:
             # Each part, and each use of it, would otherwise shuffle the rows again.
             marked = materialize(marked)
         is_member = F.expr("coalesce(_members & _bit, 0) != 0")
@@ -86,9 +90,10 @@ def with_count_before(
 ) -> DataFrame:
     """Add how many rows of the group are ``counted`` and have a smaller id; ids must be unique.
 
-    The running count is made over words, so no window sees the rows themselves.
+    The running count is made over words, so no window sees the rows themselves. The rows are
+    needed twice, and are stored first.
     """
-    rows = _with_bit(rows, id_column)
+    rows = _with_bit(materialize(rows), id_column)
     members = F.bit_or(F.when(counted, F.col("_bit")).otherwise(0)).alias("_members")
     words = materialize(rows.groupBy(*keys, "_word").agg(members))
     through_word = running_sums(

@@ -99,23 +99,3 @@ class BulkLookup:
         busy_part = F.broadcast(self.table.join(busy_keys, self.on, "left_semi"))
         shuffled = others.join(self.table.hint("merge"), self.on, how)
         return busy.join(busy_part, self.on, how).union(shuffled)
-
-
-class Span(NamedTuple):
-    """The range of values that a column has in some rows; the ends are None if it has none."""
-
-    column: str
-    data_type: str
-    low: int | str | None
-    high: int | str | None
-
-    def condition(self) -> Column:
-        """A filter on the range, which Parquet answers from the statistics of its files."""
-        low, high = (F.lit(end).cast(self.data_type) for end in (self.low, self.high))
-        return F.col(self.column).between(low, high)
-
-
-def span_of(rows: DataFrame, column: str) -> Span:
-    """The span of the non-null values of a column."""
-    low, high = rows.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
-    return Span(column, dict(rows.dtypes)[column], low, high)

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.id_sets import IdSet
 from starmart.operators.joins import split_busy
 
 # A run is 1024 consecutive ids.
@@ -26,20 +25,14 @@ def latest_per_key(
 def latest_per_id(
     rows: DataFrame, id_column: str, version: str, columns: Sequence[str]
 ) -> DataFrame:
-    """Like ``latest_per_key``, for a non-null id that is seldom repeated.
+    """Like ``latest_per_key``, for a non-null id whose neighbours are related rows.
 
-    If the set of repeated ids can be broadcast, only their rows are shuffled. Otherwise rows are
-    shuffled in runs of neighbouring ids, so that an aggregation that follows still finds related
-    rows together and needs no second full shuffle. A heap of copies is reduced where it lies.
+    Rows are shuffled once, in runs of neighbouring ids, so that an aggregation that follows still
+    finds related rows together and needs no second full shuffle. A count over the id column first
+    finds any run that holds a heap of copies, which is reduced where it lies.
     """
     needed = rows.selectExpr(id_column, version, *columns)
-    repeated_ids = IdSet.repeated(rows, id_column)
-    if repeated_ids.is_small:
-        contested, single = repeated_ids.split(needed)
-        settled = single.drop(version)
-    else:
-        in_runs = needed.withColumn("_run", F.shiftright(id_column, _RUN_BITS))
-        contested, others, _ = split_busy(in_runs, ["_run"])
-        by_run = others.repartition("_run")
-        settled = latest_per_key(by_run, [id_column, "_run"], version, columns).drop("_run")
-    return settled.union(latest_per_key(contested, [id_column], version, columns))
+    in_runs = needed.withColumn("_run", F.shiftright(id_column, _RUN_BITS))
+    heaps, others, _ = split_busy(in_runs, ["_run"])
+    settled = latest_per_key(others.repartition("_run"), [id_column, "_run"], version, columns)
+    return settled.drop("_run").union(latest_per_key(heaps, [id_column], version, columns))

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from starmart.functions.cricket import has_two_sides, is_decided
 from starmart.operators.mapping import ddl
 from starmart.operators.versions import latest_per_id, latest_per_key
-from starmart.sources.schemas import RAW_TABLES
+from starmart.sources.schemas import RAW_DELIVERIES, RAW_TABLES
 from starmart.storage import files
+from starmart.storage.batch_tables import AppendTable, KeyedTable
+from starmart.storage.ledger import Ledger
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -54,8 +56,34 @@ def upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "upload_files")
 
 
+def fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the schedule of the coming season."""
+    return read_table(spark, data_dir, "raw_fixtures")
+
+
+def ledger_of(stored: AppendTable, data_dir: str, table: str) -> Ledger:
+    """The record, kept inside a stored table, of the files of a raw table that it has taken."""
+    source = table_path(data_dir, table)
+    return Ledger(stored.spark, source, RAW_TABLES[table], f"{stored.path}/_loads")
+
+
+def current_ball_table(spark: SparkSession, path: str, *columns: str) -> KeyedTable:
+    """A table of one row per ball: the given columns of the feed, or all, and its arrival times."""
+    names = ("delivery_id", *(columns or RAW_DELIVERIES), "received_at")
+    schema = {name: RAW_DELIVERIES[name] for name in names}
+    schema["first_received_at"] = schema["received_at"]
+    return KeyedTable(spark, path, schema, ["delivery_id"])
+
+
 def current_balls(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Each ball once, as last received: ``delivery_id`` and the given columns."""
+    """Each ball once, as last received: ``delivery_id`` and the given columns.
+
+    If the data folder has a ``current_balls`` table that has taken every file of the feed, that is
+    read. Otherwise the versions are resolved here, and a job that needs them twice stores them.
+    """
+    maintained = current_ball_table(spark, f"{data_dir}/current_balls", *columns)
+    if ledger_of(maintained, data_dir, "raw_deliveries").is_up_to_date():
+        return maintained.read().select("delivery_id", *columns)
     return latest_per_id(deliveries(spark, data_dir), "delivery_id", "received_at", columns)
 
 

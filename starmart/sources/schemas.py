@@ -82,10 +82,19 @@ UPLOAD_FILES: Schema = {
     "file_text": "string",
 }
 
+RAW_FIXTURES: Schema = {
+    "line_no": "bigint",
+    "league": "string",
+    "team": "string",
+    "opponent": "string",
+    "fixture_date": "string",
+}
+
 RAW_TABLES: Mapping[str, Schema] = {
     "raw_deliveries": RAW_DELIVERIES,
     "raw_matches": RAW_MATCHES,
     "raw_points": RAW_POINTS,
     "raw_stadiums": RAW_STADIUMS,
     "upload_files": UPLOAD_FILES,
+    "raw_fixtures": RAW_FIXTURES,
 }

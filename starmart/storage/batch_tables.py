@@ -11,25 +11,30 @@ Committed files are never changed. A stop in mid-write leaves the earlier table
 batch whose name is already among the markers is not applied again. A table has one writer.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.id_ranges import within
 from starmart.operators.id_sets import IdSet
-from starmart.operators.joins import lookup, span_of
+from starmart.operators.joins import BulkLookup, lookup
 from starmart.operators.mapping import Schema, conform, ddl, empty_table
 from starmart.storage import files
 from starmart.storage.scratch import overwrite
 
-# A writer may set this column on rows whose key a keyed table does not hold yet, which spares
-# its readers from looking for rows that they replace.
+# A writer may set this column on rows that replace nothing in a keyed table, such as those of a key
+# that it does not hold yet. That spares its readers from looking for rows that they replace.
 NEW_KEY = "_new_key"
 
 _SNAPSHOT = "_snapshot"
 
+# Files are sorted, and Parquet skips by the page, so a lookup reads about this many rows of a file.
+_ROWS_PER_PAGE = 2_000
+
 # Keeps some of the stored rows, judging them by their key alone.
 Selection = Callable[[DataFrame], DataFrame]
 
@@ -55,7 +60,13 @@ class AppendTable:
     def commit(self, batch: str, rows: DataFrame) -> None:
         """Make the rows part of the table, unless a batch of this name already is."""
         if not self.has(batch):
-            self._add_commit(batch, rows)
+            with self._new_commit(batch) as number:
+                self._write(number, conform(rows, self.schema))
+
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows that the batch of this name brought."""
+        commits = [commit for commit in self._commits() if commit.batch == batch]
+        return self._scan(self.path, self.schema, commits).select(*self.schema)
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The table as it is, or as it was just after the batch ``as_of``."""
@@ -65,34 +76,46 @@ class AppendTable:
         return self._rows(commits, lambda rows: rows)
 
     def read_around(self, others: DataFrame) -> DataFrame:
-        """The rows whose ``cluster_by`` value lies in the span of those of ``others``.
+        """The rows that share their ``cluster_by`` id with one of ``others``, and some near them.
 
-        The ids of one batch lie close together, so Parquet's statistics let a merge skip most of
-        a long history.
+        Parquet's statistics let the scan skip the rest of a long history, also between old and new
+        ids.
         """
         return self._rows(self._commits(), self._around(others))
 
+    def read_between(self, intervals: DataFrame) -> DataFrame:
+        """Like ``read_around``, for all the ids from the first to the second column of a table."""
+        return self._rows(self._commits(), self._between(intervals))
+
     def read_ids(self, ids: IdSet) -> DataFrame:
         """The rows whose ``cluster_by`` value is in the set."""
         return self._rows(self._commits(), ids.select)
 
     def _around(self, others: DataFrame) -> Selection:
-        within = span_of(others, self.cluster_by).condition() if self._commits() else F.lit(False)
-        return lambda rows: rows.where(within)
+        return self._between(others.select(self.cluster_by, self.cluster_by))
+
+    def _between(self, intervals: DataFrame) -> Selection:
+        is_near = within(self.cluster_by, intervals) if self._commits() else F.lit(False)
+        return lambda rows: rows.where(is_near)
 
     def _commits(self) -> list[_Commit]:
         names = files.names_in(self.spark, f"{self.path}/_commits")
         parts = (name.split("-", 1) for name in names if name[0].isdigit())
         return [_Commit(int(number), unquote(batch)) for number, batch in parts]
 
-    def _add_commit(self, batch: str, rows: DataFrame) -> None:
+    @contextmanager
+    def _new_commit(self, batch: str) -> Iterator[int]:
+        """Give the number to write under, and set the marker if the writing succeeds."""
         number = max((commit.number + 1 for commit in self._commits()), default=0)
-        self._write(_Commit(number, batch), rows)
+        yield number
         marker = f"{self.path}/_commits/{number:010d}-{quote(batch, safe='')}"
         files.write_json(self.spark, marker, {"batch": batch})
 
-    def _write(self, commit: _Commit, rows: DataFrame) -> None:
-        overwrite(conform(rows, self.schema), f"{self.path}/commit={commit.number}")
+    def _write(self, number: int, rows: DataFrame) -> DataFrame:
+        folder = f"{self.path}/commit={number}"
+        writer = rows.sortWithinPartitions(self.cluster_by).write.mode("overwrite")
+        writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def _rows(self, commits: Sequence[_Commit], select: Selection) -> DataFrame:
         return select(self._scan(self.path, self.schema, commits)).select(*self.schema)
@@ -125,10 +148,20 @@ class KeyedTable(AppendTable):
         self.key = {name: schema[name] for name in key}
         self.snapshot_every = snapshot_every
 
-    def commit(self, batch: str, rows: DataFrame) -> None:
-        if not self.has(batch) and len(_since_snapshot(self._commits())) > self.snapshot_every:
-            self._add_commit(_SNAPSHOT, self.read())
-        super().commit(batch, rows)
+    def commit(self, batch: str, rows: DataFrame, replacing: DataFrame | None = None) -> None:
+        """Upsert the rows. Given ``replacing``, those are the keys whose earlier rows go."""
+        if self.has(batch):
+            return
+        if len(_since_snapshot(self._commits())) > self.snapshot_every:
+            with self._new_commit(_SNAPSHOT) as number:
+                self._write(number, self._in_key_order())
+        marked = rows if NEW_KEY in rows.columns else rows.withColumn(NEW_KEY, F.lit(False))
+        with self._new_commit(batch) as number:
+            stored = self._write(number, conform(marked, {**self.schema, NEW_KEY: "boolean"}))
+            if number > 0:
+                replaced = stored.where(f"NOT {NEW_KEY}") if replacing is None else replacing
+                keys = replaced.select(*self.key).distinct().sortWithinPartitions(self.cluster_by)
+                overwrite(keys, f"{self.path}/_replaced/commit={number}")
 
     def read_keys(self, others: DataFrame) -> DataFrame:
         """The current rows whose key equals that of a row of ``others``."""
@@ -141,24 +174,20 @@ class KeyedTable(AppendTable):
         """Like ``read_around``, with replaced rows too: at least those the last batch replaced."""
         return super()._rows(_since_snapshot(self._commits()), self._around(others))
 
-    def _write(self, commit: _Commit, rows: DataFrame) -> None:
-        marked = rows if NEW_KEY in rows.columns else rows.withColumn(NEW_KEY, F.lit(False))
-        typed = conform(marked, {**self.schema, NEW_KEY: "boolean"})
-        stored = overwrite(typed, f"{self.path}/commit={commit.number}")
-        if commit.number > 0 and commit.batch != _SNAPSHOT:
-            replaced = stored.where(f"NOT {NEW_KEY}").select(*self.key).distinct()
-            overwrite(replaced, f"{self.path}/_replaced/commit={commit.number}")
+    def _in_key_order(self) -> DataFrame:
+        """The current rows in ranges of their key; their hash lets a hot key fill several."""
+        return self.read().repartitionByRange(*self.key, F.xxhash64(*self.schema))
 
     def _rows(self, commits: Sequence[_Commit], select: Selection) -> DataFrame:
         commits = _since_snapshot(commits)
         if len(commits) <= 1:
             return super()._rows(commits, select)
-        key = F.struct(*self.key).alias("_key")
+        key = F.struct(*self.key).alias("_stored_key")
         replaced = select(self._scan(f"{self.path}/_replaced", self.key, commits[1:]))
         last_replaced = replaced.groupBy(key).agg(F.expr("max(commit) AS _last"))
         versions = select(self._scan(self.path, self.schema, commits)).select("*", key)
-        current = lookup(versions, last_replaced, "_key").where("_last IS NULL OR _last = commit")
-        return current.select(*self.schema)
+        dated = BulkLookup(last_replaced, ["_stored_key"]).attach(versions)
+        return dated.where("_last IS NULL OR _last <= commit").select(*self.schema)
 
 
 def _since_snapshot(commits: Sequence[_Commit]) -> Sequence[_Commit]:

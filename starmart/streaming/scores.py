@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from starmart.functions.cricket import SCORE_COLUMNS, is_legal, is_wicket, total_runs
 from starmart.functions.keys import DEFAULT_SEASON
 from starmart.functions.numbers import sums_of
-from starmart.maintenance.balls import current_ball_table, merge_balls
+from starmart.maintenance.balls import merge_balls
+from starmart.operators.joins import BulkLookup
 from starmart.operators.mapping import Schema
 from starmart.plans import dimensions, facts, star_tables
 from starmart.sources import feed
@@ -95,13 +96,13 @@ def _rescore(board: KeyedTable, balls: KeyedTable, arrivals: DataFrame, batch: s
     ids = arrivals.select("delivery_id")
     earlier = balls.read_versions_around(ids).join(ids.distinct(), "delivery_id", "left_semi")
     booked = arrivals.select(*_INNINGS).union(earlier.select(*_INNINGS))
-    touched = materialize(booked.dropna().distinct())
+    touched = BulkLookup(booked.dropna().distinct(), _INNINGS)
     merge_balls(balls, batch, arrivals)
 
     # The balls of these innings lie between their ends on the board, or have just arrived.
-    ends = board.read_keys(touched).selectExpr("stack(2, first_delivery_id, last_delivery_id)")
-    nearby = balls.read_around(ids.union(ends))
-    return touched.join(_scores(nearby), _INNINGS, "left")
+    ends = board.read_keys(touched.table).select("first_delivery_id", "last_delivery_id")
+    nearby = balls.read_between(ends.union(ids.select("delivery_id", "delivery_id")))
+    return touched.table.join(_scores(touched.attach(nearby, "inner")), _INNINGS, "left")
 
 
 def stream_live_scoreboard(
@@ -117,7 +118,7 @@ def stream_live_scoreboard(
     """
     folder = output_folder(spark, output_dir)
     columns = (*_INNINGS, "striker", "bowler", *SCORE_COLUMNS)
-    balls = current_ball_table(spark, f"{folder}/scoreboard_balls", *columns)
+    balls = feed.current_ball_table(spark, f"{folder}/scoreboard_balls", *columns)
     board = KeyedTable(spark, f"{folder}/scoreboard", SCOREBOARD, _INNINGS)
     stream = arriving(spark, data_dir, "raw_deliveries", files_per_batch)
     drain_into(

@@ -6,9 +6,10 @@ import pytest
 
 from starmart.catalog import JOBS
 from starmart.maintenance import monthly_batting
-from starmart.maintenance.balls import current_ball_table, merge_balls
+from starmart.maintenance.balls import merge_balls
 from starmart.sources import feed
 from starmart.sources.loads import split_at, yearly_loads
+from starmart.storage.ledger import ChangedInputError
 from starmart.storage.scratch import overwrite
 from tests.support.faults import files_of, stopping_at_commit
 from tests.support.results import assert_meets_definition, assert_same_rows, rows_of, run_sql
@@ -35,8 +36,46 @@ def test_a_stopped_load_is_finished_without_counting_twice(spark, messy_dir, tmp
     assert committed.items() <= files_of(tmp_path / table).items()
 
 
+@pytest.mark.parametrize(("name", "table"), STORED_TABLES.items())
+def test_a_later_run_takes_new_files_of_the_same_years(spark, messy, tmp_path, name, table):
+    growing = ("raw_deliveries", "raw_matches")
+    data_dir = write_tables(tmp_path / "in", **messy | {raw: messy[raw][::2] for raw in growing})
+
+    def run():
+        return JOBS[name](spark, data_dir, str(tmp_path))
+
+    first = rows_of(run())
+    for raw in growing:
+        add_file(data_dir, raw, messy[raw][1::2])
+    commits = len(list(tmp_path.glob(f"{table}/commit=*")))
+    with stopping_at_commit(table, commits, marker_written=True):
+        run()
+    add_file(data_dir, "raw_deliveries", [ball(12_345, striker="A Newcomer", received_at=LATE)])
+
+    result = run()
+
+    if name == "players_dim_stable_ids":
+        names = {player for (player,) in rows_of(JOBS["players_dim"](spark, data_dir), "player_name")}
+        assert set(first) < set(rows_of(result)) and {row[0] for row in rows_of(result)} == names
+        assert rows_of(result, "player_id") == [(n + 1,) for n in range(len(names))]
+    else:
+        assert_meets_definition(result, name, data_dir)
+    stored = files_of(tmp_path / table)
+    assert rows_of(run()) == rows_of(result) and files_of(tmp_path / table) == stored
+
+
+def test_a_file_that_was_rewritten_after_its_load_is_refused(spark, tmp_path):
+    for folder, balls in (("in", [ball(1)]), ("other", [ball(1), ball(2)])):
+        add_file(tmp_path / folder, "raw_deliveries", balls)
+    JOBS["player_stats_merge"](spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    part = "raw_deliveries.parquet/part-0.parquet"
+    (tmp_path / "in" / part).write_bytes((tmp_path / "other" / part).read_bytes())
+    with pytest.raises(ChangedInputError):
+        JOBS["player_stats_merge"](spark, f"{tmp_path}/in", f"{tmp_path}/out")
+
+
 def test_ball_batches_may_come_backwards_and_again(spark, messy_dir, tmp_path):
-    table = current_ball_table(spark, str(tmp_path), "striker")
+    table = feed.current_ball_table(spark, str(tmp_path), "striker")
     loads = [rows for _, rows in yearly_loads(feed.deliveries(spark, messy_dir))]
     for number, rows in enumerate([*reversed(loads), loads[1]]):
         merge_balls(table, str(number), rows)
