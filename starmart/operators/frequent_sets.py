@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from starmart.operators.joins import lookup
 from starmart.storage.scratch import materialize
 
+_ITEMS_PER_LANE = 32
+
 
 def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
     """Every set of 2 to ``max_size`` items that ``min_baskets`` baskets of one group contain.
@@ -19,40 +21,49 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
     lie only in the ``min_baskets - 1`` largest baskets of its group, so those are never expanded:
     each item carries one bit for each of them, and a set is in the baskets whose bits all its
     items share. A basket that has swallowed much of the data thus costs no more than its rows.
+    Any other large basket is expanded in lanes, which grow in number with it and go to different
+    tasks, and only the sets that prove frequent are stored.
     """
     if not 1 <= min_baskets <= 64 or max_size < 2:
         raise ValueError("min_baskets must be from 1 to 64, and max_size at least 2")
     items = materialize(_expandable_members(materialize(members), min_baskets))
-    additions = items.selectExpr("group", "basket", "item", "in_large AS item_in_large")
+    additions = items.selectExpr(
+        "group", "basket", "item", "in_large AS item_in_large", "explode(sequence(1, lanes)) AS lane"
+    )
     occurrences = items.withColumn("items", F.array("item")).drop("item")
     found = []
-    for _ in range(2, max_size + 1):
-        grown = (
-            occurrences.join(additions, ["group", "basket"])
-            .where(F.col("item") > F.element_at("items", -1))
-            .withColumns(
-                {
-                    "items": F.array_append("items", F.col("item")),
-                    "in_large": F.expr("in_large & item_in_large"),
-                }
-            )
-            .drop("item", "item_in_large")
-        )
-        grown = materialize(grown)
+    for size in range(2, max_size + 1):
+        grown = _grown(occurrences, additions)
         counted = grown.groupBy("group", "items").agg(
             F.expr("count(*) + max(bit_count(in_large))").alias("baskets"),
             F.expr("count_if(marked) + max(bit_count(in_large & in_marked_large))").alias(
                 "marked_baskets"
             ),
         )
-        frequent = counted.where(F.col("baskets") >= min_baskets)
-        found.append(frequent)
-        occurrences = lookup(grown, frequent, ["group", "items"], "left_semi")
+        found.append(materialize(counted.where(F.col("baskets") >= min_baskets)))
+        if size < max_size:
+            occurrences = materialize(grown.join(found[-1], ["group", "items"], "left_semi"))
     return reduce(DataFrame.unionByName, found)
 
 
+def _grown(occurrences: DataFrame, additions: DataFrame) -> DataFrame:
+    """Each set in a basket with each later item of that basket, met in one of the basket's lanes."""
+    return (
+        occurrences.withColumn("lane", F.pmod(F.xxhash64("items"), "lanes") + 1)
+        .join(additions.hint("merge"), ["group", "basket", "lane"])
+        .where(F.col("item") > F.element_at("items", -1))
+        .withColumns(
+            {
+                "items": F.array_append("items", F.col("item")),
+                "in_large": F.expr("in_large & item_in_large"),
+            }
+        )
+        .drop("item", "item_in_large", "lane")
+    )
+
+
 def _expandable_members(members: DataFrame, min_baskets: int) -> DataFrame:
-    """The frequent items of all but the largest baskets, with the bits of the largest."""
+    """The frequent items of all but the largest baskets, with the bits of those, and ``lanes``."""
     sizes = members.groupBy("group", "basket").count()
     place = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("count"), "basket"))
     largest = (
@@ -71,4 +82,6 @@ def _expandable_members(members: DataFrame, min_baskets: int) -> DataFrame:
         .where(F.col("baskets") >= min_baskets)
         .drop("baskets")
     )
-    return lookup(flagged.where("bit = 0").drop("bit"), frequent_items, ["group", "item"], "inner")
+    kept = lookup(flagged.where("bit = 0").drop("bit"), frequent_items, ["group", "item"], "inner")
+    lanes = F.expr(f"ceil(count(*) / {_ITEMS_PER_LANE}) AS lanes")
+    return lookup(kept, kept.groupBy("group", "basket").agg(lanes), ["group", "basket"])

@@ -147,3 +147,12 @@ def test_the_solver_gives_up_rather_than_return_a_poor_solution(chain_system):
     equations, links, _ = chain_system
     with pytest.raises(RuntimeError, match="2 iterations"):
         solve(equations, links, lambda residual, _: residual < 1e-10, max_iterations=2)
+
+
+def test_frequent_sets_are_exact_where_large_baskets_are_expanded_in_lanes(spark):
+    baskets = [range(200), range(5, 210), range(50, 250), range(120, 220)]
+    members = [("g", n, item, False) for n, basket in enumerate(baskets) for item in basket]
+    counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+    rows = spark.createDataFrame(members, "group string, basket int, item int, marked boolean")
+    found = rows_of(frequent_sets(rows, min_baskets=3, max_size=2), "items", "baskets")
+    assert found == sorted((list(pair), count) for pair, count in counts.items() if count >= 3)
