@@ -50,14 +50,23 @@ def resolved_player_careers(
     """Sum up the career of each real player, with misspellings merged and namesakes apart.
 
     The figures are those of ``player_careers``, by the ids of ``player_identity_resolution``. A
-    ball that does not name the player's team cannot be credited to anyone.
+    ball that does not name the player's team goes to the one player with that spelling. If there
+    are several or none, it is counted under the spelling with a null ``player_id``.
     """
     key = ["match_id", "team", "player_name"]
-    tallies = tally(credit_players(feed.deliveries(spark, data_dir)).dropna(subset=key), *key)
-    identities = player_identity_resolution(spark, data_dir, output_dir)
+    credited = credit_players(feed.deliveries(spark, data_dir))
+    tallies = tally(credited.dropna(subset=["match_id", "player_name"]), *key)
     player = ["player_id", "canonical_name"]
+    identities = player_identity_resolution(spark, data_dir, output_dir).select(
+        "team", "player_name", F.struct(*player).alias("in_team")
+    )
+    only_one = F.expr("IF(min(in_team) = max(in_team), min(in_team), NULL) AS by_name")
+    unresolved = F.expr("struct(bigint(NULL) AS player_id, player_name AS canonical_name)")
     matches = (
-        tallies.join(identities, ["team", "player_name"])
+        lookup(tallies, identities.groupBy("player_name").agg(only_one), "player_name")
+        .join(identities, ["team", "player_name"], "left")
+        .withColumn("player", F.coalesce("in_team", "by_name", unresolved))
+        .select("*", "player.*")
         .groupBy("match_id", *player)
         .agg(*sums_of(*tallies.drop(*key).columns))
     )

@@ -49,6 +49,10 @@ class AdditiveModel:
             rows = self._add(term, rows)
         return rows
 
+    def effects(self, term: Term) -> DataFrame:
+        """The stored ``effect`` of each value of a term's keys."""
+        return self.spark.read.parquet(self._table(term))
+
     def _add(self, term: Term, rows: DataFrame) -> DataFrame:
         schema = rows.select(*term.keys, F.col("rate").alias("effect")).schema
         effects = self.spark.read.schema(schema).parquet(self._table(term))

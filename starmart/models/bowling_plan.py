@@ -1,14 +1,11 @@
 """Advice on who should bowl each over against a given opponent.
 
 An innings is planned as ten spells of five overs: one from each end in each of five stretches of
-ten overs. No bowler gets more than two spells, which is the limit of ten overs, and none bowls
-two overs running.
+ten overs. No player gets more than two spells, which is the limit of ten overs, and none bowls two
+overs running. Players are told apart by their resolved ids, whatever scorers have called them.
 """
 
-import json
-from itertools import combinations, product
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.cricket import (
@@ -23,166 +20,236 @@ from starmart.functions.cricket import (
     phase_of,
     sides_of_match,
 )
-from starmart.functions.text import is_filled
+from starmart.functions.numbers import or_zero
+from starmart.functions.text import folded, is_filled
 from starmart.models.additive import AdditiveModel, Term
 from starmart.operators.concurrency import spread
 from starmart.operators.joins import lookup
+from starmart.quality.identity import resolve_players
 from starmart.sources import feed
 from starmart.storage.scratch import materialize, output_folder
 
+_FIXTURE = ["team", "opponent"]
 _PHASES = ("powerplay", "middle", "death")
-_ATTACK_SIZE = 6
 
-# A side has eleven players, so that many are considered as its bowlers and as its batters.
-_ELEVEN = 11
+# The other nine spells can bar at most five players from a spell: four who have two each, and the
+# one at the other end. So one of the six cheapest in its phase is free to take it, and a plan that
+# gives it to anyone else is not the cheapest.
+_CANDIDATES_PER_PHASE = 6
 
-# Stands for the cost of an over that no known bowler can take, so that plans have fewest of them.
-_UNFILLED_COST = 1e6
+# Added to the price of a spell, so that part-timers are used, and overs left open, only if need be.
+_PART_TIMER_PRICE = 1e3
+_NOBODY_PRICE = 1e6
 
 # From the broadest to the narrowest, each needing more balls to be believed than it usually has.
+_BATTER = Term(("striker",), 150)
+_DUEL = Term(("bowler", "striker"), 1_000)
 _TERMS = (
     Term(("phase",), 0),
-    Term(("striker",), 150),
+    _BATTER,
     Term(("bowler",), 400),
     Term(("bowler", "phase"), 1_000),
-    Term(("bowler", "striker"), 1_000),
+    _DUEL,
 )
 
 
-def spell_orders() -> list[list[int]]:
-    """The ways to deal the ten spells to six bowlers, numbered from the best in the middle overs.
+def _candidates(costs: DataFrame) -> DataFrame:
+    """For each fixture, one array per phase of its cheapest options, filled up with nobody."""
+    price = F.col("runs") + _PART_TIMER_PRICE * F.col("is_part_timer").cast("int")
+    option = F.struct(price.alias("price"), "bowler", "runs", "is_part_timer")
+    options = spread(costs, *_FIXTURE).withColumn("option", option)
+    nobody = f"struct({_NOBODY_PRICE}D AS price, NULL AS bowler, NULL AS runs, NULL AS is_part_timer)"
+    vacancies = F.array_repeat(F.expr(nobody), _CANDIDATES_PER_PHASE)
 
-    Once the opening pair and the closing pair are chosen, the middle spells go to the best bowlers
-    who have spells left. The cheapest of all plans is therefore among these 225.
-    """
-    bowlers, orders = range(_ATTACK_SIZE), []
-    for opening, closing in product(combinations(bowlers, 2), repeat=2):
-        free = [bowler for bowler in bowlers for _ in range(2 - (opening + closing).count(bowler))]
-        order = list(opening)
-        for pair in [*zip(free[:3], free[3:6], strict=True), closing]:
-            # Whoever bowled the last over of a stretch cannot bowl the first of the next.
-            order += reversed(pair) if pair[0] == order[-1] else pair
-        orders.append(order)
-    return orders
+    def shortlist(phase: str) -> Column:
+        is_candidate = (F.col("phase") == phase) & F.col("bowler").isNotNull()
+        known = F.sort_array(F.collect_list(F.when(is_candidate, F.col("option"))))
+        return F.slice(F.concat(known, vacancies), 1, _CANDIDATES_PER_PHASE).alias(phase)
+
+    cheapest = Window.partitionBy(*_FIXTURE, "phase").orderBy("option")
+    return (
+        options.withColumn("choice", F.row_number().over(cheapest))
+        .where(F.col("choice") <= _CANDIDATES_PER_PHASE)
+        .groupBy(*_FIXTURE)
+        .agg(*map(shortlist, _PHASES))
+    )
+
+
+def _each_pair(options: str) -> Column:
+    others = f"slice({options}, n + 2, {_CANDIDATES_PER_PHASE})"
+    pairs = f"transform({options}, (one, n) -> transform({others}, other -> array(one, other)))"
+    return F.expr(f"explode(flatten({pairs}))")
 
 
 def plan_overs(costs: DataFrame) -> DataFrame:
     """The cheapest plan for each ``team`` and ``opponent``, as one row per over.
 
-    ``costs`` has, for each ``bowler``, the cost of an over in the ``powerplay``, the ``middle`` and
-    the ``death``. The six who are cheapest over a whole innings form the attack. With fewer than
-    five bowlers, some overs are left with a null bowler.
+    ``costs`` has the ``runs`` that an over of each ``bowler`` costs in each ``phase``, and whether
+    the bowler ``is_part_timer``. Every opening pair is tried with every closing pair; the middle
+    spells then go to the cheapest who have spells left. With fewer than five players, some overs
+    have a null bowler.
     """
-    fixture = ["team", "opponent"]
-    whole_innings = F.expr("powerplay + 3 * middle + death")
-    cheapest = Window.partitionBy(*fixture).orderBy(whole_innings, "bowler")
-    option = F.struct("middle", "bowler", F.array(*_PHASES).alias("by_phase"))
-    attacks = (
-        spread(costs, *fixture)
-        .withColumn("choice", F.row_number().over(cheapest))
-        .where(F.col("choice") <= _ATTACK_SIZE)
-        .groupBy(*fixture)
-        .agg(F.sort_array(F.collect_list(option)).alias("attack"))
-    )
-    phase_of_spell = (0, 0, 1, 1, 1, 1, 1, 1, 2, 2)
-    total = " + ".join(
-        f"coalesce(get(attack, spells[{spell}]).by_phase[{phase}], {_UNFILLED_COST}D)"
-        for spell, phase in enumerate(phase_of_spell)
+    spells_left = "2 - size(filter(opening || closing, taken -> taken.bowler = one.bowler))"
+    middle = f"slice(flatten(transform(middle, one -> array_repeat(one, {spells_left}))), 1, 6)"
+    total = "aggregate(spells, 0D, (total, spell) -> total + spell.price)"
+    best = (
+        _candidates(costs)
+        .withColumn("opening", _each_pair("powerplay"))
+        .withColumn("closing", _each_pair("death"))
+        .withColumn("spells", F.expr(f"opening || {middle} || closing"))
+        .groupBy(*_FIXTURE)
+        .agg(F.expr(f"min(struct({total}, spells)).spells AS spells"))
     )
-    orders = f"from_json('{json.dumps(spell_orders())}', 'array<array<int>>')"
-    best = f"array_min(transform({orders}, spells -> struct({total}, spells AS spells))).spells"
-
-    spell = F.expr("int(over_no div 10 * 2 + over_no % 2)")
-    chosen = F.get("attack", F.col("spells")[spell])
+    # A player's two middle spells are neighbours in the list, so they fall in different stretches.
+    stretches = ((0, 1), (2, 5), (3, 6), (4, 7), (8, 9))
+    pairs = ", ".join(f"array(spells[{one}], spells[{other}])" for one, other in stretches)
+    # Whoever bowled the last over of a stretch cannot bowl the first of the next.
+    in_turn = "IF(pair[0].bowler = try_element_at(earlier, -1).bowler, reverse(pair), pair)"
+    ordered = f"aggregate(array({pairs}), slice(spells, 1, 0), (earlier, pair) -> earlier || {in_turn})"
     return (
-        attacks.withColumn("spells", F.expr(best))
+        best.withColumn("spells", F.expr(ordered))
         .withColumn("over_no", F.explode(F.sequence(F.lit(0), F.lit(OVERS_PER_INNINGS - 1))))
+        .withColumn("spell", F.expr("spells[int(over_no div 10 * 2 + over_no % 2)]"))
         .select(
-            *fixture,
+            *_FIXTURE,
             "over_no",
             phase_of("over_no").alias("phase"),
-            chosen["bowler"].alias("bowler"),
-            chosen["by_phase"][F.lit(list(phase_of_spell))[spell]].alias("expected_net_runs"),
+            "spell.bowler",
+            "spell.is_part_timer",
+            F.col("spell.runs").alias("expected_net_runs"),
         )
     )
 
 
-def _current_eleven(cells: DataFrame, team: str, player: str) -> DataFrame:
-    """The (team, player) with the most balls in the last season in which the team had any."""
-    uses = cells.groupBy(F.col(team).alias("team"), "season", player).agg(F.sum("balls").alias("n"))
-    of_team = Window.partitionBy("team")
-    place = F.row_number().over(of_team.orderBy(F.desc("season"), F.desc("n"), player))
-    return (
-        uses.withColumn("place", place)
-        .where(F.col("place") <= _ELEVEN)
-        .withColumn("is_current", F.col("season") == F.max("season").over(of_team))
-        .where("is_current")
-        .select("team", player)
+def _cells(deliveries: DataFrame, identities: DataFrame) -> DataFrame:
+    """Balls and net runs by season, teams and phase, with ids for ``striker`` and ``bowler``."""
+    names = ("season", "batting_team", "bowling_team", "striker", "bowler")
+    cells = (
+        deliveries.where(in_main_innings() & in_allotted_overs() & has_possible_runs())
+        .where(is_filled(*names))
+        .groupBy(*names, phase_of().alias("phase"))
+        .agg(F.count("*").alias("balls"), F.sum(net_runs(is_bowler_wicket())).alias("runs"))
     )
+    for team, role in (("batting_team", "striker"), ("bowling_team", "bowler")):
+        ids = identities.select("team", "player_name", "player_id").toDF(team, role, "player_id")
+        cells = cells.join(ids, [team, role]).drop(role).withColumnRenamed("player_id", role)
+    return cells
+
+
+def _squads(cells: DataFrame) -> DataFrame:
+    """Each ``player`` of a ``team`` in its last season, a part-timer if they did not bowl then."""
+    roles = "stack(2, batting_team, striker, true, bowling_team, bowler, false)"
+    players = (
+        cells.selectExpr("season", f"{roles} AS (team, player, batted)")
+        .groupBy("team", "season", "player")
+        .agg(F.bool_and("batted").alias("is_part_timer"))
+    )
+    latest = players.groupBy("team").agg(F.max("season").alias("season"))
+    return lookup(players, latest, ["team", "season"], "left_semi").drop("season")
 
 
-def _likely_batters(cells: DataFrame) -> DataFrame:
-    """The current batters of each ``opponent``, weighted by the balls they face in a phase."""
-    current = _current_eleven(cells, "batting_team", "striker").toDF("batting_team", "striker")
+def _likely_batters(cells: DataFrame, squads: DataFrame) -> DataFrame:
+    """The ``share`` of a phase's balls that each current batter of an ``opponent`` will face."""
+    current = squads.select("team", "player").toDF("batting_team", "striker")
     faced = [F.sum(F.when(F.col("phase") == name, F.col("balls"))).alias(name) for name in _PHASES]
-    return (
+    weighted = (
         lookup(cells, current, ["batting_team", "striker"], "left_semi")
         .groupBy(F.col("batting_team").alias("opponent"), "striker")
         .agg(*faced)
         .unpivot(["opponent", "striker"], list(_PHASES), "phase", "balls")
-        .selectExpr("opponent", "striker", "phase", "coalesce(balls, 0) + 1 AS weight")
+        .withColumn("weight", or_zero("balls") + 1)
+    )
+    totals = weighted.groupBy("opponent", "phase").agg(F.sum("weight").alias("total"))
+    return lookup(weighted, totals, ["opponent", "phase"]).selectExpr(
+        "opponent", "phase", "striker", "weight / total AS share"
     )
 
 
-def advise(deliveries: DataFrame, fixtures: DataFrame, model_folder: str) -> DataFrame:
-    """A plan for each (team, opponent) of ``fixtures`` of whom both have played before."""
-    names = ("season", "batting_team", "bowling_team", "striker", "bowler")
-    balls = deliveries.where(in_main_innings() & in_allotted_overs() & has_possible_runs())
-    cells = materialize(
-        balls.where(is_filled(*names))
-        .groupBy(*names, phase_of().alias("phase"))
-        .agg(F.count("*").alias("balls"), F.sum(net_runs(is_bowler_wicket())).alias("runs"))
-    )
+def _costs(options: DataFrame, batters: DataFrame, model: AdditiveModel) -> DataFrame:
+    """The ``runs`` of an over: against an average batter, plus what the likely batters add.
+
+    The model is a sum, so bowlers need not be paired with all batters, only with those they met.
+    """
+    added = F.sum(F.col("share") * F.col("effect"))
+    faced = ["opponent", "phase"]
+    strength = batters.join(model.effects(_BATTER), "striker").groupBy(*faced)
+    matchups = batters.join(model.effects(_DUEL), "striker").groupBy(*faced, "bowler")
+    priced = model.predict(options.withColumn("striker", F.lit(None).cast("bigint")))
+    priced = lookup(priced, strength.agg(added.alias("strength")), faced)
+    priced = lookup(priced, matchups.agg(added.alias("matchups")), [*faced, "bowler"])
+    rate = F.col("rate") + or_zero("strength") + or_zero("matchups")
+    return priced.select(*options.columns, (BALLS_PER_OVER * rate).alias("runs"))
+
+
+def advise(
+    deliveries: DataFrame, identities: DataFrame, fixtures: DataFrame, model_folder: str
+) -> DataFrame:
+    """A plan for every (team, opponent) of ``fixtures``, given the feed's ``resolve_players``."""
+    cells = materialize(_cells(deliveries, identities))
     model = AdditiveModel(deliveries.sparkSession, model_folder, _TERMS)
     model.fit(cells)
 
-    bowlers = lookup(fixtures, _current_eleven(cells, "bowling_team", "bowler"), "team", "inner")
-    batters = materialize(_likely_batters(cells))
-    duels = model.predict(spread(bowlers, "team", "opponent").join(batters, "opponent"))
-    weights = {name: F.when(F.col("phase") == name, F.col("weight")) for name in _PHASES}
-    costs = duels.groupBy("team", "opponent", "bowler").agg(
-        *[
-            (BALLS_PER_OVER * F.sum(weight * F.col("rate")) / F.sum(weight)).alias(name)
-            for name, weight in weights.items()
-        ]
-    )
-    likeliest = batters.groupBy("opponent", "phase").agg(
-        F.expr("slice(sort_array(collect_list(struct(-weight, striker))), 1, 3).striker AS names")
-    )
-    plans = plan_overs(costs)
-    return lookup(plans, likeliest, ["opponent", "phase"]).selectExpr(
-        *plans.columns, "names AS likely_batters"
+    squads = materialize(_squads(cells))
+    batters = materialize(_likely_batters(cells, squads))
+    options = fixtures.join(squads.withColumnRenamed("player", "bowler"), "team", "left")
+    by_phase = options.withColumn("phase", F.explode(F.lit(list(_PHASES))))
+    plans = plan_overs(_costs(by_phase, batters, model)).withColumnRenamed("bowler", "bowler_id")
+
+    names = identities.select("player_id", "canonical_name").distinct().toDF("bowler_id", "bowler")
+    by_share = Window.partitionBy("opponent", "phase").orderBy(F.desc("share"), "striker")
+    likeliest = (
+        batters.withColumn("place", F.row_number().over(by_share))
+        .where("place <= 3")
+        .join(names.toDF("striker", "name"), "striker")
+        .groupBy("opponent", "phase")
+        .agg(F.expr("sort_array(collect_list(struct(place, name))).name AS likely_batters"))
     )
+    described = lookup(lookup(plans, names, "bowler_id"), likeliest, ["opponent", "phase"])
+    return described.select(*plans.columns, "bowler", "likely_batters")
 
 
-def bowling_plan_advice(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Advise each team who should bowl each over when it next meets a rival of its latest season.
+def _scheduled_fixtures(schedule: DataFrame, identities: DataFrame) -> DataFrame:
+    """Both sides of each scheduled match, spelt as the feed mostly spells them."""
+    known = identities.groupBy("team").agg(F.sum("match_count").alias("uses"))
+    usual = F.max_by("team", F.struct("uses", "team"))
+    spellings = materialize(known.groupBy(folded("team")).agg(usual).toDF("folded", "usual"))
+    matches = schedule.select("team", "opponent").toDF("team1", "team2").distinct()
+    for side in matches.columns:
+        found = matches.withColumn("folded", folded(side)).join(spellings, "folded", "left")
+        matches = found.withColumn(side, F.coalesce("usual", F.trim(side))).drop("folded", "usual")
+    return matches.where(is_filled("team1", "team2") & has_two_sides()).select(sides_of_match())
 
-    Both sides are taken as they last played. A bowler's over is priced against the batters likely
-    to face it, by the record of the bowler overall, in that phase and against each of them.
-    ``expected_net_runs`` is the runs it should yield less the worth of the wickets it should take,
-    and ``likely_batters`` are the three who most often bat in that phase.
-    """
+
+def _recent_rivals(matches: DataFrame) -> DataFrame:
+    """Each team with every opponent of the last season in which it had any."""
     meetings = (
-        feed.current_matches(spark, data_dir, "season", "team1", "team2")
-        .where(has_two_sides())
+        matches.where(has_two_sides())
         .select("season", sides_of_match())
-        .groupBy("team", "opponent")
+        .groupBy(*_FIXTURE)
         .agg(F.max("season").alias("season"))
     )
     latest = meetings.groupBy("team").agg(F.max("season").alias("season"))
-    rivals = lookup(meetings, latest, ["team", "season"], "left_semi").select("team", "opponent")
+    return lookup(meetings, latest, ["team", "season"], "left_semi").select(*_FIXTURE)
+
+
+def bowling_plan_advice(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Advise each team who should bowl each over against its scheduled and its recent opponents.
+
+    Both sides are taken as they played in their last season, and every player is considered. An
+    over is priced by the bowler's record overall, in that phase and against each likely batter:
+    ``expected_net_runs`` is the runs it should yield less the worth of the wickets it should take.
+    ``likely_batters`` are the three who most often bat in that phase.
+
+    Every fixture gets its fifty rows. An opponent without balls is taken as average. Batters make
+    up for missing bowlers, and only a side with under five known players has overs left open.
+    """
+    deliveries = feed.deliveries(spark, data_dir)
+    matches = feed.current_matches(spark, data_dir, "season", "team1", "team2")
+    identities = materialize(resolve_players(deliveries, matches.select("match_number", "season")))
+    fixtures = _recent_rivals(matches)
+    if feed.has_table(spark, data_dir, "raw_fixtures"):
+        fixtures = fixtures.union(_scheduled_fixtures(feed.fixtures(spark, data_dir), identities))
     folder = f"{output_folder(spark, output_dir)}/bowling_model"
-    return advise(feed.deliveries(spark, data_dir), rivals, folder)
+    return advise(deliveries, identities, materialize(fixtures.distinct()), folder)

@@ -5,10 +5,13 @@ and the stints of one player are linked by transfers. Where the evidence is not
 stay apart, since a split career is easier to notice and to mend than a mixed one.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.cricket import players_of_ball
+from starmart.functions.parsing import iso_date
 from starmart.functions.text import is_filled, plain_name
 from starmart.operators.graph import connected_components
 from starmart.operators.joins import lookup
@@ -17,79 +20,112 @@ from starmart.operators.similar_text import one_edit_apart
 from starmart.sources import feed
 from starmart.storage.scratch import materialize, store
 
-# In a name shorter than this, one other letter is more likely another name than a slip.
-_SHORTEST_NAME_WITH_SLIPS = 6
-
-# A slip is made in at most this many matches, or in at most this share of the right name's.
-_SLIP_MATCHES = 2
+# A slip is made in at most this share of the matches of the right name. If the first name or the
+# initials, by which siblings differ, are the same, it is enough that it is made in this few.
 _SLIP_SHARE = 0.25
+_SLIP_MATCHES = 2
+
+# A player is taken to stay with a team this long after a single match, and for a shorter time the
+# more days their stay is known by.
+_DAYS_AFTER_ONE_MATCH = 14
 
 
 def _appearances(deliveries: DataFrame, match_seasons: DataFrame) -> DataFrame:
     """Each spelling in each match, in the season of the match's line, or else of the ball."""
-    uses = (
-        deliveries.select("match_id", "season", players_of_ball())
+    uses = materialize(
+        deliveries.select("match_id", "season", "start_date", players_of_ball())
         .where(is_filled("player_name", "team"))
         .distinct()
     )
+    forms = uses.select("player_name").distinct().withColumn("form", plain_name("player_name"))
     seasons = match_seasons.toDF("match_id", "listed_season")
-    return lookup(uses, seasons, "match_id").select(
+    return lookup(lookup(uses, forms, "player_name"), seasons, "match_id").select(
         "team",
         "player_name",
-        plain_name("player_name").alias("form"),
+        "form",
         "match_id",
         F.expr("coalesce(nullif(listed_season, ''), nullif(season, ''))").alias("season"),
+        F.unix_date(iso_date("start_date")).alias("day"),
     )
 
 
 def _slips(appearances: DataFrame, forms: DataFrame) -> DataFrame:
-    """Links between a team's forms that differ by one letter after the first name or initials.
+    """Links from each rare form to the commonest form of its team that is one letter away.
 
-    One of the two must be rare, and they must never be named in the same match.
+    All forms are compared, and evidence decides: the two must never be named in the same match. A
+    form is a slip of just one name, so it cannot join two siblings between whom it lies.
     """
-    long_enough = forms.where(F.length("form") >= _SHORTEST_NAME_WITH_SLIPS)
-    shared_words = long_enough.groupBy("team", "first_word").count().where("count > 1")
-    comparable = lookup(long_enough, shared_words, ["team", "first_word"], "left_semi")
-    counts = forms.select("team", "form", "matches")
-    fewer, more = F.least("matches_a", "matches_b"), F.greatest("matches_a", "matches_b")
+    described = forms.select("team", "form", F.struct("matches", "form", "first_word"))
+    is_rare = f"""rare.matches <= usual.matches * {_SLIP_SHARE}
+        OR rare.matches <= {_SLIP_MATCHES} AND rare.first_word = usual.first_word"""
     close = materialize(
-        one_edit_apart(comparable, ["team", "first_word"], "form")
-        .join(counts.toDF("team", "text_a", "matches_a"), ["team", "text_a"])
-        .join(counts.toDF("team", "text_b", "matches_b"), ["team", "text_b"])
-        .where((fewer <= _SLIP_MATCHES) | (fewer <= more * _SLIP_SHARE))
+        one_edit_apart(forms, ["team"], "form")
+        .join(described.toDF("team", "text_a", "a"), ["team", "text_a"])
+        .join(described.toDF("team", "text_b", "b"), ["team", "text_b"])
+        .selectExpr("team", "text_a", "text_b", "least(a, b) AS rare", "greatest(a, b) AS usual")
+        .where(is_rare)
     )
     played = appearances.select("team", "form", "match_id")
     team_mates = close.join(played.toDF("team", "text_a", "match_id"), ["team", "text_a"]).join(
         played.toDF("team", "text_b", "match_id"), ["team", "text_b", "match_id"], "left_semi"
     )
-    return close.join(team_mates, ["team", "text_a", "text_b"], "left_anti").selectExpr(
-        "struct(team, text_a AS form) AS source", "struct(team, text_b AS form) AS target"
+    return (
+        close.join(team_mates, ["team", "text_a", "text_b"], "left_anti")
+        .groupBy("team", "rare")
+        .agg(F.max("usual").alias("usual"))
+        .selectExpr("struct(team, rare.form) AS source", "struct(team, usual.form) AS target")
     )
 
 
-def _transfers(stints: DataFrame) -> DataFrame:
+def _periods(spells: DataFrame) -> DataFrame:
+    """Number, as ``step``, the periods of each form: the runs of its spells that overlap in time.
+
+    A spell is a stint's ``first_day`` to its ``last_day`` of one season.
+    """
+    start = ["form", "season", "first_day"]
+    # These windows hold one row per day, however many players share the name.
+    earlier = Window.partitionBy("form", "season").orderBy("first_day")
+    reached = F.max("last_day").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    steps = (
+        spells.groupBy(*start)
+        .agg(F.max("last_day").alias("last_day"))
+        .withColumn("opens", F.coalesce(F.col("first_day") > reached, F.lit(True)))
+        .withColumn("step", F.count_if("opens").over(Window.partitionBy("form").orderBy(*start)))
+    )
+    return lookup(spells, steps.select(*start, "step"), start).select("form", "stint", "step")
+
+
+def _transfers(appearances: DataFrame, stints: DataFrame) -> DataFrame:
     """Links between stints where a name leaves just one team, and is next new to just one other.
 
-    Two stints that share a season are namesakes, and are not linked.
+    That may be within a season. Two stints whose playing dates overlap in any season are namesakes
+    and are not linked; a season without a valid date is taken as played from end to end.
     """
-    active = stints.select("form", "stint", "seasons", F.explode("seasons").alias("season"))
-    # This window holds one row per season, however many players share the name.
-    step = F.row_number().over(Window.partitionBy("form").orderBy("season"))
-    steps = active.select("form", "season").distinct().withColumn("step", step)
+    last_day = F.max("day") + F.try_divide(F.lit(_DAYS_AFTER_ONE_MATCH), F.count_distinct("day"))
+    spells = (
+        appearances.join(stints, ["team", "form"])
+        .where("season IS NOT NULL")
+        .groupBy("stint", "season")
+        .agg(
+            F.coalesce(F.min("day"), F.lit(-math.inf)).alias("first_day"),
+            F.coalesce(last_day, F.lit(math.inf)).alias("last_day"),
+        )
+    )
+    active = _periods(materialize(stints.select("form", "stint").join(spells, "stint")))
     moves = (
-        lookup(active, steps, ["form", "season"])
-        .selectExpr("form", "stint", "seasons", "stack(2, step, 1, step + 1, -1) AS (step, change)")
-        .groupBy("form", "step", "stint", "seasons")
+        active.withColumn("steps", F.collect_set("step").over(Window.partitionBy("form", "stint")))
+        .selectExpr("form", "stint", "steps", "stack(2, step, 1, step + 1, -1) AS (step, change)")
+        .groupBy("form", "step", "stint", "steps")
         .agg(F.sum("change").alias("change"))
     )
     left, joined = (
-        F.when(F.count_if(moved) == 1, F.max(F.when(moved, F.struct("stint", "seasons"))))
+        F.when(F.count_if(moved) == 1, F.max(F.when(moved, F.struct("stint", "steps"))))
         for moved in (F.col("change") < 0, F.col("change") > 0)
     )
     return (
         moves.groupBy("form", "step")
         .agg(left.alias("old"), joined.alias("new"))
-        .where(~F.arrays_overlap("old.seasons", "new.seasons"))
+        .where(~F.arrays_overlap("old.steps", "new.steps"))
         .selectExpr("old.stint AS source", "new.stint AS target")
     )
 
@@ -107,18 +143,13 @@ def resolve_players(deliveries: DataFrame, match_seasons: DataFrame) -> DataFram
     forms = materialize(
         appearances.groupBy("team", "form").agg(
             F.count_distinct("match_id").alias("matches"),
-            F.collect_set("season").alias("own_seasons"),
             plain_name(F.mode(first_word, deterministic=True)).alias("first_word"),
         )
     )
     keyed = forms.withColumn("name", F.struct("team", "form"))
     in_stints = materialize(_with_group(keyed, "name", _slips(appearances, forms), "stint"))
-    seasons = (
-        in_stints.select("stint", F.explode("own_seasons").alias("season"))
-        .groupBy("stint")
-        .agg(F.sort_array(F.collect_set("season")).alias("seasons"))
-    )
-    people = _with_group(in_stints, "stint", _transfers(in_stints.join(seasons, "stint")), "person")
+    transfers = _transfers(appearances, in_stints.select("team", "form", "stint"))
+    people = _with_group(in_stints, "stint", transfers, "person")
 
     spellings = materialize(
         appearances.groupBy("team", "form", "player_name")

@@ -8,10 +8,28 @@ from random import Random
 import pytest
 
 from starmart.models.bowling_plan import bowling_plan_advice, plan_overs
+from starmart.quality.identity import player_identity_resolution
 from tests.support.results import rows_of
 from tests.support.tables import ball, match_line, write_tables
 
-COSTS = "team int, opponent int, bowler int, powerplay double, middle double, death double"
+COSTS = "team int, opponent int, bowler int, phase string, runs double, is_part_timer boolean"
+
+
+def planned(spark, attacks, part_timers=()):
+    rows = [
+        (team, 0, bowler, phase, float(runs), bowler in part_timers)
+        for team, costs in enumerate(attacks)
+        for bowler, by_phase in enumerate(costs, 1)
+        for phase, runs in zip(("powerplay", "middle", "death"), by_phase, strict=True)
+    ]
+    return plan_overs(spark.createDataFrame(rows, COSTS))
+
+
+def assert_lawful(plans):
+    for overs in plans.values():
+        assert len(overs) == 50
+        assert max(Counter(filter(None, overs)).values(), default=0) <= 10
+        assert all(one is None or one != following for one, following in pairwise(overs))
 
 
 def plans_of(advice):
@@ -38,31 +56,50 @@ def cheapest_by_trying_all(costs):
     return rest(0, ())
 
 
-def test_every_plan_keeps_the_laws(spark, any_dir):
-    for overs in plans_of(bowling_plan_advice(spark, any_dir)).values():
-        assert len(overs) == 50
-        assert max(Counter(filter(None, overs)).values()) <= 10
-        assert all(one is None or one != following for one, following in pairwise(overs))
+@pytest.mark.parametrize("any_dir", ["large_dir", "messy_dir", "empty_dir"], indirect=True)
+def test_every_plan_keeps_the_laws_for_each_real_player(spark, any_dir):
+    advice = bowling_plan_advice(spark, any_dir)
+    plans = plans_of(advice.withColumn("bowler", advice.bowler_id))
+    assert_lawful(plans)
+    players = set(rows_of(player_identity_resolution(spark, any_dir), "team", "player_id"))
+    assert {(team, one) for (team, _), overs in plans.items() for one in overs if one} <= players
 
 
 def test_no_other_deal_of_the_spells_is_cheaper(spark):
     random = Random(0)
     attacks = [
-        [tuple(random.uniform(2, 9) for _ in range(3)) for _ in range(size)] for size in [5, 6] * 10
+        [tuple(random.uniform(2, 9) for _ in range(3)) for _ in range(size)]
+        for size in [5, 6, 7, 8] * 5 + [10]
     ]
-    rows = [
-        (team, 0, bowler, *by_phase)
-        for team, costs in enumerate(attacks)
-        for bowler, by_phase in enumerate(costs)
-    ]
-    plans = plan_overs(spark.createDataFrame(rows, COSTS))
+    plans = planned(spark, attacks)
+    assert_lawful(plans_of(plans))
     totals = [total for _, total in rows_of(plans.groupBy("team").sum("expected_net_runs"))]
     assert totals == pytest.approx([cheapest_by_trying_all(costs) for costs in attacks])
 
 
-def test_overs_that_no_known_bowler_can_take_are_left_open(spark):
-    costs = spark.createDataFrame([(1, 2, bowler, 4.0, 5.0, 6.0) for bowler in (7, 8, 9)], COSTS)
-    assert Counter(plans_of(plan_overs(costs))[1, 2]) == {7: 10, 8: 10, 9: 10, None: 20}
+def test_a_specialist_is_used_however_many_are_better_overall(spark):
+    overs = plans_of(planned(spark, [[(5, 5, 9)] * 14 + [(9, 9, 2)]]))[0, 0]
+    assert overs[40:].count(15) == overs.count(15) == 5
+
+
+def test_part_timers_fill_in_and_only_then_are_overs_left_open(spark):
+    attacks = [[(4, 5, 6)] * 3, [(4, 5, 6)] * 4 + [(1, 1, 1), (3, 3, 3)]]
+    plans = plans_of(planned(spark, attacks, part_timers=(5, 6)))
+    assert Counter(plans[0, 0]) == {1: 10, 2: 10, 3: 10, None: 20}
+    assert Counter(plans[1, 0]) == dict.fromkeys([1, 2, 3, 4, 5], 10)
+
+
+def test_two_spellings_are_one_bowler_and_every_scheduled_side_is_advised(spark, tmp_path):
+    names = ["Bo Walsh", "BO WALSH", "Bo Walsh", "Cedar", "Dogwood", "Juniper", "Maple"]
+    balls = [
+        ball(n, match_id=n, bowler=name, runs_off_bat=0 if " " in name else 4)
+        for n, name in enumerate(names * 20)
+    ]
+    schedule = [{"line_no": 1, "team": "herons ", "opponent": "Newcomers"}]
+    data_dir = write_tables(tmp_path, raw_deliveries=balls, raw_fixtures=schedule)
+    plans = plans_of(bowling_plan_advice(spark, data_dir))
+    assert Counter(plans["Herons", "Newcomers"]) == dict.fromkeys(names[2:], 10)
+    assert plans["Newcomers", "Herons"] == [None] * 50 and len(plans) == 2
 
 
 def test_the_plan_follows_phases_matchups_and_transfers(spark, tmp_path):
@@ -82,8 +119,10 @@ def test_the_plan_follows_phases_matchups_and_transfers(spark, tmp_path):
     lines = [match_line(1), match_line(2, team1="Gulls")]
     data_dir = write_tables(tmp_path, raw_deliveries=balls, raw_matches=lines)
 
-    advice = bowling_plan_advice(spark, data_dir)
+    all_advice = bowling_plan_advice(spark, data_dir)
 
+    assert len(plans_of(all_advice)) == 4
+    advice = all_advice.where("team = 'Herons'")
     likely = rows_of(advice.select("opponent", "likely_batters").distinct())
     assert likely == [("Gulls", ["Gull"]), ("Otters", ["Otter"])]
     plans = plans_of(advice)

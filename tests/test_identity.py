@@ -13,7 +13,7 @@ from tests.support.tables import ball, write_tables
 
 EARLY, MIDDLE, LATE = "2021/22", "2022/23", "2023/24"
 
-# Each real player, as (team, spelling, season, matches).
+# Each real player, as (team, spelling, season, matches); a match is played on the day of its number.
 PLAYERS = {
     "varied": [
         ("Otters", "RJ Pélaud", EARLY, [1, 2, 3]),
@@ -36,6 +36,19 @@ PLAYERS = {
     "one of two who left": [("Otters", "S Vane", EARLY, [1])],
     "other of two who left": [("Gulls", "S Vane", EARLY, [6])],
     "either of them": [("Terns", "S Vane", LATE, [31])],
+    "short name": [("Otters", "K Shah", EARLY, range(1, 13)), ("Otters", "K Shaj", EARLY, [13])],
+    "slip in the first name": [
+        ("Otters", "Rohan Marlow", EARLY, range(1, 13)),
+        ("Otters", "Rohen Marlow", EARLY, [13]),
+    ],
+    "sibling who is as near to that slip": [("Otters", "Roben Marlow", EARLY, range(1, 9))],
+    "moves within a season": [
+        ("Otters", "L Tarn", EARLY, [1, 2, 3]),
+        ("Gulls", "L Tarn", EARLY, [14, 15]),
+        ("Gulls", "L Tarn", MIDDLE, [20]),
+    ],
+    "plays on": [("Otters", "M Voss", EARLY, [1, 13])],
+    "namesake in between": [("Gulls", "M Voss", EARLY, [6])],
 }
 
 
@@ -43,6 +56,7 @@ PLAYERS = {
 def squads_dir(tmp_path_factory):
     innings = [
         {"batting_team": team, "striker": name, "season": season, "match_id": match}
+        | {"start_date": f"{season[:4]}-12-{match:02d}"}
         for uses in PLAYERS.values()
         for team, name, season, matches in uses
         for match in matches
@@ -69,6 +83,21 @@ def test_resolved_careers_add_up_each_real_player(spark, squads_dir):
     assert ("RJ Pélaud", 20) in careers
 
 
+def test_a_ball_without_a_team_is_credited_or_shown_apart(spark, tmp_path):
+    uses = [("Ash", "Otters"), ("Ash", None), ("Yew", "Otters"), ("Yew", "Gulls"), ("Yew", "")]
+    balls = [
+        ball(n, striker=name, batting_team=team, non_striker=None, bowler=None, runs_off_bat=n)
+        for n, (name, team) in enumerate(uses, 1)
+    ]
+    careers = resolved_player_careers(spark, write_tables(tmp_path, raw_deliveries=balls))
+    assert rows_of(careers, "player_id", "canonical_name", "runs") == [
+        (None, "Yew", 5),
+        (1, "Ash", 3),
+        (2, "Yew", 4),
+        (3, "Yew", 3),
+    ]
+
+
 @pytest.mark.parametrize("any_dir", ["messy_dir", "empty_dir"], indirect=True)
 def test_every_spelling_gets_one_id_and_ids_have_no_gaps(spark, any_dir):
     sides = {"striker": "batting_team", "non_striker": "batting_team", "bowler": "bowling_team"}
