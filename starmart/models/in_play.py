@@ -24,11 +24,6 @@ from starmart.operators.joins import BulkLookup
 from starmart.sources import feed
 from starmart.storage.scratch import materialize, output_folder
 
-# No innings is longer or higher. One that is holds the balls of several matches, or a wild figure;
-# it is still forecast, but nothing is learnt from it.
-_MOST_BALLS = 2 * BALLS_PER_INNINGS
-_MOST_RUNS = 1_000
-
 
 def _chase_features() -> dict[str, Column]:
     """The runs needed against the runs within reach, on the scale on which their spread is even.
@@ -39,7 +34,7 @@ def _chase_features() -> dict[str, Column]:
     needed, balls_left = F.col("runs_needed"), F.col("balls_left")
     ceiling = 45 * F.col("wickets_left")
     reach = F.sqrt(or_zero(ceiling * (1 - F.exp(F.try_divide(-1.25 * balls_left, ceiling)))))
-    scored = F.least(F.col("target_runs") - needed, F.lit(_MOST_RUNS))
+    scored = F.col("target_runs") - needed
     # Ten ordinary overs are mixed in, so that the first few balls do not set the pace.
     pace = (scored + 50) / (BALLS_PER_INNINGS - balls_left + 60)
     return {"reach": reach, "reach_over_need": reach - F.sqrt(needed), "pace": (pace - 1) * reach}
@@ -50,7 +45,8 @@ def chase_win_probability(
 ) -> DataFrame:
     """Give the chasing side's chance of winning after every ball of a season's decided matches.
 
-    A logistic regression on the ``chase_state``, which knows nothing of later balls.
+    A logistic regression on the ``chase_state``, which knows nothing of later balls. All earlier
+    chases are learnt from; one with any number of balls weighs no more than a full innings.
     """
     folder = f"{output_folder(spark, output_dir)}/chase_model"
     matches = feed.current_matches(spark, data_dir, "season", "team1", "team2", "winner")
@@ -61,8 +57,10 @@ def chase_win_probability(
     states = materialize(BulkLookup(outcomes, ["match_id"]).attach(states, "inner"))
 
     model = LinearModel(spark, folder, _chase_features(), logistic=True)
-    training = states.where((F.col("season") < season) & (F.col("target_runs") <= _MOST_RUNS))
-    model.fit(training, F.col("chase_won"), penalty=0.001)
+    earlier = states.where(F.col("season") < season)
+    training = BulkLookup(earlier.groupBy("match_id").count(), ["match_id"]).attach(earlier)
+    weight = F.least(F.lit(1.0), BALLS_PER_INNINGS / F.col("count"))
+    model.fit(training, F.col("chase_won"), penalty=0.001, weight=weight)
     forecasts = states.where(F.col("season") == season).select(
         "delivery_id", "match_id", "chase_won", model.prediction().alias("win_probability")
     )
@@ -89,7 +87,6 @@ def first_innings_forecast(
             F.bool_or(F.col("season") < season).alias("is_earlier"),
             F.bool_or(F.col("season") == season).alias("is_of_season"),
             (F.bool_or(first_half) & F.bool_or(~first_half)).alias("has_both_halves"),
-            F.count("*").alias("balls"),
             sum_if(first_half, total_runs()).alias("halfway_runs"),
             F.sum(total_runs()).alias("final_runs"),
             sum_if(first_half & (F.col("ball") >= halfway - 10), total_runs()).alias("last_ten"),
@@ -105,9 +102,8 @@ def first_innings_forecast(
         "wickets_lost_squared": lost * lost,
     }
     model = LinearModel(spark, folder, features)
-    plausible = (F.col("balls") <= _MOST_BALLS) & F.col("final_runs").between(0, _MOST_RUNS)
     runs_to_come = F.col("final_runs") - F.col("halfway_runs")
-    model.fit(innings.where(F.col("is_earlier") & plausible), runs_to_come, penalty=0.5)
+    model.fit(innings.where("is_earlier"), runs_to_come, penalty=0.5)
 
     forecast = F.col("halfway_runs") + F.greatest(model.prediction(), F.lit(0.0))
     forecasts = innings.where(F.col("is_of_season") & ~F.col("is_earlier")).select(

@@ -1,6 +1,6 @@
 """Linear and logistic models: fitted by MLlib, stored as plain weights, applied as expressions."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -11,6 +11,23 @@ from pyspark.sql import functions as F
 
 from starmart.storage import files
 
+# A value is ordinary up to this many times the geometric mean of its column.
+_ORDINARY = 10.0
+
+
+def _bounded_weight(rows: DataFrame, values: Sequence[Column], weight: Column) -> Column | None:
+    """``weight``, lowered for a row by the square of how far it is beyond the ordinary.
+
+    Such a row then pulls on a fit no harder than one at the edge of the ordinary, as in Mallows'
+    robust regression. None if there are no rows.
+    """
+    logs = (F.sum(weight * F.log1p(F.abs(value))) / F.sum(weight) for value in values)
+    typical = rows.agg(*map(F.exp, logs)).first()
+    if None in typical:
+        return None
+    excess = (F.abs(value) / (_ORDINARY * size) for value, size in zip(values, typical, strict=True))
+    return weight / F.greatest(F.lit(1.0), *excess) ** 2
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -24,19 +41,27 @@ class LinearModel:
     features: Mapping[str, Column]
     logistic: bool = False
 
-    def fit(self, training: DataFrame, label: Column, penalty: float) -> None:
-        """Learn the weights under a ridge ``penalty`` and store them; all 0 without rows."""
+    def fit(
+        self, training: DataFrame, label: Column, penalty: float, weight: Column | None = None
+    ) -> None:
+        """Learn the weights under a ridge ``penalty`` and store them; all 0 without rows.
+
+        Every row counts, by its ``weight``, under a loss that bounds what a wild row can do.
+        """
         intercept, weights = 0.0, [0.0] * len(self.features)
-        examples = training.select(
-            array_to_vector(F.array(*self.features.values())).alias("features"),
-            label.cast("double").alias("label"),
-        )
-        if not examples.isEmpty():
+        values = [*self.features.values(), label.cast("double")]
+        influence = _bounded_weight(training, values, F.lit(1.0) if weight is None else weight)
+        if influence is not None:
+            examples = training.select(
+                array_to_vector(F.array(*self.features.values())).alias("features"),
+                label.cast("double").alias("label"),
+                influence.alias("weight"),
+            )
             if self.logistic:
                 estimator = LogisticRegression(family="binomial", regParam=penalty)
             else:
                 estimator = LinearRegression(solver="normal", regParam=penalty)
-            fitted = estimator.fit(examples)
+            fitted = estimator.setWeightCol("weight").fit(examples)
             intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
         stored = {"intercept": intercept, "weights": dict(zip(self.features, weights, strict=True))}
         files.write_json(self.spark, f"{self.folder}/weights.json", stored)

@@ -142,3 +142,31 @@ def test_chase_probabilities_do_not_see_later_balls(spark, small_dir, sample, tm
     so_far = forecasts.where(forecasts.delivery_id <= now)
     other = chase_win_probability(spark, other_dir)
     assert_same_forecasts(so_far, other, ["delivery_id"], "win_probability")
+
+
+@pytest.mark.parametrize(
+    ("job", "key", "estimate", "tolerance"),
+    [
+        (first_innings_forecast, "match_id", "forecast_runs", 6.0),
+        (chase_win_probability, "delivery_id", "win_probability", 0.02),
+    ],
+)
+def test_wild_training_innings_hardly_move_a_forecast(
+    spark, small_dir, sample, tmp_path, job, key, estimate, tolerance
+):
+    # Made up: one match with a third of all balls, and one with an absurd figure.
+    early = {"season": "2021/22", "runs_off_bat": 1}
+    wild = [
+        ball(-n, match_id=-1, innings=1 + n % 3 // 2, ball=n % 50 + 0.1, **early)
+        for n in range(10, 30_000)
+    ]
+    wild += [ball(-1, match_id=-2, **early), ball(-2, match_id=-2, ball=30.1, extras=2**40, **early)]
+    line = match_line(-1, season="2021/22", winner="Herons")
+    other_dir = write_tables(
+        tmp_path,
+        raw_deliveries=sample["raw_deliveries"] + wild,
+        raw_matches=[*sample["raw_matches"], line],
+    )
+    both = job(spark, small_dir).join(job(spark, other_dir).select(key, estimate).toDF(key, "b"), key)
+    before, after = columns_of(both, estimate, "b")
+    assert np.mean(np.abs(after - before)) < tolerance
