@@ -1,11 +1,13 @@
 """How often scorers send a ball again, and what they change when they do."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.functions.cricket import total_runs
 from starmart.operators.id_sets import IdSet
+from starmart.operators.running import number_rows, with_sliding
 from starmart.sources import feed
+from starmart.storage.scratch import materialize
 
 # What a correction can change, and the columns that state it.
 _ASPECTS = {
@@ -16,35 +18,52 @@ _ASPECTS = {
 }
 
 
+def _versions(rows: DataFrame) -> DataFrame:
+    """What was sent of each repeated ball at each instant, and in what it differs from the last.
+
+    Exact copies are one version, ``sent`` several times.
+    """
+    aspects = [F.struct(*columns).alias(name) for name, columns in _ASPECTS.items()]
+    content = F.first(F.struct(*aspects, total_runs().alias("runs"))).alias("content")
+    repeated = IdSet.repeated(rows, "delivery_id").select(rows)
+    versions = repeated.groupBy("delivery_id", "received_at").agg(F.expr("count(*) AS sent"), content)
+    numbered = number_rows(materialize(versions), ["received_at"], "nth", ["delivery_id"])
+
+    def changes(in_order: WindowSpec) -> dict[str, Column]:
+        now, before = F.col("content"), F.lag("content").over(in_order)
+        return {name: F.coalesce(now[name] != before[name], F.lit(False)) for name in _ASPECTS}
+
+    return with_sliding(numbered, ["delivery_id"], "nth", 1, changes)
+
+
 def feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the first and last version of every resent ball, by season and ground.
+    """Compare the successive versions of every resent ball, by its last season and ground.
 
     The player fact counts every row, so ``surplus_rows`` is by how much it overstates the balls.
-    The other figures say how many resent balls were ``corrected`` and in what, how many runs that
-    added, and how many days the slowest correction took: how long a match's figures may change.
+    The other figures say how many resent balls were ever ``corrected`` and in what, even if changed
+    back, and how many runs that added in the end. ``slowest_correction_days`` runs from a ball's
+    first arrival to its last change, not to a later copy: how long a match's figures may change.
     """
-    rows = feed.deliveries(spark, data_dir)
-    aspects = [F.struct(*columns).alias(name) for name, columns in _ASPECTS.items()]
-    version = F.struct(*aspects, total_runs().alias("runs"), "received_at")
+    is_change = F.greatest(*_ASPECTS)
+    last_change = F.max(F.when(is_change, F.col("received_at"))).cast("date")
     resent = (
-        IdSet.repeated(rows, "delivery_id")
-        .select(rows)
+        _versions(feed.deliveries(spark, data_dir))
         .groupBy("delivery_id")
         .agg(
-            F.count("*").alias("sent"),
-            F.min_by(version, "received_at").alias("old"),
-            F.max_by(version, "received_at").alias("new"),
+            F.sum("sent").alias("sent"),
+            F.min_by("content.runs", "nth").alias("first_runs"),
+            F.max_by("content", "nth").alias("last"),
+            F.datediff(last_change, F.min("received_at").cast("date")).alias("days_taken"),
+            F.bool_or(is_change).alias("corrected"),
+            *[F.bool_or(name).alias(name) for name in _ASPECTS],
         )
         .where("sent > 1")
-        .withColumns({name: F.expr(f"old.{name} != new.{name}") for name in _ASPECTS})
-        .withColumn("corrected", F.greatest(*_ASPECTS))
     )
-    days_taken = "datediff(date(new.received_at), date(old.received_at))"
-    located = resent.select("*", "new.moved.season", "new.moved.venue")
+    located = resent.select("*", "last.moved.season", "last.moved.venue")
     return located.groupBy("season", "venue").agg(
         F.expr("count(*) AS resent_balls"),
         F.expr("sum(sent - 1) AS surplus_rows"),
         *[F.expr(f"count_if({name}) AS {name}") for name in ("corrected", *_ASPECTS)],
-        F.expr("sum(new.runs - old.runs) AS runs_added"),
-        F.expr(f"max(IF(corrected, {days_taken}, NULL)) AS slowest_correction_days"),
+        F.expr("sum(last.runs - first_runs) AS runs_added"),
+        F.expr("max(days_taken) AS slowest_correction_days"),
     )
