@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.cricket import sides_of_match
@@ -21,11 +21,16 @@ ELO_RATINGS: Schema = {
     "rating": "double",
 }
 
-_STARTING_ELO = 1500.0
+STARTING_ELO = 1500.0
 # A lead of this many points makes a team ten times as likely to win as to lose.
 _ELO_SCALE = 400.0
 
 
+def expected_score(own: Column, other: Column) -> Column:
+    """The chance that a side with one Elo rating beats a side with another."""
+    return 1 / (1 + F.pow(10.0, (other - own) / _ELO_SCALE))
+
+
 def _meetings(matches: DataFrame, *groups: str) -> DataFrame:
     """Matches played and won per team and opponent."""
     return (
@@ -49,8 +54,8 @@ def team_elo_ratings(spark: SparkSession, data_dir: str, k_factor: float = 64.0)
         F.expr("collect_set(string(rating_month)) AS months"),
     )
 
-    own, other = (F.coalesce(name, F.lit(_STARTING_ELO)) for name in ("rating", "other_rating"))
-    expected_wins = F.col("played") / (1 + F.pow(10.0, (other - own) / _ELO_SCALE))
+    own, other = (F.coalesce(name, F.lit(STARTING_ELO)) for name in ("rating", "other_rating"))
+    expected_wins = F.col("played") * expected_score(own, other)
     surplus = (F.col("won") - expected_wins).alias("surplus")
     move = k_factor * or_zero(F.try_divide(F.sum("surplus"), F.sum("played")))
     month_end = [
