@@ -1,4 +1,4 @@
-"""The jobs of the warehouse by name. Each takes ``(spark, data_dir)`` and returns a DataFrame."""
+"""The jobs of the warehouse by name. Each takes a session and its source, and gives a DataFrame."""
 
 import inspect
 from collections.abc import Callable
@@ -18,7 +18,7 @@ from starmart.analytics import (
 )
 from starmart.maintenance import balls, bookmarks, matches, monthly_batting, players
 from starmart.models import batting_styles, bowling_plan, in_play, pre_match
-from starmart.plans import jobs, upload_jobs
+from starmart.plans import catalog_jobs, jobs, upload_jobs
 from starmart.quality import (
     corrections,
     identity,
@@ -28,9 +28,9 @@ from starmart.quality import (
     rules,
     validation,
 )
-from starmart.ratings import player_networks, team_strength
+from starmart.ratings import player_networks, qualification, team_strength
 from starmart.sources import handoff, uploads
-from starmart.streaming import monitoring, publishing, scores, upload_trigger
+from starmart.streaming import monitoring, publishing, scores, upload_trigger, warehouse_load
 
 Job = Callable[..., DataFrame]
 
@@ -38,8 +38,10 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
     "Building the star schema": (
         upload_jobs.warehouse_load_on_arrival,
         jobs.star_schema_refresh,
+        catalog_jobs.catalog_warehouse_build,
         jobs.dimension_build,
         jobs.player_stats,
+        jobs.fact_from_csv_folders,
         jobs.venue_dim,
         jobs.points_dim,
         jobs.match_dim,
@@ -85,6 +87,7 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         scores.incremental_player_stats,
         scores.stream_live_scoreboard,
         upload_trigger.stream_upload_trigger,
+        warehouse_load.stream_warehouse_load,
         publishing.stream_delivery_dedup,
         publishing.stream_wicket_result_join,
         monitoring.stream_venue_activity,
@@ -136,6 +139,7 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         in_play.first_innings_forecast,
         pre_match.match_winner_forecast,
         pre_match.matchup_runs_forecast,
+        qualification.qualification_odds,
         batting_styles.similar_batters,
         batting_styles.batting_style_clusters,
         bowling_plan.bowling_plan_advice,

@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
-    """Offer each parameter of the job, after the session and the data folder, as an option."""
+    """Offer each parameter of the job, after the session and the source, as an option."""
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         value_type = next(iter(get_args(parameter.annotation)), parameter.annotation)
         parser.add_argument(
@@ -51,7 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
             description=inspect.getdoc(job),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        command.add_argument("data_dir", help="the folder that holds the inputs")
+        command.add_argument("source", help="the folder, or the database, that holds the inputs")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--result-dir", help="a new folder for the result, as Parquet")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
@@ -76,7 +76,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(master)
     try:
         with discarding_intermediates(spark):
-            _present(JOBS[name](spark, **options), result_dir, show)
+            _present(JOBS[name](spark, options.pop("source"), **options), result_dir, show)
     except MissingInputError as error:
         log.error("nothing was started; %s", error)
         return EXIT_INPUT_MISSING

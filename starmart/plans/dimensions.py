@@ -98,10 +98,11 @@ def match_table(
 ) -> DataFrame:
     """Every match line with its keys, once for each line that the standings have for team1."""
     ranked = matches.join(_rankings(points, scope).drop("line_no"), [*scope, "team1"], "left")
+    ranking = F.col("ranking").try_cast("int")
     keyed = with_venue_id(ranked, venues, scope).withColumns(
         {
-            "season_id": keys.match_season_key(season, "ranking"),
-            "match_id": keys.match_key(season, "ranking", "match_number"),
+            "season_id": keys.match_season_key(season, ranking),
+            "match_id": keys.match_key(season, ranking, "match_number"),
             "match_referee": blank_to_na("match_referee"),
         }
     )

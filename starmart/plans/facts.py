@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.cricket import BALLS_PER_OVER, BOWLER_DISMISSALS, is_bowler_wicket
+from starmart.functions.keys import UNKNOWN_VENUE_ID
+from starmart.operators.joins import lookup
 from starmart.operators.mapping import Schema, conform
 from starmart.plans import star_tables
-from starmart.sources.inputs import UNSCOPED
+from starmart.sources.inputs import UNSCOPED, scope_of
 
 # What is read of each ball.
 BALL_COLUMNS = (
@@ -111,3 +113,14 @@ def player_stats_table(
     performances = with_role_and_rates(match_tallies(deliveries, scope, dismissals))
     identified = performances.join(players.drop("team"), [*scope, "player_name"], "left")
     return conform(identified, {**scope, **star_tables.PLAYER_STATS})
+
+
+def with_player_and_venue(fact: DataFrame, players: DataFrame, matches: DataFrame) -> DataFrame:
+    """Add ``player_name``, ``team`` and ``venue_id`` to the fact, keeping each of its rows once.
+
+    Amended lines can put a match at two grounds; it is then counted under the smaller id.
+    """
+    scope = scope_of(fact)
+    grounds = matches.groupBy(*scope, "match_id").agg(F.min("venue_id").alias("venue_id"))
+    located = lookup(fact, grounds, [*scope, "match_id"]).fillna({"venue_id": UNKNOWN_VENUE_ID})
+    return located.join(players, [*scope, "player_id"], "left")

@@ -8,10 +8,9 @@ Tables that are to feed the fact together must be written under one ``run_id``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.keys import DEFAULT_SEASON, UNKNOWN_VENUE_ID
+from starmart.functions.keys import DEFAULT_SEASON
 from starmart.functions.numbers import sums_of
 from starmart.operators.concurrency import run_together
-from starmart.operators.joins import lookup
 from starmart.plans import dimensions, facts, star_tables
 from starmart.plans.refresh import (
     MissingInputError,
@@ -21,9 +20,16 @@ from starmart.plans.refresh import (
     run_fact_job,
 )
 from starmart.sources import feed
-from starmart.sources.inputs import missing_inputs, read_inputs, read_stadiums
-from starmart.storage.scratch import output_folder, scratch_folder
-from starmart.storage.warehouse import Warehouse
+from starmart.sources.handoff import read_headed_csv
+from starmart.sources.inputs import (
+    UPLOAD_SCOPE,
+    missing_inputs,
+    read_inputs,
+    read_stadiums,
+    scope_of,
+)
+from starmart.storage.scratch import intermediate_folder, output_folder
+from starmart.storage.warehouse import IncompleteTableError, Warehouse
 
 
 def _publish(rows: DataFrame, table: str, output_dir: str | None, run_id: str | None) -> DataFrame:
@@ -116,7 +122,7 @@ def dimension_build(
 
 def _stage_fact_inputs(spark: SparkSession, data_dir: str, season: str) -> Warehouse:
     """A scratch warehouse with the players and as much of the deliveries as the fact reads."""
-    staged, run_id = Warehouse(spark, scratch_folder(spark)), new_run_id()
+    staged, run_id = Warehouse(spark, intermediate_folder(spark)), new_run_id()
 
     def stage_deliveries() -> None:
         deliveries = _deliveries_of(spark, data_dir, season)
@@ -146,6 +152,26 @@ def player_stats(
     return target.read("player_stats")
 
 
+def fact_from_csv_folders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run the fact job on plain ``deliveries`` and ``players`` CSV folders, whoever wrote them.
+
+    Only the headers are relied on. An empty field is null, and so is a number that does not parse.
+    Player ids are taken as listed. A folder whose write is known not to have ended is refused.
+    """
+    source = Warehouse(spark, data_dir.rstrip("/"))
+    if unfinished := [name for name in ("deliveries", "players") if source.is_half_written(name)]:
+        raise IncompleteTableError(f"{source.path}/{unfinished[0]} was left half-written")
+    ball_columns = {name: star_tables.DELIVERIES[name] for name in facts.BALL_COLUMNS}
+    deliveries = read_headed_csv(spark, f"{source.path}/deliveries", ball_columns, UPLOAD_SCOPE)
+    players = read_headed_csv(spark, f"{source.path}/players", star_tables.PLAYERS, UPLOAD_SCOPE)
+    target = Warehouse(spark, output_folder(spark, output_dir), "csv")
+    fact = facts.player_stats_table(deliveries, players, scope_of(deliveries))
+    target.write("player_stats", fact, new_run_id())
+    return target.read("player_stats")
+
+
 def star_schema_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -172,16 +198,9 @@ def star_schema_refresh(
 
 
 def star_summary(warehouse: Warehouse) -> DataFrame:
-    """The stored fact per team, ground and role, each of its rows counted exactly once.
-
-    Amended lines can put a match at two grounds; it is then counted under the smaller id.
-    """
-    teams = warehouse.read("players").select("player_id", "team")
-    grounds = warehouse.read("matches").groupBy("match_id").agg(F.min("venue_id").alias("venue_id"))
-    facts = lookup(warehouse.read("player_stats"), grounds, "match_id")
+    """The stored fact per team, ground and role, each of its rows counted exactly once."""
     return (
-        facts.join(teams, "player_id", "left")
-        .fillna({"venue_id": UNKNOWN_VENUE_ID})
+        facts.with_player_and_venue(*map(warehouse.read, ("player_stats", "players", "matches")))
         .groupBy("team", "venue_id", "role")
         .agg(
             F.count("*").alias("appearances"),

@@ -16,7 +16,7 @@ from starmart.operators.concurrency import run_together
 from starmart.operators.mapping import Schema, small_table
 from starmart.plans import dimensions, star_tables
 from starmart.plans.facts import player_stats_table
-from starmart.sources.inputs import UNSCOPED, RawInputs
+from starmart.sources.inputs import RawInputs, scope_of
 from starmart.storage.warehouse import IncompleteTableError, Stamp, Warehouse
 
 log = logging.getLogger(__name__)
@@ -60,14 +60,11 @@ def _write_once(
     return stamp
 
 
-def run_dimension_job(inputs: RawInputs, warehouse: Warehouse, season: str, run_id: str) -> None:
-    """Write the five dimension tables, and their sizes and checks as ``table_checks``.
-
-    A table passes its check if it has columns. One that fails is recorded and stops nothing.
-    """
+def dimension_builders(inputs: RawInputs, season: str) -> dict[str, Callable[[], DataFrame]]:
+    """For each of the five dimension tables, a function that builds its rows."""
     scope = inputs.scope
     venues = dimensions.venue_entries(inputs.stadiums, inputs.matches, scope)
-    builders = {
+    return {
         "venues": lambda: venues.select(*scope, *star_tables.VENUES),
         "points_table": lambda: dimensions.points_table(inputs.points, season, scope),
         "matches": lambda: dimensions.match_table(
@@ -81,6 +78,14 @@ def run_dimension_job(inputs: RawInputs, warehouse: Warehouse, season: str, run_
         "players": lambda: dimensions.player_table(inputs.deliveries, scope),
     }
 
+
+def run_dimension_job(inputs: RawInputs, warehouse: Warehouse, season: str, run_id: str) -> None:
+    """Write the five dimension tables, and their sizes and checks as ``table_checks``.
+
+    A table passes its check if it has columns. One that fails is recorded and stops nothing.
+    """
+    builders = dimension_builders(inputs, season)
+
     def write_and_check(table: str) -> dict:
         stamp = _write_once(warehouse, table, builders[table], run_id)
         return {
@@ -94,21 +99,24 @@ def run_dimension_job(inputs: RawInputs, warehouse: Warehouse, season: str, run_
     warehouse.write("table_checks", small_table(warehouse.spark, checks, TABLE_CHECKS), run_id)
 
 
-def run_fact_job(source: Warehouse, target: Warehouse, scope: Schema = UNSCOPED) -> None:
+def run_fact_job(source: Warehouse, target: Warehouse) -> None:
     """Overwrite ``player_stats`` in ``target`` from the deliveries and players of ``source``.
 
-    Both must be complete and from one run, or player ids could belong to other names.
+    Both must be complete and from one run, or player ids could belong to other names. If they
+    hold several uploads, each upload gets its own fact.
     """
     run_id = source.written_by("deliveries")
     if run_id is None or run_id != source.written_by("players"):
         raise IncompleteTableError(f"{source.path} lacks deliveries and players of one whole run")
-    fact = player_stats_table(source.read("deliveries"), source.read("players"), scope)
+    deliveries = source.read("deliveries")
+    fact = player_stats_table(deliveries, source.read("players"), scope_of(deliveries))
     stamp = target.write("player_stats", fact, run_id)
     log.info("player_stats holds %d rows", stamp.row_count)
 
 
 @contextmanager
-def _job(name: str) -> Iterator[None]:
+def named_job(name: str) -> Iterator[None]:
+    """Turn any failure into a ``JobFailedError`` of this job."""
     log.info("starting the %s job", name)
     try:
         yield
@@ -120,9 +128,8 @@ def refresh_star(
     read_inputs: Callable[[], RawInputs], warehouse: Warehouse, season: str, run_id: str
 ) -> None:
     """Run the dimension job on what ``read_inputs`` gives and, if it succeeds, the fact job."""
-    with _job("dimension"):
-        inputs = read_inputs()
-        run_dimension_job(inputs, warehouse, season, run_id)
+    with named_job("dimension"):
+        run_dimension_job(read_inputs(), warehouse, season, run_id)
     if warehouse.written_by("player_stats") != run_id:
-        with _job("fact"):
-            run_fact_job(warehouse, warehouse, inputs.scope)
+        with named_job("fact"):
+            run_fact_job(warehouse, warehouse)

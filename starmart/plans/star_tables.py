@@ -1,5 +1,7 @@
 """The columns of the six tables of the star schema."""
 
+from collections.abc import Mapping
+
 from starmart.operators.mapping import Schema
 from starmart.sources.file_formats import POINTS_CSV
 
@@ -71,3 +73,12 @@ PERFORMANCE: Schema = {
 }
 
 PLAYER_STATS: Schema = {"match_id": "string", "player_id": "int", **PERFORMANCE}
+
+TABLES: Mapping[str, Schema] = {
+    "venues": VENUES,
+    "points_table": POINTS_TABLE,
+    "matches": MATCHES,
+    "deliveries": DELIVERIES,
+    "players": PLAYERS,
+    "player_stats": PLAYER_STATS,
+}

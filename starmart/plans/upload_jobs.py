@@ -35,9 +35,9 @@ def venue_fallback(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     ``origin`` says which source an upload's venues came from; the two are never mixed.
     """
-    files = uploads.current_files(spark, data_dir)
-    stadiums = uploads.load_uploaded_stadiums(files, output_dir)
-    matches = uploads.load_uploaded_csv(files, MATCHES_CSV, output_dir)
+    chunks = uploads.current_chunks(spark, data_dir)
+    stadiums = uploads.load_uploaded_stadiums(chunks, output_dir)
+    matches = uploads.load_uploaded_csv(chunks, MATCHES_CSV, output_dir)
     venues = dimensions.venue_entries(stadiums, matches, UPLOAD_SCOPE)
     return venues.withColumn("entry_no", F.col("entry_no").cast("int"))
 
@@ -53,14 +53,15 @@ def warehouse_load_on_arrival(
     """Load every upload that has its four files, from file text to the six stored tables.
 
     Gives one row per upload: ``loaded`` with the size of each table and the fact's runs and
-    wickets, or ``waiting`` without figures. If a job fails, ``JobFailedError`` names it.
+    wickets, or ``waiting`` without figures. If a job fails, ``JobFailedError`` names it. This is
+    the full rebuild; ``stream_warehouse_load`` loads only the uploads that have changed.
     """
     files = feed.upload_files(spark, data_dir)
     statuses = materialize(uploads.readiness(files).select("upload_id", "ready"))
-    ready_files = uploads.newest_files(files, statuses.where("ready"))
+    chunks = uploads.chosen_chunks(files, uploads.newest_ids(files, statuses.where("ready")))
     warehouse = Warehouse(spark, output_folder(spark, output_dir), file_format)
     refresh_star(
-        lambda: read_uploaded_inputs(ready_files, f"{warehouse.path}/staging"),
+        lambda: read_uploaded_inputs(chunks, f"{warehouse.path}/staging"),
         warehouse,
         season,
         run_id or new_run_id(),

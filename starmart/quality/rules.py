@@ -1,19 +1,23 @@
-"""Declared rules on keys, and how many rows break each."""
+"""Declared rules on keys, and how many rows break each.
 
+In tables that hold several uploads, a key need only be unique, or known, within its own upload.
+"""
+
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import or_zero
 from starmart.operators.id_sets import count_repeats
 from starmart.plans.jobs import star_schema_refresh
 from starmart.sources import feed
-from starmart.sources.inputs import INPUT_TABLES
-from starmart.storage.scratch import scratch_folder, store
+from starmart.sources.inputs import INPUT_TABLES, scope_of
+from starmart.storage.scratch import intermediate_folder, store
 from starmart.storage.warehouse import Warehouse
 
 Tables = Mapping[str, DataFrame]
@@ -27,9 +31,6 @@ class NotNull:
     table: str
     column: str
 
-    def count_violations(self, tables: Tables) -> DataFrame:
-        return tables[self.table].agg(F.count_if(F.col(self.column).isNull()))
-
 
 @dataclass(frozen=True)
 class Unique:
@@ -41,9 +42,10 @@ class Unique:
 
     def count_violations(self, tables: Tables) -> DataFrame:
         rows = tables[self.table]
-        if dict(rows.dtypes)[self.column] == "bigint":
+        scope = scope_of(rows)
+        if dict(rows.dtypes)[self.column] == "bigint" and not scope:
             return count_repeats(rows, self.column)
-        return rows.agg(F.count(self.column) - F.count_distinct(self.column))
+        return rows.agg(F.count(self.column) - F.count_distinct(*scope, self.column))
 
 
 @dataclass(frozen=True)
@@ -57,9 +59,11 @@ class ForeignKey:
     parent_column: str
 
     def count_violations(self, tables: Tables) -> DataFrame:
-        uses = tables[self.table].groupBy(F.col(self.column).alias("value")).count().dropna()
-        known = tables[self.parent_table].select(F.col(self.parent_column).alias("value"))
-        return uses.join(known.distinct(), "value", "left_anti").agg(or_zero(F.sum("count")))
+        rows, parents = tables[self.table], tables[self.parent_table]
+        scope = scope_of(rows)
+        uses = rows.groupBy(*scope, F.col(self.column).alias("value")).count().dropna()
+        known = parents.select(*scope, F.col(self.parent_column).alias("value")).distinct()
+        return uses.join(known, known.columns, "left_anti").agg(or_zero(F.sum("count")))
 
 
 Rule = NotNull | Unique | ForeignKey
@@ -98,19 +102,30 @@ STAR_RULES: tuple[Rule, ...] = (
 )
 
 
+def _outcome(rule: Rule, violations: Column) -> Column:
+    return F.struct(
+        F.lit(rule.table).alias("table_name"),
+        F.lit(rule.column).alias("column_name"),
+        F.lit(rule.name).alias("rule_name"),
+        violations.alias("violations"),
+    )
+
+
+def _count_nulls(rows: DataFrame, rules: Sequence[NotNull]) -> DataFrame:
+    counts = F.array(*(_outcome(rule, F.count_if(F.isnull(rule.column))) for rule in rules))
+    return rows.agg(counts.alias("counts")).select(F.inline("counts"))
+
+
 def evaluate(rules: Sequence[Rule], tables: Tables) -> DataFrame:
-    """One row per rule. Each reads only the columns it names, and all run in one Spark job."""
-    outcomes = [
-        rule.count_violations(tables)
-        .toDF("violations")
-        .select(
-            F.lit(rule.table).alias("table_name"),
-            F.lit(rule.column).alias("column_name"),
-            F.lit(rule.name).alias("rule_name"),
-            "violations",
-        )
-        for rule in rules
-    ]
+    """One row per rule, from one Spark job. The not-null rules of a table share a scan."""
+    outcomes, null_rules = [], defaultdict(list)
+    for rule in rules:
+        if isinstance(rule, NotNull):
+            null_rules[rule.table].append(rule)
+        else:
+            counted = rule.count_violations(tables).toDF("found")
+            outcomes.append(counted.select(F.inline(F.array(_outcome(rule, F.col("found"))))))
+    outcomes += [_count_nulls(tables[table], own) for table, own in null_rules.items()]
     return reduce(DataFrame.union, outcomes).withColumn("passed", F.col("violations") == 0)
 
 
@@ -134,7 +149,7 @@ def star_integrity_checks(
     """
     warehouse = Warehouse(spark, data_dir)
     if warehouse.stamp("player_stats") is None:
-        warehouse = Warehouse(spark, scratch_folder(spark))
+        warehouse = Warehouse(spark, intermediate_folder(spark))
         star_schema_refresh(spark, data_dir, warehouse.path, file_format="parquet")
     tables = {name: warehouse.read(name) for name in {rule.table for rule in STAR_RULES}}
     return store(evaluate(STAR_RULES, tables), output_dir, "star_rule_outcomes")

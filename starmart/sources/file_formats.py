@@ -102,6 +102,10 @@ STADIUMS_PATH = "raw/stadiums.json"
 STADIUM_ATTRIBUTES = ("venue", "city", "state", "country")
 REQUIRED_PATHS = (*CSV_PATHS, STADIUMS_PATH)
 
+# In JSON: all that lies before the next number outside a string, and that number if it ends a value.
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+_JSON_NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}\]])"
+
 
 def with_header_names(files: DataFrame) -> DataFrame:
     """Replace ``first_line`` by its lower-cased ``names``; null if the line is empty or broken."""
@@ -157,10 +161,12 @@ def parse_stadium_lists(files: DataFrame) -> DataFrame:
 
     Spark's parser stops after the first value and would overlook text behind it. So the file is
     parsed as the first of two lists; the second holds the file's own digest, and is only found in
-    its place if the file was exactly one value.
+    its place if the file was exactly one value. Numbers are put in quotes first, because the
+    parser would not keep them as they were written.
     """
     digest = F.md5("file_text")
-    wrapped = F.concat(F.lit("["), "file_text", F.lit(',[{"venue":"'), digest, F.lit('"}]]'))
+    text = F.regexp_replace("file_text", _UP_TO_NUMBER + _JSON_NUMBER, '$1"$2"')
+    wrapped = F.concat(F.lit("["), text, F.lit(',[{"venue":"'), digest, F.lit('"}]]'))
     entry = ", ".join(f"{name}: string" for name in STADIUM_ATTRIBUTES)
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     lists = F.from_json(wrapped, f"array<array<struct<{entry}>>>", strict)

@@ -1,11 +1,15 @@
-"""Passing balls to a job that only speaks CSV."""
+"""Passing tables to and from jobs that only speak CSV."""
+
+from collections import defaultdict
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.mapping import Schema, conform, ddl
+from starmart.operators.mapping import Schema, conform, ddl, empty_table
 from starmart.sources import feed
-from starmart.storage.csv_folder import read_csv_folder, write_csv_folder
+from starmart.storage.csv_folder import headed_csv_reader, read_csv_folder, write_csv_folder
 from starmart.storage.scratch import output_folder
 
 HANDED_OFF: Schema = {
@@ -30,11 +34,36 @@ HANDED_OFF: Schema = {
 }
 
 
+def _typed(texts: DataFrame, schema: Schema) -> DataFrame:
+    return conform(texts.select(*[F.nullif(name, F.lit("")).alias(name) for name in schema]), schema)
+
+
 def read_untyped_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read a CSV folder as text and convert it; an empty field or a bad number becomes null."""
-    texts = read_csv_folder(spark, path, ddl(dict.fromkeys(schema, "string")))
-    filled = texts.select(*[F.nullif(name, F.lit("")).alias(name) for name in schema])
-    return conform(filled, schema)
+    return _typed(read_csv_folder(spark, path, ddl(dict.fromkeys(schema, "string"))), schema)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The non-empty files of a folder, in groups that have the same first line."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
+    hashed = lines.select("_metadata.file_path", F.xxhash64("value"), F.monotonically_increasing_id())
+    by_file = hashed.toDF("file", "line", "slot").groupBy("file").agg(F.min_by("line", "slot"))
+    groups = defaultdict(list)
+    for file, header in sorted(by_file.collect()):
+        groups[header].append(unquote(file))
+    return list(groups.values())
+
+
+def read_headed_csv(spark: SparkSession, path: str, schema: Schema, optional: Schema) -> DataFrame:
+    """Like ``read_untyped_csv``, finding the columns by each file's own header.
+
+    Other columns are ignored, except for the ``optional`` ones; a missing one is an error.
+    """
+    parts = [headed_csv_reader(spark).csv(group) for group in _files_by_header(spark, path)]
+    found = {name: kind for name, kind in optional.items() if parts and name in parts[0].columns}
+    columns = {**found, **schema}
+    typed = (_typed(part, columns) for part in parts)
+    return reduce(DataFrame.union, typed, empty_table(spark, columns))
 
 
 def delivery_csv_handoff(

@@ -6,11 +6,13 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.concurrency import run_together
+from starmart.operators.joins import BulkLookup
 from starmart.operators.mapping import Schema, empty_table
+from starmart.operators.running import in_range_blocks, running_sums
 from starmart.sources import feed
 from starmart.sources.file_formats import (
     CSV_LAYOUTS,
@@ -27,7 +29,7 @@ from starmart.sources.schemas import RAW_STADIUMS
 from starmart.sources.uploads import load_uploaded_csv, load_uploaded_stadiums
 from starmart.storage import files
 from starmart.storage.quarantine import store_with_quarantine
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import intermediate_folder, materialize, overwrite
 
 log = logging.getLogger(__name__)
 
@@ -85,8 +87,17 @@ def read_inputs(spark: SparkSession, data_dir: str, staging_dir: str | None = No
     return _from_files(*run_together(spark, *loads), stadiums, scope=UNSCOPED)
 
 
-def read_uploaded_inputs(uploaded: DataFrame, staging_dir: str | None = None) -> RawInputs:
-    """The inputs in the ``newest_files`` of any number of uploads, scoped by ``upload_id``."""
+def scope_of(rows: DataFrame) -> Schema:
+    """The columns of a stored table that tell its tournaments apart; none if it holds just one."""
+    return UPLOAD_SCOPE if UPLOAD_SCOPE.keys() <= set(rows.columns) else UNSCOPED
+
+
+def read_uploaded_inputs(chunks: DataFrame, staging_dir: str | None = None) -> RawInputs:
+    """The inputs in the ``chosen_chunks`` of any number of uploads, scoped by ``upload_id``.
+
+    The landing area is scanned once: its chunks are stored by kind, and each parser reads its own.
+    """
+    uploaded = overwrite(chunks, intermediate_folder(chunks.sparkSession), "file_path")
     parsed = run_together(
         uploaded.sparkSession,
         *[partial(load_uploaded_csv, uploaded, layout, staging_dir) for layout in CSV_LAYOUTS],
@@ -124,28 +135,33 @@ def _from_files(
     )
 
 
-def _load_csv_file(
-    spark: SparkSession, data_dir: str, layout: CsvLayout, staging_dir: str | None
-) -> DataFrame:
-    """The accepted lines of one CSV file, which is read in parallel splits.
+def _numbered_lines(text: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Each ``line`` of text files that are read in parallel splits, with its own file's ``header``.
 
-    ``line_no`` counts lines within a split, starting from the split's byte offset: it rises
-    through the file, which is all that choosing the last line of a key needs.
+    ``line_no`` counts within a ``file``, and ``position`` through all files in order of name.
     """
-    text = spark.read.text(f"{data_dir}/{layout.path}")
-    first = with_header_names(text.toDF("first_line")).select(header_shape(layout)).first()
-    width, indexes = first[0] if first else (None, None)
-    header = F.struct(
-        F.lit(width).cast("int").alias("width"), F.lit(indexes).cast("array<int>").alias("indexes")
-    )
-    line_in_split = F.monotonically_increasing_id() % 2**33 + 1
-    lines = text.select(
-        (F.col("_metadata.file_block_start") + line_in_split).alias("line_no"),
-        F.col("value").alias("line"),
-        header.alias("header"),
+    split = ["file", "split"]
+    place = ["_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()]
+    lines = materialize(text.select(*place, "value").toDF(*split, "slot", "line"))
+    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("slot").alias("last"))
+    in_file = F.sum("lines").over(Window.partitionBy("file").orderBy("split"))
+    ends = running_sums(in_range_blocks(splits, split), [], ["_block"], split, {"in_all": F.col("lines")})
+    shifts = BulkLookup(ends.select(*split, "last", "in_all", in_file.alias("in_file")), split)
+    numbered = shifts.attach(lines).selectExpr(
+        "file", "slot - last + in_file AS line_no", "slot - last + in_all AS position", "line"
     )
+    first_lines = numbered.where("line_no = 1").selectExpr("file", "line AS first_line")
+    headers = with_header_names(first_lines).select("file", header_shape(layout).alias("header"))
+    return BulkLookup(headers, ["file"]).attach(numbered)
+
+
+def _load_csv_file(
+    spark: SparkSession, data_dir: str, layout: CsvLayout, staging_dir: str | None
+) -> DataFrame:
+    """The accepted lines of a CSV file, or of a folder of such files that each have a header."""
+    lines = _numbered_lines(spark.read.text(f"{data_dir}/{layout.path}"), layout)
     is_bad = F.col("rejection").isNotNull()
     stored = store_with_quarantine(
         parse_csv_lines(lines, layout), is_bad, staging_dir, f"{layout.name}_lines"
     )
-    return stored.accepted.select("line_no", *layout.schema)
+    return stored.accepted.select(F.col("position").alias("line_no"), *layout.schema)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import sums_of
 from starmart.functions.parsing import csv_fields
 from starmart.operators.concurrency import spread
-from starmart.operators.id_sets import IdSet
 from starmart.operators.joins import lookup
 from starmart.sources import feed
 from starmart.sources.file_formats import (
@@ -32,71 +31,89 @@ from starmart.sources.file_formats import (
 )
 from starmart.storage.quarantine import store_with_quarantine
 
-_LINES_PER_CHUNK = 1_000
+_IDENTITY = ("file_id", "upload_id", "file_path")
 
+_LINES_PER_CHUNK = 200
 
-def newest_files(files: DataFrame, uploads: DataFrame | None = None) -> DataFrame:
-    """The last file of each required path, for every upload or for those listed in ``uploads``.
+# The chunks of one file are dealt to this many tasks. A file is one cell, of at most 2 GB.
+_LANES = 16
 
-    The choice is made on ids alone, so the texts meet just one join.
-    """
+
+def newest_ids(files: DataFrame, uploads: DataFrame | None = None) -> DataFrame:
+    """The last ``file_id`` of each required path, for every upload or for those in ``uploads``."""
     required = files.where(F.col("file_path").isin(*REQUIRED_PATHS))
     newest = required.groupBy("upload_id", "file_path").agg(F.max("file_id").alias("file_id"))
     if uploads is not None:
         newest = newest.join(uploads, "upload_id", "left_semi")
-    return IdSet.of(newest, "file_id").select(files)
-
-
-def current_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``newest_files`` of all the uploads in a data folder."""
-    return newest_files(feed.upload_files(spark, data_dir))
+    return newest.select("file_id")
 
 
-def _lines(files: DataFrame, header: Column, *passed_on: str) -> DataFrame:
-    """Every ``line`` of the files, with ``line_no`` and what ``header`` makes of their ``names``.
+def _in_chunks(files: DataFrame) -> DataFrame:
+    """Deal the files out in chunks of lines, each with its file's ``first_line``.
 
-    Files are dealt out in chunks of lines, so a very long one is parsed by many tasks.
+    A very long file is thus parsed by many tasks. A stadium list stays whole, as one line.
     """
-    split = files.withColumn("text", F.expr(r"replace(file_text, '\r\n', '\n')")).selectExpr(
-        "*", r"split(text, '\n') AS lines", r"substring_index(text, '\n', 1) AS first_line"
-    )
+    is_json = f"file_path = '{STADIUMS_PATH}'"
+    split = r"split(replace(file_text, '\r\n', '\n'), '\n')"
     size = _LINES_PER_CHUNK
     chunks = f"transform(sequence(1, size(lines), {size}), start -> slice(lines, start, {size}))"
     chunked = (
-        with_header_names(split)
-        .withColumn("header", header)
-        .selectExpr("*", f"posexplode_outer({chunks}) AS (chunk_no, chunk)")
+        files.selectExpr(*_IDENTITY, f"IF({is_json}, array(file_text), {split}) AS lines")
+        .selectExpr("*", f"IF({is_json}, NULL, lines[0]) AS first_line")
+        .selectExpr(*_IDENTITY, "first_line", f"posexplode_outer({chunks}) AS (chunk_no, chunk)")
     )
+    return spread(chunked.withColumn("lane", F.col("chunk_no") % _LANES), "file_id", "lane")
+
+
+def chosen_chunks(files: DataFrame, ids: DataFrame) -> DataFrame:
+    """The chunks of the files with these ids.
+
+    The ids meet the chunks where those were dealt, so text moves once, however many ids there are.
+    """
+    wanted = ids.withColumn("lane", F.explode(F.lit(list(range(_LANES)))))
+    return _in_chunks(files).join(wanted, ["file_id", "lane"]).drop("lane")
+
+
+def current_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chunks of the newest files of all the uploads in a data folder."""
+    files = feed.upload_files(spark, data_dir)
+    return chosen_chunks(files, newest_ids(files))
+
+
+def _lines(chunks: DataFrame, header: Column, *passed_on: str) -> DataFrame:
+    """Every ``line`` of the chunks, with ``line_no`` and what ``header`` makes of their ``names``."""
+    line_no = f"chunk_no * {_LINES_PER_CHUNK} + index + 1 AS line_no"
     return (
-        spread(chunked, "file_id", "chunk_no")
+        with_header_names(chunks)
+        .withColumn("header", header)
         .selectExpr(*passed_on, "header", "chunk_no", "posexplode(chunk) AS (index, line)")
-        .selectExpr(*passed_on, "header", f"chunk_no * {size} + index + 1 AS line_no", "line")
+        .selectExpr(*passed_on, "header", line_no, "line")
     )
 
 
-def _judged_lines(files: DataFrame) -> DataFrame:
-    """The ``_lines`` of the CSV files among ``files``, each record with its ``rejection``."""
-    csv_files = files.where(F.col("file_path").isin(*CSV_PATHS))
+def _judged_lines(chunks: DataFrame) -> DataFrame:
+    """The ``_lines`` of the CSV files among the chunks, each record with its ``rejection``."""
+    of_csv_files = chunks.where(F.col("file_path").isin(*CSV_PATHS))
     return (
-        _lines(csv_files, F.array_size("names"), "file_id", "upload_id", "file_path")
+        _lines(of_csv_files, F.array_size("names"), *_IDENTITY)
         .withColumn("fields", csv_fields("line"))
         .withColumn("rejection", F.when(is_record(), rejection("header")))
     )
 
 
-def load_uploaded_csv(files: DataFrame, layout: CsvLayout, output_dir: str | None) -> DataFrame:
+def load_uploaded_csv(chunks: DataFrame, layout: CsvLayout, output_dir: str | None) -> DataFrame:
     """Store the lines as ``<layout>_lines``, rejected ones in quarantine; return the others."""
-    of_layout = files.where(F.col("file_path") == layout.path)
+    of_layout = chunks.where(F.col("file_path") == layout.path)
     lines = parse_csv_lines(_lines(of_layout, header_shape(layout), "upload_id"), layout)
     is_bad = F.col("rejection").isNotNull()
     stored = store_with_quarantine(lines, is_bad, output_dir, f"{layout.name}_lines")
     return stored.accepted.select("upload_id", "line_no", *layout.schema)
 
 
-def load_uploaded_stadiums(files: DataFrame, output_dir: str | None) -> DataFrame:
+def load_uploaded_stadiums(chunks: DataFrame, output_dir: str | None) -> DataFrame:
     """Store the lists as ``stadium_lists``, unreadable files in quarantine; return the entries."""
-    json_files = files.where(F.col("file_path") == STADIUMS_PATH)
-    lists = parse_stadium_lists(json_files.select("upload_id", "file_id", "file_text"))
+    texts = chunks.where(F.col("file_path") == STADIUMS_PATH)
+    lists = parse_stadium_lists(texts.selectExpr("upload_id", "file_id", "chunk[0] AS file_text"))
     stored = store_with_quarantine(lists, F.col("stadiums").isNull(), output_dir, "stadium_lists")
     return stadium_entries(stored.accepted, "upload_id")
 
@@ -109,26 +126,26 @@ def scan_deliveries_csv(
     Columns are found by header name, in any order and case; an absent one is null, and so is a
     value that does not parse. A line is rejected only for broken quotes or a wrong field count.
     """
-    return load_uploaded_csv(current_files(spark, data_dir), DELIVERIES_CSV, output_dir)
+    return load_uploaded_csv(current_chunks(spark, data_dir), DELIVERIES_CSV, output_dir)
 
 
 def scan_matches_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Read the uploaded match files into typed rows; ``date`` stays the text that was sent."""
-    return load_uploaded_csv(current_files(spark, data_dir), MATCHES_CSV, output_dir)
+    return load_uploaded_csv(current_chunks(spark, data_dir), MATCHES_CSV, output_dir)
 
 
 def scan_points_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the uploaded standings, mapping headers such as ``Net Run Rate`` to typed columns."""
-    return load_uploaded_csv(current_files(spark, data_dir), POINTS_CSV, output_dir)
+    return load_uploaded_csv(current_chunks(spark, data_dir), POINTS_CSV, output_dir)
 
 
 def scan_stadiums_json(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Read the uploaded stadium lists in their order; a damaged file gives no entry at all."""
-    return load_uploaded_stadiums(current_files(spark, data_dir), output_dir)
+    return load_uploaded_stadiums(current_chunks(spark, data_dir), output_dir)
 
 
 def readiness(files: DataFrame) -> DataFrame:
@@ -169,12 +186,12 @@ def upload_csv_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Gives the headers that are missing and those that are not expected, and how many lines the
     scans accept and reject, so a sender can be told what to mend.
     """
-    files, identity = feed.upload_files(spark, data_dir), ["file_id", "upload_id", "file_path"]
+    files = feed.upload_files(spark, data_dir)
     counted = (
-        _judged_lines(files)
-        .groupBy(*identity, F.expr("IF(line_no = 1, line, NULL) AS first_line"))
+        _judged_lines(_in_chunks(files))
+        .groupBy(*_IDENTITY, F.expr("IF(line_no = 1, line, NULL) AS first_line"))
         .agg(F.count_if(is_record()).alias("records"), F.count("rejection").alias("rejected_lines"))
-        .groupBy(*identity)
+        .groupBy(*_IDENTITY)
         .agg(F.max("first_line").alias("first_line"), *sums_of("records", "rejected_lines"))
     )
     newest = files.groupBy("upload_id", "file_path").agg(F.max("file_id").alias("newest_id"))
@@ -183,7 +200,7 @@ def upload_csv_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.when(F.col("file_path") == csv.path, F.lit(csv.headers)) for csv in CSV_LAYOUTS]
     )
     return lookup(with_header_names(counted), newest, ["upload_id", "file_path"]).select(
-        *identity,
+        *_IDENTITY,
         F.expr("file_id < newest_id AS superseded"),
         F.sort_array(F.array_except(expected, found)).alias("missing_columns"),
         F.sort_array(F.array_except(found, expected)).alias("extra_columns"),
@@ -198,5 +215,5 @@ def upload_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     The ``rejection`` is ``broken_header``, ``broken_quotes``, ``too_few_fields`` or
     ``too_many_fields``. Files that have since been replaced are not looked at.
     """
-    rejected = _judged_lines(current_files(spark, data_dir)).where("rejection IS NOT NULL")
+    rejected = _judged_lines(current_chunks(spark, data_dir)).where("rejection IS NOT NULL")
     return rejected.select("upload_id", "file_path", "line_no", "rejection", "line")

@@ -6,7 +6,7 @@ files follow RFC 4180 instead, with null written as nothing and empty text as ``
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 _DIALECT = {
@@ -34,3 +34,9 @@ def read_csv_folder(spark: SparkSession, path: str, schema: StructType | str) ->
     # some other text, so the marker is one that no file holds.
     reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
     return reader.schema(schema).csv(path)
+
+
+def headed_csv_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader of any tool's CSV files as text. It fails on a file whose header is another."""
+    any_line_end = {name: value for name, value in _DIALECT.items() if name != "lineSep"}
+    return spark.read.options(**any_line_end, multiLine=True, enforceSchema=False)

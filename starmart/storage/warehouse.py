@@ -50,6 +50,7 @@ class Warehouse:
         """Overwrite a table, counting its rows on the way."""
         if self.stamp(table):
             files.write_json(self.spark, self._stamp_file(table), None)
+        files.write_json(self.spark, self._writing_file(table), True)
         observation = Observation()
         counted = rows.observe(observation, F.count("*").alias("row_count"))
         if self.file_format == "csv":
@@ -58,9 +59,21 @@ class Warehouse:
             counted.write.mode("overwrite").parquet(self._folder(table))
         row_count = observation.get["row_count"]
         stamp = Stamp(run_id, self.file_format, row_count, rows.schema.jsonValue())
+        files.write_json(self.spark, self._writing_file(table), False)
         files.write_json(self.spark, self._stamp_file(table), asdict(stamp))
         return stamp
 
+    def is_half_written(self, table: str) -> bool:
+        """Whether this class, or any Spark job, began to write a table and did not finish.
+
+        Unlike a missing stamp, this does not hold of a table that another tool wrote.
+        """
+        try:
+            is_open = files.read_json(self.spark, self._writing_file(table))
+        except FileNotFoundError:
+            is_open = False
+        return is_open or files.exists(self.spark, f"{self._folder(table)}/_temporary")
+
     def stamp(self, table: str) -> Stamp | None:
         """The stamp of a table; None unless the table is completely written."""
         try:
@@ -89,3 +102,7 @@ class Warehouse:
 
     def _stamp_file(self, table: str) -> str:
         return f"{self._folder(table)}/_stamp.json"
+
+    def _writing_file(self, table: str) -> str:
+        # Outside the table's folder, which an overwrite empties.
+        return f"{self.path}/_writing/{table}.json"

@@ -15,13 +15,22 @@ UPLOAD_DECISIONS: Schema = {**_ARRIVAL, "files_present": "int", "decision": "str
 
 
 def decide(arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Add ``files_present`` and ``decision`` to the arrivals, given the files that came earlier."""
+    """Add ``files_present`` and ``decision`` to the arrivals, given the files that came earlier.
+
+    An arrival with a lower id than an earlier file of its upload would change decisions that have
+    been acted on, and is an error.
+    """
     file_id, path = F.col("file_id"), F.col("file_path")
     first_ids = F.array(*[F.min(F.when(path == name, file_id)) for name in REQUIRED_PATHS])
-    known = arrivals.select(*_ARRIVAL).union(earlier.select(*_ARRIVAL))
-    uploads = known.groupBy("upload_id").agg(first_ids.alias("first_ids"))
+    logged = earlier.select(*_ARRIVAL, file_id.alias("logged_id"))
+    known = arrivals.select(*_ARRIVAL).unionByName(logged, allowMissingColumns=True)
+    uploads = known.groupBy("upload_id").agg(
+        first_ids.alias("first_ids"), F.max("logged_id").alias("last_logged_id")
+    )
+    refusal = F.raise_error(F.format_string("file %d arrived out of order", file_id))
     decision = (
-        F.when(F.col("files_present") < len(REQUIRED_PATHS), "wait")
+        F.when(file_id < F.col("last_logged_id"), refusal)
+        .when(F.col("files_present") < len(REQUIRED_PATHS), "wait")
         .when(file_id == F.array_max("first_ids"), "start")
         .otherwise("rerun")
     )
@@ -42,7 +51,8 @@ def stream_upload_trigger(
 
     An upload starts once, with the file that completes its four required ones, and any file after
     that asks for a rerun. The log is also the job's memory of the files it has seen. Arrivals are
-    taken in ``file_id`` order; set ``files_per_batch`` only if the table's files are in that order.
+    taken in ``file_id`` order, and a batch that breaks an upload's order stops the job unlogged;
+    so set ``files_per_batch`` only if the table's files are in that order.
     """
     path = f"{output_folder(spark, output_dir)}/upload_decisions"
     log = AppendTable(spark, path, UPLOAD_DECISIONS, cluster_by="upload_id")

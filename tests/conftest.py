@@ -11,7 +11,7 @@ from tests.support.tables import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     """A local session in a zone with daylight saving, which no result may depend on."""
     overrides = {
         "spark.sql.shuffle.partitions": "8",
@@ -19,6 +19,7 @@ def spark() -> SparkSession:
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.session.timeZone": "Australia/Adelaide",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("local[*]", overrides)
     session.sparkContext.setLogLevel("ERROR")
@@ -28,6 +29,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the generated tables at their three scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -2,11 +2,17 @@
 
 import json
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from starmart.plans import dimensions, jobs, refresh, upload_jobs
+from starmart.plans.catalog_jobs import catalog_warehouse_build
 from starmart.quality.rules import star_integrity_checks
+from starmart.sources.inputs import INPUT_TABLES
+from starmart.sources.schemas import RAW_TABLES
+from starmart.storage.catalog_tables import register_table
+from starmart.storage.scratch import discarding_intermediates, scratch_folder
 from starmart.storage.warehouse import IncompleteTableError, Warehouse
 from tests.support.faults import Stopped, files_of, settings, stop
 from tests.support.results import assert_meets_definition, rows_of
@@ -133,3 +139,78 @@ def test_a_failed_upload_load_names_its_job_and_writes_no_fact(
     with pytest.raises(refresh.JobFailedError, match="dimension"):
         upload_jobs.warehouse_load_on_arrival(spark, messy_dir, str(tmp_path))
     assert not (tmp_path / "player_stats").exists()
+
+
+def test_each_part_of_a_csv_folder_has_its_own_header_and_line_numbers(spark, tmp_path):
+    raw = tmp_path / "in" / "raw"
+    (raw / "deliveries.csv").mkdir(parents=True)
+    for name in ("matches.csv", "points_table.csv", "stadiums.json"):
+        (raw / name).write_text("")
+    for part in range(12):
+        lines = ["striker,bowler", "Ash,Cedar"] if part % 2 else ["bowler,striker", "Cedar,Ash"]
+        more = [lines[1]] * 500 + ["made up: too short"] if part == 3 else []
+        (raw / "deliveries.csv" / f"part-{part}.csv").write_text("\n".join(lines + more))
+    packed = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}
+    with settings(spark, packed):
+        jobs.dimension_build(spark, str(raw.parent), str(tmp_path))
+    balls = Warehouse(spark, str(tmp_path)).read("deliveries")
+    assert rows_of(balls, "striker", "bowler") == [("Ash", "Cedar")] * 512
+    rejected = spark.read.parquet(f"{tmp_path}/staging/deliveries_lines/quarantined=true").first()
+    assert (Path(rejected.file).name, rejected.line_no) == ("part-3.csv", 503)
+
+
+@pytest.mark.parametrize("job", [jobs.player_stats, star_integrity_checks])
+def test_staged_tables_are_discarded_with_the_other_intermediates(spark, one_ball_dir, tmp_path, job):
+    shared = Path(urlparse(scratch_folder(spark)).path).parent
+    before = set(shared.glob("*"))
+    with discarding_intermediates(spark):
+        job(spark, one_ball_dir, str(tmp_path / "out"))
+    assert set(shared.glob("*")) == before
+
+
+def test_the_fact_job_reads_the_csv_folders_of_another_tool(spark, tmp_path):
+    unused = "batting_team,bowling_team,extras,wicket_type"
+    texts = {
+        "deliveries/a 1.csv": f"match_id,striker,bowler,runs_off_bat,{unused}\r\n"
+        'M1," O""Neil, J",Cedar,4,,,,\r\nM1,"",Cedar,four,,,1,lbw\r\n',
+        "deliveries/b.csv": f"note,bowler,striker,runs_off_bat,match_id,{unused}\n"
+        '"two\nlines",Cedar," O""Neil, J",6,M1,,,,\n',
+        "deliveries/empty.csv": "",
+        "players/all.csv": 'player_id,player_name,team\n70," O""Neil, J",Otters\n1,"",Otters\n',
+    }
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    assert rows_of(jobs.fact_from_csv_folders(spark, str(tmp_path))) == [
+        ("M1", None, "Batsman", 0, 1, 0, 0, 0, 0, 0, 0, 0.0, 0.0),
+        ("M1", None, "Bowler", 0, 0, 0, 0, 3, 1, 10, 1, 0.0, 20.0),
+        ("M1", 70, "Batsman", 10, 2, 1, 1, 0, 0, 0, 0, 500.0, 0.0),
+    ]
+
+
+def test_a_csv_folder_that_was_left_half_written_is_refused(spark, one_ball_dir, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "out"), "csv")
+    jobs.dimension_build(spark, one_ball_dir, warehouse.path)
+    failing = spark.range(1).selectExpr("string(raise_error('made-up failure')) AS player_name")
+    with pytest.raises(Exception, match="made-up failure"):
+        warehouse.write("players", failing, "second")
+    with pytest.raises(IncompleteTableError):
+        jobs.fact_from_csv_folders(spark, warehouse.path)
+
+
+def test_the_star_is_built_from_catalog_names_and_published_by_name(spark, messy_dir, tmp_path):
+    def build():
+        return catalog_warehouse_build(spark, "scorers", "star", str(tmp_path), points_table="league")
+
+    for table in INPUT_TABLES:
+        register_table(spark, "scorers", table, RAW_TABLES[table], f"{messy_dir}/{table}.parquet")
+    with pytest.raises(refresh.MissingInputError, match="league"):
+        build()
+    spark.sql("CREATE VIEW scorers.league AS SELECT * FROM scorers.raw_points")
+
+    described = rows_of(build())
+
+    assert len(described) == 68 and rows_of(build()) == described
+    assert_meets_definition(spark.table("star.player_stats"), "player_stats", messy_dir)
+    assert ("points_table", "season", "string", 12, 0, 1) in described
+    assert ("points_table", "net_run_rate", "float", 12, 0, None) in described

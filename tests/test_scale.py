@@ -1,16 +1,21 @@
 """What the plans do when nothing is small enough to broadcast, or one key holds most rows."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.catalog import JOBS
 from starmart.operators import joins
+from starmart.operators.id_ranges import covering_ranges, near
 from starmart.operators.joins import BulkLookup, lookup
+from starmart.operators.versions import latest_per_id
 from starmart.plans import facts
-from starmart.sources import feed
-from starmart.storage.batch_tables import AppendTable
+from starmart.sources import feed, uploads
+from starmart.storage.batch_tables import AppendTable, KeyedTable
 from tests.support.faults import settings
 from tests.support.results import assert_meets_definition, rows_of
+from tests.support.tables import add_file, ball, write_tables
 
 
 @pytest.fixture
@@ -90,10 +95,62 @@ def test_the_fact_takes_one_narrow_scan_and_one_shuffle(spark, messy_dir, execut
     assert "venue" not in plan
 
 
-def test_current_balls_take_one_scan_and_one_shuffle(spark, messy_dir, executed_plan):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = executed_plan(feed.current_balls(spark, messy_dir, "striker"))
-    assert plan.count("FileScan") == plan.count("Exchange") == 1
+@pytest.fixture
+def feed_scans(spark, monkeypatch):
+    """Counts the rows that any Spark job reads of the ball feed."""
+    rows_read, read_feed = spark.sparkContext.accumulator(0), feed.deliveries
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counted_feed(spark, data_dir):
+        rows = read_feed(spark, data_dir)
+        return rows.mapInArrow(count, rows.schema)
+
+    monkeypatch.setattr(feed, "deliveries", counted_feed)
+    return rows_read
+
+
+def test_current_balls_take_one_shuffle(spark, messy_dir, executed_plan):
+    assert executed_plan(feed.current_balls(spark, messy_dir, "striker")).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+@pytest.mark.parametrize(
+    "name", ["innings_totals", "chase_state", "partnerships", "hat_tricks", "run_milestones"]
+)
+def test_a_report_reads_the_feed_twice_at_most(spark, messy, messy_dir, feed_scans, name, limit):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        JOBS[name](spark, messy_dir).collect()
+    assert 1 <= feed_scans.value / len(messy["raw_deliveries"]) <= 2
+
+
+def test_reports_read_the_maintained_balls_only_while_they_are_current(
+    spark, messy, tmp_path, feed_scans
+):
+    data_dir = write_tables(tmp_path, **messy)
+    JOBS["delivery_corrections_upsert"](spark, data_dir, output_dir=data_dir)
+    assert_meets_definition(JOBS["chase_state"](spark, data_dir), "chase_state", data_dir)
+    assert feed_scans.value == 0
+    add_file(data_dir, "raw_deliveries", [ball(12_345, match_id=999)])
+    assert_meets_definition(JOBS["innings_totals"](spark, data_dir), "innings_totals", data_dir)
+
+
+def test_a_heap_of_copies_is_reduced_before_the_shuffle(spark, executed_plan):
+    rows = spark.range(0, 60_000, 1, 4).selectExpr("IF(id % 3 = 0, 7, id) AS id", "id AS version")
+    latest = latest_per_id(rows.withColumn("value", F.col("version")), "id", "version", ["value"])
+    assert re.search(r"Exchange hashpartitioning\(id.*\n.*partial_max_by", executed_plan(latest))
+    assert latest.count() == 40_000 and rows_of(latest.where("id = 7")) == [(7, 59_997)]
+
+
+def test_a_hot_key_of_a_merged_table_is_read_by_many_tasks(spark, tmp_path, many_partitions, all_large):
+    table = KeyedTable(spark, str(tmp_path), {"key": "bigint"}, ["key"])
+    table.commit("first", spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 7, id) AS key"))
+    table.commit("second", spark.range(100, 200).toDF("key"))
+    tasks = table.read().groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 7))
+    assert max(hot for _, hot in tasks.collect()) < 6_000
 
 
 @pytest.mark.parametrize("name", ["season_leaderboards", "team_best_eleven"])
@@ -102,8 +159,26 @@ def test_top_lists_are_cut_before_the_shuffle(spark, messy_dir, executed_plan, n
     assert any("WindowGroupLimit" in line and "Partial" in line for line in lines)
 
 
-def test_a_merge_pushes_the_span_of_its_batch_into_the_scan(spark, tmp_path, executed_plan):
+def test_one_old_and_one_new_id_read_little_of_a_long_table(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), {"id": "bigint"}, "id")
-    table.commit("all", spark.range(100))
-    plan = executed_plan(table.read_around(spark.range(40, 50)))
-    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,49)" in plan
+    for start in range(0, 1_000_000, 200_000):
+        table.commit(str(start), spark.range(start, start + 200_000).repartition(4))
+    found = table.read_around(spark.createDataFrame([(5,), (None,), (999_990,)], "id bigint"))
+    assert rows_of(found) == [(5,), (999_990,)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 20_000
+
+
+def test_any_number_of_scattered_ids_is_covered_by_few_ranges(spark):
+    ends = spark.createDataFrame([(-(2**63),), (2**63 - 1,)], "id bigint")
+    ids = spark.range(30_000).select(F.xxhash64("id").alias("id")).union(ends)
+    assert len(covering_ranges(ids.select("id", "id"))) <= 32
+    assert ids.where(near("id", ids)).count() == 30_002
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_uploaded_text_is_shuffled_once(spark, messy_dir, capsys, limit):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        uploads.current_chunks(spark, messy_dir).explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("chunk#" in columns or "file_text#" in columns for columns in moved) == 1

@@ -91,3 +91,13 @@ def test_untyped_csv_gives_null_for_text_that_is_no_number(spark, tmp_path):
     (tmp_path / "part.csv").write_text('runs,name\nfour,""\n4, Ash \n')
     rows = read_untyped_csv(spark, str(tmp_path), {"runs": "bigint", "name": "string"})
     assert rows_of(rows) == [(None, None), (4, " Ash ")]
+
+
+def test_numbers_in_a_stadium_list_keep_their_text(spark, tmp_path):
+    numbers = '"city": 1.50, "state": -1e3 ,"country":0.12345678901234567890123'
+    texts = [f'[{{"venue": "No. \\"7\\", 2,", {numbers}}}, {{"city": true}}]', '[{"city": 01}]', "[{1: 2}]"]
+    files = [uploaded(n, "raw/stadiums.json", text, upload_id=n) for n, text in enumerate(texts)]
+    assert rows_of(uploads.scan_stadiums_json(spark, write_tables(tmp_path, upload_files=files))) == [
+        (0, 1, 'No. "7", 2,', "1.50", "-1e3", "0.12345678901234567890123"),
+        (0, 2, None, "true", None, None),
+    ]
