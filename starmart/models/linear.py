@@ -16,17 +16,17 @@ _ORDINARY = 10.0
 
 
 def _bounded_weight(rows: DataFrame, values: Sequence[Column], weight: Column) -> Column | None:
-    """``weight``, lowered for a row by the square of how far it is beyond the ordinary.
+    """``weight``, lowered for a row by the fourth power of how far it is beyond the ordinary.
 
-    Such a row then pulls on a fit no harder than one at the edge of the ordinary, as in Mallows'
-    robust regression. None if there are no rows.
+    A row's pull on a fit grows with the square of its values, so the wilder it is the less it then
+    pulls, as in Mallows' robust regression. None if there are no rows.
     """
     logs = (F.sum(weight * F.log1p(F.abs(value))) / F.sum(weight) for value in values)
     typical = rows.agg(*map(F.exp, logs)).first()
-    if None in typical:
+    if typical[0] is None:
         return None
-    excess = (F.abs(value) / (_ORDINARY * size) for value, size in zip(values, typical, strict=True))
-    return weight / F.greatest(F.lit(1.0), *excess) ** 2
+    multiples = (F.abs(value) / size for value, size in zip(values, typical, strict=True))
+    return weight * (_ORDINARY / F.greatest(F.lit(_ORDINARY), *multiples)) ** 4
 
 
 @dataclass(frozen=True)

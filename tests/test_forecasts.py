@@ -160,13 +160,14 @@ def test_wild_training_innings_hardly_move_a_forecast(
         ball(-n, match_id=-1, innings=1 + n % 3 // 2, ball=n % 50 + 0.1, **early)
         for n in range(10, 30_000)
     ]
-    wild += [ball(-1, match_id=-2, **early), ball(-2, match_id=-2, ball=30.1, extras=2**40, **early)]
+    wild += [ball(-1, match_id=-2, **early)]
+    wild += [ball(-2, match_id=-2, ball=30.1, extras=2**40, **early)]
     line = match_line(-1, season="2021/22", winner="Herons")
     other_dir = write_tables(
         tmp_path,
         raw_deliveries=sample["raw_deliveries"] + wild,
         raw_matches=[*sample["raw_matches"], line],
     )
-    both = job(spark, small_dir).join(job(spark, other_dir).select(key, estimate).toDF(key, "b"), key)
-    before, after = columns_of(both, estimate, "b")
+    other = job(spark, other_dir).select(key, estimate).toDF(key, "other")
+    before, after = columns_of(job(spark, small_dir).join(other, key), estimate, "other")
     assert np.mean(np.abs(after - before)) < tolerance
