@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,8 +18,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
 
     Results keep the order of the actions. A failure is raised after every action has ended.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
     return [future.result() for future in futures]
 
 

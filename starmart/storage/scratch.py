@@ -4,14 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.storage import files
 
-# The intermediate folders that this process has made, oldest first.
-_intermediate_folders: list[str] = []
+# The folders made so far within the innermost ``discarding_intermediates``, if there is one.
+_intermediate_folders: ContextVar[list[str]] = ContextVar("intermediate_folders")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -33,7 +34,7 @@ def scratch_folder(spark: SparkSession) -> str:
 def intermediate_folder(spark: SparkSession) -> str:
     """Like ``scratch_folder``, for what is not needed once the job's result has been used."""
     folder = scratch_folder(spark)
-    _intermediate_folders.append(folder)
+    _intermediate_folders.get([]).append(folder)
     return folder
 
 
@@ -77,13 +78,16 @@ def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
 
 @contextmanager
 def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the intermediate folders that were made meanwhile, in any thread.
+    """On leaving, remove the intermediate folders that the block made, in its own threads too.
 
-    Results that were not stored or collected by then can no longer be read.
+    Results that were not stored or collected by then can no longer be read. Jobs that run beside
+    the block keep their folders.
     """
-    earlier = len(_intermediate_folders)
+    folders: list[str] = []
+    outer = _intermediate_folders.set(folders)
     try:
         yield
     finally:
-        while len(_intermediate_folders) > earlier:
-            files.remove(spark, _intermediate_folders.pop())
+        _intermediate_folders.reset(outer)
+        for folder in folders:
+            files.remove(spark, folder)

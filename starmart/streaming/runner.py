@@ -6,6 +6,7 @@ started on a schedule or whenever a file lands. Its checkpoint lies inside the t
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import copy_context
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,8 +59,9 @@ def drain_into(
         else:
             table.commit(batch, prepare(rows, batch))
 
+    caller = copy_context()
     writer = (
-        stream.writeStream.foreachBatch(commit)
+        stream.writeStream.foreachBatch(lambda rows, batch_id: caller.run(commit, rows, batch_id))
         .outputMode("update" if isinstance(table, KeyedTable) else "append")
         .option("checkpointLocation", f"{table.path}/_checkpoint")
         .trigger(availableNow=True)

@@ -1,5 +1,7 @@
 """CSV folders, scratch tables and tables that are built batch by batch."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import Context
 from pathlib import Path
 from random import Random
 from unittest.mock import Mock
@@ -7,6 +9,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from starmart.operators.concurrency import run_together
 from starmart.storage import scratch
 from starmart.storage.batch_tables import AppendTable, KeyedTable
 from starmart.storage.csv_folder import read_csv_folder, write_csv_folder
@@ -78,6 +81,14 @@ def test_only_the_intermediates_of_the_block_are_discarded(spark):
     assert (earlier.count(), stored.count()) == (1, 2)
 
 
+def test_a_block_discards_for_its_own_threads_but_not_for_other_jobs(spark):
+    with ThreadPoolExecutor() as elsewhere, scratch.discarding_intermediates(spark):
+        foreign = elsewhere.submit(Context().run, scratch.materialize, spark.range(1)).result()
+        (own,) = run_together(spark, lambda: scratch.materialize(spark.range(2)))
+    assert not Path(urlparse(own.inputFiles()[0]).path).parent.exists()
+    assert foreign.count() == 1
+
+
 def test_a_batch_is_appended_once(spark, tmp_path, rows):
     table = AppendTable(spark, str(tmp_path), SCHEMA, "key")
     for batch in ("a/b", "c", "a/b"):
