@@ -81,7 +81,11 @@ def chase_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The target is one more than the first innings made. What is left never falls below 0.
     """
-    counts = {"runs": total_runs(), "legal_balls": one_if(is_legal()), "wickets": one_if(is_wicket())}
+    counts = {
+        "runs": total_runs(),
+        "legal_balls": one_if(is_legal()),
+        "wickets": one_if(is_wicket()),
+    }
     balls = feed.innings_balls(spark, data_dir, *SCORE_COLUMNS).where(in_main_innings())
     balls = materialize(balls.withColumns(counts).drop(*SCORE_COLUMNS))
     # A first innings enters as one row before the chase, so its runs reach every ball of it.

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -40,11 +40,11 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job of the catalog."""
-    parser = argparse.ArgumentParser(prog="starmart", description="Run a job of the warehouse.")
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job."""
+    parser = argparse.ArgumentParser(prog="starmart", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(
             name,
             help=summary_of(job),
@@ -67,16 +67,16 @@ def _present(result: DataFrame, result_dir: str | None, show: int) -> None:
         result.show(show, truncate=False)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run one job and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, master, result_dir, show = map(options.pop, ("job", "master", "result_dir", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", stream=sys.stderr)
     logging.getLogger("starmart").setLevel(logging.INFO)
     spark = build_session(master)
     try:
         with discarding_intermediates(spark):
-            _present(JOBS[name](spark, options.pop("source"), **options), result_dir, show)
+            _present(jobs[name](spark, options.pop("source"), **options), result_dir, show)
     except MissingInputError as error:
         log.error("nothing was started; %s", error)
         return EXIT_INPUT_MISSING

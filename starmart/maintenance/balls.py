@@ -12,7 +12,6 @@ from starmart.operators.mapping import Schema
 from starmart.plans import dimensions, star_tables
 from starmart.sources import feed
 from starmart.sources.loads import split_at, yearly_loads
-from starmart.sources.schemas import RAW_DELIVERIES
 from starmart.storage.batch_tables import NEW_KEY, KeyedTable
 from starmart.storage.scratch import output_folder
 

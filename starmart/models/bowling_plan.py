@@ -56,10 +56,12 @@ _TERMS = (
 def _candidates(costs: DataFrame) -> DataFrame:
     """For each fixture, one array per phase of its cheapest options, filled up with nobody."""
     price = F.col("runs") + _PART_TIMER_PRICE * F.col("is_part_timer").cast("int")
-    option = F.struct(price.alias("price"), "bowler", "runs", "is_part_timer")
+    details = ("bowler", "runs", "is_part_timer")
+    option = F.struct(price.alias("price"), *details)
     options = spread(costs, *_FIXTURE).withColumn("option", option)
-    nobody = f"struct({_NOBODY_PRICE}D AS price, NULL AS bowler, NULL AS runs, NULL AS is_part_timer)"
-    vacancies = F.array_repeat(F.expr(nobody), _CANDIDATES_PER_PHASE)
+    unknown = (F.lit(None).alias(name) for name in details)
+    nobody = F.struct(F.lit(_NOBODY_PRICE).alias("price"), *unknown)
+    vacancies = F.array_repeat(nobody, _CANDIDATES_PER_PHASE)
 
     def shortlist(phase: str) -> Column:
         is_candidate = (F.col("phase") == phase) & F.col("bowler").isNotNull()
@@ -104,8 +106,8 @@ def plan_overs(costs: DataFrame) -> DataFrame:
     stretches = ((0, 1), (2, 5), (3, 6), (4, 7), (8, 9))
     pairs = ", ".join(f"array(spells[{one}], spells[{other}])" for one, other in stretches)
     # Whoever bowled the last over of a stretch cannot bowl the first of the next.
-    in_turn = "IF(pair[0].bowler = try_element_at(earlier, -1).bowler, reverse(pair), pair)"
-    ordered = f"aggregate(array({pairs}), slice(spells, 1, 0), (earlier, pair) -> earlier || {in_turn})"
+    added = "so_far || IF(pair[0].bowler = try_element_at(so_far, -1).bowler, reverse(pair), pair)"
+    ordered = f"aggregate(array({pairs}), slice(spells, 1, 0), (so_far, pair) -> {added})"
     return (
         best.withColumn("spells", F.expr(ordered))
         .withColumn("over_no", F.explode(F.sequence(F.lit(0), F.lit(OVERS_PER_INNINGS - 1))))

@@ -27,9 +27,8 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
     if not 1 <= min_baskets <= 64 or max_size < 2:
         raise ValueError("min_baskets must be from 1 to 64, and max_size at least 2")
     items = materialize(_expandable_members(materialize(members), min_baskets))
-    additions = items.selectExpr(
-        "group", "basket", "item", "in_large AS item_in_large", "explode(sequence(1, lanes)) AS lane"
-    )
+    every_lane = "explode(sequence(1, lanes)) AS lane"
+    additions = items.selectExpr("group", "basket", "item", "in_large AS item_in_large", every_lane)
     occurrences = items.withColumn("items", F.array("item")).drop("item")
     found = []
     for size in range(2, max_size + 1):
@@ -47,7 +46,7 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
 
 
 def _grown(occurrences: DataFrame, additions: DataFrame) -> DataFrame:
-    """Each set in a basket with each later item of that basket, met in one of the basket's lanes."""
+    """Each set in a basket with each later item of that basket, met in one of its lanes."""
     return (
         occurrences.withColumn("lane", F.pmod(F.xxhash64("items"), "lanes") + 1)
         .join(additions.hint("merge"), ["group", "basket", "lane"])

@@ -23,7 +23,7 @@ def _blocks(intervals: DataFrame) -> list[tuple[int, int]]:
 
 
 def covering_ranges(intervals: DataFrame) -> list[tuple[int, int]]:
-    """A few ranges that hold all the intervals in a table's two columns; the widest gaps stay out."""
+    """A few ranges that hold the intervals in a table's two columns, but not the widest gaps."""
     blocks = _blocks(intervals.toDF("low", "high").dropna())
     if not blocks:
         return []
@@ -36,7 +36,8 @@ def covering_ranges(intervals: DataFrame) -> list[tuple[int, int]]:
 
 def within(column: str, intervals: DataFrame) -> Column:
     """A filter that holds wherever ``column`` lies in one of the intervals, and for some more."""
-    tests = (f"{column} >= {low}L AND {column} <= {high}L" for low, high in covering_ranges(intervals))
+    ranges = covering_ranges(intervals)
+    tests = (f"{column} >= {low}L AND {column} <= {high}L" for low, high in ranges)
     return F.expr(" OR ".join(tests) or "false")
 
 

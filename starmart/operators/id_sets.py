@@ -36,7 +36,8 @@ class IdSet:
 
     @cached_property
     def _is_near(self) -> Column:
-        return within(self._id_column, self._words.table.selectExpr("_word * 64", "_word * 64 + 63"))
+        ends = self._words.table.selectExpr("_word * 64", "_word * 64 + 63")
+        return within(self._id_column, ends)
 
     @classmethod
     def of(cls, rows: DataFrame, id_column: str) -> Self:

@@ -26,7 +26,8 @@ def _versions(rows: DataFrame) -> DataFrame:
     aspects = [F.struct(*columns).alias(name) for name, columns in _ASPECTS.items()]
     content = F.first(F.struct(*aspects, total_runs().alias("runs"))).alias("content")
     repeated = IdSet.repeated(rows, "delivery_id").select(rows)
-    versions = repeated.groupBy("delivery_id", "received_at").agg(F.expr("count(*) AS sent"), content)
+    instants = repeated.groupBy("delivery_id", "received_at")
+    versions = instants.agg(F.count("*").alias("sent"), content)
     numbered = number_rows(materialize(versions), ["received_at"], "nth", ["delivery_id"])
 
     def changes(in_order: WindowSpec) -> dict[str, Column]:

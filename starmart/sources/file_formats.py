@@ -102,7 +102,7 @@ STADIUMS_PATH = "raw/stadiums.json"
 STADIUM_ATTRIBUTES = ("venue", "city", "state", "country")
 REQUIRED_PATHS = (*CSV_PATHS, STADIUMS_PATH)
 
-# In JSON: all that lies before the next number outside a string, and that number if it ends a value.
+# In JSON: all before the next number outside a string, and that number if it is a whole value.
 _UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
 _JSON_NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}\]])"
 

@@ -35,7 +35,8 @@ HANDED_OFF: Schema = {
 
 
 def _typed(texts: DataFrame, schema: Schema) -> DataFrame:
-    return conform(texts.select(*[F.nullif(name, F.lit("")).alias(name) for name in schema]), schema)
+    filled = texts.select(*[F.nullif(name, F.lit("")).alias(name) for name in schema])
+    return conform(filled, schema)
 
 
 def read_untyped_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -46,8 +47,9 @@ def read_untyped_csv(spark: SparkSession, path: str, schema: Schema) -> DataFram
 def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     """The non-empty files of a folder, in groups that have the same first line."""
     lines = spark.read.text(path).where("_metadata.file_block_start = 0")
-    hashed = lines.select("_metadata.file_path", F.xxhash64("value"), F.monotonically_increasing_id())
-    by_file = hashed.toDF("file", "line", "slot").groupBy("file").agg(F.min_by("line", "slot"))
+    placed = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id())
+    first_line = F.min_by(F.xxhash64("line"), "slot")
+    by_file = placed.toDF("file", "line", "slot").groupBy("file").agg(first_line)
     groups = defaultdict(list)
     for file, header in sorted(by_file.collect()):
         groups[header].append(unquote(file))

@@ -145,7 +145,8 @@ def _numbered_lines(text: DataFrame, layout: CsvLayout) -> DataFrame:
     lines = materialize(text.select(*place, "value").toDF(*split, "slot", "line"))
     splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("slot").alias("last"))
     in_file = F.sum("lines").over(Window.partitionBy("file").orderBy("split"))
-    ends = running_sums(in_range_blocks(splits, split), [], ["_block"], split, {"in_all": F.col("lines")})
+    ordered = in_range_blocks(splits, split)
+    ends = running_sums(ordered, [], ["_block"], split, {"in_all": F.col("lines")})
     shifts = BulkLookup(ends.select(*split, "last", "in_all", in_file.alias("in_file")), split)
     numbered = shifts.attach(lines).selectExpr(
         "file", "slot - last + in_file AS line_no", "slot - last + in_all AS position", "line"

@@ -81,7 +81,7 @@ def current_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(chunks: DataFrame, header: Column, *passed_on: str) -> DataFrame:
-    """Every ``line`` of the chunks, with ``line_no`` and what ``header`` makes of their ``names``."""
+    """Every ``line`` of the chunks, with ``line_no`` and what ``header`` makes of the ``names``."""
     line_no = f"chunk_no * {_LINES_PER_CHUNK} + index + 1 AS line_no"
     return (
         with_header_names(chunks)

@@ -1,7 +1,7 @@
 """Keeping the warehouses of the landing area current as files land.
 
-The six tables hold the rows of all uploads, keyed by ``upload_id``. A batch of arrivals replaces the
-rows of the complete uploads that it touches; no other upload's files are parsed or rows rewritten.
+The six tables hold the rows of all uploads, keyed by ``upload_id``. A batch of arrivals replaces
+the rows of the complete uploads that it touches, and neither parses nor rewrites any other.
 """
 
 from collections.abc import Mapping

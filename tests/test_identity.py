@@ -13,7 +13,7 @@ from tests.support.tables import ball, write_tables
 
 EARLY, MIDDLE, LATE = "2021/22", "2022/23", "2023/24"
 
-# Each real player, as (team, spelling, season, matches); a match is played on the day of its number.
+# Each real player, as (team, spelling, season, matches). A match's number is also its day.
 PLAYERS = {
     "varied": [
         ("Otters", "RJ Pélaud", EARLY, [1, 2, 3]),

@@ -55,7 +55,7 @@ def test_a_later_run_takes_new_files_of_the_same_years(spark, messy, tmp_path, n
     result = run()
 
     if name == "players_dim_stable_ids":
-        names = {player for (player,) in rows_of(JOBS["players_dim"](spark, data_dir), "player_name")}
+        names = {row.player_name for row in JOBS["players_dim"](spark, data_dir).collect()}
         assert set(first) < set(rows_of(result)) and {row[0] for row in rows_of(result)} == names
         assert rows_of(result, "player_id") == [(n + 1,) for n in range(len(names))]
     else:

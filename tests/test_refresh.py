@@ -160,7 +160,7 @@ def test_each_part_of_a_csv_folder_has_its_own_header_and_line_numbers(spark, tm
 
 
 @pytest.mark.parametrize("job", [jobs.player_stats, star_integrity_checks])
-def test_staged_tables_are_discarded_with_the_other_intermediates(spark, one_ball_dir, tmp_path, job):
+def test_staged_tables_are_discarded_as_intermediates(spark, one_ball_dir, tmp_path, job):
     shared = Path(urlparse(scratch_folder(spark)).path).parent
     before = set(shared.glob("*"))
     with discarding_intermediates(spark):
@@ -200,7 +200,8 @@ def test_a_csv_folder_that_was_left_half_written_is_refused(spark, one_ball_dir,
 
 def test_the_star_is_built_from_catalog_names_and_published_by_name(spark, messy_dir, tmp_path):
     def build():
-        return catalog_warehouse_build(spark, "scorers", "star", str(tmp_path), points_table="league")
+        folder = str(tmp_path)
+        return catalog_warehouse_build(spark, "scorers", "star", folder, points_table="league")
 
     for table in INPUT_TABLES:
         register_table(spark, "scorers", table, RAW_TABLES[table], f"{messy_dir}/{table}.parquet")

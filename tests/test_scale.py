@@ -145,7 +145,7 @@ def test_a_heap_of_copies_is_reduced_before_the_shuffle(spark, executed_plan):
     assert latest.count() == 40_000 and rows_of(latest.where("id = 7")) == [(7, 59_997)]
 
 
-def test_a_hot_key_of_a_merged_table_is_read_by_many_tasks(spark, tmp_path, many_partitions, all_large):
+def test_a_hot_stored_key_is_read_by_many_tasks(spark, tmp_path, many_partitions, all_large):
     table = KeyedTable(spark, str(tmp_path), {"key": "bigint"}, ["key"])
     table.commit("first", spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 7, id) AS key"))
     table.commit("second", spark.range(100, 200).toDF("key"))

@@ -95,9 +95,11 @@ def test_untyped_csv_gives_null_for_text_that_is_no_number(spark, tmp_path):
 
 def test_numbers_in_a_stadium_list_keep_their_text(spark, tmp_path):
     numbers = '"city": 1.50, "state": -1e3 ,"country":0.12345678901234567890123'
-    texts = [f'[{{"venue": "No. \\"7\\", 2,", {numbers}}}, {{"city": true}}]', '[{"city": 01}]', "[{1: 2}]"]
+    texts = [f'[{{"venue": "No. \\"7\\", 2,", {numbers}}}, {{"city": true}}]']
+    texts += ['[{"city": 01}]', "[{1: 2}]"]
     files = [uploaded(n, "raw/stadiums.json", text, upload_id=n) for n, text in enumerate(texts)]
-    assert rows_of(uploads.scan_stadiums_json(spark, write_tables(tmp_path, upload_files=files))) == [
+    data_dir = write_tables(tmp_path, upload_files=files)
+    assert rows_of(uploads.scan_stadiums_json(spark, data_dir)) == [
         (0, 1, 'No. "7", 2,', "1.50", "-1e3", "0.12345678901234567890123"),
         (0, 2, None, "true", None, None),
     ]

@@ -76,7 +76,8 @@ def test_a_new_file_reloads_only_its_own_upload_even_to_nothing(spark, tmp_path)
 
 
 def test_later_jobs_keep_the_uploads_of_a_warehouse_apart(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "in", upload_files=tournament(1, "Ash") + tournament(2, "Yew"))
+    files = tournament(1, "Ash") + tournament(2, "Yew")
+    data_dir = write_tables(tmp_path / "in", upload_files=files)
     warehouse = Warehouse(spark, str(tmp_path / "out"))
     warehouse_load_on_arrival(spark, data_dir, warehouse.path, file_format="csv")
     stored = rows_of(warehouse.read("player_stats"))

@@ -18,6 +18,8 @@ def out(kind, name):
     return {"wicket_type": kind, "player_dismissed": name}
 
 
+RETIRES = out("retired hurt", "Fir")
+
 # Ball 1 is corrected from six to four, ball 3 is sent twice, and ball 12 is corrected away.
 BALLS = [
     ball(1, runs_off_bat=6),
@@ -28,7 +30,7 @@ BALLS = [
     ball(5, ball=1.1, non_striker="Elm", bowler="Dogwood", runs_off_bat=6, extras=1, noballs=1.0),
     ball(6, ball=1.2, non_striker="Elm", bowler="Dogwood", extras=2, byes=2.0),
     ball(7, ball=2.1, non_striker="Elm", runs_off_bat=None, **out("run out", "Elm")),
-    ball(8, ball=5.1, striker="Fir", non_striker="Ash", runs_off_bat=2, **out("retired hurt", "Fir")),
+    ball(8, ball=5.1, striker="Fir", non_striker="Ash", runs_off_bat=2, **RETIRES),
     ball(9, bowler="Ash", runs_off_bat=4, **OPENERS),
     ball(10, ball=0.2, bowler="Ash", extras=1, wides=1.0, **OPENERS),
     ball(11, ball=1.1, bowler="Birch", **OPENERS, **out("caught", "Cedar")),
@@ -133,7 +135,10 @@ ONE_MATCH = {
         (1, 17, 5, "Otters", "Otters", "agrees"),
         (2, None, None, None, "Otters", "no_balls"),
     ],
-    "lookup_miss_report": [("team", "herons ", 1, 0, "Herons"), ("venue", "Mill Oval", 2, 15, None)],
+    "lookup_miss_report": [
+        ("team", "herons ", 1, 0, "Herons"),
+        ("venue", "Mill Oval", 2, 15, None),
+    ],
     "feed_corrections": [("2022/23", "Mill Oval", 3, 3, 2, 1, 0, 1, 0, -2, 1)],
 }
 
@@ -217,8 +222,8 @@ def test_each_way_in_which_balls_and_result_can_disagree(run):
     firsts = [{"match_id": n, "runs_off_bat": 2} for n in (1, 2, 3, 4)]
     seconds = [CHASE | {"match_id": n, "extras": runs} for n, runs in ((1, 3), (2, 2), (3, 1))]
     lines = [match_line(1), match_line(2), match_line(3, winner="")]
-    found = run("result_reconciliation", raw_deliveries=numbered(*firsts, *seconds), raw_matches=lines)
-    assert rows_of(found) == [
+    balls = numbered(*firsts, *seconds)
+    assert rows_of(run("result_reconciliation", raw_deliveries=balls, raw_matches=lines)) == [
         (1, 2, 3, "Herons", "Otters", "differs"),
         (2, 2, 2, None, "Otters", "undecided"),
         (3, 2, 1, "Otters", None, "no_result"),
@@ -261,8 +266,9 @@ def test_a_milestone_falls_on_the_ball_that_reaches_it_in_order_of_days(run):
 
 def test_a_return_to_a_former_team_is_a_new_row(run):
     days = [(1, "Otters"), (2, "Otters"), (3, "Otters"), (3, "Gulls"), (4, "Otters")]
-    balls = numbered(*({"start_date": f"2022-11-0{day}", "batting_team": team} for day, team in days))
-    assert rows_of(run("player_team_history", raw_deliveries=balls).where("player_name = 'Ash'")) == [
+    balls = [{"start_date": f"2022-11-0{day}", "batting_team": team} for day, team in days]
+    history = run("player_team_history", raw_deliveries=numbered(*balls))
+    assert rows_of(history.where("player_name = 'Ash'")) == [
         ("Ash", 1, "Otters", date(2022, 11, 1), date(2022, 11, 3), False, 2),
         ("Ash", 2, "Gulls", date(2022, 11, 3), date(2022, 11, 4), False, 1),
         ("Ash", 3, "Otters", date(2022, 11, 4), None, True, 1),
@@ -285,7 +291,8 @@ def test_a_resent_correction_is_not_slow_and_a_reverted_one_still_counts(run):
     def sent(delivery_id, day, runs):
         return ball(delivery_id, runs_off_bat=runs, received_at=NOON + timedelta(days=day))
 
-    balls = [sent(1, 0, 0), sent(1, 1, 4), sent(1, 100, 4), sent(2, 0, 1), sent(2, 1, 2), sent(2, 2, 1)]
+    balls = [sent(1, 0, 0), sent(1, 1, 4), sent(1, 100, 4)]
+    balls += [sent(2, 0, 1), sent(2, 1, 2), sent(2, 2, 1)]
     assert rows_of(run("feed_corrections", raw_deliveries=balls)) == [
         ("2022/23", "Mill Oval", 2, 4, 2, 0, 0, 2, 0, 4, 2)
     ]
