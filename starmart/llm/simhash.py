@@ -98,22 +98,22 @@ def drop_near_duplicates(
     It is the row with the smallest ``doc_id``, null coming last. Ties, such as repeated rows, are
     broken by content, so the choice does not depend on the order of the rows.
     """
-    identity = F.struct(
-        F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(text_of()).alias("content")
-    )
-    fingerprint = simhash(text_of(), shingle_words).alias("fingerprint")
-    rows = docs.select(identity.alias("row"), fingerprint)
-    groups = materialize(rows.groupBy("fingerprint").agg(F.min("row").alias("row")))
+    identity = F.concat_ws(":", "doc_id", F.xxhash64(text_of()))
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", identity.alias("identity"))
+    rows = docs.select(rank.alias("rank"), simhash(text_of(), shingle_words).alias("fingerprint"))
+    groups = materialize(rows.groupBy("fingerprint").agg(F.min("rank").alias("rank")))
     components = _with_components(groups, max_distance)
 
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
-    firsts = components.groupBy(F.coalesce("component", "fingerprint")).agg(F.min("row").alias(key))
-    rest = F.to_json(F.struct(docs.drop("text")["*"], F.col("text").isNull()))
+    first = F.min("rank")["identity"].alias(key)
+    firsts = components.groupBy(F.coalesce("component", "fingerprint")).agg(first).select(key)
+    rest = F.xxhash64(F.to_json(F.struct("*").withField("text", F.col("text").isNull())))
     # Spark applies a limit of one row per key before the shuffle too, which thins heaps of repeats.
+    # The join then finds the rows where that shuffle put them, so texts move once.
     return (
         docs.withColumn(key, identity)
         .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(rest)))
         .where(F.col(place) == 1)
-        .join(materialize(firsts.select(key)), key)
+        .join(materialize(firsts), key)
         .drop(key, place)
     )

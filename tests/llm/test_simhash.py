@@ -103,3 +103,9 @@ def test_a_heap_of_copies_is_one_group(spark):
     texts = [prose(n % 3 and n, 20) for n in range(3_000)]
     groups = near_duplicate_groups(with_clashes(documents(spark, numbered(texts))))
     assert rows_of(groups, "doc_id", "component_id") == [(n, n % 3 and n) for n in range(3_000)]
+
+
+def test_dropping_shuffles_the_texts_once(spark, small_dir, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        drop_near_duplicates(jobs.read_corpus(spark, small_dir, "documents")).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*text#", capsys.readouterr().out)) == 1
