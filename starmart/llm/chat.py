@@ -110,7 +110,8 @@ def format_conversations(
     columns are ignored, and an empty table gives an empty result.
     """
     messages, key = _messages(turns), ["conversation", "place"]
-    numbered = number_rows(messages.select(*key).distinct(), ["place"], "position", ["conversation"])
+    places = messages.select(*key).distinct()
+    numbered = number_rows(places, ["place"], "position", ["conversation"])
     positions = materialize(
         numbered.withColumn("part", F.expr(f"(position - 1) div {turns_per_part}"))
     )
@@ -123,6 +124,6 @@ def format_conversations(
         .groupBy("conversation", F.coalesce("part", F.lit(0)).alias("part"))
         .agg(F.sort_array(F.collect_set(F.struct("place", "role", "text"))).alias("messages"))
     )
-    return parts.join(kept_parts, ["conversation", "part"]).select(
-        "conversation.conv_id", "n_turns", "n_copies", "part", *_rendered(F.col("messages"), template)
-    )
+    kept = parts.join(kept_parts, ["conversation", "part"])
+    rendered = _rendered(F.col("messages"), template)
+    return kept.select("conversation.conv_id", "n_turns", "n_copies", "part", *rendered)

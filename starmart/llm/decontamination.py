@@ -187,8 +187,8 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
 
 def _window_sets(benchmark: DataFrame, window_words: int, max_bytes: int) -> Iterator[_WindowSet]:
     """All windows, dealt evenly into as few sets as keep each to about ``max_bytes``."""
-    size = f"sum(octet_length(window) + octet_length(item_id) + {_OVERHEAD_BYTES}) AS bytes"
-    windows, measured = materialize_measuring(benchmark_windows(benchmark, window_words), F.expr(size))
+    size = F.expr(f"sum(octet_length(window) + octet_length(item_id) + {_OVERHEAD_BYTES}) AS bytes")
+    windows, measured = materialize_measuring(benchmark_windows(benchmark, window_words), size)
     shares = math.ceil((measured["bytes"] or 1) / max_bytes)
     for share in range(shares):
         chosen = windows.where(f"pmod(xxhash64(window, item_id), {shares}) = {share}")

@@ -84,7 +84,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_counts(spark: SparkSession, data_dir: str, model_file: str = SENTENCE_PIECES) -> DataFrame:
+def token_counts(
+    spark: SparkSession, data_dir: str, model_file: str = SENTENCE_PIECES
+) -> DataFrame:
     """Count each document's tokens under a unigram tokenizer with the pieces of a model file."""
     return count_tokens(_documents(spark, data_dir), read_piece_scores(model_file)).drop("text")
 
@@ -154,3 +156,20 @@ def bpe_round_trip(
     docs, ranks = _documents(spark, data_dir), read_ranks(ranks_file)
     encoded = encode_texts(docs, ranks, offsets=False, decoded=True)
     return encoded.select("doc_id", *encoding_checksums())
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        url_verdicts,
+        page_archive,
+        quality_verdicts,
+        language_scores,
+        near_duplicates,
+        benchmark_overlap,
+        personal_data,
+        chat_transcripts,
+        token_counts,
+        bpe_round_trip,
+    )
+}

@@ -75,8 +75,8 @@ class LabelModel:
         )
 
 
-def _accuracy(rows_of_class: Mapping[Votes, float], rule: int, right: int, belief: _Belief) -> float:
-    cast = [(votes[rule], rows) for votes, rows in rows_of_class.items() if votes[rule] != ABSTAIN]
+def _accuracy(counts: Mapping[Votes, float], rule: int, right: int, belief: _Belief) -> float:
+    cast = [(votes[rule], rows) for votes, rows in counts.items() if votes[rule] != ABSTAIN]
     hits = sum(rows for vote, rows in cast if vote == right)
     return belief.estimate(hits, sum(rows for _, rows in cast))
 

@@ -40,9 +40,12 @@ MAX_BROADCAST_TOKENS = 1 << 18
 
 _LONGEST_BROADCAST_TOKEN = 48
 _ENDING_BYTES = 3
-_BLOCK_BYTES = 1 << 21
 _SYMBOL = np.dtype("<u2")
 
+# The size of a block of texts, and of a block of their symbols.
+_TEXT_BYTES = 1 << 22
+_SYMBOL_BYTES = 1 << 21
+
 _ENCODED = """
     symbols binary, n_tokens long, n_known long, log_counts double, rare_tokens array<binary>"""
 
@@ -69,7 +72,7 @@ def _ending_classes(tokens: pa.Array) -> np.ndarray:
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in block_slices(batch[0], 2 * _BLOCK_BYTES):
+        for block in block_slices(batch[0], _TEXT_BYTES):
             tokens, counts = _tokens(batch[0][block])[0].value_counts().flatten()
             columns = [tokens.cast(pa.binary()), _ending_classes(tokens), counts]
             yield pa.record_batch(columns, ["token", "ending", "count"])
@@ -155,7 +158,7 @@ def baum_welch_step(model: HiddenMarkovModel, sequences: DataFrame) -> HiddenMar
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape)
         for batch in batches:
-            for block in block_slices(batch[0], _BLOCK_BYTES):
+            for block in block_slices(batch[0], _SYMBOL_BYTES):
                 counts += model.expected_counts(_sequences(batch[0][block]))
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "count": counts.take(cells)})
@@ -175,7 +178,7 @@ def _log10_symbol_shares(symbols: Column, model: HiddenMarkovModel, masses: np.n
         divisors = sums_between(masses[sequences.values], sequences.offsets)
         return pa.array(model.log10_likelihoods(sequences) - divisors)
 
-    return map_blocks(score_block, "double", symbols, block_bytes=_BLOCK_BYTES)
+    return map_blocks(score_block, "double", symbols, block_bytes=_SYMBOL_BYTES)
 
 
 def score_texts(
@@ -207,7 +210,7 @@ def score_texts(
     common = docs.sparkSession.sparkContext.broadcast(vocabulary.common)
     row, trains, code, rare = (unused_name(docs, stem) for stem in ("row", "train", "code", "rare"))
     encoding = map_blocks(
-        lambda texts: _encode(texts, common.value), _ENCODED, text_of(), block_bytes=2 * _BLOCK_BYTES
+        lambda texts: _encode(texts, common.value), _ENCODED, text_of(), block_bytes=_TEXT_BYTES
     )
     # Texts of like length are stored together, because a block takes as many steps as its longest.
     encoded = materialize(

@@ -29,11 +29,13 @@ NAME_CUES = (
 PHONE_CUES = ("tel", "phone", "phone number", "mobile", "fax", "telefon", "téléphone", "teléfono")
 CARD_CUES = ("card", "card number", "visa", "mastercard", "kreditkarte", "carte", "tarjeta")
 
-_NO_CUE, _TITLE, _NAME_CUE, _PHONE_CUE, _CARD_CUE = range(_CUES := 5)
+_CUES = 5
+_NO_CUE, _TITLE, _NAME_CUE, _PHONE_CUE, _CARD_CUE = range(_CUES)
 _CUE_WORDS = {_TITLE: TITLES, _NAME_CUE: NAME_CUES, _PHONE_CUE: PHONE_CUES, _CARD_CUE: CARD_CUES}
 
 # What may stand between two tokens; anything else is a break.
-_BREAK, _SPACE, _JOINER, _BRACKET, _COLON, _FULL_STOP = range(_GAPS := 6)
+_GAPS = 6
+_BREAK, _SPACE, _JOINER, _BRACKET, _COLON, _FULL_STOP = range(_GAPS)
 _GAP_TEXTS = {
     _SPACE: (" ", "\N{NO-BREAK SPACE}"),
     _JOINER: ("-", ".", "/", "'", "\N{RIGHT SINGLE QUOTATION MARK}", ")", ") "),
@@ -42,14 +44,17 @@ _GAP_TEXTS = {
     _FULL_STOP: (". ", ". ("),
 }
 
-_LOWER, _WORD, _MIXED, _SHORT_NUMBER, _FOUR_DIGITS, _NUMBER, _LONG_NUMBER = range(_SHAPES := 7)
+# A token is in lower case, a capitalised word, a mix of letters and digits, or a number. Numbers
+# change their shape at these lengths.
+_SHAPES = 7
+_LOWER, _WORD, _MIXED, _SHORT_NUMBER, _FOUR_DIGITS, _NUMBER, _LONG_NUMBER = range(_SHAPES)
 _NUMBER_LENGTHS = (4, 5, 13)
 _COMPARED_DIGITS = 4
 
 # A word that opens a sentence has a capital anyway, so the chain edge from it is a type of its own.
 _EDGE_TYPES = 6
-_WORD_CHAIN, _OPENING_CHAIN, _NUMBER_CHAIN, _SAME_WORD, _SAME_CODE, _SAME_ENDING = range(_EDGE_TYPES)
-SKIP_EDGES = [_SAME_WORD, _SAME_CODE, _SAME_ENDING]
+_WORD_CHAIN, _OPENING_CHAIN, _NUMBER_CHAIN, *SKIP_EDGES = range(_EDGE_TYPES)
+_SAME_WORD, _SAME_CODE, _SAME_ENDING = SKIP_EDGES
 
 # A node has one feature of each template: its form, the cue before it, and the pattern it lies in.
 # These are the sizes of their parts; where the first part is zero, the feature has no weight.
@@ -129,7 +134,8 @@ class Mentions(NamedTuple):
 
 def _shapes(lengths: np.ndarray, digits: np.ndarray, is_capital: np.ndarray) -> np.ndarray:
     of_number = _SHORT_NUMBER + np.digitize(lengths, _NUMBER_LENGTHS)
-    return np.select([digits == lengths, digits > 0, is_capital], [of_number, _MIXED, _WORD], _LOWER)
+    tests = [digits == lengths, digits > 0, is_capital]
+    return np.select(tests, [of_number, _MIXED, _WORD], _LOWER)
 
 
 def _chains(shapes: np.ndarray, gaps: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -158,7 +164,8 @@ def _edges(
     chained, later = np.flatnonzero(is_chained), np.flatnonzero(firsts != np.arange(len(firsts)))
     word_types = np.where(np.roll(opens_sentence, 1), _OPENING_CHAIN, _WORD_CHAIN)
     chain_types = np.where(shapes == _WORD, word_types, _NUMBER_CHAIN)
-    skip_types = np.select([shapes == _WORD, shapes == _MIXED], SKIP_EDGES[:2], _SAME_ENDING)
+    of_text = np.where(shapes == _WORD, _SAME_WORD, _SAME_CODE)
+    skip_types = np.where(shapes > _SHORT_NUMBER, _SAME_ENDING, of_text)
     ends = np.hstack([[chained - 1, chained], [firsts[later], later]])
     return [ends, np.concatenate([chain_types[chained], skip_types[later]])]
 
@@ -228,7 +235,8 @@ class MentionFinder:
 
         starts, ends = runs((classes == LETTER) | (classes == NUMBER), offsets)
         firsts = np.searchsorted(starts, offsets)
-        tokens = _Tokens(starts, ends, np.repeat(firsts[:-1], np.diff(firsts)), SliceHashes(lowered))
+        text_starts = np.repeat(firsts[:-1], np.diff(firsts))
+        tokens = _Tokens(starts, ends, text_starts, SliceHashes(lowered))
         digit_owners = np.searchsorted(starts, np.flatnonzero(classes == NUMBER), "right") - 1
         digits = np.bincount(digit_owners, minlength=len(starts))
         is_capital = points[starts] != lowered[starts]

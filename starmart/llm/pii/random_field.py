@@ -17,7 +17,7 @@ _PULL_TO_PRIOR = 0.002
 
 
 class Graph(NamedTuple):
-    """``features[template, node]`` are feature numbers; edge ``e`` joins the nodes ``ends[:, e]``."""
+    """``features[template, node]`` are feature numbers; edge ``e`` joins ``ends[:, e]``."""
 
     features: np.ndarray
     ends: np.ndarray

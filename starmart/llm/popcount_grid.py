@@ -159,7 +159,7 @@ def close_links(
             yield _spanning_links(rows, max_distance)
 
     point = embed(F.col("fingerprint"), segment_bits)
-    cells = [F.xxhash64(F.lit(mask), F.col("point").bitwiseAND(mask)) for mask in _grids(max_distance)]
+    cells = [F.expr(f"xxhash64({walls}L, point & {walls}L)") for walls in _grids(max_distance)]
     placed = fingerprints.withColumn("point", point).select(
         "fingerprint", F.explode(F.array(*cells)).alias("cell")
     )

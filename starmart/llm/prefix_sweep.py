@@ -18,7 +18,7 @@ _SLOTS_PER_WORD = 62
 
 _PUSH, _PROBE, _POP = 1, 0, -1
 
-# No UTF-8 text has this byte, so a prefix followed by it sorts after all that start with the prefix.
+# No UTF-8 text has this byte, so a prefix followed by it sorts after all its extensions.
 _PAST_THE_END = b"\xff"
 
 _SLOT_TYPE = "struct<length: int, tag: string>"

@@ -36,7 +36,7 @@ class Rule(NamedTuple):
 
 RULES = (
     Rule("length", "n_words", ">= 50", "< 10"),
-    Rule("word_length", "try_divide(word_chars, n_words)", "BETWEEN 3 AND 7", "NOT BETWEEN 2 AND 12"),
+    Rule("word_size", "try_divide(word_chars, n_words)", "BETWEEN 3 AND 7", "NOT BETWEEN 2 AND 12"),
     Rule("symbols", "try_divide(n_symbols, n_words)", "<= 0.02", "> 0.1"),
     Rule("duplicate_lines", "try_divide(n_dup_lines, n_lines)", "<= 0.1", "> 0.4"),
     Rule("repeated_passages", "try_divide(n_repeat_words, n_words)", "<= 0.05", "> 0.2"),

@@ -24,7 +24,7 @@ def _reversed_labels(host: Column) -> Column:
 
 
 def _host_key(host: Column) -> Column:
-    """``com.example.`` for ``example.com``: a prefix of the keys of its subdomains, and no others."""
+    """``com.example.`` for ``example.com``: a prefix of the keys of its subdomains only."""
     return F.concat(_reversed_labels(host), F.lit("."))
 
 
@@ -59,7 +59,7 @@ def _best_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that decides, and its ``verdict``.
+    """Add the ``host`` and ``path`` of each ``url``, the deciding ``rule``, and its ``verdict``.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased, and the
     path goes on up to ``?`` or ``#``. ``rules`` is a table, of any size, of ``host``, ``path`` and
@@ -73,10 +73,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     rows, and no rules give the default.
     """
     verdict = F.when(F.col("verdict") == ALLOW, ALLOW).otherwise(BLOCK)
-    rules = rules.select(_lowered(text_of("host")), text_of("path"), verdict)
+    cleaned = {"host": _lowered(text_of("host")), "path": text_of("path"), "verdict": verdict}
+    rules = rules.withColumns(cleaned).select(*cleaned)
     host, path = (F.regexp_extract(text_of("url"), _HOST_AND_PATH, part) for part in (1, 2))
     parsed = pages.drop("rule", "verdict").withColumns({"host": _lowered(host), "path": path})
-    best = _best_rules(parsed.select("host", "path").distinct(), rules.toDF("host", "path", "verdict"))
+    best = _best_rules(parsed.select("host", "path").distinct(), rules)
 
     packed = parsed.select("host", "path", F.struct("*").alias("page"))
     judged = BulkLookup(best, ["host", "path"]).attach(packed)

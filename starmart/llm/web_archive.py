@@ -1,9 +1,10 @@
 """A content-addressed store of WARC records.
 
-An archive is a folder of two tables. ``payloads`` has each distinct payload once, under its SHA-256,
-and ``heads`` has the exact head of every record with the address of its payload. A join gives the
-records back. The payloads are bucketed by address, so they are shuffled once, when they are stored,
-and reading moves only the heads. ``archive.json`` is written last, and marks the archive as whole.
+An archive is a folder of two tables. ``payloads`` has each distinct payload once, under its
+SHA-256, and ``heads`` has the exact head of every record with the address of its payload. A join
+gives the records back. The payloads are bucketed by address, so they are shuffled once, when they
+are stored, and reading moves only the heads. ``archive.json`` is written last, and marks the
+archive as whole.
 """
 
 import uuid

@@ -1,11 +1,13 @@
 """Which conversations are kept, and how they are rendered. All chat turns are made up."""
 
+import re
 from collections import defaultdict
 from random import Random
 
 from starmart.llm import jobs
 from starmart.llm.chat import ChatTemplate, format_conversations
 from tests.llm.corpus import stored_rows, with_clashes
+from tests.support.faults import settings
 from tests.support.results import rows_of
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -71,5 +73,13 @@ def test_a_huge_conversation_comes_in_bounded_parts_even_if_all_turns_tie(spark)
 
 def test_odd_and_empty_logs(spark, odd_corpus, empty_corpus):
     rendered = "".join(whole_texts(jobs.chat_transcripts(spark, odd_corpus)).values())
-    assert all(text in rendered for (text,) in stored_rows(odd_corpus, "conversations", "text") if text)
+    turns = stored_rows(odd_corpus, "conversations", "text")
+    assert all(text in rendered for (text,) in turns if text)
     assert jobs.chat_transcripts(spark, empty_corpus).isEmpty()
+
+
+def test_texts_are_shuffled_once(spark, small_dir, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        jobs.chat_transcripts(spark, small_dir).explain("formatted")
+    moves = re.findall(r"\) Exchange\nInput .*(?:text|buf|messages)#", capsys.readouterr().out)
+    assert len(moves) == 1

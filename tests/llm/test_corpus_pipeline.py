@@ -57,7 +57,8 @@ def test_planted_cases_go_and_a_stopped_run_is_taken_up(spark, data_dir, tmp_pat
     assert kept == [[1, 2, 3, 4, 6, 7], [1, 2, 6, 7], [1, 2, 7], [1, 2, 7]]
     assert stages[-1].where("n_chars != length(text)").isEmpty()
     decoded = result.select("doc_id", decode_ids(result.token_ids, read_ranks()).cast("string"))
-    assert rows_of(decoded) == [(1, TEXTS[1]), (2, TEXTS[2]), (7, f"{prose(7)} Write to [EMAIL] today.")]
+    redacted = f"{prose(7)} Write to [EMAIL] today."
+    assert rows_of(decoded) == [(1, TEXTS[1]), (2, TEXTS[2]), (7, redacted)]
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)

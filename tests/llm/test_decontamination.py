@@ -59,7 +59,8 @@ def test_documents_or_only_their_spans_are_removed(spark, benchmark):
 
 def test_neither_shares_nor_colliding_hashes_change_the_findings(spark, monkeypatch):
     texts = scrambles(["a ", "B ", "c,", "é "], 60, 12)
-    docs, items = documents(spark, numbered(texts[8:])), documents(spark, numbered(texts[:8]), "item_id")
+    docs = documents(spark, numbered(texts[8:]))
+    items = documents(spark, numbered(texts[:8]), "item_id")
     whole = rows_of(find_contamination(docs, items, 4), *FINDINGS)
     assert 0 < sum(row[2] for row in whole) < sum(row[1] for row in whole)
     assert rows_of(find_contamination(docs, items, 4, max_broadcast_bytes=800), *FINDINGS) == whole

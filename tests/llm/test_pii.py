@@ -82,8 +82,9 @@ def test_the_report_keeps_every_match_and_adds_nothing_to_plain_prose(spark, any
     expected = []
     for doc_id, text in stored_rows(any_corpus, "documents", "doc_id", "text"):
         matches = plain_matches(text or "")
-        counts, listed = Counter(span[0] for span in matches), ["%s:%d:%d" % m for m in matches]
-        expected.append((doc_id, *(counts[k] for k in PLAIN_RULES), checksum(listed), ",".join(listed)))
+        counts = [sum(span[0] == kind for span in matches) for kind in PLAIN_RULES]
+        listed = [f"{kind}:{start}:{end}" for kind, start, end in matches]
+        expected.append((doc_id, *counts, checksum(listed), ",".join(listed)))
     assert_same_rows(jobs.personal_data(spark, any_corpus).collect(), expected)
 
 
@@ -131,7 +132,8 @@ def test_skip_edges_earn_their_place_on_held_out_examples(spark, tagger):
 def test_messages_give_the_exact_marginals_of_a_tree():
     chance = np.random.default_rng(0)
     field = RandomField(chance.normal(size=(3, 5)), np.array([0.7, 2.0]))
-    graph = Graph(np.arange(5)[None], np.array([[0, 1, 1, 3], [1, 2, 3, 4]]), np.array([0, 1, 0, 1]))
+    ends = np.array([[0, 1, 1, 3], [1, 2, 3, 4]])
+    graph = Graph(np.arange(5)[None], ends, np.array([0, 1, 0, 1]))
     exact = np.zeros((3, 5))
     for labels in map(np.array, np.ndindex(*[3] * 5)):
         differ = labels[graph.ends[0]] != labels[graph.ends[1]]

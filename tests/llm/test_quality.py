@@ -74,7 +74,8 @@ def test_the_further_measures_of_a_text(spark):
 def test_verdicts_agree_with_labels_that_were_never_seen(spark, large_dir):
     labels = spark.read.parquet(f"{large_dir}/labels.parquet").selectExpr("doc_id", "quality = 1")
     verdicts = jobs.quality_verdicts(spark, large_dir).where("NOT base_failed")
-    outcomes = Counter(rows_of(verdicts.join(labels.toDF("doc_id", "good"), "doc_id"), "good", "kept"))
+    labelled = verdicts.join(labels.toDF("doc_id", "good"), "doc_id")
+    outcomes = Counter(rows_of(labelled, "good", "kept"))
     assert outcomes[True, False] < 0.002 * outcomes[True, True]
     assert outcomes[False, True] < 0.03 * outcomes[False, False]
 

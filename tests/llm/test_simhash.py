@@ -26,7 +26,7 @@ def fingerprint_of(text):
     words = re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [words[at : at + 3] for at in range(max(len(words) - 2, 1))] if words else []
     hashes = np.array([xxh64_intdigest(" ".join(s).encode(), 42) for s in shingles], np.uint64)
-    return sum(1 << bit for bit in range(64) if 2 * (hashes >> np.uint64(bit) & 1).sum() > len(hashes))
+    return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
 def least_reachable(count, pairs):

@@ -50,7 +50,8 @@ def test_a_stack_may_be_deeper_than_one_word_has_bits(spark, many_partitions):
         spark.createDataFrame(prefixes, "prefix string, tag string"),
     )
     assert rows_of(swept, "key", "stack") == sorted(
-        (key, sorted((len(one), tag) for one, tag in prefixes if key.startswith(one))) for key in keys
+        (key, sorted((len(one), tag) for one, tag in prefixes if key.startswith(one)))
+        for key in keys
     )
 
 
