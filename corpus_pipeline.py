@@ -3,12 +3,15 @@
 Each stage takes the session, the documents that its predecessor kept, and the data folder. All but
 the last return the columns they were given. The operators state what becomes of nulls, repeated
 rows and empty tables: a document without text goes in the first stage, and a repeated row in the
-second.
+second. To run it: ``spark-submit corpus_pipeline.py run DATA_DIR --output-dir FOLDER``.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart import cli
 from starmart.llm.byte_bpe import encode_texts
 from starmart.llm.columns import unused_name
 from starmart.llm.decontamination import decontaminate
@@ -78,3 +81,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
                 overwrite(stage(spark, docs, sf_dir), path)
         docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(cli.main(jobs={"run": run}))
