@@ -70,11 +70,8 @@ class IdSet:
         return self._words.attach(candidates, "inner").where("_members & _bit != 0").drop(*_HELPERS)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows whose id is in the set, and the others."""
-        marked = self._words.attach(_with_bit(rows, self._id_column))
-        if not self._words.is_small:
-            # Each part, and each use of it, would otherwise shuffle the rows again.
-            marked = materialize(marked)
+        """The rows whose id is in the set, and the others; both come from one stored pass."""
+        marked = materialize(self._words.attach(_with_bit(rows, self._id_column)))
         is_member = F.expr("coalesce(_members & _bit, 0) != 0")
         return marked.where(is_member).drop(*_HELPERS), marked.where(~is_member).drop(*_HELPERS)
 

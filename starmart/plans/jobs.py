@@ -163,9 +163,15 @@ def fact_from_csv_folders(
     source = Warehouse(spark, data_dir.rstrip("/"))
     if unfinished := [name for name in ("deliveries", "players") if source.is_half_written(name)]:
         raise IncompleteTableError(f"{source.path}/{unfinished[0]} was left half-written")
-    ball_columns = {name: star_tables.DELIVERIES[name] for name in facts.BALL_COLUMNS}
-    deliveries = read_headed_csv(spark, f"{source.path}/deliveries", ball_columns, UPLOAD_SCOPE)
-    players = read_headed_csv(spark, f"{source.path}/players", star_tables.PLAYERS, UPLOAD_SCOPE)
+
+    def read(table: str, *columns: str) -> DataFrame:
+        schema = {name: star_tables.TABLES[table][name] for name in columns}
+        return read_headed_csv(spark, f"{source.path}/{table}", schema, optional=UPLOAD_SCOPE)
+
+    players = read("players", "player_name", "player_id")
+    no_teams = dict.fromkeys(("batting_team", "bowling_team"), F.lit(None))
+    needed = (name for name in facts.BALL_COLUMNS if name not in no_teams)
+    deliveries = read("deliveries", *needed).withColumns(no_teams)
     target = Warehouse(spark, output_folder(spark, output_dir), "csv")
     fact = facts.player_stats_table(deliveries, players, scope_of(deliveries))
     target.write("player_stats", fact, new_run_id())

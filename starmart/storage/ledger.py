@@ -38,7 +38,9 @@ class Ledger:
         A load counts as merged once the caller asks for the next.
         """
         loads = self._recorded()
-        if new_files := self._new_files(loads):
+        if new_files := self._unloaded(loads):
+            if changed := [name for load in loads for name in load if name in new_files]:
+                raise ChangedInputError(f"{self.source}{changed[0]} changed after it was loaded")
             files.write_json(self.spark, f"{self.folder}/{len(loads)}.json", new_files)
             loads.append(new_files)
         for number in self._unfinished(loads):
@@ -50,7 +52,7 @@ class Ledger:
     def is_up_to_date(self) -> bool:
         """Whether there have been loads, and every file of the source is in a finished one."""
         loads = self._recorded()
-        return bool(loads) and not self._unfinished(loads) and not self._new_files(loads)
+        return bool(loads) and not self._unfinished(loads) and not self._unloaded(loads)
 
     def _recorded(self) -> list[FileSizes]:
         loads = []
@@ -66,11 +68,8 @@ class Ledger:
         names = set(files.names_in(self.spark, self.folder))
         return [number for number in range(len(loads)) if f"{number}.done" not in names]
 
-    def _new_files(self, loads: list[FileSizes]) -> FileSizes:
+    def _unloaded(self, loads: list[FileSizes]) -> FileSizes:
         listing = self.spark.read.format("binaryFile").load(self.source).select("path", "length")
         root = files.qualified(self.spark, self.source)
-        present = {path.removeprefix(root): size for path, size in listing.collect()}
-        known = {name: size for load in loads for name, size in load.items()}
-        if changed := [name for name, size in present.items() if known.get(name, size) != size]:
-            raise ChangedInputError(f"{self.source}{changed[0]} changed after it was loaded")
-        return {name: size for name, size in present.items() if name not in known}
+        present = {(path.removeprefix(root), size) for path, size in listing.collect()}
+        return dict(sorted(present.difference(*(load.items() for load in loads))))

@@ -169,12 +169,12 @@ def test_staged_tables_are_discarded_as_intermediates(spark, one_ball_dir, tmp_p
 
 
 def test_the_fact_job_reads_the_csv_folders_of_another_tool(spark, tmp_path):
-    unused = "batting_team,bowling_team,extras,wicket_type"
+    rest = "batting_team,bowling_team,extras,wicket_type"
     texts = {
-        "deliveries/a 1.csv": f"match_id,striker,bowler,runs_off_bat,{unused}\r\n"
+        "deliveries/a 1.csv": f"match_id,striker,bowler,runs_off_bat,{rest}\r\n"
         'M1," O""Neil, J",Cedar,4,,,,\r\nM1,"",Cedar,four,,,1,lbw\r\n',
-        "deliveries/b.csv": f"note,bowler,striker,runs_off_bat,match_id,{unused}\n"
-        '"two\nlines",Cedar," O""Neil, J",6,M1,,,,\n',
+        "deliveries/b.csv": "note,bowler,striker,runs_off_bat,match_id,extras,wicket_type\n"
+        '"two\nlines",Cedar," O""Neil, J",6,M1,,\n',
         "deliveries/empty.csv": "",
         "players/all.csv": 'player_id,player_name,team\n70," O""Neil, J",Otters\n1,"",Otters\n',
     }
