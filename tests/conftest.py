@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,6 +11,34 @@ from tests.support.faults import settings
 from tests.support.messy import MessyFeed
 from tests.support.tables import write_tables
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+def _arguments(case: pytest.Function, fixtures: dict) -> dict:
+    """What a case is called with, given the fixtures of another case of the same test."""
+    given = fixtures | case.callspec.params
+    for name in given.keys() & {"any_dir", "any_corpus"}:
+        given[name] = fixtures["request"].getfixturevalue(given[name])
+    if "tmp_path" in given:
+        given["tmp_path"] = fixtures["tmp_path_factory"].mktemp("case")
+    return {name: given[name] for name in inspect.signature(case.function).parameters}
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run all cases of a ``side_by_side`` test together with the first, and report each in turn.
+
+    Small Spark jobs spend most of their time in planning, which takes just one core.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        with ThreadPoolExecutor(5) as pool:
+            for case in (item for item in pyfuncitem.session.items if item.function is test):
+                case.stash[_OUTCOME] = pool.submit(test, **_arguments(case, pyfuncitem.funcargs))
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -16,6 +46,7 @@ def spark(tmp_path_factory) -> SparkSession:
     overrides = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.session.timeZone": "Australia/Adelaide",

@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Lock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,22 +20,37 @@ def stop(*args, **kwargs):
     raise Stopped("made-up failure")
 
 
+# For each commit that is to be stopped, whether its marker is still written.
+_stops: dict[str, bool] = {}
+_changing_stops = Lock()
+_write_json = files.write_json
+
+
+def _write_or_stop(spark: SparkSession, path: str, value: object) -> None:
+    planned = [is_written for commit, is_written in _stops.copy().items() if commit in path]
+    if all(planned):
+        _write_json(spark, path, value)
+    if planned:
+        stop()
+
+
 @contextmanager
 def stopping_at_commit(table: str, number: int, marker_written: bool) -> Iterator[None]:
-    """Expect a job to be stopped once a commit's rows are written, before or after its marker."""
-    write_json = files.write_json
-
-    def write_or_stop(spark, path, value):
-        is_target = f"/{table}/_commits/{number:010d}" in path
-        if marker_written or not is_target:
-            write_json(spark, path, value)
-        if is_target:
-            stop()
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(files, "write_json", write_or_stop)
+    """Expect a job to be stopped once a commit's rows are written, before or after its marker.
+
+    Other threads may do the same for other tables meanwhile.
+    """
+    commit = f"/{table}/_commits/{number:010d}"
+    with _changing_stops:
+        _stops[commit] = marker_written
+        files.write_json = _write_or_stop
+    try:
         with pytest.raises((Stopped, StreamingQueryException), match="made-up failure"):
             yield
+    finally:
+        with _changing_stops:
+            del _stops[commit]
+            files.write_json = _write_or_stop if _stops else _write_json
 
 
 @contextmanager

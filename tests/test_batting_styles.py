@@ -12,6 +12,7 @@ from tests.support.tables import ball, write_tables
 
 
 @pytest.mark.parametrize("any_dir", ["large_dir", "messy_dir", "empty_dir"], indirect=True)
+@pytest.mark.side_by_side
 def test_nine_in_ten_neighbours_are_among_the_true_five(spark, any_dir):
     _, profiles = run_sql(any_dir, sql_definition("batting_profiles"))
     index = {profile[0]: n for n, profile in enumerate(profiles)}

@@ -57,6 +57,7 @@ def cheapest_by_trying_all(costs):
 
 
 @pytest.mark.parametrize("any_dir", ["large_dir", "messy_dir", "empty_dir"], indirect=True)
+@pytest.mark.side_by_side
 def test_every_plan_keeps_the_laws_for_each_real_player(spark, any_dir):
     advice = bowling_plan_advice(spark, any_dir)
     plans = plans_of(advice.withColumn("bowler", advice.bowler_id))

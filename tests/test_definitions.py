@@ -16,6 +16,7 @@ DEFINED = [name for name in JOBS if has_sql_definition(name)]
 
 
 @pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.side_by_side
 def test_job_meets_its_definition(spark, name, small_dir, messy_dir, empty_dir):
     def check(data_dir):
         assert_meets_definition(JOBS[name](spark, data_dir), name, data_dir)

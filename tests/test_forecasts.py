@@ -37,6 +37,7 @@ def columns_of(result, *names):
 
 
 @pytest.mark.parametrize(("job", "outcomes", "in_range"), FORECASTS)
+@pytest.mark.side_by_side
 def test_every_case_gets_a_forecast_in_range(spark, any_dir, job, outcomes, in_range):
     columns, expected = run_sql(any_dir, sql_definition(outcomes))
     assert_same_rows(job(spark, any_dir).where(in_range).select(*columns).collect(), expected)
@@ -44,6 +45,7 @@ def test_every_case_gets_a_forecast_in_range(spark, any_dir, job, outcomes, in_r
 
 @pytest.mark.parametrize(("job", "outcomes", "in_range"), FORECASTS)
 @pytest.mark.parametrize("seasons", [[SCORED], ["2022/23", SCORED]])
+@pytest.mark.side_by_side
 def test_forecasts_are_made_with_little_or_nothing_to_learn_from(
     spark, tmp_path, seasons, job, outcomes, in_range
 ):
@@ -126,6 +128,7 @@ def assert_same_forecasts(one, other, key, estimate):
         (matchup_runs_forecast, ["striker", "bowler"], "forecast_rate", 0),
     ],
 )
+@pytest.mark.side_by_side
 def test_forecasts_do_not_see_the_future(
     spark, small_dir, sample, tmp_path, job, key, estimate, first_unknown_over
 ):
@@ -151,6 +154,7 @@ def test_chase_probabilities_do_not_see_later_balls(spark, small_dir, sample, tm
         (chase_win_probability, "delivery_id", "win_probability", 0.02),
     ],
 )
+@pytest.mark.side_by_side
 def test_wild_training_innings_hardly_move_a_forecast(
     spark, small_dir, sample, tmp_path, job, key, estimate, tolerance
 ):

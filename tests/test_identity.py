@@ -99,6 +99,7 @@ def test_a_ball_without_a_team_is_credited_or_shown_apart(spark, tmp_path):
 
 
 @pytest.mark.parametrize("any_dir", ["messy_dir", "empty_dir"], indirect=True)
+@pytest.mark.side_by_side
 def test_every_spelling_gets_one_id_and_ids_have_no_gaps(spark, any_dir):
     sides = {"striker": "batting_team", "non_striker": "batting_team", "bowler": "bowling_team"}
     balls = pq.read_table(f"{any_dir}/raw_deliveries.parquet").to_pylist()

@@ -26,6 +26,7 @@ LATE = datetime(2024, 3, 1)
 
 
 @pytest.mark.parametrize(("name", "table"), STORED_TABLES.items())
+@pytest.mark.side_by_side
 def test_a_stopped_load_is_finished_without_counting_twice(spark, messy_dir, tmp_path, name, table):
     for marker_written in (False, True):
         with stopping_at_commit(table, 1, marker_written):
@@ -37,6 +38,7 @@ def test_a_stopped_load_is_finished_without_counting_twice(spark, messy_dir, tmp
 
 
 @pytest.mark.parametrize(("name", "table"), STORED_TABLES.items())
+@pytest.mark.side_by_side
 def test_a_later_run_takes_new_files_of_the_same_years(spark, messy, tmp_path, name, table):
     growing = ("raw_deliveries", "raw_matches")
     data_dir = write_tables(tmp_path / "in", **messy | {raw: messy[raw][::2] for raw in growing})

@@ -52,6 +52,7 @@ def test_chances_are_near_the_exact_ones_and_the_same_on_every_run(spark, tmp_pa
     assert rows_of(again.drop("expected_points")) == rows_of(odds.drop("expected_points"))
 
 
+@pytest.mark.side_by_side
 def test_the_chances_of_each_league_add_up(spark, any_dir):
     leagues = qualification_odds(spark, any_dir).groupBy("league")
     totals = leagues.agg({"first_chance": "sum", "top_four_chance": "sum", "team": "count"})

@@ -25,6 +25,7 @@ def decided_games(data_dir):
         yield second, first, winner == second, day
 
 
+@pytest.mark.side_by_side
 def test_elo_ratings_move_month_by_month(spark, any_dir):
     months = defaultdict(lambda: defaultdict(list))
     for team, opponent, won, day in decided_games(any_dir):
@@ -41,6 +42,7 @@ def test_elo_ratings_move_month_by_month(spark, any_dir):
     assert_same_rows(team_elo_ratings(spark, any_dir).collect(), expected)
 
 
+@pytest.mark.side_by_side
 def test_adjusted_ratings_solve_their_equations(spark, any_dir):
     games = list(decided_games(any_dir))
     teams = sorted({team for team, *_ in games})
@@ -58,6 +60,7 @@ def test_adjusted_ratings_solve_their_equations(spark, any_dir):
     assert [row[4] for row in rated] == pytest.approx(met @ exact / played, rel=5e-4)
 
 
+@pytest.mark.side_by_side
 def test_duel_scores_flow_from_losers_to_winners(spark, any_dir):
     _, balls = run_sql(
         any_dir,
@@ -83,6 +86,7 @@ def test_duel_scores_flow_from_losers_to_winners(spark, any_dir):
     assert_same_rows(player_duel_rank(spark, any_dir).collect(), expected)
 
 
+@pytest.mark.side_by_side
 def test_circles_hold_everyone_linked_by_partnerships(spark, any_dir):
     _, pairs = run_sql(
         any_dir,

@@ -61,6 +61,7 @@ def executed_plan(capsys):
         "bowling_attack_sets",
     ],
 )
+@pytest.mark.side_by_side
 def test_results_hold_without_broadcasts(spark, messy_dir, many_partitions, all_large, name):
     assert_meets_definition(JOBS[name](spark, messy_dir), name, messy_dir)
 

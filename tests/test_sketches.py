@@ -2,11 +2,14 @@
 
 from bisect import bisect_left, bisect_right
 
+import pytest
+
 from starmart.analytics.sketches import approx_arrival_delay_quantiles, approx_distinct_matchups
 from starmart.definitions import sql_definition
 from tests.support.results import run_sql
 
 
+@pytest.mark.side_by_side
 def test_distinct_counts_are_within_five_percent(spark, any_dir):
     _, counts = run_sql(
         any_dir,
@@ -23,6 +26,7 @@ def test_distinct_counts_are_within_five_percent(spark, any_dir):
             assert abs(estimate - count) <= max(0.05 * count, 2)
 
 
+@pytest.mark.side_by_side
 def test_delay_quantiles_are_real_delays_of_nearly_the_right_rank(spark, any_dir):
     _, groups = run_sql(
         any_dir,

@@ -30,6 +30,7 @@ def third(rows, number):
 
 
 @pytest.mark.parametrize(("name", "table"), STORED_TABLES.items())
+@pytest.mark.side_by_side
 def test_stream_survives_stops_on_both_sides_of_a_commit(spark, messy, tmp_path, name, table):
     arriving = {
         "raw_deliveries": messy["raw_deliveries"],

@@ -159,6 +159,7 @@ def numbered(*changes):
 
 
 @pytest.mark.parametrize("name", ONE_MATCH)
+@pytest.mark.side_by_side
 def test_the_reports_of_one_match(spark, one_match, name):
     assert_same_rows(JOBS[name](spark, one_match).collect(), ONE_MATCH[name])
 
