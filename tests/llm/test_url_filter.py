@@ -2,6 +2,8 @@
 
 from random import Random
 
+import pytest
+
 from starmart.llm import jobs
 from starmart.llm.prefix_sweep import with_prefixes
 from starmart.llm.url_filter import judge_urls
@@ -15,6 +17,7 @@ def pages_of(spark, urls):
     return spark.createDataFrame([(url,) for url in urls], "url string")
 
 
+@pytest.mark.side_by_side
 def test_verdicts_meet_their_definition(spark, any_corpus):
     assert_meets_sql(jobs.url_verdicts(spark, any_corpus), "url_verdicts", any_corpus)
 
