@@ -2,6 +2,9 @@
 
 The recursions are scaled as in Rabiner, "A tutorial on hidden Markov models", 1989, so no sequence
 is too long. One matrix product advances all the sequences of a block by one symbol.
+
+A long sequence is cut into stretches that advance side by side too. A stretch acts on the states as
+one matrix, and chaining these matrices tells each stretch exactly what lies before and after it.
 """
 
 from itertools import pairwise
@@ -14,6 +17,8 @@ from starmart.llm.blocks import Flat, offsets_of, ranges, sums_between
 # Added to every expected count, so that nothing becomes impossible.
 SMOOTHING = 0.01
 
+STRETCH_SYMBOLS = 1_024
+
 
 class _ByTime(NamedTuple):
     """The symbols of sequences in order of time, and at each time the longer sequences first."""
@@ -21,17 +26,27 @@ class _ByTime(NamedTuple):
     symbols: np.ndarray
     steps: list[slice]
     place_of_symbol: np.ndarray
+    longest_first: np.ndarray
 
     @classmethod
     def of(cls, sequences: Flat) -> "_ByTime":
         lengths = np.diff(sequences.offsets)
         times = ranges(np.zeros_like(lengths), lengths)
         bounds = offsets_of(np.bincount(times))
-        ranks = np.argsort(np.argsort(-lengths, kind="stable"))
-        places = bounds[times] + np.repeat(ranks, lengths)
+        longest_first = np.argsort(-lengths, kind="stable")
+        places = bounds[times] + np.repeat(np.argsort(longest_first), lengths)
         symbols = np.empty(len(places), np.intp)
         symbols[places] = sequences.values
-        return cls(symbols, [slice(*ends) for ends in pairwise(bounds.tolist())], places)
+        steps = [slice(*ends) for ends in pairwise(bounds.tolist())]
+        return cls(symbols, steps, places, longest_first)
+
+
+def _cut(sequences: Flat, most_symbols: int) -> tuple[Flat, np.ndarray]:
+    """The stretches of the sequences, and the numbers of those that go on from the one before."""
+    counts = -(-np.diff(sequences.offsets) // most_symbols)
+    within = ranges(np.zeros_like(counts), counts)
+    starts = np.repeat(sequences.offsets[:-1], counts) + within * most_symbols
+    return Flat(sequences.values, np.append(starts, len(sequences.values))), np.flatnonzero(within)
 
 
 class HiddenMarkovModel(NamedTuple):
@@ -64,12 +79,45 @@ class HiddenMarkovModel(NamedTuple):
         emission = symbol_counts[:, None] * slant / slant.sum(axis=1, keepdims=True)
         return cls.from_counts(np.vstack([np.ones(states), transition, emission]))
 
-    def _forward(self, by_time: _ByTime) -> tuple[np.ndarray, np.ndarray]:
+    def _transfers(self, stretches: Flat, chosen: np.ndarray) -> dict[int, np.ndarray]:
+        """The odds of each chosen stretch, by its first state and the state after its last."""
+        lengths, states = np.diff(stretches.offsets)[chosen], len(self.start)
+        symbols = stretches.values[ranges(stretches.offsets[chosen], lengths)]
+        by_time = _ByTime.of(Flat(symbols, offsets_of(lengths)))
+        for_each_row = np.tile(self.emission, states)
+        transfers = np.tile(np.eye(states, dtype=self.start.dtype).ravel(), (len(chosen), 1))
+        ones = np.ones((states * states, 1), transfers.dtype)
+        for step in by_time.steps:
+            current = for_each_row.take(by_time.symbols[step], axis=0)
+            going_on = transfers[: len(current)]
+            current *= going_on
+            current /= current.dot(ones)
+            current.reshape(-1, states).dot(self.transition, out=going_on.reshape(-1, states))
+        numbers = chosen[by_time.longest_first].tolist()
+        return dict(zip(numbers, transfers.reshape(-1, states, states), strict=True))
+
+    def _surroundings(self, stretches: Flat, later: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By the first state of each stretch: its odds given the past, and those of the future.
+
+        The future includes the stretch itself, and is worked out for the ``later`` ones only.
+        """
+        transfers = self._transfers(stretches, np.union1d(later - 1, later))
+        past = np.tile(self.start, (len(stretches.offsets), 1))
+        future = np.ones_like(past)
+        for number in later.tolist():
+            odds = past[number - 1].dot(transfers[number - 1])
+            past[number] = odds / odds.sum()
+        for number in reversed(later.tolist()):
+            odds = transfers[number].dot(future[number + 1])
+            future[number] = odds / odds.sum()
+        return past, future
+
+    def _forward(self, by_time: _ByTime, past: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each symbol, given those before it: the odds of each state, and its own."""
         filtered = self.emission.take(by_time.symbols, axis=0)
         scales = np.empty((len(filtered), 1), filtered.dtype)
         ones = np.ones((len(self.start), 1), filtered.dtype)
-        predicted = self.start[None]
+        predicted = past[by_time.longest_first]
         for step in by_time.steps:
             current = filtered[step]
             current *= predicted[: len(current)]
@@ -77,32 +125,47 @@ class HiddenMarkovModel(NamedTuple):
             predicted = current.dot(self.transition)
         return filtered, scales
 
-    def log10_likelihoods(self, sequences: Flat) -> np.ndarray:
-        """The exact probability of each sequence, summed over all paths of states."""
-        by_time = _ByTime.of(sequences)
-        _, scales = self._forward(by_time)
+    def log10_likelihoods(self, sequences: Flat, stretch: int = STRETCH_SYMBOLS) -> np.ndarray:
+        """The exact probability of each sequence, summed over all paths of states.
+
+        The most symbols in a ``stretch`` bear only on the speed.
+        """
+        stretches, later = _cut(sequences, stretch)
+        past, _ = self._surroundings(stretches, later)
+        by_time = _ByTime.of(stretches)
+        _, scales = self._forward(by_time, past)
         return sums_between(np.log10(scales.take(by_time.place_of_symbol)), sequences.offsets)
 
-    def expected_counts(self, sequences: Flat) -> np.ndarray:
+    def expected_counts(self, sequences: Flat, stretch: int = STRETCH_SYMBOLS) -> np.ndarray:
         """How often each start, transition and emission is used, given these non-empty sequences.
 
         Single precision halves the memory, and is ample for probabilities that are only added up.
         """
         model = HiddenMarkovModel(*(part.astype(np.float32) for part in self))
-        by_time = _ByTime.of(sequences)
-        posterior, scales = model._forward(by_time)
+        stretches, later = _cut(sequences, stretch)
+        past, future = model._surroundings(stretches, later)
+        by_time = _ByTime.of(stretches)
+        posterior, scales = model._forward(by_time, past)
         evidence = model.emission.take(by_time.symbols, axis=0)
         evidence /= scales
-        pairs = np.zeros(self.transition.shape)
         backwards = model.transition.T.copy()
+
+        def pass_back(ahead: np.ndarray, places: np.ndarray | slice) -> np.ndarray:
+            """Weigh the states at these places by the evidence ahead, and count the pairs."""
+            found = posterior[places].T.dot(ahead)
+            backward = ahead.dot(backwards)
+            posterior[places] *= backward
+            evidence[places] *= backward
+            return found
+
+        seams = by_time.place_of_symbol[stretches.offsets[later] - 1]
+        totals = (posterior[seams] * future[later].dot(backwards)).sum(axis=1, keepdims=True)
+        pairs = pass_back(future[later] / totals, seams).astype(np.float64)
         for step, earlier in pairwise(reversed(by_time.steps)):
             ahead = evidence[step]
-            going_on = slice(earlier.start, earlier.start + len(ahead))
-            filtered, own = posterior[going_on], evidence[going_on]
-            pairs += filtered.T.dot(ahead)
-            backward = ahead.dot(backwards)
-            filtered *= backward
-            own *= backward
+            pairs += pass_back(ahead, slice(earlier.start, earlier.start + len(ahead)))
+
         emissions = [np.bincount(by_time.symbols, part, len(self.emission)) for part in posterior.T]
-        starts = posterior[by_time.steps[0]].sum(axis=0, dtype=np.float64)
+        firsts = by_time.place_of_symbol[sequences.offsets[:-1]]
+        starts = posterior[firsts].sum(axis=0, dtype=np.float64)
         return np.vstack([starts, pairs * self.transition, np.column_stack(emissions)])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import jobs, language_model
 from starmart.llm.blocks import Flat, offsets_of
-from starmart.llm.hidden_markov import HiddenMarkovModel
+from starmart.llm.hidden_markov import STRETCH_SYMBOLS, HiddenMarkovModel
 from starmart.llm.language_model import baum_welch_step, score_texts
 from tests.llm.corpus import (
     assert_clashes_survive,
@@ -43,10 +43,23 @@ def by_trying_all_paths(symbols):
     return math.log10(total), counts / total
 
 
-def test_the_recursions_sum_over_all_paths():
+@pytest.mark.parametrize("stretch", [1, 2, 3, STRETCH_SYMBOLS])
+def test_the_recursions_sum_over_all_paths(stretch):
     likelihoods, counts = zip(*map(by_trying_all_paths, SEQUENCES), strict=True)
-    assert MODEL.log10_likelihoods(flat(SEQUENCES)) == pytest.approx(likelihoods, rel=1e-12)
-    assert MODEL.expected_counts(flat(SEQUENCES)) == pytest.approx(sum(counts), rel=1e-5)
+    sequences = flat(SEQUENCES)
+    assert MODEL.log10_likelihoods(sequences, stretch) == pytest.approx(likelihoods, rel=1e-12)
+    assert MODEL.expected_counts(sequences, stretch) == pytest.approx(sum(counts), rel=1e-5)
+
+
+@pytest.mark.parametrize("sharpness", [1, 10**12])
+def test_cutting_long_sequences_changes_nothing_even_if_states_hardly_mix(sharpness):
+    counts = np.vstack([np.ones(3), sharpness * np.eye(3), sharpness * np.eye(4, 3)])
+    model, chance = HiddenMarkovModel.from_counts(counts), np.random.default_rng(0)
+    lengths = [20_000, 1, STRETCH_SYMBOLS, STRETCH_SYMBOLS + 1, 2 * STRETCH_SYMBOLS]
+    sequences = flat([chance.integers(4, size=length) for length in lengths])
+    for recursion, tolerance in ((model.log10_likelihoods, 1e-12), (model.expected_counts, 1e-3)):
+        uncut = recursion(sequences, max(lengths))
+        assert recursion(sequences) == pytest.approx(uncut, rel=tolerance, abs=1e-6)
 
 
 def test_counts_from_many_partitions_make_the_same_better_model(spark):
