@@ -44,7 +44,7 @@ _SYMBOL = np.dtype("<u2")
 
 # The size of a block of texts, and of a block of their symbols.
 _TEXT_BYTES = 1 << 22
-_SYMBOL_BYTES = 1 << 21
+_SYMBOL_BYTES = 1 << 19
 
 _ENCODED = """
     symbols binary, n_tokens long, n_known long, log_counts double, rare_tokens array<binary>"""
@@ -212,7 +212,7 @@ def score_texts(
     encoding = map_blocks(
         lambda texts: _encode(texts, common.value), _ENCODED, text_of(), block_bytes=_TEXT_BYTES
     )
-    # Texts of like length are stored together, because a block takes as many steps as its longest.
+    # Texts of like length are stored together, so that a block of short ones takes few steps.
     encoded = materialize(
         docs.withColumns({trains: is_training, code: encoding})
         .drop("text")
