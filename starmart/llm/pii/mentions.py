@@ -15,7 +15,7 @@ import pyarrow as pa
 
 from starmart.llm.blocks import SliceHashes, runs
 from starmart.llm.characters import LETTER, NUMBER, class_table, code_points, lower_case_table
-from starmart.llm.pii.patterns import KINDS, NONE, PHONE, Span, pattern_spans
+from starmart.llm.pii.patterns import KINDS, NONE, PHONE, Span, crowded_spans, pattern_spans
 from starmart.llm.pii.random_field import Graph, RandomField
 
 # Words that announce personal data, in English, German, French and Spanish.
@@ -129,6 +129,8 @@ class Mentions(NamedTuple):
                 start, end = int(self.starts[first] - offset), int(self.ends[last] - offset)
                 if kind == PHONE and self.texts[number].endswith("(", 0, start):
                     start -= ")" in self.texts[number][start:end]
+                elif kind == PHONE and self.texts[number].endswith("+", 0, start):
+                    start -= 1
                 yield number, Span(start, kind, end)
 
 
@@ -204,7 +206,7 @@ class MentionFinder:
         return gaps, cues
 
     def _graph(
-        self, tokens: _Tokens, is_node: np.ndarray, shapes: np.ndarray, matched: np.ndarray
+        self, tokens: _Tokens, is_node: np.ndarray, shapes: np.ndarray, patterns: np.ndarray
     ) -> tuple[Graph, np.ndarray]:
         """The graph over the chosen tokens, and which of its nodes go on from the one before."""
         nodes = np.flatnonzero(is_node)
@@ -221,7 +223,7 @@ class MentionFinder:
         features = _FIRST_FEATURES[:, None] + [
             np.ravel_multi_index((is_first, shapes, gaps, is_chained, is_plain_too), _FORM),
             np.ravel_multi_index((cues, shapes, np.roll(is_chained, -1), is_plain_too), _CUE),
-            np.ravel_multi_index((matched,), _PATTERN),
+            np.ravel_multi_index((patterns,), _PATTERN),
         ]
         opens_sentence = np.isin(gaps, (_BREAK, _FULL_STOP)) & (cues == _NO_CUE)
         return Graph(features, *_edges(shapes, opens_sentence, is_chained, firsts)), is_chained
@@ -241,13 +243,15 @@ class MentionFinder:
         digits = np.bincount(digit_owners, minlength=len(starts))
         is_capital = points[starts] != lowered[starts]
         matched = kinds_by_character(matches, offsets)[starts]
+        crowded = kinds_by_character(list(map(crowded_spans, texts, matches)), offsets)[starts]
+        patterns = np.where(matched != NONE, matched, crowded)
 
         is_node = is_capital | (digits > 0)
         is_cue = self._cues.find(tokens.hashes.of(starts[is_node], ends[is_node])) != _NO_CUE
         is_node[is_node] = ~is_cue
-        is_node |= matched != NONE
+        is_node |= patterns != NONE
 
         starts, ends, matched = starts[is_node], ends[is_node], matched[is_node]
         shapes = _shapes(ends - starts, digits[is_node], is_capital[is_node])
-        graph, is_chained = self._graph(tokens, is_node, shapes, matched)
+        graph, is_chained = self._graph(tokens, is_node, shapes, patterns[is_node])
         return Mentions(graph, texts, offsets, matches, starts, ends, is_chained, matched != NONE)

@@ -24,6 +24,7 @@ _IP = re.compile(r"[0-9]+(\.[0-9]+\.[0-9]+\.[0-9]+)?")
 _CARD = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
+_LONG_NUMBER = re.compile(r"[0-9]{14,}")
 
 
 def passes_luhn(digits: Iterable[str]) -> bool:
@@ -68,3 +69,18 @@ def pattern_spans(text: str) -> list[Span]:
         for found in pattern.finditer(text)
         if is_valid(found)
     )
+
+
+def crowded_spans(text: str, matches: Iterable[Span]) -> list[Span]:
+    """What would match, had an unbroken card number not run into the number beside it.
+
+    A phone number and a card number with only a space between them fail both checks as one.
+    """
+    if not any(digit in text for digit in "0123456789"):
+        return []
+    valid = filter(_is_card, _LONG_NUMBER.finditer(text))
+    cards = {Span(found.start(), CARD, found.end()) for found in valid}.difference(matches)
+    if not cards:
+        return []
+    others = pattern_spans(_LONG_NUMBER.sub(lambda found: "#" * len(found[0]), text))
+    return sorted(cards.union(others))

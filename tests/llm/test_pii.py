@@ -52,6 +52,16 @@ def plain_matches(text):
     return sorted(found, key=lambda span: span[1])
 
 
+def adjacent_cards(text):
+    """Two valid card numbers in a row, which the plain pattern takes for one that is too long."""
+    pairs = re.finditer(r"\b([0-9]{16}) ([0-9]{16})\b", text)
+    return [("card", *pair.span(n)) for pair in pairs for n in (1, 2) if is_card(pair[n])]
+
+
+def listed(spans):
+    return [f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda span: span[1])]
+
+
 @pytest.fixture(scope="module")
 def tagger():
     return fit_tagger(planted_examples([prose(n) for n in range(100)], 300))
@@ -84,8 +94,8 @@ def test_the_report_keeps_every_match_and_adds_nothing_to_plain_prose(spark, any
     for doc_id, text in stored_rows(any_corpus, "documents", "doc_id", "text"):
         matches = plain_matches(text or "")
         counts = [sum(span[0] == kind for span in matches) for kind in PLAIN_RULES]
-        listed = [f"{kind}:{start}:{end}" for kind, start, end in matches]
-        expected.append((doc_id, *counts, checksum(listed), ",".join(listed)))
+        spans = listed([*matches, *adjacent_cards(text or "")])
+        expected.append((doc_id, *counts, checksum(listed(matches)), ",".join(spans)))
     assert_same_rows(jobs.personal_data(spark, any_corpus).collect(), expected)
 
 
@@ -149,3 +159,19 @@ def test_overlapping_spans_share_a_mark_and_other_columns_stay(spark, tagger):
     result = redact_personal_data(docs, tagger)
     assert rows_of(result, "doc_id", "text", "spans") == [(None, "at [IP]", "spans")] * 2
     assert_clashes_survive(result)
+
+
+def test_numbers_that_run_into_one_another_are_still_redacted(spark):
+    # All numbers are made up; the last card number fails its check digit.
+    redactions = {
+        "+1 (269) 555-0196 4111111111111111": "[PHONE] [CARD]",
+        "192.0.2.17 4111111111111111": "[IP] [CARD]",
+        "4111111111111111 192.0.2.17": "[CARD] [IP]",
+        "12345 4111111111111112": "12345 4111111111111112",
+    }
+    docs = documents(spark, numbered(f"It was {given} and so on." for given in redactions))
+    found = find_personal_data(docs).orderBy("doc_id").collect()
+    assert [row.redacted_text for row in found] == [
+        f"It was {marks} and so on." for marks in redactions.values()
+    ]
+    assert not any(span.by_pattern for span in found[0].spans)
