@@ -2,7 +2,7 @@
 
 A service that logs the whole history on every request stores a conversation once per turn. Training
 on such a log would repeat each opening many times, so only conversations that no other one
-continues are rendered. They are found on hashes alone, before any text is moved.
+continues are rendered. They are found on hashes alone, and texts are shuffled once.
 """
 
 from typing import NamedTuple
