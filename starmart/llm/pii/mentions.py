@@ -7,7 +7,7 @@ of a token to its first one in the text, which needs one edge per mention rather
 Words are alike whatever their case, and numbers if they end in the same four digits.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 
 from starmart.llm.blocks import SliceHashes, runs
 from starmart.llm.characters import LETTER, NUMBER, class_table, code_points, lower_case_table
-from starmart.llm.pii.patterns import KINDS, NONE, PHONE, Span, crowded_spans, pattern_spans
+from starmart.llm.pii.patterns import KINDS, NONE, PHONE, Span, layout_spans, pattern_spans
 from starmart.llm.pii.random_field import Graph, RandomField
 
 # Words that announce personal data, in English, German, French and Spanish.
@@ -96,7 +96,7 @@ class _Lexicon:
         return np.where(self._hashes[nearest] == hashes, self._numbers[nearest], 0)
 
 
-def kinds_by_character(spans: Sequence[Sequence[Span]], offsets: np.ndarray) -> np.ndarray:
+def kinds_by_character(spans: Iterable[Iterable[Span]], offsets: np.ndarray) -> np.ndarray:
     """The kind of a span that covers each code point of a block, given the spans of each text."""
     kinds = np.full(offsets[-1], NONE, np.uint8)
     for own, offset in zip(spans, offsets[:-1], strict=True):
@@ -118,20 +118,20 @@ class Mentions(NamedTuple):
     is_matched: np.ndarray
 
     def new_spans(self, labels: np.ndarray) -> Iterator[tuple[int, Span]]:
-        """Each chain of nodes of one kind that touches no pattern match, with its text's number."""
+        """Each chain of nodes of one kind outside the pattern matches, with its text's number."""
+        labels = np.where(self.is_matched, NONE, labels)
         goes_on = self.is_chained & (labels == np.roll(labels, 1))
         firsts = np.flatnonzero((labels != NONE) & ~goes_on)
         lasts = np.flatnonzero((labels != NONE) & ~np.roll(goes_on, -1))
         numbers = np.searchsorted(self.offsets, self.starts[firsts], "right") - 1
         for first, last, number in zip(firsts, lasts, numbers, strict=True):
-            if not self.is_matched[first : last + 1].any():
-                kind, offset = int(labels[first]), self.offsets[number]
-                start, end = int(self.starts[first] - offset), int(self.ends[last] - offset)
-                if kind == PHONE and self.texts[number].endswith("(", 0, start):
-                    start -= ")" in self.texts[number][start:end]
-                elif kind == PHONE and self.texts[number].endswith("+", 0, start):
-                    start -= 1
-                yield number, Span(start, kind, end)
+            kind, offset = int(labels[first]), self.offsets[number]
+            start, end = int(self.starts[first] - offset), int(self.ends[last] - offset)
+            if kind == PHONE and self.texts[number].endswith("(", 0, start):
+                start -= ")" in self.texts[number][start:end]
+            elif kind == PHONE and self.texts[number].endswith("+", 0, start):
+                start -= 1
+            yield number, Span(start, kind, end)
 
 
 def _shapes(lengths: np.ndarray, digits: np.ndarray, is_capital: np.ndarray) -> np.ndarray:
@@ -211,7 +211,7 @@ class MentionFinder:
         """The graph over the chosen tokens, and which of its nodes go on from the one before."""
         nodes = np.flatnonzero(is_node)
         gaps, cues = self._context(tokens, nodes)
-        is_chained = _chains(shapes, gaps, nodes)
+        is_chained = _chains(shapes, gaps, nodes) & (patterns == np.roll(patterns, 1))
 
         keys = tokens.keys(nodes, only_ending=shapes > _SHORT_NUMBER)
         is_initial = tokens.ends[nodes] - tokens.starts[nodes] == 1
@@ -243,8 +243,8 @@ class MentionFinder:
         digits = np.bincount(digit_owners, minlength=len(starts))
         is_capital = points[starts] != lowered[starts]
         matched = kinds_by_character(matches, offsets)[starts]
-        crowded = kinds_by_character(list(map(crowded_spans, texts, matches)), offsets)[starts]
-        patterns = np.where(matched != NONE, matched, crowded)
+        laid_out = kinds_by_character(map(layout_spans, texts), offsets)[starts]
+        patterns = np.where(matched != NONE, matched, laid_out)
 
         is_node = is_capital | (digits > 0)
         is_cue = self._cues.find(tokens.hashes.of(starts[is_node], ends[is_node])) != _NO_CUE

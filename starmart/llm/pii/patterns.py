@@ -1,7 +1,7 @@
 """Personal data that its form gives away: e-mail and IP addresses, card and phone numbers."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 # The kinds in the order that breaks ties between spans; number zero is no personal data.
@@ -24,7 +24,18 @@ _IP = re.compile(r"[0-9]+(\.[0-9]+\.[0-9]+\.[0-9]+)?")
 _CARD = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_LONG_NUMBER = re.compile(r"[0-9]{14,}")
+
+# The usual layouts of phone and card numbers, which show where one ends among other numbers.
+_LAYOUT = re.compile(
+    r"""(?=[+0-9]) (?<![0-9]) (?:
+        (?P<phone> \+[1-9] (?:[ ().-]{0,2}[0-9]){9,14}? (?![().-]{1,2}[0-9]) )
+      | (?P<card> [0-9]{14,19} | 3[0-9]{3} [ -] [0-9]{6} [ -] [0-9]{4,5} )
+      | (?P<fours> [0-9]{4} (?: (?:[ ][0-9]{4}){3,} | (?:-[0-9]{4}){3,} ) )
+    ) (?![0-9])""",
+    re.VERBOSE,
+)
+_CARD_IN_FOURS = re.compile(r"[3-6][0-9]{3}(?:[ -][0-9]{4}){3}")
+_FOUR_DIGITS = re.compile(r"[0-9]{4}")
 
 
 def passes_luhn(digits: Iterable[str]) -> bool:
@@ -71,16 +82,35 @@ def pattern_spans(text: str) -> list[Span]:
     )
 
 
-def crowded_spans(text: str, matches: Iterable[Span]) -> list[Span]:
-    """What would match, had an unbroken card number not run into the number beside it.
+def _cards_in_fours(text: str, start: int, end: int) -> list[re.Match]:
+    """The cards in a row of four-digit groups: none unless they fill it, but for a few groups.
+
+    One number in ten passes the check by chance, so a table of figures has some here and there.
+    """
+    groups = [found.start() for found in _FOUR_DIGITS.finditer(text, start, end)]
+    for skipped in range(len(groups) % 4 + 1):
+        cards = [_CARD_IN_FOURS.match(text, at) for at in groups[skipped:-3:4]]
+        if all(card and _is_card(card) for card in cards):
+            return cards
+    return []
+
+
+def layout_spans(text: str) -> Iterator[Span]:
+    """The valid phone and card numbers in a usual layout, whatever stands beside them.
 
-    A phone number and a card number with only a space between them fail both checks as one.
+    The patterns take numbers with only a space between them for one, which then fails its check.
     """
     if not any(digit in text for digit in "0123456789"):
-        return []
-    valid = filter(_is_card, _LONG_NUMBER.finditer(text))
-    cards = {Span(found.start(), CARD, found.end()) for found in valid}.difference(matches)
-    if not cards:
-        return []
-    others = pattern_spans(_LONG_NUMBER.sub(lambda found: "#" * len(found[0]), text))
-    return sorted(cards.union(others))
+        return
+    done = 0
+    while found := _LAYOUT.search(text, done):
+        done = found.end()
+        if found["phone"]:
+            yield Span(found.start(), PHONE, found.end())
+        elif found["fours"]:
+            cards = _cards_in_fours(text, *found.span())
+            yield from (Span(card.start(), CARD, card.end()) for card in cards)
+            # A group that is left over may open a number in another layout.
+            done = cards[-1].end() if cards else done - 4
+        elif _is_card(found):
+            yield Span(found.start(), CARD, found.end())

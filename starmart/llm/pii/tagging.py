@@ -11,7 +11,7 @@ from starmart.llm.blocks import map_blocks, struct_array
 from starmart.llm.columns import text_of, with_fields
 from starmart.llm.pii.examples import Example, planted_examples
 from starmart.llm.pii.mentions import MentionFinder, kinds_by_character, weight_limits
-from starmart.llm.pii.patterns import KINDS, Span, crowded_spans
+from starmart.llm.pii.patterns import KINDS, Span, layout_spans
 from starmart.llm.pii.random_field import RandomField, fit_random_field
 
 TRAINING_TEXTS = 300
@@ -30,7 +30,7 @@ def fit_tagger(examples: Sequence[Example]) -> RandomField:
     """Train the random field on labelled texts; what the patterns show counts as labelled."""
     mentions = MentionFinder().find(pa.array([example.text for example in examples], pa.string()))
     pairs = zip(examples, mentions.matches, strict=True)
-    spans = [[*crowded_spans(text, matches), *given, *matches] for (text, given), matches in pairs]
+    spans = [[*layout_spans(text), *given, *matches] for (text, given), matches in pairs]
     labels = kinds_by_character(spans, mentions.offsets)[mentions.starts]
     return fit_random_field(mentions.graph, labels, *weight_limits())
 
@@ -82,9 +82,9 @@ def find_personal_data(docs: DataFrame, tagger: RandomField | None = None) -> Da
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and says whether it
     was found ``by_pattern``. Every pattern match is a span; the tagger only adds spans apart from
-    them, and adds none to a text without a match, a cue or a valid card number. Spans are sorted by
-    start, with ties in the order email, ip, card, phone, name. Without a ``tagger``, one is fitted
-    to these documents. The rows are then tagged where they lie.
+    them, and adds none to a text without a match, a cue, or a valid phone or card number. Spans are
+    sorted by start, with ties in the order email, ip, card, phone, name. Without a ``tagger``, one
+    is fitted to these documents. The rows are then tagged where they lie.
 
     A null or empty text has no spans and stays as it is. Each row is tagged alone, so other columns
     may be null or repeated; those named like a result are replaced. An empty table gives no rows.

@@ -2,6 +2,8 @@
 
 import re
 from collections import Counter
+from itertools import permutations
+from random import Random
 
 import numpy as np
 import pytest
@@ -9,7 +11,7 @@ import pytest
 from starmart.llm import jobs
 from starmart.llm.pii.examples import planted_examples
 from starmart.llm.pii.mentions import SKIP_EDGES
-from starmart.llm.pii.patterns import KINDS, pattern_spans
+from starmart.llm.pii.patterns import KINDS, layout_spans, pattern_spans
 from starmart.llm.pii.random_field import Graph, RandomField
 from starmart.llm.pii.tagging import find_personal_data, fit_tagger, redact_personal_data
 from tests.llm.corpus import (
@@ -86,6 +88,7 @@ def test_pattern_matches_are_those_of_the_plain_patterns():
 
 def test_long_runs_of_letters_and_digits_are_read_once():
     assert pattern_spans(f"{'a' * 500_000} {'7' * 500_000}.1.1.1 @ +1") == []
+    assert not list(layout_spans(f"+{'7' * 500_000} {'7777 ' * 100_000} +1{'.' * 500_000}"))
 
 
 @pytest.mark.side_by_side
@@ -175,3 +178,41 @@ def test_numbers_that_run_into_one_another_are_still_redacted(spark):
         f"It was {marks} and so on." for marks in redactions.values()
     ]
     assert not any(span.by_pattern for span in found[0].spans)
+
+
+def test_no_digit_is_left_of_any_two_values_in_a_row(spark, tagger):
+    # All addresses and numbers are made up.
+    values = (
+        *("+1 (269) 555-4081", "+44 20 7946 0958", "+33 1 99 00 12 34", "+12125550199"),
+        *("4111111111111111", "5555 5555 5555 4444", "4012-8888-8888-1881", "3782 822463 10005"),
+        *("192.0.2.17", "7ada@host.example"),
+    )
+    texts = [f"It was {' '.join(pair)} and so on." for pair in permutations(values, 2)]
+    assert [text for text in redacted(spark, tagger, *texts) if digits_of(text)] == []
+
+
+def test_harmless_numbers_beside_personal_ones_stay(spark, tagger):
+    # All numbers are made up; the long order number fails the check of a card.
+    redactions = {
+        "4012 8888 8888 1881 12/27": "[CARD] 12/27",
+        "2019 4012 8888 8888 1881": "2019 [CARD]",
+        "4012-8888-8888-1881 2019": "[CARD] 2019",
+        "+1 212 555 0199 2019 2020": "[PHONE] 2019 2020",
+        "+1 (269) 555-4081 9000426309966100": "[PHONE] 9000426309966100",
+    }
+    texts = [f"It was {given} and so on." for given in redactions]
+    expected = [f"It was {marks} and so on." for marks in redactions.values()]
+    assert redacted(spark, tagger, *texts) == expected
+
+
+def test_tables_of_figures_are_left_alone(spark, tagger):
+    chance = Random(0)
+    rows = [range(1990, 2030), *(chance.sample(range(1_000, 10_000), 24) for _ in range(200))]
+    texts = [" ".join(map(str, row)) for row in rows]
+    assert redacted(spark, tagger, *texts) == texts
+
+
+def test_the_patterns_find_nothing_in_a_redacted_corpus(spark, large_dir):
+    result = redact_personal_data(jobs.read_corpus(spark, large_dir, "documents"))
+    rows = rows_of(result.where("text RLIKE '[0-9@]'"), "doc_id", "text")
+    assert [doc_id for doc_id, text in rows if plain_matches(text)] == []
