@@ -7,6 +7,7 @@ that a pre-token ends on serves all its occurrences. Rows stay where they lie.
 """
 
 from collections.abc import Mapping
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,9 @@ FALLBACK_PENALTY = 10.0
 _BLOCK_BYTES = 1 << 21
 _ROOT = 0
 
+# One step of array work costs as much as taking this many pre-tokens a byte further one by one.
+_FEW_BRANCHES = 16
+
 
 class UnigramCounter:
     """The pieces of a vocabulary as a trie over bytes, and the search that uses it.
@@ -63,18 +67,37 @@ class UnigramCounter:
         begins[texts.offsets] = True
         return np.flatnonzero(begins)
 
+    @cached_property
+    def _steps(self) -> dict[int, tuple[int, float]]:
+        """For each edge of the vocabulary, the state it leads to and the cost of ending there."""
+        targets = enumerate(self._piece_cost.real[1:].tolist(), 1)
+        return dict(zip(self._edges.tolist(), targets, strict=True))
+
+    def _follow_branch(self, states: np.ndarray, costs: np.ndarray, rest: bytes) -> complex:
+        """The forward cost at the end of ``rest``, from a node with these open pieces."""
+        open_pieces = list(zip(states.tolist(), costs.tolist(), strict=True))
+        for byte in rest:
+            extended, endings = [], []
+            for state, cost in open_pieces:
+                if step := self._steps.get(state * 256 + byte):
+                    extended.append((step[0], cost))
+                    endings.append((cost.real + step[1], cost.imag + 1))
+            open_pieces = [(_ROOT, complex(*min(endings))), *extended]
+        return open_pieces[0][1]
+
     def _terminal_costs(self, pre_tokens: Flat) -> np.ndarray:
         """The cost of the best spelling of each pre-token. Their trie is grown level by level.
 
         A node holds the pieces that are still open there: for each, its state in the vocabulary
-        and the forward cost of the ancestor at which it began.
+        and the forward cost of the ancestor at which it began. The last few branches may be very
+        deep, as in a long run of one character, and are followed one at a time.
         """
         data, offsets = pre_tokens
         terminal = np.zeros(len(offsets) - 1, complex)
         unfinished = np.arange(len(terminal))
         node, place = np.zeros(len(terminal), np.int64), offsets[:-1]
         open_offsets, open_state, open_cost = np.array([0, 1]), np.array([_ROOT]), np.array([0j])
-        while len(unfinished):
+        while len(unfinished) > _FEW_BRANCHES:
             branches, node = np.unique(node * 256 + data[place], return_inverse=True)
             parent, byte = np.divmod(branches, 256)
             inherited = np.diff(open_offsets)[parent]
@@ -96,6 +119,10 @@ class UnigramCounter:
             ended = place + 1 == offsets[unfinished + 1]
             terminal[unfinished[ended]] = forward[node[ended]]
             unfinished, node, place = unfinished[~ended], node[~ended], place[~ended] + 1
+        for pre_token, at_node, at in zip(unfinished, node, place, strict=True):
+            own = slice(open_offsets[at_node], open_offsets[at_node + 1])
+            rest = data[at : offsets[pre_token + 1]].tobytes()
+            terminal[pre_token] = self._follow_branch(open_state[own], open_cost[own], rest)
         return terminal
 
     def count(self, texts: pa.Array) -> pa.Array:

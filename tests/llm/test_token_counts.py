@@ -55,6 +55,15 @@ def test_ties_unknown_characters_and_pieces_across_words(spark):
     assert_clashes_survive(counted)
 
 
+def test_very_deep_branches_are_counted_like_the_rest(spark):
+    scores = read_piece_scores()
+    texts = ["a" * 50_000, "a" * 50_000 + "nd", "=" * 30_001, *scrambles("acgt", 40, 5_000)]
+    counted = count_tokens(documents(spark, numbered(texts)).coalesce(1), scores)
+    rows = rows_of(counted, "doc_id", "n_tokens", "log_probability")
+    for row, (tokens, log_probability) in zip(rows, map(speller(scores), texts), strict=True):
+        assert row[1:] == (tokens, pytest.approx(log_probability))
+
+
 def test_scores_are_probabilities_and_counts_are_near_the_files_own_tokenizer(spark, small_dir):
     assert sum(map(math.exp, read_piece_scores().values())) == pytest.approx(1)
     own = SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], SENTENCE_PIECES))
