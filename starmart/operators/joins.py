@@ -99,3 +99,19 @@ class BulkLookup:
         busy_part = F.broadcast(self.table.join(busy_keys, self.on, "left_semi"))
         shuffled = others.join(self.table.hint("merge"), self.on, how)
         return busy.join(busy_part, self.on, how).union(shuffled)
+
+
+def join_in_lanes(rows: DataFrame, table: DataFrame, on: Sequence[str], salt: Column) -> DataFrame:
+    """The inner join of ``rows`` with a ``table`` that may have several rows per key.
+
+    The rows of a busy key are dealt into as many lanes as their number asks for, and only that
+    key's rows of the table are copied to each. ``salt`` does the dealing. It must differ between
+    copies of a row, and stay the same if a task is repeated.
+    """
+    needed = F.ceil(F.count("*") / ROWS_OF_A_BUSY_KEY).alias("_lanes")
+    busy = BulkLookup(rows.groupBy(*on).agg(needed).where("_lanes > 1"), on)
+    lanes = F.coalesce("_lanes", F.lit(1))
+    dealt = busy.attach(rows).select(*rows.columns, F.pmod(salt, lanes).alias("_lane"))
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane")
+    copied = busy.attach(table).select(*table.columns, every_lane)
+    return dealt.join(copied, [*on, "_lane"]).drop("_lane")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.cricket import is_wicket
 from starmart.functions.text import is_filled
 from starmart.operators.id_sets import IdSet
+from starmart.operators.joins import join_in_lanes
 from starmart.operators.mapping import Schema
 from starmart.sources.schemas import RAW_DELIVERIES
 from starmart.storage.batch_tables import AppendTable
@@ -29,6 +30,20 @@ WICKET_RESULTS: Schema = {
     "for_winner": "boolean",
 }
 
+# A row is a wicket or a match line; only the second kind has a ``line_no``.
+_WICKETS_AND_LINES: Schema = {
+    "match_id": "bigint",
+    "received_at": "timestamp_ntz",
+    "batch": "string",
+    "delivery_id": "bigint",
+    "bowler": "string",
+    "player_dismissed": "string",
+    "bowling_team": "string",
+    "salt": "int",
+    "line_no": "bigint",
+    "winner": "string",
+}
+
 _RESULT_DAYS = 2
 
 
@@ -62,43 +77,58 @@ def _period_of(moment: Column) -> Column:
     return F.floor(F.unix_date(moment.cast("date")) / (2 * _RESULT_DAYS))
 
 
+def _new_pairs(arrivals: DataFrame, is_new: Column) -> DataFrame:
+    """The pairs of a wicket and a line of its match, near in time, of which either is new."""
+    received_at, reach = F.col("received_at"), F.lit(timedelta(days=_RESULT_DAYS))
+    wickets = (
+        arrivals.where("line_no IS NULL")
+        .drop("line_no", "winner")
+        .withColumns({"period": _period_of(received_at), "is_new_wicket": is_new})
+        .withColumnRenamed("received_at", "ball_received_at")
+    )
+    periods = F.sequence(_period_of(received_at - reach), _period_of(received_at + reach))
+    unmet = F.when(is_new, F.lit([True, False])).otherwise(F.lit([True]))
+    key = ["match_id", "period", "is_new_wicket"]
+    lines = (
+        arrivals.where("line_no IS NOT NULL")
+        .withColumn("period", F.explode(periods))
+        .withColumn("is_new_wicket", F.explode(unmet))
+        .select(*key, "received_at", "line_no", "winner")
+    )
+    in_time = F.col("ball_received_at").between(received_at - reach, received_at + reach)
+    for_winner = is_filled("winner") & F.col("winner").eqNullSafe(F.col("bowling_team"))
+    pairs = join_in_lanes(wickets, lines, key, F.col("salt"))
+    return pairs.where(in_time).withColumn("for_winner", for_winner)
+
+
 def stream_wicket_result_join(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    lanes: int = 8,
     files_per_batch: int = DEFAULT_FILES_PER_BATCH,
 ) -> DataFrame:
     """Append to ``wicket_results`` each wicket with each line of its match sent within 48 hours.
 
-    Either side may come first, and both wait in the join's state without a watermark, so no pair
-    is lost. A match's wickets are spread by period and over ``lanes`` join keys, to each of which
-    its few lines are copied; ``lanes`` must not change between runs on one output folder.
+    Either side may come first, by any time, so both wait in the table ``wickets_and_lines``. Unlike
+    streaming state, whose keys are fixed for good, a table lets each batch read only around its own
+    matches, and spread a match over as many tasks as it then needs.
     """
-    path = f"{output_folder(spark, output_dir)}/wicket_results"
-    table = AppendTable(spark, path, WICKET_RESULTS, cluster_by="delivery_id")
-    received_at, reach = F.col("received_at"), F.lit(timedelta(days=_RESULT_DAYS))
+    folder = output_folder(spark, output_dir)
+    table = AppendTable(spark, f"{folder}/wicket_results", WICKET_RESULTS, "delivery_id")
+    waiting = AppendTable(spark, f"{folder}/wickets_and_lines", _WICKETS_AND_LINES, "match_id")
+
+    def completed_pairs(rows: DataFrame, batch: str) -> DataFrame:
+        waiting.commit(batch, rows.withColumn("batch", F.lit(batch)))
+        return _new_pairs(waiting.read_around(waiting.read_batch(batch)), F.col("batch") == batch)
 
     balls = arriving(spark, data_dir, "raw_deliveries", files_per_batch)
     wickets = balls.where(is_wicket()).select(
-        "delivery_id",
-        received_at.alias("ball_received_at"),
-        "match_id",
-        "bowler",
-        "player_dismissed",
-        "bowling_team",
-        _period_of(received_at).alias("period"),
-        F.pmod(F.hash("_metadata.row_index"), F.lit(lanes)).alias("lane"),
+        *(name for name in _WICKETS_AND_LINES if name in RAW_DELIVERIES),
+        F.hash("_metadata.file_name", "_metadata.row_index").alias("salt"),
     )
-    periods = F.sequence(_period_of(received_at - reach), _period_of(received_at + reach))
-    lines = (
-        arriving(spark, data_dir, "raw_matches", files_per_batch)
-        .select(F.col("match_number").alias("match_id"), "line_no", "winner", received_at)
-        .withColumn("period", F.explode(periods))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    lines = arriving(spark, data_dir, "raw_matches", files_per_batch).select(
+        F.col("match_number").alias("match_id"), "received_at", "line_no", "winner"
     )
-    in_time = F.col("ball_received_at").between(received_at - reach, received_at + reach)
-    for_winner = is_filled("winner") & F.col("winner").eqNullSafe(F.col("bowling_team"))
-    pairs = wickets.join(lines, ["match_id", "period", "lane"]).where(in_time)
-    drain_into(table, pairs.withColumn("for_winner", for_winner).select(*WICKET_RESULTS))
+    both = wickets.unionByName(lines, allowMissingColumns=True).where("match_id IS NOT NULL")
+    drain_into(table, both, completed_pairs)
     return table.read()

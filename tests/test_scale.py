@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.catalog import JOBS
 from starmart.operators import joins
 from starmart.operators.id_ranges import covering_ranges, near
-from starmart.operators.joins import BulkLookup, lookup
+from starmart.operators.joins import BulkLookup, join_in_lanes, lookup
 from starmart.operators.versions import latest_per_id
 from starmart.plans import facts
 from starmart.sources import feed, uploads
@@ -50,6 +50,7 @@ def executed_plan(capsys):
         "delivery_corrections_upsert",
         "late_match_rekey",
         "stream_delivery_dedup",
+        "stream_wicket_result_join",
         "runs_against_par",
         "batting_scorecard",
         "partnerships",
@@ -82,6 +83,17 @@ def test_copies_and_null_keys_do_not_meet_in_one_task(spark, many_partitions, al
     assert max(task[1] for task in tasks.collect()) < 6_000
 
 
+def test_a_busy_key_gets_as_many_lanes_as_it_needs(spark, many_partitions, all_large):
+    rows = spark.range(0, 30_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, 7, id % 1000) AS key")
+    table = spark.range(1_600).selectExpr("id div 2 AS key", "id AS version")
+    unaided = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.skewJoin.enabled": "false"}
+    with settings(spark, unaided):
+        joined = join_in_lanes(rows, table, ["key"], F.hash("id"))
+        assert rows_of(joined) == rows_of(rows.join(table, "key"))
+        tasks = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(tasks) < 2 * sum(tasks) / 40
+
+
 @pytest.mark.parametrize(("text_length", "join"), [(1, "BroadcastHash"), (1_000, "SortMerge")])
 def test_a_table_is_broadcast_by_its_size_in_memory(spark, executed_plan, text_length, join):
     table = spark.range(1_000).selectExpr("id", f"repeat('x', {text_length}) AS text")
