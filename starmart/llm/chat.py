@@ -36,13 +36,30 @@ CHATML = ChatTemplate()
 def _messages(turns: DataFrame) -> DataFrame:
     """Each row's ``conversation`` and its ``place`` there: structs, so that nulls join and sort."""
     role = F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE))
-    digest = F.sha2(F.concat_ws(":", F.length(role), role, text_of()), 256).substr(1, 32)
+    digest = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text_of()), 256).substr(1, 32))
     place = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", digest.alias("digest"))
     return turns.select(F.struct("conv_id"), place, role, text_of()).toDF(
         "conversation", "place", "role", "text"
     )
 
 
+def _in_parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each message's ``part``. Only conversations that may need several are sorted for that."""
+    key = ["conversation", "place"]
+    sizes = messages.groupBy("conversation").count()
+    long_ones = BulkLookup(sizes.where(F.col("count") > turns_per_part), ["conversation"])
+    places = long_ones.attach(messages.select(*key), "inner").select(*key).distinct()
+    numbered = number_rows(places, ["place"], "position", ["conversation"])
+    parts = numbered.select(*key, F.expr(f"(position - 1) div {turns_per_part} AS part"))
+    return BulkLookup(parts.where("part > 0"), key).attach(messages).fillna(0, "part")
+
+
+def _gathered(messages: DataFrame, *fields: str) -> DataFrame:
+    """One row per part, with the given fields of its distinct ``messages`` in order."""
+    in_order = F.sort_array(F.collect_set(F.struct("place", *fields)))
+    return messages.groupBy("conversation", "part").agg(in_order.alias("messages"))
+
+
 def _maximal(positions: DataFrame) -> DataFrame:
     """One ``conversation`` for each content that nothing continues, with its turns and copies.
 
@@ -50,7 +67,7 @@ def _maximal(positions: DataFrame) -> DataFrame:
     on by one addition per turn, and a long conversation can be summed in many tasks.
     """
     terms = {
-        half: F.xxhash64(F.lit(half), "position", "place.digest").cast("decimal(20)")
+        half: F.xxhash64(F.lit(half), "position", "digest").cast("decimal(20)")
         for half in _HALVES
     }
     rolled = running_sums(positions, ["conversation"], ["part"], ["position"], terms)
@@ -109,21 +126,16 @@ def format_conversations(
     empty, and rows without ``conv_id`` are one conversation, whose id counts as the smallest. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    messages, key = _messages(turns), ["conversation", "place"]
-    places = messages.select(*key).distinct()
-    numbered = number_rows(places, ["place"], "position", ["conversation"])
+    messages = _in_parts(_messages(turns), turns_per_part)
+    digests = F.posexplode("messages.place.digest").alias("position", "digest")
     positions = materialize(
-        numbered.withColumn("part", F.expr(f"(position - 1) div {turns_per_part}"))
+        _gathered(messages)
+        .select("conversation", "part", digests)
+        .withColumn("position", F.col("part") * turns_per_part + F.col("position") + 1)
     )
     every_part = F.expr(f"explode(sequence(0L, (n_turns - 1) div {turns_per_part}))")
     kept_parts = _maximal(positions).withColumn("part", every_part)
 
-    later_parts = BulkLookup(positions.where("part > 0").select(*key, "part"), key)
-    parts = (
-        later_parts.attach(messages)
-        .groupBy("conversation", F.coalesce("part", F.lit(0)).alias("part"))
-        .agg(F.sort_array(F.collect_set(F.struct("place", "role", "text"))).alias("messages"))
-    )
-    kept = parts.join(kept_parts, ["conversation", "part"])
+    kept = _gathered(messages, "role", "text").join(kept_parts, ["conversation", "part"])
     rendered = _rendered(F.col("messages"), template)
     return kept.select("conversation.conv_id", "n_turns", "n_copies", "part", *rendered)
