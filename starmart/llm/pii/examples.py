@@ -16,6 +16,7 @@ from starmart.llm.pii.mentions import CARD_CUES, NAME_CUES, PHONE_CUES, TITLES
 from starmart.llm.pii.patterns import CARD, EMAIL, IP, NAME, NONE, PHONE, Span, passes_luhn
 
 _PHONE_LAYOUTS = ("({}) {}-{}", "{}-{}-{}", "{}.{}.{}", "{} {} {}", "{}{}{}", "{} {}{}")
+_PHONE_GROUP_DIGITS = ((3, 3, 4), (3, 4, 4), (4, 3, 4), (4, 4, 4))
 
 # Stands in for the real texts if there are none, and pads short ones.
 _FILLER = "This is some plain text. It has few words, and it says little."
@@ -53,12 +54,14 @@ def _cue(chance: random.Random, cues: Sequence[str], gaps: Sequence[str]) -> str
 def _person(chance: random.Random) -> _Entity:
     names = [_word(chance).capitalize() for _ in range(chance.choice((1, 2, 2, 2, 3)))]
     cues = (_cue(chance, TITLES, (" ", ". ")), _cue(chance, NAME_CUES, (" ",)))
-    full = " ".join(names)
-    return _Entity(NAME, chance.choice(cues), full, (full, names[0], names[-1], names[-1].upper()))
+    full, surname = " ".join(names), names[-1]
+    if chance.random() < 0.3:
+        return _Entity(NAME, chance.choice(cues), surname, (full, surname, surname.upper()))
+    return _Entity(NAME, chance.choice(cues), full, (full, names[0], surname, surname.upper()))
 
 
 def _phone(chance: random.Random) -> _Entity:
-    groups = [_digits(chance, count) for count in (3, 3, 4)]
+    groups = [_digits(chance, count) for count in chance.choice(_PHONE_GROUP_DIGITS)]
     forms = [layout.format(*groups) for layout in _PHONE_LAYOUTS]
     if chance.random() < 0.5:
         return _Entity(PHONE, "", f"+{chance.randint(1, 49)} {chance.choice(forms)}", forms)

@@ -117,14 +117,17 @@ class Mentions(NamedTuple):
     is_chained: np.ndarray
     is_matched: np.ndarray
 
+    def text_numbers(self) -> np.ndarray:
+        """The text that each node lies in."""
+        return np.searchsorted(self.offsets, self.starts, "right") - 1
+
     def new_spans(self, labels: np.ndarray) -> Iterator[tuple[int, Span]]:
         """Each chain of nodes of one kind outside the pattern matches, with its text's number."""
         labels = np.where(self.is_matched, NONE, labels)
         goes_on = self.is_chained & (labels == np.roll(labels, 1))
         firsts = np.flatnonzero((labels != NONE) & ~goes_on)
         lasts = np.flatnonzero((labels != NONE) & ~np.roll(goes_on, -1))
-        numbers = np.searchsorted(self.offsets, self.starts[firsts], "right") - 1
-        for first, last, number in zip(firsts, lasts, numbers, strict=True):
+        for first, last, number in zip(firsts, lasts, self.text_numbers()[firsts], strict=True):
             kind, offset = int(labels[first]), self.offsets[number]
             start, end = int(self.starts[first] - offset), int(self.ends[last] - offset)
             if kind == PHONE and self.texts[number].endswith("(", 0, start):

@@ -9,7 +9,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-SWEEPS = 8
+SWEEPS = 32
+
+# A message keeps this share of its last value. Without that, beliefs swing to and fro on loops.
+_DAMPING = 0.5
 
 _TRAINING_STEPS = 80
 _LEARNING_RATE = 0.8
@@ -23,6 +26,12 @@ class Graph(NamedTuple):
     ends: np.ndarray
     edge_types: np.ndarray
 
+    def among(self, is_chosen: np.ndarray) -> "Graph":
+        """The chosen nodes, numbered anew, and the edges between them."""
+        inside = is_chosen[self.ends].all(axis=0)
+        ends = (np.cumsum(is_chosen) - 1)[self.ends[:, inside]]
+        return Graph(self.features[:, is_chosen], ends, self.edge_types[inside])
+
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
     odds = np.exp(scores - scores.max(axis=0))
@@ -40,6 +49,9 @@ class RandomField(NamedTuple):
     node_weights: np.ndarray
     edge_weights: np.ndarray
 
+    def _own_scores(self, graph: Graph) -> np.ndarray:
+        return self.node_weights.astype(np.float32).take(graph.features, axis=1).sum(axis=1)
+
     def marginals(self, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
         """The probability of each label at each node, and that the ends of each edge agree.
 
@@ -47,17 +59,28 @@ class RandomField(NamedTuple):
         told it. Messages are logarithms, by label, direction and edge.
         """
         labels, nodes = len(self.node_weights), graph.features.shape[1]
-        own = self.node_weights.astype(np.float32).take(graph.features, axis=1).sum(axis=1)
+        own = self._own_scores(graph)
         leak = np.exp(-self.edge_weights).astype(np.float32)[graph.edge_types]
         receivers = graph.ends[::-1].ravel()
         beliefs, messages = own, np.zeros((labels, *graph.ends.shape), np.float32)
         for _ in range(SWEEPS):
             told = _softmax(beliefs.take(graph.ends, axis=1) - messages[:, ::-1])
-            messages = np.log(leak + (1 - leak) * told)
+            messages = _DAMPING * messages + (1 - _DAMPING) * np.log(leak + (1 - leak) * told)
             beliefs = own + _sums_at(receivers, messages.reshape(labels, -1), nodes)
         alike = (told[:, 0] * told[:, 1]).sum(axis=0)
         return _softmax(beliefs), alike / (alike + (1 - alike) * leak)
 
+    def likeliest_labels(self, graph: Graph, parts: np.ndarray) -> np.ndarray:
+        """The label with the highest marginal at each node. No edge may join different ``parts``.
+
+        Edges only pull towards agreement, so where all nodes of a part prefer label zero, every
+        message would too, and none needs to be sent.
+        """
+        labels = self._own_scores(graph).argmax(axis=0)
+        is_open = np.isin(parts, parts[labels != 0])
+        labels[is_open] = self.marginals(graph.among(is_open))[0].argmax(axis=0)
+        return labels
+
     def gradient(self, graph: Graph, labels: np.ndarray) -> "RandomField":
         """The slope of the log likelihood of the labels: what is observed less what is expected."""
         at_nodes, agreeing = self.marginals(graph)

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,9 +61,9 @@ def _redacted(text: str, spans: Sequence[Span]) -> str:
 
 def _tag(block: pa.Array, finder: MentionFinder, tagger: RandomField) -> pa.Array:
     mentions = finder.find(block)
-    probabilities, _ = tagger.marginals(mentions.graph)
+    labels = tagger.likeliest_labels(mentions.graph, mentions.text_numbers())
     found = [dict.fromkeys(matches, True) for matches in mentions.matches]
-    for number, span in mentions.new_spans(np.argmax(probabilities, axis=0)):
+    for number, span in mentions.new_spans(labels):
         found[number][span] = False
     spans = [
         [(KINDS[span.kind], span.start, span.end, own[span]) for span in sorted(own)]

@@ -6,11 +6,13 @@ from itertools import permutations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starmart.llm import jobs
+from starmart.llm.pii import random_field
 from starmart.llm.pii.examples import planted_examples
-from starmart.llm.pii.mentions import SKIP_EDGES
+from starmart.llm.pii.mentions import SKIP_EDGES, MentionFinder
 from starmart.llm.pii.patterns import KINDS, layout_spans, pattern_spans
 from starmart.llm.pii.random_field import Graph, RandomField
 from starmart.llm.pii.tagging import find_personal_data, fit_tagger, redact_personal_data
@@ -143,6 +145,31 @@ def test_skip_edges_earn_their_place_on_held_out_examples(spark, tagger):
     assert precision_and_recall(tagger._replace(edge_weights=chain_only))[1] < 0.6
 
 
+def test_a_cue_at_one_part_reaches_the_whole_name_or_number(spark, tagger):
+    assert redacted(
+        spark,
+        tagger,
+        "We sat with Ada Bo Quillon and waited, until Dr. Quillon spoke.",
+        "Use the phone 0800 5550 0134 today.",
+    ) == ["We sat with [NAME] and waited, until Dr. [NAME] spoke.", "Use the phone [PHONE] today."]
+
+
+def test_messages_settle_on_graphs_with_loops(tagger, monkeypatch):
+    examples = planted_examples([prose(n) for n in range(700, 800)], 400, seed=4)
+    graph = MentionFinder().find(pa.array([example.text for example in examples])).graph
+    labels = tagger.marginals(graph)[0].argmax(axis=0)
+    monkeypatch.setattr(random_field, "SWEEPS", random_field.SWEEPS + 1)
+    assert (tagger.marginals(graph)[0].argmax(axis=0) == labels).all()
+
+
+def test_texts_without_evidence_get_the_same_labels_without_messages(tagger):
+    plain = [prose(n) for n in range(700, 800)]
+    pairs = zip(plain, planted_examples(plain, 100, seed=5), strict=True)
+    mentions = MentionFinder().find(pa.array([text for a, b in pairs for text in (a, b.text)]))
+    labels = tagger.likeliest_labels(mentions.graph, mentions.text_numbers())
+    assert labels.tolist() == tagger.marginals(mentions.graph)[0].argmax(axis=0).tolist()
+
+
 def test_messages_give_the_exact_marginals_of_a_tree():
     chance = np.random.default_rng(0)
     field = RandomField(chance.normal(size=(3, 5)), np.array([0.7, 2.0]))
