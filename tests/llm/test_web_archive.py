@@ -16,7 +16,7 @@ from starmart.llm import jobs, web_archive
 from starmart.llm.warc import read_warc_files, write_warc_files
 from starmart.llm.web_archive import archive_pages, index_captures, read_records, store_records
 from starmart.operators import joins
-from tests.llm.corpus import stored_rows, with_clashes
+from tests.llm.corpus import assert_meets_sql, stored_rows, with_clashes
 from tests.support.results import assert_same_rows, rows_of
 
 RECORDS = "head binary, payload binary"
@@ -45,7 +45,9 @@ def test_the_index_of_the_exported_files_describes_every_page(spark, any_corpus)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         expected.append((page_id, len(payload), digest, *kind))
         firsts.setdefault(payload, page_id)
-    assert_same_rows(jobs.page_archive(spark, any_corpus).drop("uri").collect(), expected)
+    index = jobs.page_archive(spark, any_corpus)
+    assert_same_rows(index.drop("uri").collect(), expected)
+    assert_meets_sql(index, "page_archive", any_corpus)
 
 
 def test_each_exported_record_is_a_gzip_member_with_a_true_length(spark, odd_corpus, tmp_path):
