@@ -1,16 +1,21 @@
 """The Spark session that the command line uses. The jobs themselves run on any session."""
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+# A table with few partitions, such as accepted and quarantined, is written without a sort.
+UNSORTED_PARTITIONS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 SETTINGS = {
     # Joins on a hot key are split at run time, even where that costs one more shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A table with few partitions, such as accepted and quarantined, is written without a sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    **UNSORTED_PARTITIONS,
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression makes planning much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -18,6 +23,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# How many open ``default_settings`` blocks rely on each setting of each session.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_changing_holders = Lock()
+
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
@@ -27,3 +36,24 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open, for as long as any block needs them."""
+    with _changing_holders:
+        left_open = [
+            name for name in settings if _holders[spark, name] or spark.conf.get(name, None) is None
+        ]
+        for name in left_open:
+            spark.conf.set(name, settings[name])
+            _holders[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _changing_holders:
+            for name in left_open:
+                _holders[spark, name] -= 1
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    spark.conf.unset(name)

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from starmart.session import UNSORTED_PARTITIONS, default_settings
 from starmart.storage.scratch import output_folder, overwrite
 
 log = logging.getLogger(__name__)
@@ -21,12 +22,16 @@ class CheckedRows(NamedTuple):
 def store_with_quarantine(
     rows: DataFrame, is_bad: Column, output_dir: str | None, table: str
 ) -> CheckedRows:
-    """Store the rows, in one pass, under ``quarantined=false`` and ``quarantined=true``."""
+    """Store the rows, in one pass, under ``quarantined=false`` and ``quarantined=true``.
+
+    A task writes to both parts at once, so it does not have to hold its rows and sort them by part.
+    """
     path = f"{output_folder(rows.sparkSession, output_dir)}/{table}"
     observation = Observation()
     marked = rows.withColumn("quarantined", is_bad.eqNullSafe(True))
     counted = marked.observe(observation, F.expr("count_if(quarantined) AS bad_rows"))
-    stored = overwrite(counted, path, "quarantined")
+    with default_settings(rows.sparkSession, UNSORTED_PARTITIONS):
+        stored = overwrite(counted, path, "quarantined")
     if bad_rows := observation.get["bad_rows"]:
         log.warning("%d rows are set aside in %s/quarantined=true", bad_rows, path)
     return CheckedRows(

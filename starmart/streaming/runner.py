@@ -4,14 +4,14 @@ Each run takes the files that have arrived since the last one and then stops, so
 started on a schedule or whenever a file lands. Its checkpoint lies inside the table it writes.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from contextvars import copy_context
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.mapping import ddl
+from starmart.session import default_settings
 from starmart.sources.schemas import RAW_TABLES
 from starmart.storage.batch_tables import AppendTable, KeyedTable
 
@@ -66,22 +66,10 @@ def drain_into(
         .option("checkpointLocation", f"{table.path}/_checkpoint")
         .trigger(availableNow=True)
     )
-    with _starting, _default_settings(table.spark, _STATE_ON_DISK):
+    # A query keeps its own copy of the settings that it starts with.
+    with _starting, default_settings(table.spark, _STATE_ON_DISK):
         query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for a moment, the settings that the session leaves open. A query keeps its copy."""
-    left_open = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in left_open:
-            spark.conf.unset(name)
