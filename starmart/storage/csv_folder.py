@@ -19,12 +19,12 @@ _DIALECT = {
 }
 
 # A quoted value may hold a line break, so a reader cannot split a file; this keeps files short.
-_ROWS_PER_FILE = 1_000_000
+ROWS_PER_FILE = 1_000_000
 
 
-def write_csv_folder(rows: DataFrame, path: str) -> None:
-    """Replace the folder by CSV files that each have a header."""
-    writer = rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
+def write_csv_folder(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Replace the folder by CSV files that each have a header and at most ``rows_per_file``."""
+    writer = rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=rows_per_file)
     writer.csv(path)
 
 
