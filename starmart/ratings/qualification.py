@@ -1,6 +1,6 @@
 """Projecting the leagues of a coming season from their schedules and the teams' Elo ratings."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import or_zero
@@ -16,7 +16,11 @@ SEMI_FINALISTS = 4
 # A league's draws are made in this many tasks, so that a very large league is spread too.
 _LANES = 100
 
+# Grouping a row costs far more than drawing an outcome, so each row carries this many seasons.
+_DRAWS_PER_ROW = 10
+
 _ENTRANT = ["league", "team"]
+_SEASONS = ["league", "lane", "first_draw"]
 
 
 def _rated_matches(schedule: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -33,28 +37,57 @@ def _rated_matches(schedule: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def _finishes(matches: DataFrame, draws: int) -> DataFrame:
-    """In how many of ``draws`` random seasons each team came first, and among the first four.
+def _per_season(expression: str) -> list[Column]:
+    """The expression once for each season of a row, with its number there in place of ``{n}``."""
+    return [F.expr(expression.format(n=n)) for n in range(_DRAWS_PER_ROW)]
+
+
+def _standings(matches: DataFrame, draws: int) -> DataFrame:
+    """Each team's ``standings`` in the seasons from each ``first_draw`` on; the lowest leads.
 
-    Outcomes are hashes of the match and the draw, so a retried task repeats them. Only the matches
-    are shuffled; their outcomes are made, added up and ranked within a task.
+    A standing is a lot, too small to make up for a win, less the team's wins. Outcomes and lots are
+    hashes, so a retried task repeats them. Only the matches are shuffled; their outcomes are made
+    and added up within a task.
     """
-    lanes = matches.withColumn("lane", F.explode(F.lit(list(range(min(_LANES, draws))))))
-    hosts_win = "shiftrightunsigned(xxhash64(seed, draw), 11) < chance * pow(2, 53)"
-    tables = (
+    starts = list(range(0, draws, _DRAWS_PER_ROW)[:_LANES])
+    lanes = matches.withColumn("lane", F.explode(F.lit(starts)))
+    first_draws = f"sequence(lane, {draws - 1}, {_LANES * _DRAWS_PER_ROW})"
+    hosts_win = "shiftrightunsigned(xxhash64(seed, first_draw + {n}), 11) < chance * pow(2, 53)"
+    lot = "xxhash64(first_draw + {n}, league, team) / pow(2, 65)"
+    return (
         spread(lanes, "league", "lane")
-        .selectExpr("*", f"explode(sequence(lane, {draws - 1}, {_LANES})) AS draw")
+        .selectExpr("*", f"explode({first_draws}) AS first_draw")
         .selectExpr("*", "explode(array(true, false)) AS is_host")
-        .groupBy("league", "lane", "draw", F.expr("IF(is_host, team, opponent) AS team"))
-        .agg(F.expr(f"count_if(is_host = ({hosts_win})) AS wins"))
+        .withColumn("team", F.expr("IF(is_host, team, opponent)"))
+        .groupBy(*_SEASONS, "team")
+        .agg(F.array(_per_season(f"{lot} - count_if(is_host = ({hosts_win}))")).alias("standings"))
     )
-    by_lot = F.xxhash64("draw", *_ENTRANT)
-    standings = Window.partitionBy("league", "lane", "draw").orderBy(F.desc("wins"), by_lot)
+
+
+def _finishes(matches: DataFrame, draws: int) -> DataFrame:
+    """In how many of ``draws`` random seasons each team came first, and among the first four.
+
+    The task that drew a season finds its best and fourth best standing, and who reached them.
+    """
+    leaders = f"slice(sort_array(collect_list(standings[{{n}}])), 1, {SEMI_FINALISTS})"
+    seasons = (
+        _standings(matches, draws)
+        .groupBy(*_SEASONS)
+        .agg(
+            F.collect_list(F.struct("team", "standings")).alias("teams"),
+            F.array(_per_season("min(standings[{n}])")).alias("best"),
+            F.array(_per_season(f"array_max({leaders})")).alias("cutoff"),
+        )
+    )
+
+    def reached(mark: str) -> Column:
+        is_reached = f"int(first_draw + {{n}} < {draws} AND standings[{{n}}] <= {mark}[{{n}}])"
+        return F.sum(sum(_per_season(is_reached)))
+
     return (
-        tables.withColumn("place", F.row_number().over(standings))
-        .where(F.col("place") <= SEMI_FINALISTS)
+        seasons.select("league", "first_draw", "best", "cutoff", F.inline("teams"))
         .groupBy(*_ENTRANT)
-        .agg(F.expr("count_if(place = 1) AS firsts"), F.expr("count(*) AS top_fours"))
+        .agg(reached("best").alias("firsts"), reached("cutoff").alias("top_fours"))
     )
 
 

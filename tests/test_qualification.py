@@ -59,3 +59,17 @@ def test_the_chances_of_each_league_add_up(spark, any_dir):
     for row in totals.collect():
         assert row["sum(first_chance)"] == pytest.approx(1)
         assert row["sum(top_four_chance)"] == pytest.approx(min(4, row["count(team)"]))
+
+
+@pytest.mark.parametrize("draws", [3, 1_013])
+def test_every_season_counts_once_without_a_ranked_row_per_team(spark, tmp_path, capsys, draws):
+    schedule = [
+        {"line_no": n, "league": "North", "team": team, "opponent": opponent}
+        for n, (team, opponent) in enumerate(MATCHES)
+    ]
+    odds = qualification_odds(spark, write_tables(tmp_path, raw_fixtures=schedule), draws)
+    teams = odds.collect()
+    assert sum(team.first_chance for team in teams) == pytest.approx(1)
+    assert sum(team.top_four_chance for team in teams) == pytest.approx(4)
+    odds.explain()
+    assert "Window" not in capsys.readouterr().out
