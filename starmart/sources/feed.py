@@ -72,7 +72,7 @@ def current_ball_table(spark: SparkSession, path: str, *columns: str) -> KeyedTa
     names = ("delivery_id", *(columns or RAW_DELIVERIES), "received_at")
     schema = {name: RAW_DELIVERIES[name] for name in names}
     schema["first_received_at"] = schema["received_at"]
-    return KeyedTable(spark, path, schema, ["delivery_id"])
+    return KeyedTable(spark, path, schema, ["delivery_id"], rebalance=True)
 
 
 def current_balls(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

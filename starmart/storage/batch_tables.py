@@ -23,6 +23,7 @@ from starmart.operators.id_ranges import within
 from starmart.operators.id_sets import IdSet
 from starmart.operators.joins import BulkLookup, lookup
 from starmart.operators.mapping import Schema, conform, ddl, empty_table
+from starmart.session import default_settings
 from starmart.storage import files
 from starmart.storage.scratch import overwrite
 
@@ -35,6 +36,12 @@ _SNAPSHOT = "_snapshot"
 # Files are sorted, and Parquet skips by the page, so a lookup reads about this many rows of a file.
 _ROWS_PER_PAGE = 2_000
 
+# A run is 1024 consecutive ids. Its rows are related, and compress well if they stay together.
+_RUN_BITS = 10
+
+# Partitions are measured compressed; in a sort, rows of the feed take some ten times as much.
+_SORTABLE_PORTIONS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+
 # Keeps some of the stored rows, judging them by their key alone.
 Selection = Callable[[DataFrame], DataFrame]
 
@@ -45,13 +52,25 @@ class _Commit(NamedTuple):
 
 
 class AppendTable:
-    """A table to which each batch adds rows. It is searched by its ``cluster_by`` column."""
+    """A table to which each batch adds rows. It is searched by its ``cluster_by`` column.
+
+    With ``rebalance``, a batch is sorted in portions of bounded size. That brings the rows of an id
+    together, so it is for tables in which an id has few rows.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, cluster_by: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        cluster_by: str,
+        rebalance: bool = False,
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.cluster_by = cluster_by
+        self.rebalance = rebalance
 
     def has(self, batch: str) -> bool:
         """Whether the batch of this name is part of the table."""
@@ -61,7 +80,7 @@ class AppendTable:
         """Make the rows part of the table, unless a batch of this name already is."""
         if not self.has(batch):
             with self._new_commit(batch) as number:
-                self._write(number, conform(rows, self.schema))
+                self._write(number, self._in_portions(conform(rows, self.schema)))
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that the batch of this name brought."""
@@ -111,10 +130,22 @@ class AppendTable:
         marker = f"{self.path}/_commits/{number:010d}-{quote(batch, safe='')}"
         files.write_json(self.spark, marker, {"batch": batch})
 
+    def _in_portions(self, rows: DataFrame) -> DataFrame:
+        """Deal a batch into partitions of Spark's advisory size, however many that takes.
+
+        A task holds all the rows that it sorts, and one split of compressed input has millions.
+        """
+        if not self.rebalance:
+            return rows
+        key = F.col(self.cluster_by)
+        run = F.shiftright(key, _RUN_BITS) if self.schema[self.cluster_by] == "bigint" else key
+        return rows.withColumn("_run", run).hint("rebalance", "_run").drop("_run")
+
     def _write(self, number: int, rows: DataFrame) -> DataFrame:
         folder = f"{self.path}/commit={number}"
         writer = rows.sortWithinPartitions(self.cluster_by).write.mode("overwrite")
-        writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(folder)
+        with default_settings(rows.sparkSession, _SORTABLE_PORTIONS):
+            writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def _rows(self, commits: Sequence[_Commit], select: Selection) -> DataFrame:
@@ -143,8 +174,9 @@ class KeyedTable(AppendTable):
         schema: Schema,
         key: Sequence[str],
         snapshot_every: int = 100,
+        rebalance: bool = False,
     ) -> None:
-        super().__init__(spark, path, schema, cluster_by=key[0])
+        super().__init__(spark, path, schema, cluster_by=key[0], rebalance=rebalance)
         self.key = {name: schema[name] for name in key}
         self.snapshot_every = snapshot_every
 
@@ -157,7 +189,8 @@ class KeyedTable(AppendTable):
                 self._write(number, self._in_key_order())
         marked = rows if NEW_KEY in rows.columns else rows.withColumn(NEW_KEY, F.lit(False))
         with self._new_commit(batch) as number:
-            stored = self._write(number, conform(marked, {**self.schema, NEW_KEY: "boolean"}))
+            typed = conform(marked, {**self.schema, NEW_KEY: "boolean"})
+            stored = self._write(number, self._in_portions(typed))
             if number > 0:
                 replaced = stored.where(f"NOT {NEW_KEY}") if replacing is None else replacing
                 keys = replaced.select(*self.key).distinct().sortWithinPartitions(self.cluster_by)

@@ -60,7 +60,7 @@ def stream_delivery_dedup(
     where an id is repeated.
     """
     path = f"{output_folder(spark, output_dir)}/distinct_deliveries"
-    table = AppendTable(spark, path, DISTINCT_DELIVERIES, cluster_by="delivery_id")
+    table = AppendTable(spark, path, DISTINCT_DELIVERIES, cluster_by="delivery_id", rebalance=True)
 
     def unseen(rows: DataFrame, batch: str) -> DataFrame:
         contested = IdSet.repeated(rows, "delivery_id", table.read_around(rows))

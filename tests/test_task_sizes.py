@@ -1,5 +1,7 @@
 """No task has to hold a whole split of the input, and no step reads or stores more than it must."""
 
+import pyarrow.parquet as pq
+
 from starmart.catalog import JOBS
 from starmart.session import default_settings
 from starmart.storage import quarantine, scratch
@@ -34,3 +36,18 @@ def test_a_default_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark
         first.__exit__(None, None, None)
         assert spark.conf.get("starmart.example") == "on"
     assert spark.conf.get("starmart.example", None) is None
+
+
+def assert_sorted_in_portions(spark, folder, job, table):
+    ids = list(range(0, 64_000, 100))
+    data_dir = write_tables(folder / "in", raw_deliveries=[ball(n) for n in reversed(ids)])
+    JOBS[job](spark, data_dir, str(folder))
+    files = folder.glob(f"{table}/commit=0/part-*")
+    portions = [pq.read_table(file)["delivery_id"].to_pylist() for file in files]
+    assert sorted(n for portion in portions for n in portion) == ids
+    assert all(portion == sorted(portion) for portion in portions)
+    assert max(map(len, portions)) < len(ids) / 2
+
+
+def test_the_scoreboard_sorts_one_split_in_many_tasks(spark, tmp_path, many_partitions):
+    assert_sorted_in_portions(spark, tmp_path, "stream_live_scoreboard", "scoreboard_balls")
