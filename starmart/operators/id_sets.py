@@ -70,8 +70,14 @@ class IdSet:
         return self._words.attach(candidates, "inner").where("_members & _bit != 0").drop(*_HELPERS)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows whose id is in the set, and the others; both come from one stored pass."""
-        marked = materialize(self._words.attach(_with_bit(rows, self._id_column)))
+        """The rows whose id is in the set, and the others. The rows may be read twice.
+
+        Testing them again against a broadcast set costs far less than storing a copy. Only if they
+        must be shuffled do both parts come from one stored pass.
+        """
+        marked = self._words.attach(_with_bit(rows, self._id_column))
+        if not self._words.is_small:
+            marked = materialize(marked)
         is_member = F.expr("coalesce(_members & _bit, 0) != 0")
         return marked.where(is_member).drop(*_HELPERS), marked.where(~is_member).drop(*_HELPERS)
 

@@ -84,7 +84,7 @@ class BulkLookup:
         self.table, self.measured = materialize_measuring(table, size, *measures)
         self.on = list(on)
         limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-        self._is_small = self.measured["bytes"] <= _GROWTH_IN_MEMORY * limit
+        self.is_small = self.measured["bytes"] <= _GROWTH_IN_MEMORY * limit
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """The left or inner join of ``rows`` with the table.
@@ -93,7 +93,7 @@ class BulkLookup:
         larger one only the part for the busy keys is: their rows stay where they are, and the
         others spread evenly in the shuffle.
         """
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
         busy, others, busy_keys = split_busy(rows, self.on)
         busy_part = F.broadcast(self.table.join(busy_keys, self.on, "left_semi"))

@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 
 from starmart.catalog import JOBS
+from starmart.operators.id_sets import IdSet
 from starmart.session import default_settings
 from starmart.storage import quarantine, scratch
 from tests.support.faults import settings
@@ -51,3 +52,16 @@ def assert_sorted_in_portions(spark, folder, job, table):
 
 def test_the_scoreboard_sorts_one_split_in_many_tasks(spark, tmp_path, many_partitions):
     assert_sorted_in_portions(spark, tmp_path, "stream_live_scoreboard", "scoreboard_balls")
+
+
+def test_distinct_deliveries_of_one_split_are_sorted_in_many_tasks(
+    spark, tmp_path, many_partitions
+):
+    assert_sorted_in_portions(spark, tmp_path, "stream_delivery_dedup", "distinct_deliveries")
+
+
+def test_rows_are_split_by_a_small_set_without_storing_a_copy(spark):
+    rows = scratch.materialize(spark.createDataFrame([(1,), (2,), (2,)], "id bigint"))
+    repeats, others = IdSet.repeated(rows, "id").split(rows)
+    assert (rows_of(repeats), rows_of(others)) == ([(2,), (2,)], [(1,)])
+    assert set(rows.inputFiles()) <= set(others.inputFiles())
