@@ -2,7 +2,8 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,9 +13,23 @@ def split_at(rows: DataFrame, moment: str) -> tuple[DataFrame, DataFrame]:
     return rows.where(is_earlier), rows.where(~is_earlier)
 
 
+def _file_name(rows: DataFrame) -> Column:
+    """The file that each row is read from; one name for all if the rows are not a scan of files."""
+    try:
+        return rows.metadataColumn("_metadata")["file_name"]
+    except AnalysisException:
+        return F.lit("")
+
+
 def yearly_loads(rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """Each calendar year in which rows were received, oldest first, with those rows."""
-    for (year,) in sorted(rows.select(F.year("received_at")).distinct().collect()):
-        _, from_the_year_on = split_at(rows, f"{year:04d}-01-01")
+    """Each calendar year in which rows were received, oldest first, with those rows.
+
+    Spark skips no Parquet data by a time without a zone, so the pass that finds the years also
+    notes which files hold rows of each, and a load reads only those.
+    """
+    file_name = _file_name(rows)
+    years = rows.groupBy(F.year("received_at")).agg(F.collect_set(file_name))
+    for year, names in sorted(years.collect()):
+        _, from_the_year_on = split_at(rows.where(file_name.isin(names)), f"{year:04d}-01-01")
         of_the_year, _ = split_at(from_the_year_on, f"{year + 1:04d}-01-01")
         yield year, of_the_year

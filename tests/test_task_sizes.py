@@ -5,10 +5,12 @@ import pyarrow.parquet as pq
 from starmart.catalog import JOBS
 from starmart.operators.id_sets import IdSet
 from starmart.session import default_settings
+from starmart.sources import feed
+from starmart.sources.loads import yearly_loads
 from starmart.storage import quarantine, scratch
 from tests.support.faults import settings
 from tests.support.results import rows_of
-from tests.support.tables import ball, match_line, write_tables
+from tests.support.tables import NOON, add_file, ball, match_line, write_tables
 
 
 def test_both_parts_of_a_quarantine_are_written_at_once_on_any_session(
@@ -65,3 +67,22 @@ def test_rows_are_split_by_a_small_set_without_storing_a_copy(spark):
     repeats, others = IdSet.repeated(rows, "id").split(rows)
     assert (rows_of(repeats), rows_of(others)) == ([(2,), (2,)], [(1,)])
     assert set(rows.inputFiles()) <= set(others.inputFiles())
+
+
+def test_a_yearly_load_opens_only_the_files_with_rows_of_its_year(spark, tmp_path):
+    later = NOON.replace(year=2023)
+    add_file(tmp_path, "raw_deliveries", [ball(1)])
+    add_file(tmp_path, "raw_deliveries", [ball(2), ball(3, received_at=later)])
+    add_file(tmp_path, "raw_deliveries", [ball(4, received_at=later)])
+    folder = tmp_path / "raw_deliveries.parquet"
+    (folder / "part-1.parquet").rename(folder / "two years, 100%.parquet")
+    loads = dict(yearly_loads(feed.deliveries(spark, str(tmp_path))))
+    assert rows_of(loads[2023], "delivery_id") == [(3,), (4,)]
+    (folder / "part-2.parquet").write_text("made up: reading this would fail")
+    assert rows_of(loads[2022], "delivery_id") == [(1,), (2,)]
+
+
+def test_rows_that_come_from_no_file_are_cut_into_years_too(spark):
+    rows = spark.range(2).selectExpr("id", "make_timestamp_ntz(2022 + id, 1, 1, 0, 0, 0)")
+    loads = yearly_loads(rows.toDF("id", "received_at"))
+    assert {year: rows_of(load, "id") for year, load in loads} == {2022: [(0,)], 2023: [(1,)]}
