@@ -39,7 +39,8 @@ def merge_balls(table: KeyedTable, batch: str, rows: DataFrame) -> None:
     if table.has(batch):
         return
     incoming = rows.withColumn("first_received_at", F.col("received_at")).select(*table.schema)
-    contested = IdSet.repeated(incoming, "delivery_id", table.read_versions_around(incoming))
+    earlier = None if table.is_new() else table.read_versions_around
+    contested = IdSet.repeated(incoming, "delivery_id", earlier)
     repeats, fresh = contested.split(incoming.withColumn(NEW_KEY, F.lit(True)))
     versions = repeats.unionByName(table.read_ids(contested).withColumn(NEW_KEY, F.lit(False)))
     content = [name for name in table.schema if name not in ("delivery_id", "first_received_at")]

@@ -6,7 +6,7 @@ the rows that are tested against it do not move at all; beyond that they are shu
 Scattered ids lose the savings, but give the same results.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from typing import Self
 
@@ -20,6 +20,9 @@ from starmart.storage.scratch import materialize
 
 _HELPERS = ("_word", "_bit", "_members")
 
+# Reads the stored rows that lie around some ids, as ``AppendTable.read_around`` does.
+ReadAround = Callable[[DataFrame], DataFrame]
+
 
 def _with_bit(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.selectExpr(
@@ -27,6 +30,16 @@ def _with_bit(rows: DataFrame, id_column: str) -> DataFrame:
     )
 
 
+def _per_word(tallies: DataFrame) -> DataFrame:
+    """Fold tallies of ids into one for each word, which can be folded again with others."""
+    return tallies.groupBy("_word").agg(
+        F.expr("sum(row_count) AS row_count"),
+        F.expr("bit_or(seen) AS seen"),
+        F.expr("bit_xor(odd) AS odd"),
+        F.expr("bit_or(earlier) AS earlier"),
+    )
+
+
 class IdSet:
     """Values of a non-null id column, computed once and then used to select rows."""
 
@@ -46,20 +59,33 @@ class IdSet:
         return cls(words.agg(F.expr("bit_or(_bit) AS _members")), id_column)
 
     @classmethod
-    def repeated(cls, rows: DataFrame, id_column: str, earlier: DataFrame | None = None) -> Self:
+    def repeated(
+        cls, rows: DataFrame, id_column: str, earlier: DataFrame | ReadAround | None = None
+    ) -> Self:
         """Every id that occurs twice in the rows, or in them and in ``earlier``, and a few others.
 
         An id that occurs twice is set in the OR of its word's bits but not in their XOR. If such
         ids do not explain all of a word's rows, all the word's ids are taken.
+
+        If ``earlier`` is a function, it is asked for the rows around the first and last id of each
+        word. The words are stored for that, so that the rows themselves are read only once.
         """
-        bits = _with_bit(rows, id_column).selectExpr("_word", "_bit", "0L AS _earlier_bit")
+        tallies = _with_bit(rows, id_column).selectExpr(
+            "_word", "1L AS row_count", "_bit AS seen", "_bit AS odd", "0L AS earlier"
+        )
+        if callable(earlier):
+            tallies = materialize(_per_word(tallies))
+            ends = f"explode(array(_word * 64, _word * 64 + 63)) AS {id_column}"
+            earlier = earlier(tallies.selectExpr(ends))
         if earlier is not None:
-            bits = bits.union(_with_bit(earlier, id_column).selectExpr("_word", "0L", "_bit"))
-        words = bits.groupBy("_word").agg(
-            F.expr("count_if(_bit != 0) - bit_count(bit_or(_bit)) AS surplus"),
-            F.expr("bit_or(_bit) AS seen"),
-            F.expr("bit_or(_bit) & ~bit_xor(_bit) AS paired"),
-            F.expr("bit_or(_bit) & bit_or(_earlier_bit) AS known"),
+            stored = _with_bit(earlier, id_column).selectExpr("_word", "0L", "0L", "0L", "_bit")
+            tallies = tallies.union(stored)
+        words = _per_word(tallies).selectExpr(
+            "_word",
+            "seen",
+            "row_count - bit_count(seen) AS surplus",
+            "seen & ~odd AS paired",
+            "seen & earlier AS known",
         )
         members = "IF(surplus = bit_count(paired), paired | known, seen) AS _members"
         return cls(words.selectExpr("_word", members).where("_members != 0"), id_column)

@@ -76,6 +76,10 @@ class AppendTable:
         """Whether the batch of this name is part of the table."""
         return any(commit.batch == batch for commit in self._commits())
 
+    def is_new(self) -> bool:
+        """Whether the table has yet to take its first batch."""
+        return not self._commits()
+
     def commit(self, batch: str, rows: DataFrame) -> None:
         """Make the rows part of the table, unless a batch of this name already is."""
         if not self.has(batch):
@@ -98,7 +102,7 @@ class AppendTable:
         """The rows that share their ``cluster_by`` id with one of ``others``, and some near them.
 
         Parquet's statistics let the scan skip the rest of a long history, also between old and new
-        ids.
+        ids, but never between two ids of one run.
         """
         return self._rows(self._commits(), self._around(others))
 

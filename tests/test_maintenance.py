@@ -13,7 +13,7 @@ from starmart.storage.ledger import ChangedInputError
 from starmart.storage.scratch import overwrite
 from tests.support.faults import files_of, stopping_at_commit
 from tests.support.results import assert_meets_definition, assert_same_rows, rows_of, run_sql
-from tests.support.tables import add_file, ball, match_line, write_tables
+from tests.support.tables import NOON, add_file, ball, match_line, write_tables
 
 STORED_TABLES = {
     "delivery_corrections_upsert": "current_balls",
@@ -90,6 +90,29 @@ def test_ball_batches_may_come_backwards_and_again(spark, messy_dir, tmp_path):
     assert_same_rows(table.read().collect(), expected)
 
 
+def test_merges_take_nulls_copies_distant_ids_and_empty_batches(spark, tmp_path):
+    least, most = -(2**63), 2**63 - 1
+    corrections = [ball(n, striker=None, received_at=LATE) for n in (least, 1_000, most, most)]
+    batches = [
+        [],
+        [ball(least), *[ball(7)] * 3, ball(1_000), ball(most), ball(None)],
+        [],
+        [*corrections, ball(1_001, striker="", received_at=LATE), ball(None)],
+    ]
+    table = feed.current_ball_table(spark, f"{tmp_path}/table", "striker")
+    for number, balls in enumerate(batches):
+        add_file(tmp_path / str(number), "raw_deliveries", balls)
+        merge_balls(table, str(number), feed.deliveries(spark, f"{tmp_path}/{number}"))
+    assert rows_of(table.read()) == [
+        *[(None, "Ash", NOON, NOON)] * 2,
+        (least, None, LATE, NOON),
+        (7, "Ash", NOON, NOON),
+        (1_000, None, LATE, NOON),
+        (1_001, "", LATE, LATE),
+        (most, None, LATE, NOON),
+    ]
+
+
 def test_rekeying_rewrites_only_the_matches_whose_key_changed(spark, tmp_path):
     data_dir = write_tables(
         tmp_path / "in",

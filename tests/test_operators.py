@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.frequent_sets import frequent_sets
 from starmart.operators.graph import connected_components
+from starmart.operators.id_ranges import near
 from starmart.operators.id_sets import IdSet, with_count_before
 from starmart.operators.linear_system import solve
 from starmart.operators.neighbours import nearest_neighbours
@@ -82,6 +83,22 @@ def test_an_id_set_selects_exactly_its_members(scores):
     assert rows_of(selected, "id") == rows_of(members, "id")
 
 
+def test_repeated_ids_are_the_same_if_only_the_earlier_rows_around_them_are_read(spark):
+    random = Random(0)
+    times = {id_: random.choice([0, *[1] * 40, 2, 2, 3, 4]) for id_ in IDS}
+    known = random.sample(IDS, 40)
+    sent = [None, None, *(id_ for id_, count in times.items() for _ in range(count))]
+    rows = spark.createDataFrame([(id_,) for id_ in sent], "id bigint")
+    stored = spark.createDataFrame([(id_,) for id_ in [None, *known]], "id bigint")
+
+    def members(earlier):
+        return {row.id for row in IdSet.repeated(rows, "id", earlier).select(rows).collect()}
+
+    found = members(lambda ids: stored.where(near("id", ids)))
+    assert found == members(stored) and found < set(sent) - {None}
+    assert found >= {id_ for id_, count in times.items() if count + (id_ in known) > 1}
+
+
 def test_texts_one_edit_apart_are_all_found(spark):
     random = Random(0)
     texts = {"".join(random.choices("abé\U00020bb7", k=random.randrange(6))) for _ in range(400)}

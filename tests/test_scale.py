@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.catalog import JOBS
+from starmart.maintenance.balls import merge_balls
 from starmart.operators import joins
 from starmart.operators.id_ranges import covering_ranges, near
 from starmart.operators.joins import BulkLookup, join_in_lanes, lookup
@@ -140,6 +141,14 @@ def test_a_report_reads_the_feed_twice_at_most(spark, messy, messy_dir, feed_sca
     assert 1 <= feed_scans.value / len(messy["raw_deliveries"]) <= 2
 
 
+def test_a_merge_reads_the_ids_of_its_batch_once(spark, messy, messy_dir, tmp_path, feed_scans):
+    table = feed.current_ball_table(spark, str(tmp_path), "striker")
+    merge_balls(table, "first", feed.read_table(spark, messy_dir, "raw_deliveries"))
+    merge_balls(table, "second", feed.deliveries(spark, messy_dir))
+    # One pass for the ids, one for the repeated balls and one for the others.
+    assert 1 <= feed_scans.value / len(messy["raw_deliveries"]) <= 3
+
+
 def test_reports_read_the_maintained_balls_only_while_they_are_current(
     spark, messy, tmp_path, feed_scans
 ):
