@@ -20,6 +20,9 @@ from starmart.storage.scratch import materialize
 
 _HELPERS = ("_word", "_bit", "_members")
 
+# With the same test after an inner and a left join, a plan that has both broadcasts the set once.
+_IS_MEMBER = "coalesce(_members & _bit, 0) != 0"
+
 # Reads the stored rows that lie around some ids, as ``AppendTable.read_around`` does.
 ReadAround = Callable[[DataFrame], DataFrame]
 
@@ -44,7 +47,8 @@ class IdSet:
     """Values of a non-null id column, computed once and then used to select rows."""
 
     def __init__(self, words: DataFrame, id_column: str) -> None:
-        self._words = BulkLookup(words, ["_word"])
+        ends = F.expr("min(_word) * 64 AS low"), F.expr("max(_word) * 64 + 63 AS high")
+        self._words = BulkLookup(words, ["_word"], *ends)
         self._id_column = id_column
 
     @cached_property
@@ -93,19 +97,21 @@ class IdSet:
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows whose id is in the set; files that lie far from all of them are not read."""
         candidates = _with_bit(rows.where(self._is_near), self._id_column)
-        return self._words.attach(candidates, "inner").where("_members & _bit != 0").drop(*_HELPERS)
+        return self._words.attach(candidates, "inner").where(_IS_MEMBER).drop(*_HELPERS)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose id is in the set, and the others. The rows may be read twice.
 
         Testing them again against a broadcast set costs far less than storing a copy. Only if they
-        must be shuffled do both parts come from one stored pass.
+        must be shuffled do both parts come from one stored pass. The first part skips the files
+        that lie beyond the ends of the set, and reads none if the set is empty.
         """
         marked = self._words.attach(_with_bit(rows, self._id_column))
         if not self._words.is_small:
             marked = materialize(marked)
-        is_member = F.expr("coalesce(_members & _bit, 0) != 0")
-        return marked.where(is_member).drop(*_HELPERS), marked.where(~is_member).drop(*_HELPERS)
+        ends, is_member = self._words.measured, F.expr(_IS_MEMBER)
+        spanned = marked.where(F.col(self._id_column).between(ends["low"], ends["high"]))
+        return spanned.where(is_member).drop(*_HELPERS), marked.where(~is_member).drop(*_HELPERS)
 
 
 def count_repeats(rows: DataFrame, id_column: str) -> DataFrame:

@@ -9,6 +9,7 @@ from starmart.catalog import JOBS
 from starmart.maintenance.balls import merge_balls
 from starmart.operators import joins
 from starmart.operators.id_ranges import covering_ranges, near
+from starmart.operators.id_sets import IdSet
 from starmart.operators.joins import BulkLookup, join_in_lanes, lookup
 from starmart.operators.versions import latest_per_id
 from starmart.plans import facts
@@ -191,6 +192,24 @@ def test_one_old_and_one_new_id_read_little_of_a_long_table(spark, tmp_path):
     assert scan.metrics().apply("numOutputRows").value() < 20_000
 
 
+def test_a_split_reads_only_the_files_near_its_repeats_again(spark, tmp_path):
+    for ids in ([1, 2, 2, None, None], range(5_000, 6_000)):
+        add_file(tmp_path, "raw_deliveries", [ball(n) for n in ids])
+    rows = feed.deliveries(spark, str(tmp_path)).select("delivery_id")
+    repeats, others = IdSet.repeated(rows, "delivery_id").split(rows)
+    assert rows_of(repeats) == [(2,), (2,)]
+    assert rows_of(others) == [(n,) for n in (None, None, 1, *range(5_000, 6_000))]
+    scan = repeats._jdf.queryExecution().executedPlan().inputPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 5
+
+
+def test_a_split_reads_nothing_again_if_no_id_is_repeated(spark, tmp_path):
+    add_file(tmp_path, "raw_deliveries", [ball(1), ball(2), ball(None)])
+    rows = feed.deliveries(spark, str(tmp_path))
+    repeats, others = IdSet.repeated(rows, "delivery_id").split(rows)
+    assert repeats.inputFiles() == [] and rows_of(others) == rows_of(rows)
+
+
 def test_any_number_of_scattered_ids_is_covered_by_few_ranges(spark):
     ends = spark.createDataFrame([(-(2**63),), (2**63 - 1,)], "id bigint")
     ids = spark.range(30_000).select(F.xxhash64("id").alias("id")).union(ends)
