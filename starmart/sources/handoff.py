fact_from_csv_folders: find headers without a full scan

Symptom: Both CSV folders were read twice, once only to group their files by header.
Evidence: On 6.5 M balls that pass read 6,538,000 lines and 792 MB to learn the first line of nine files.
Fix: Open each file that Spark lists and read just its first line, eight files at a time. Compression, byte order marks, line ends and empty files are handled as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1326 -> 1236 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 17.46 -> 9.22 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 5756 -> 5909 s, shuffle 2.51 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 105.16 -> 55.57 GB, longest task 86 -> 88 s, peak JVM execution memory of a task 306 -> 306 MB; with hot keys, at 1 GB of input CPU 875 -> 1284 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 17.51 -> 9.32 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.mapping import Schema, conform, ddl, empty_table
 from starmart.sources import feed
+from starmart.storage import files
 from starmart.storage.csv_folder import headed_csv_reader, read_csv_folder, write_csv_folder
 from starmart.storage.scratch import output_folder
 
@@ -33,6 +34,9 @@ HANDED_OFF: Schema = {
     "player_dismissed": "string",
 }
 
+# Spark lists files whose names begin like this among a folder's inputs, but scans none of them.
+_SUMMARY_FILES = ("_metadata", "_common_metadata")
+
 
 def _typed(texts: DataFrame, schema: Schema) -> DataFrame:
     filled = texts.select(*[F.nullif(name, F.lit("")).alias(name) for name in schema])
@@ -45,14 +49,16 @@ def read_untyped_csv(spark: SparkSession, path: str, schema: Schema) -> DataFram
 
 
 def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The non-empty files of a folder, in groups that have the same first line."""
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
-    placed = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id())
-    first_line = F.min_by(F.xxhash64("line"), "slot")
-    by_file = placed.toDF("file", "line", "slot").groupBy("file").agg(first_line)
+    """The non-empty files of a folder, in groups that have the same first line.
+
+    A scan cannot stop after the first line of each file, so the files are opened directly.
+    """
+    listed = map(unquote, sorted(spark.read.text(path).inputFiles()))
+    paths = [file for file in listed if not file.rpartition("/")[2].startswith(_SUMMARY_FILES)]
     groups = defaultdict(list)
-    for file, header in sorted(by_file.collect()):
-        groups[header].append(unquote(file))
+    for file, header in zip(paths, files.first_lines(spark, paths), strict=True):
+        if header is not None:
+            groups[header].append(file)
     return list(groups.values())
 
 

@@ -1,12 +1,16 @@
 """Small operations on paths, on whichever file system the session can reach."""
 
 import json
+from codecs import BOM_UTF8
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_FILES_AT_ONCE = 8
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -33,6 +37,26 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def first_lines(spark: SparkSession, paths: list[str]) -> list[bytes | None]:
+    """The first line of each plain or compressed file, less a byte order mark; None if empty."""
+    # Finding a class takes several calls into the JVM, so it is done once for all files.
+    hadoop, conf = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    new_path, new_text, new_reader = hadoop.fs.Path, hadoop.io.Text, hadoop.util.LineReader
+    open_file = spark._jvm.org.apache.spark.sql.execution.datasources.CodecStreams.createInputStream
+
+    def first_line(path: str) -> bytes | None:
+        location, line = new_path(path), new_text()
+        if location.getFileSystem(conf).getFileStatus(location).getLen() == 0:
+            return None
+        with closing(open_file(conf, location)) as stream:
+            has_line_end = new_reader(stream).readLine(line) > line.getLength()
+        text = bytes(line.copyBytes()).removeprefix(BOM_UTF8)
+        return text if text or has_line_end else None
+
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        return list(pool.map(first_line, paths))
+
+
 def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the files that this run wrote to a folder the suffix of their real format."""
     file_system, _ = _locate(spark, folder)

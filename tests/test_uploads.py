@@ -1,14 +1,16 @@
 """Reading uploaded text. The damaged lines and files are made up for the tests."""
 
 import csv
+import gzip
 import io
+from codecs import BOM_UTF8
 from random import Random
 
 import pytest
 
 from starmart.functions.parsing import csv_fields, iso_date, parse_as, short_date
 from starmart.sources import uploads
-from starmart.sources.handoff import read_untyped_csv
+from starmart.sources.handoff import read_headed_csv, read_untyped_csv
 from tests.support.results import rows_of
 from tests.support.tables import uploaded, write_tables
 
@@ -103,3 +105,36 @@ def test_numbers_in_a_stadium_list_keep_their_text(spark, tmp_path):
         (0, 1, 'No. "7", 2,', "1.50", "-1e3", "0.12345678901234567890123"),
         (0, 2, None, "true", None, None),
     ]
+
+
+def test_headers_are_found_without_reading_the_files_to_their_ends(spark, tmp_path):
+    text = "runs,name\n" + "".join(f"{n},Ash\n" for n in range(200_000))
+    (tmp_path / "a.csv").write_text("runs,name\n4,Birch\n")
+    # The damage is made up for the test: whatever reads this file to its end fails.
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(text.encode())[:-1_000])
+    rows = read_headed_csv(spark, str(tmp_path), {"runs": "int"}, optional={"name": "string"})
+    assert rows.columns == ["name", "runs"] and len(rows.inputFiles()) == 2
+
+
+def test_headers_are_told_apart_in_odd_and_empty_files(spark, tmp_path):
+    def read():
+        return rows_of(read_headed_csv(spark, str(tmp_path), {"runs": "int", "name": "string"}, {}))
+
+    assert read() == []
+    # These files are made up for the test.
+    contents = {
+        "100% a+b.csv": b'runs,name\n1,Ash\n1,Ash\n,\nfour,""\n',
+        "marked.csv": BOM_UTF8 + b"runs,name\r\n2,Birch\r\n",
+        "packed.csv.gz": gzip.compress(b"name,runs\nCedar,3"),
+        "returns.csv": b"note,name,runs\rx,Elm,4\r",
+        "late header.csv": b"\nruns,name\n5,Fir\n",
+        "only header.csv": b"runs,name",
+        "only mark.csv": BOM_UTF8,
+        "no bytes.csv.gz": b"",
+        "no text.csv.gz": gzip.compress(b""),
+        **dict.fromkeys(("_metadata.json", "_common_metadata", "_SUCCESS", ".hidden"), b"{}\n"),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    named = [(1, "Ash"), (1, "Ash"), (2, "Birch"), (3, "Cedar"), (4, "Elm"), (5, "Fir")]
+    assert read() == [(None, None), (None, None), *named]
